@@ -1,0 +1,174 @@
+"""The task-side arithmetic of k-means, on the bounded summary that Spark makes of one group.
+
+``points`` has the shape (features, n) and ``centres`` the shape (starts, k, features), so several
+starts share each NumPy call. Clusters are ordered by the last feature.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# Starts are compared once their centres move by less than this; the best then runs to the end.
+COMPARISON_SHIFT = 3e-3
+# Sums that Spark takes in a different order differ by less than this.
+ROUNDING_SHIFT = 1e-12
+POINTS_PER_CALL = 20_000
+
+
+def search(
+    summary: pa.Table, group: Sequence[str], features: Sequence[str], starts: int, budget: int
+) -> pa.Table:
+    """A group's state after the best of ``starts`` k-means++ starts on its summary."""
+    points, weights = _read_points(summary, features)
+    k, seed = summary["_k"][0].as_py(), summary["_seed"][0].as_py()
+    if len(weights) <= k:
+        centres = means = points.T[None]
+    else:
+        random = np.random.default_rng(seed)
+        calls = min(starts, math.ceil(starts * len(weights) / POINTS_PER_CALL))
+        tried = [
+            _descend(points, weights, _seed(points, weights, k, len(share), random), budget)
+            for share in np.array_split(np.arange(starts), calls)
+        ]
+        ends, costs = (np.concatenate([result[part] for result in tried]) for part in (1, 2))
+        centres, means, _, _ = _descend(points, weights, ends[[costs.argmin()]], budget, 0.0)
+    settled = summary["_exact"][0].as_py()
+    return _state(summary, group, centres[0], means[0], 0, settled, reorder=True)
+
+
+def advance(
+    summary: pa.Table,
+    state: pa.Table,
+    group: Sequence[str],
+    features: Sequence[str],
+    budget: int,
+    tolerance: float,
+    keep_start: bool,
+) -> pa.Table:
+    """A group's state after all the iterations for which its summary is exact.
+
+    The group is settled when no centre moves by more than ``tolerance`` times the smallest gap
+    between two centres, or when it has used ``budget`` iterations.
+    """
+    points, weights = _read_points(summary, features)
+    start, used, leeway = (state[name][0].as_py() for name in ("centres", "iterations", "_leeway"))
+    (centres,), (means,), _, steps = _descend(
+        points, weights, np.array([start]), budget - used, 0.0, leeway, refill=not keep_start
+    )
+    gaps = np.linalg.norm(means[:, None] - means, axis=2)[np.triu_indices(len(means), 1)]
+    allowed = max(ROUNDING_SHIFT, tolerance * min(gaps, default=0.0))
+    settled = used + steps >= budget or np.linalg.norm(means - centres, axis=1).max() <= allowed
+    return _state(state, group, centres, means, used + steps, settled, reorder=not keep_start)
+
+
+def _read_points(summary: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The points in sorted order, so that results don't depend on how rows arrived."""
+    points = np.array([summary[name].to_numpy() for name in features])
+    order = np.lexsort(points.round(9))
+    return np.ascontiguousarray(points[:, order]), summary["weight"].to_numpy()[order]
+
+
+def _state(
+    source: pa.Table,
+    group: Sequence[str],
+    centres: np.ndarray,
+    means: np.ndarray,
+    iterations: int,
+    settled: bool,
+    reorder: bool,
+) -> pa.Table:
+    """A settled group keeps the centres of its last assignment; others go on from the means."""
+    kept = centres if settled else means
+    if reorder:
+        kept = kept[np.lexsort(means.T)]
+    columns = {name: source[name].slice(0, 1) for name in group}
+    columns["centres"] = pa.array([kept.tolist()], pa.list_(pa.list_(pa.float64())))
+    columns["iterations"] = pa.array([iterations], pa.int32())
+    columns["settled"] = pa.array([bool(settled)])
+    return pa.table(columns)
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Shape (starts, k, n). Differences are taken first, so close points stay apart."""
+    total = np.zeros((*centres.shape[:2], points.shape[1]))
+    for axis, values in enumerate(points):
+        difference = values - centres[:, :, axis, None]
+        total += np.square(difference, out=difference)
+    return total
+
+
+def _seed(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far-flung draws."""
+    each = np.arange(starts)
+    chosen, nearest = [], np.full((starts, len(weights)), np.inf)
+    for index in range(k):
+        odds = np.cumsum(weights * (nearest if index else np.ones_like(nearest)), axis=1)
+        draws = random.random((starts, 2 + int(math.log(k)) if index else 1)) * odds[:, -1:]
+        drawn = points.T[(odds[:, None, :-1] <= draws[:, :, None]).sum(axis=2)]
+        options = np.minimum(_squared_distances(points, drawn), nearest[:, None])
+        best = (options * weights).sum(axis=2).argmin(axis=1)
+        chosen.append(drawn[each, best])
+        nearest = options[each, best]
+    return np.stack(chosen, axis=1)
+
+
+def _step(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, refill: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of each centre's points, and each start's cost. Ties go to the first centre.
+
+    A centre without points stays, or with ``refill`` moves to the point that costs most.
+    """
+    starts, k, _ = centres.shape
+    distances = _squared_distances(points, centres)
+    nearest = distances.min(axis=1)
+    labels, farther = np.zeros(nearest.shape, np.intp), np.ones(nearest.shape, bool)
+    for index in range(k - 1):
+        farther &= distances[:, index] > nearest
+        labels += farther
+    cells = (labels + k * np.arange(starts)[:, None]).ravel()
+
+    def totals(values: np.ndarray) -> np.ndarray:
+        return np.bincount(cells, np.tile(values, starts), starts * k).reshape(starts, k)
+
+    sizes = totals(weights)[:, :, None]
+    sums = np.stack([totals(weights * values) for values in points], axis=2)
+    means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+    costs = nearest * weights
+    if refill and not sizes.all():
+        start, empty, _ = np.nonzero(sizes == 0)
+        means[start, empty] = points.T[costs[start].argmax(axis=1)]
+    return means, costs.sum(axis=1)
+
+
+def _descend(
+    points: np.ndarray,
+    weights: np.ndarray,
+    start: np.ndarray,
+    budget: int,
+    least_shift: float = COMPARISON_SHIFT,
+    leeway: float | None = None,
+    refill: bool = True,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Lloyd's iterations: the last centres, their points' means, the costs and the count.
+
+    A start ends when it stands still, or when two of its centres together have drifted by
+    ``leeway``.
+    """
+    centres, means, costs = start.copy(), start.copy(), np.zeros(len(start))
+    moving, steps = np.arange(len(start)), 0
+    while moving.size and steps < budget:
+        centres[moving] = means[moving]
+        means[moving], costs[moving] = _step(points, weights, centres[moving], refill)
+        steps += 1
+        goes_on = np.square(means - centres).sum(axis=2).max(axis=1) > least_shift**2
+        if leeway is not None:
+            goes_on &= np.sort(np.linalg.norm(means - start, axis=2))[:, -2:].sum(axis=1) < leeway
+        moving = moving[goes_on[moving]]
+    return centres, means, costs, steps
