@@ -20,14 +20,14 @@ from regionlens.sources.payloads import AMOUNT_KEY, CODE_KEY, FEEDS, OK
 
 def payload_verdicts(responses: DataFrame) -> DataFrame:
     """For each population or GDP response, the first thing that is wrong with it, or "ok"."""
-    record = F.col("record")
+    record, usable = F.col("record"), F.when(F.col("outcome") == OK, F.col("payload"))
     records = (
         payloads.with_payload(responses.where(F.col("dataset").isin(FEEDS)))
         .withColumn("outcome", payloads.outcome(F.isnotnull("payload"), no_answer="no_answer"))
-        .withColumn("record", F.explode_outer(json_values.elements(F.col("payload"))))
+        .withColumn("record", F.explode_outer(json_values.elements(usable)))
         .withColumns(payloads.observation_fields(record))
     )
-    has_code, has_amount = (F.count(json_values.field(record, k)) > 0 for k in (CODE_KEY, AMOUNT_KEY))
+    keyed = [F.count(json_values.field(record, key)) for key in (CODE_KEY, AMOUNT_KEY)]
     verdict = (
         F.when(F.col("outcome") != OK, F.col("outcome"))
         .when(F.col("n_records") == 0, "no_records")
@@ -41,7 +41,7 @@ def payload_verdicts(responses: DataFrame) -> DataFrame:
         .agg(
             F.count(record).alias("n_records"),
             F.count_if(F.expr(READABLE)).alias("n_readable"),
-            (has_code & has_amount).alias("has_fields"),
+            (F.least(*keyed) > 0).alias("has_fields"),
         )
         .select("response_id", "dataset", verdict.alias("verdict"), "n_records", "n_readable")
     )
