@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlens.model.facts import RANK, RATIO, complete_facts, with_ranking
-from regionlens.schemas import FACT_KEY
+from regionlens.schemas import FACT_KEY, VINTAGE
 
 
 def with_predecessor(facts: DataFrame, **columns: str) -> DataFrame:
@@ -32,3 +32,26 @@ def rank_changes(facts: DataFrame) -> DataFrame:
             "growth_factor": F.try_divide(RATIO, "previous_per_capita"),
         }
     )
+
+
+def convergence(facts: DataFrame) -> DataFrame:
+    """Per vintage, whether poorer states grew faster than richer ones since their predecessors.
+
+    ``beta`` is the slope of log growth on the earlier log ratio, and negative if they did.
+    ``previous_spread`` and ``spread`` are the deviations of the log ratios before and after. Only
+    states with a positive ratio both times count.
+    """
+    positive = complete_facts(facts).where(F.col(RATIO) > 0)
+    levels = with_predecessor(positive.select(*FACT_KEY, F.ln(RATIO).alias("now")), before="now")
+    growth = F.col("now") - F.col("before")
+    return (
+        levels.where("before IS NOT NULL")
+        .groupBy(VINTAGE)
+        .agg(
+            F.count("*").alias("n_states"),
+            F.exp(F.avg(growth)).alias("typical_growth_factor"),
+            F.regr_slope(growth, F.col("before")).alias("beta"),
+            F.stddev_pop("before").alias("previous_spread"),
+            F.stddev_pop("now").alias("spread"),
+        )
+    )

@@ -20,7 +20,7 @@ from regionlens.schemas import DOUBLE, FACT_KEY, VINTAGE
 
 
 def describe_profiles(facts: DataFrame, kmeans: KMeans = KMeans()) -> DataFrame:
-    """Each profile's size, its typical state and its ``cost``, for vintages of two or more facts."""
+    """Each profile's size, typical state and ``cost``, in vintages of two or more facts."""
     members = ProfileModel.fit(facts, VINTAGE, kmeans).members(facts).where("n_facts >= 2")
     spread = F.expr(" + ".join(f"var_pop({z})" for z in FEATURES))
     name = profile_name(F.col("cluster")).alias("perfil_cluster")
@@ -60,8 +60,9 @@ def profile_changes(facts: DataFrame, kmeans: KMeans = KMeans()) -> DataFrame:
     members = ProfileModel.fit(facts, VINTAGE, kmeans).members(facts)
     profiled = members.select(*FACT_KEY, RATIO, (F.col("cluster") + 1).alias("profile"))
     step = F.col("profile") - F.col("previous_profile")
-    movement = F.when(step > 0, "up").when(step < 0, "down").when(step == 0, "same").otherwise("new")
-    return with_predecessor(profiled, previous_profile="profile").withColumn("movement", movement)
+    movement = F.when(step > 0, "up").when(step < 0, "down").when(step == 0, "same")
+    compared = with_predecessor(profiled, previous_profile="profile")
+    return compared.withColumn("movement", movement.otherwise("new"))
 
 
 def transition_counts(changes: DataFrame) -> DataFrame:

@@ -32,11 +32,9 @@ def size_correlations(facts: DataFrame) -> DataFrame:
     # The three measures are ranked in one sort, as groups of their own.
     values = F.posexplode(F.array(*MEASURES)).alias("measure", "value")
     listed = complete.select("id_fato", *VINTAGE, values)
-    ranks = (
-        with_mean_rank(listed, "rank", "value", [*VINTAGE, "measure"])
-        .groupBy("id_fato", *VINTAGE)
-        .agg(*(F.expr(f"max(if(measure = {i}, rank, NULL)) AS {m}") for i, m in enumerate(MEASURES)))
-    )
+    ranked = with_mean_rank(listed, "rank", "value", [*VINTAGE, "measure"])
+    columns = [f"max(if(measure = {i}, rank, NULL)) AS {name}" for i, name in enumerate(MEASURES)]
+    ranks = ranked.groupBy("id_fato", *VINTAGE).agg(*map(F.expr, columns))
 
     def correlated(rows: DataFrame, kind: str, *more: Column) -> DataFrame:
         return rows.groupBy(VINTAGE).agg(

@@ -13,13 +13,14 @@ from regionlens.operators.joins import NARROW_ROW_BYTES, Lookup
 from regionlens.operators.slicing import with_bucket
 from regionlens.schemas import TEXT, VINTAGE
 
+PERCENTS = (10, 25, 50, 75, 90)
 # A sketched quantile lies within n / QUANTILE_ACCURACY places of the true one.
 QUANTILE_ACCURACY = 5_000
 # 2^14 registers count distinct values with a standard error of 0.8%.
 LOG_REGISTERS = 14
 
 
-def ratio_quantiles(located: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def ratio_quantiles(located: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per vintage, region and ``pct``, one of the group's own ratios near that percentile."""
     region = [*VINTAGE, "id_regiao"]
     quantiles = _quantiles(percent / 100 for percent in percents)
@@ -57,7 +58,10 @@ def states_covered(feeds: DataFrame) -> DataFrame:
     return (
         readable_observations(feeds)
         .groupBy(*year, month)
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("codigo_estado", LOG_REGISTERS).alias("seen"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("codigo_estado", LOG_REGISTERS).alias("seen"),
+        )
         .groupingSets([[*year, "month"], year], *year, "month")
         .agg(
             F.sum("rows").alias("n_rows"),

@@ -1,4 +1,4 @@
-"""K-means from starting points that the data alone decides, so every run gives the same profiles."""
+"""K-means from starting points that the data alone decides, so that every run agrees."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def cluster_from_quantiles(
     In the order of GDP per capita the facts fall into k equal parts, and centre j starts at the
     middle fact of part j.
     """
-    k = kmeans.k
+    k, facts = kmeans.k, facts.drop("cluster")
     points = standardize(facts, fit_scales(facts, group)).where(F.col("n_facts") >= k)
     middles = ", ".join(f"n_facts * {2 * j + 1} div {2 * k}" for j in range(k))
     picked = F.collect_list(F.struct("_place", F.array(*FEATURES).alias("point")))
@@ -34,5 +34,5 @@ def cluster_from_quantiles(
         .agg(F.sort_array(picked)["point"].alias("centres"))
     )
     centres = kmeans.fit_from(points.withColumn("weight", F.lit(1)), start, group)
-    members = kmeans.assign(centres.attach(points)).select(*facts.columns, "cluster")
+    members = kmeans.assign(points, centres).select(*facts.columns, "cluster")
     return with_group_totals(members, [*group, "cluster"], centre_per_capita=F.avg(RATIO))

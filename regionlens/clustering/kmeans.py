@@ -16,7 +16,8 @@ summary of bounded size, one task iterates on each summary, and Spark assigns th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from regionlens.clustering import lloyd
 from regionlens.clustering.features import FEATURES
+from regionlens.clustering.lloyd import CELL_WIDTH
 from regionlens.operators.joins import Lookup
 from regionlens.runtime.scratch import measured_checkpoint
 from regionlens.runtime.session import shuffle_partitions
@@ -35,22 +37,21 @@ ship_with_tasks(lloyd)
 CENTRES = T.ArrayType(T.ArrayType(DOUBLE))
 STATE = record(centres=CENTRES, iterations=INT, settled=T.BooleanType())
 
-# Cells are this wide near the mean and widen with the distance from it. A z-score is below the
-# square root of the group's size, so even 10^12 points span fewer than 250 cells per feature.
-CELL_WIDTH = 0.125
+# In the summary of a large group, this share of a task's points stays single.
+SINGLE_SHARE = 0.05
 
 # Distances to a border are counted in levels, four to a doubling.
 LEVELS_PER_DOUBLING = 4
-LAST_LEVEL = 200
+LOWEST_LEVEL = -200
 
 
 @dataclass(frozen=True)
 class KMeans:
     """The settings of a fit.
 
-    Points are rows with ``FEATURES``, a ``weight`` and non-null group columns. A task holds about
-    ``search_points`` single points while searching and at most ``border_points`` while refining.
-    Refining ends when centres move by less than ``tolerance`` times the smallest gap between them.
+    Points are rows with ``FEATURES``, a ``weight`` and non-null group columns. A task holds up to
+    about ``task_points`` of a group's points. Refining ends when the centres move by less than
+    ``tolerance`` times the smallest gap between them.
     """
 
     k: int = 4
@@ -58,8 +59,7 @@ class KMeans:
     seed: int = 42
     max_iterations: int = 300
     tolerance: float = 1e-3
-    search_points: int = 50_000
-    border_points: int = 250_000
+    task_points: int = 200_000
 
     def __post_init__(self) -> None:
         if min(self.k, self.starts, self.max_iterations) < 1:
@@ -84,9 +84,10 @@ class KMeans:
         expressions of the group columns; the setting ``k`` is then the largest.
         """
         group, starts, budget = list(group), self.starts, self.max_iterations
-        stride = F.greatest(F.ceil(F.col("n_points") / self.search_points), F.lit(1))
-        single = F.pmod(F.xxhash64(*FEATURES), stride) == 0
-        marked = points.withColumns({"_exact": stride == 1, "_single": single})
+        exact = F.col("n_points") <= self.task_points
+        stride = F.ceil(F.col("n_points") / (SINGLE_SHARE * self.task_points))
+        single = exact | (F.pmod(F.xxhash64(*FEATURES), stride) == 0)
+        marked = points.withColumns({"_exact": exact, "_single": single})
         cells = [F.expr(f"if(_single, {z}, floor(asinh({z}) / {CELL_WIDTH}D))") for z in FEATURES]
         summary = _merge(marked, [*group, "_exact"], [F.col("_single"), *cells]).withColumns(
             {
@@ -111,19 +112,29 @@ class KMeans:
         )
         return self._refine(points, state, list(group), keep_start=True)
 
-    def assign(self, points: DataFrame) -> DataFrame:
-        """Add the nearest ``cluster`` and its ``cost`` to points that carry their ``centres``.
+    def assign(self, points: DataFrame, centres: Lookup, how: str = "inner") -> DataFrame:
+        """Join the points to their group's ``centres`` and add the nearest ``cluster``.
 
-        ``costs`` has the squared distance to every centre. Ties go to the lowest cluster.
+        ``cost`` is the squared distance to it and ``costs`` that to each of k centres, infinite
+        for an absent one. Ties go to the lowest cluster, and a point without centres gets -1.
         """
+        # Plain columns keep the generated code small enough for the JVM to compile.
+        names = [[f"_centre{j}_{z}" for z in FEATURES] for j in range(self.k)]
+        places = [
+            f"coalesce(get(centres, {j})[{axis}], double('inf')) AS {name}"
+            for j, centre in enumerate(names)
+            for axis, name in enumerate(centre)
+        ]
         costs = [
-            " + ".join(f"power({z} - get(centres, {j})[{i}], 2)" for i, z in enumerate(FEATURES))
-            for j in range(self.k)
+            " + ".join(f"({z} - {name}) * ({z} - {name})" for z, name in zip(FEATURES, centre))
+            for centre in names
         ]
-        return (
-            points.withColumn("costs", F.expr(f"array({', '.join(costs)})"))
-            .withColumn("cost", F.expr("array_min(costs)"))
-            .withColumn("cluster", F.expr("int(array_position(costs, cost) - 1)"))
+        flat = replace(centres, table=centres.table.selectExpr("* EXCEPT (centres)", *places))
+        return flat.attach(points, how).selectExpr(
+            f"* EXCEPT ({', '.join(chain(*names))})",
+            f"array({', '.join(costs)}) AS costs",
+            "array_min(costs) AS cost",
+            "int(coalesce(array_position(costs, cost), 0)) - 1 AS cluster",
         )
 
     def _refine(
@@ -159,10 +170,10 @@ class KMeans:
         tolerance = 0.0 if keep_start else self.tolerance
         nearer = Window.partitionBy(*group).orderBy("_level")
         limits = (
-            self._with_border_level(moving.attach(points))
+            self._with_border_level(points, moving)
             .groupBy(*group, "_level")
             .count()
-            .withColumn("_crowded", F.sum("count").over(nearer) > self.border_points)
+            .withColumn("_crowded", F.sum("count").over(nearer) > self.task_points)
             .groupBy(*group)
             .agg(F.min(F.when(F.col("_crowded"), F.col("_level"))).alias("_limit"))
             .withColumn("_leeway", F.pow(F.lit(2), F.col("_limit") / LEVELS_PER_DOUBLING))
@@ -171,7 +182,7 @@ class KMeans:
 
         single = F.expr("_limit IS NULL OR _level < _limit")
         cells = [F.col("cluster"), *(F.when(single, F.col(z)) for z in FEATURES)]
-        summary = _merge(self._with_border_level(bounded.attach(points)), group, cells)
+        summary = _merge(self._with_border_level(points, bounded), group, cells)
         return (
             _by_group(summary, group)
             .cogroup(_by_group(bounded.table, group))
@@ -183,16 +194,15 @@ class KMeans:
             )
         )
 
-    def _with_border_level(self, points: DataFrame) -> DataFrame:
+    def _with_border_level(self, points: DataFrame, centres: Lookup) -> DataFrame:
         """Add ``_level``: how much farther the second centre is than the first, on a log scale."""
-        # Absent centres have a null cost, which sorts first.
-        second = f"get(sort_array(costs), {self.k} - size(centres) + 1)"
-        level = f"floor({LEVELS_PER_DOUBLING} * log2(sqrt({second}) - sqrt(cost)))"
-        return self.assign(points).withColumn("_level", F.expr(f"greatest({level}, {-LAST_LEVEL})"))
+        margin = "sqrt(get(sort_array(costs), 1)) - sqrt(cost)"
+        level = f"greatest(floor({LEVELS_PER_DOUBLING} * log2({margin})), {LOWEST_LEVEL})"
+        return self.assign(points, centres).withColumn("_level", F.expr(level))
 
 
 def each_centre(rows: DataFrame) -> DataFrame:
-    """Repeat each row for all its ``centres``, with the ``cluster`` and its place as ``FEATURES``."""
+    """Repeat each row for all its ``centres``, with their ``cluster`` and ``FEATURES``."""
     listed = rows.select("*", F.posexplode("centres").alias("cluster", "_centre"))
     place = {name: F.col("_centre")[axis] for axis, name in enumerate(FEATURES)}
     return listed.withColumns(place).drop("centres", "_centre")

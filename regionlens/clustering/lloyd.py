@@ -16,6 +16,10 @@ import pyarrow as pa
 COMPARISON_SHIFT = 3e-3
 # Sums that Spark takes in a different order differ by less than this.
 ROUNDING_SHIFT = 1e-12
+# Grid cells are this wide near the mean and widen with the distance from it. A z-score is below
+# the square root of the group's size, so even 10^12 points span under 250 cells per feature.
+CELL_WIDTH = 0.125
+COMPARISON_POINTS = 1_000
 POINTS_PER_CALL = 20_000
 
 
@@ -28,14 +32,8 @@ def search(
     if len(weights) <= k:
         centres = means = points.T[None]
     else:
-        random = np.random.default_rng(seed)
-        calls = min(starts, math.ceil(starts * len(weights) / POINTS_PER_CALL))
-        tried = [
-            _descend(points, weights, _seed(points, weights, k, len(share), random), budget)
-            for share in np.array_split(np.arange(starts), calls)
-        ]
-        ends, costs = (np.concatenate([result[part] for result in tried]) for part in (1, 2))
-        centres, means, _, _ = _descend(points, weights, ends[[costs.argmin()]], budget, 0.0)
+        best = _best_start(*_coarsen(points, weights), k, starts, seed, budget)
+        centres, means, _, _ = _descend(points, weights, best[None], budget, least_shift=0.0)
     settled = summary["_exact"][0].as_py()
     return _state(summary, group, centres[0], means[0], 0, settled, reorder=True)
 
@@ -92,6 +90,35 @@ def _state(
     return pa.table(columns)
 
 
+def _coarsen(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer points of the same total weight: some stay single and the rest merge by cell."""
+    stride = len(weights) // COMPARISON_POINTS
+    if stride <= 1:
+        return points, weights
+    cells = np.floor(np.arcsinh(points) / CELL_WIDTH).astype(int)
+    cells -= cells.min(axis=1, keepdims=True)
+    keys = np.ravel_multi_index(cells, cells.max(axis=1) + 1)
+    keys[::stride] = -1 - np.arange(0, len(keys), stride)
+    _, merged = np.unique(keys, return_inverse=True)
+    sizes = np.bincount(merged, weights)
+    return np.array([np.bincount(merged, weights * values) / sizes for values in points]), sizes
+
+
+def _best_start(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int, budget: int
+) -> np.ndarray:
+    """The centres at which the cheapest of several random starts ends."""
+    random = np.random.default_rng(seed)
+    at_once = max(1, POINTS_PER_CALL // len(weights))
+    ends, costs = [], []
+    for done in range(0, starts, at_once):
+        seeded = _seed(points, weights, k, min(at_once, starts - done), random)
+        _, means, cost, _ = _descend(points, weights, seeded, budget)
+        ends.extend(means)
+        costs.extend(cost)
+    return ends[np.argmin(costs)]
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Shape (starts, k, n). Differences are taken first, so close points stay apart."""
     total = np.zeros((*centres.shape[:2], points.shape[1]))

@@ -43,7 +43,7 @@ class ProfileModel:
         kmeans: KMeans = KMeans(),
         weight: str | None = None,
     ) -> ProfileModel:
-        """Fit each group's complete facts; a row counts ``weight`` times if that column is named."""
+        """Fit each group's complete facts. ``weight`` may name how often each row counts."""
         scales = fit_scales(facts, group, weight)
         points = standardize(facts, scales).withColumn("weight", F.expr(weight or "1"))
         return cls(scales, kmeans.fit(points, group), kmeans)
@@ -78,7 +78,8 @@ class ProfileModel:
 
     def members(self, facts: DataFrame) -> DataFrame:
         """The complete facts with their scales, z-scores, ``cluster`` and ``cost``."""
-        return self.kmeans.assign(self.centres.attach(standardize(facts, self.scales)))
+        points = standardize(facts.drop(*PROFILE_COLUMNS), self.scales)
+        return self.kmeans.assign(points, self.centres)
 
     def score(self, facts: DataFrame) -> DataFrame:
         """All facts with ``cluster``, ``perfil_cluster`` and the ``distance`` to their centre.
@@ -86,11 +87,12 @@ class ProfileModel:
         Incomplete facts, and those the model has no centres for, belong to no profile.
         ``n_trained`` is the number of facts that their group's profiles were fitted on.
         """
+        facts = facts.drop(*PROFILE_COLUMNS)
         scaled = with_z_scores(self.scales.attach(facts, "left"))
-        nearest = self.kmeans.assign(self.centres.attach(scaled, "left"))
-        scored = is_complete() & F.isnotnull("centres")
+        nearest = self.kmeans.assign(scaled, self.centres, "left")
+        scored = is_complete()
         return nearest.select(
-            *facts.drop(*PROFILE_COLUMNS).columns,
+            *facts.columns,
             F.when(scored, F.col("cluster")).otherwise(NO_CLUSTER).alias("cluster"),
             F.when(scored, F.sqrt("cost")).alias("distance"),
             F.zeroifnull("n_facts").alias("n_trained"),

@@ -12,7 +12,7 @@ from regionlens.clustering.features import FEATURES, fit_scales, standardize
 from regionlens.clustering.kmeans import KMeans, each_centre
 from regionlens.functions.measures import total
 from regionlens.operators.joins import Lookup
-from regionlens.runtime.scratch import checkpoint
+from regionlens.runtime.scratch import checkpoint, materialize
 from regionlens.schemas import VINTAGE
 
 
@@ -27,14 +27,14 @@ def compare_cluster_counts(
     """
     kmeans = replace(kmeans, k=max(counts))
     scales = fit_scales(facts, VINTAGE)
-    points = standardize(facts, scales).select(
+    points = materialize(standardize(facts, scales).select(FEATURES).hint("rebalance")).select(
         *FEATURES,
         F.lit(1).alias("weight"),
         F.lit(scales.table.agg(total("n_points")).first()[0]).alias("n_points"),
         F.explode(F.lit(list(counts))).alias("k"),
     )
     centres = kmeans.fit(points, ["k"], k=F.col("k"))
-    members = kmeans.assign(centres.attach(points)).select("k", "cluster", "cost", *FEATURES)
+    members = materialize(kmeans.assign(points, centres).select("k", "cluster", "cost", *FEATURES))
     clusters = checkpoint(
         members.groupBy("k", "cluster").agg(
             F.count("*").alias("n_facts"),
@@ -72,7 +72,7 @@ def _silhouettes(members: DataFrame, clusters: DataFrame, kmeans: KMeans) -> Dat
     shapes = Lookup.of(clusters.groupBy("k").agg(*map(F.expr, lists)), ["k"], 2 * kmeans.row_bytes)
     others = ", ".join(f"if(own = {j}, NULL, costs[{j}] + spreads[{j}])" for j in range(kmeans.k))
     return (
-        kmeans.assign(shapes.attach(members.withColumnRenamed("cluster", "own")))
+        kmeans.assign(members.selectExpr("k", "cluster AS own", *FEATURES), shapes)
         .selectExpr(
             "k",
             "try_divide((costs[own] + spreads[own]) * sizes[own], sizes[own] - 1) AS inside",

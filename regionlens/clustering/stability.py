@@ -73,7 +73,7 @@ def _votes(points: DataFrame, weight: Column, kmeans: KMeans) -> DataFrame:
     """Every fact's ``vote`` in every trial: the profile that most of its new cluster has."""
     drawn = points.withColumn("weight", weight).where("weight > 0")
     centres = kmeans.fit(drawn, TRIAL, seed=kmeans.seed + F.col("trial"))
-    assigned = kmeans.assign(centres.attach(points)).select(*FACT, "trial", "cluster")
+    assigned = kmeans.assign(points, centres).select(*FACT, "trial", "cluster")
     cluster = [*TRIAL, "cluster"]
     majorities = (
         assigned.groupBy(*cluster, "profile")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regionlens.schemas import TEXT
+from regionlens.functions.times import compact_time
 
 # Profile names as they appear in the fact table and the reports.
 PROFILE_FORMAT = "perfil_%d_por_pib_per_capita"
@@ -19,19 +19,6 @@ def profile_name(cluster: Column) -> Column:
     return F.when(cluster >= 0, F.format_string(PROFILE_FORMAT, cluster + 1)).otherwise(NO_PROFILE)
 
 
-def iso_time(time: Column) -> Column:
-    """A timestamp without zone as ISO 8601 text."""
-    return F.translate(time.cast(TEXT), " ", "T")
-
-
-def compact_time(time: Column) -> Column:
-    """A timestamp without zone as yyyyMMdd_HHmmss.
-
-    ``date_format`` would pass through the session's zone and move times that its clocks skip.
-    """
-    return F.translate(F.substring_index(time.cast(TEXT), ".", 1), " -:", "_")
-
-
 def json_file_name(*parts: Column, time: Column) -> Column:
     """The non-null parts and the time, joined by underscores: pib_2023_20250102_030405.json."""
     return F.concat(F.concat_ws("_", *parts, compact_time(time)), F.lit(".json"))

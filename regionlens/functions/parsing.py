@@ -28,8 +28,9 @@ def trimmed(text: Column) -> Column:
 
 def number(text: Column) -> Column:
     """Plain or scientific notation as a double below 10^13 in magnitude."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < NUMBER_LIMIT), value)
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    # Spark parses once for both factors, whereas a branch would parse again.
+    return value * F.when(F.abs(value) < NUMBER_LIMIT, 1.0)
 
 
 def code(text: Column) -> Column:

@@ -31,7 +31,7 @@ def usable_regions(records: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def usable_states(records: DataFrame, strict: bool = False) -> DataFrame:
-    """The state records with a readable code, an abbreviation and a name; the region is optional."""
+    """The state records with a readable code, an abbreviation and a name; a region is optional."""
     named = records.where(is_given(F.col("sigla"), strict) & is_given(F.col("nome"), strict))
     states = (
         with_computed(named, id_estado=code(F.col("id")))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.functions.measures import per_capita
 from regionlens.functions.parsing import amount_in_cents
 from regionlens.model.observations import both_feeds, head_counts, readable_observations
 from regionlens.model.tables import RawRecords
-from regionlens.operators.joins import salted_join
+from regionlens.operators.joins import key_sample, salted_join
 from regionlens.operators.ordering import with_dense_rank
 from regionlens.operators.slicing import Descending
 from regionlens.schemas import FACT_KEY, GDP, LONG, POPULATION, VINTAGE
@@ -23,6 +23,8 @@ RICHEST_FIRST = Descending(RATIO)
 # GDP is published later than population, so a year's population goes with earlier GDP.
 GDP_LAG_YEARS = 1
 
+Sides = tuple[DataFrame, DataFrame]
+
 _POPULATION_NAMES = {"record_id": "pop_record", "ano": "ano_populacao", "amount": "populacao"}
 _GDP_NAMES = {"record_id": "gdp_record", "ano": "ano_pib", "amount": "pib_mil_reais"}
 
@@ -44,38 +46,44 @@ def with_ranking(facts: DataFrame, group: Sequence[str] = VINTAGE) -> DataFrame:
 
 def extract_facts(raw: RawRecords) -> DataFrame:
     """The facts of extracts that hold one year of each measure, whichever two years these are."""
-    population, gdp = readable_observations(raw.population), readable_observations(raw.gdp)
-    return _pair(_as_population(population, raw.group), _as_gdp(gdp, raw.group), raw.group)
+
+    def sides(population: DataFrame, gdp: DataFrame) -> Sides:
+        return _populations(population, raw.group), _gdps(gdp, raw.group)
+
+    return _pair(raw.population, raw.gdp, sides, raw.group)
 
 
 def yearly_facts(population: DataFrame, gdp: DataFrame) -> DataFrame:
     """The facts of feeds that hold many years: each population year with the GDP before it."""
-    lagged = _as_population(readable_observations(population)).withColumn(
-        "ano_pib", F.col("ano_populacao") - GDP_LAG_YEARS
-    )
-    return _pair(lagged, _as_gdp(readable_observations(gdp)), ["ano_pib"])
+
+    def sides(population: DataFrame, gdp: DataFrame) -> Sides:
+        gdp_year = F.col("ano_populacao") - GDP_LAG_YEARS
+        return _populations(population).withColumn("ano_pib", gdp_year), _gdps(gdp)
+
+    return _pair(population, gdp, sides, ["ano_pib"])
 
 
 def weighted_facts(population: DataFrame, gdp: DataFrame) -> DataFrame:
-    """The facts of one vintage, with equal ones merged into a row whose ``weight`` counts them.
+    """One vintage's facts with a whole population; equal ones are one row with a ``weight``.
 
-    The inputs are readable observations. Each side is reduced to its distinct figures first, so
-    a state that is polled over and over costs as much as its revisions, not as its records.
-    ``pop_record`` and ``gdp_record`` are the last records that gave the two figures.
+    Each side is reduced to its distinct figures first, so a state that is polled over and over
+    costs as much as its revisions, not as its records. ``pop_record`` and ``gdp_record`` are the
+    last records that gave the two figures.
     """
 
-    def figures(observations: DataFrame, count: str) -> DataFrame:
-        return observations.groupBy("ano", "codigo_estado", "amount").agg(
-            F.max("record_id").alias("record_id"), F.count("*").alias(count)
+    def figures(observations: DataFrame, names: dict[str, str], count: str) -> DataFrame:
+        equal = observations.groupBy("ano", "codigo_estado", "amount")
+        merged = equal.agg(F.max("record_id").alias("record_id"), F.count("*").alias(count))
+        return merged.withColumnsRenamed(names)
+
+    def sides(population: DataFrame, gdp: DataFrame) -> Sides:
+        return (
+            figures(head_counts(population), _POPULATION_NAMES, "_populations"),
+            figures(readable_observations(gdp), _GDP_NAMES, "_gdps"),
         )
 
-    pairs = _pair(
-        figures(population, "_populations").withColumnsRenamed(_POPULATION_NAMES),
-        figures(gdp, "_gdps").withColumnsRenamed(_GDP_NAMES),
-    )
-    return pairs.withColumn("weight", F.expr("double(_populations) * _gdps")).drop(
-        "_populations", "_gdps"
-    )
+    weight = F.expr("double(_populations) * _gdps")
+    return _pair(population, gdp, sides).withColumn("weight", weight).drop("_populations", "_gdps")
 
 
 def with_feed_vintage(feeds: DataFrame) -> DataFrame:
@@ -106,15 +114,26 @@ def latest_measures(population: DataFrame, gdp: DataFrame) -> DataFrame:
     )
 
 
-def _as_population(observations: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def _populations(records: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     columns = [*group, "codigo_estado", "nome_estado", *_POPULATION_NAMES]
-    return observations.select(columns).withColumnsRenamed(_POPULATION_NAMES)
+    return readable_observations(records).select(columns).withColumnsRenamed(_POPULATION_NAMES)
 
 
-def _as_gdp(observations: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    return observations.select(*group, "codigo_estado", *_GDP_NAMES).withColumnsRenamed(_GDP_NAMES)
+def _gdps(records: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    columns = [*group, "codigo_estado", *_GDP_NAMES]
+    return readable_observations(records).select(columns).withColumnsRenamed(_GDP_NAMES)
 
 
-def _pair(population: DataFrame, gdp: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """A fact for each population and GDP figure of one state; a state needs both."""
-    return with_per_capita(salted_join(population, gdp, [*within, "codigo_estado"]))
+def _pair(
+    population: DataFrame,
+    gdp: DataFrame,
+    sides: Callable[[DataFrame, DataFrame], Sides],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """A fact for each population and GDP figure of one state; a state needs both.
+
+    ``sides`` turns the raw records into these figures.
+    """
+    samples = sides(key_sample(population), key_sample(gdp))
+    pairs = salted_join(*sides(population, gdp), [*within, "codigo_estado"], samples=samples)
+    return with_per_capita(pairs)

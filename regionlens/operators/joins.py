@@ -19,19 +19,31 @@ ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
 
 
+def key_sample(rows: DataFrame) -> DataFrame:
+    """The share of ``rows`` from which :func:`salted_join` tells the frequent keys."""
+    return rows.sample(KEY_SAMPLE_FRACTION, seed=0)
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    samples: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that shares the rows of each frequent key among many tasks.
 
     A key's rows on one side are dealt into blocks, and its rows on the other side are repeated
     for every block, so each pair still meets exactly once. Only the most frequent keys are
     treated so; any other has under 1/``MAX_HOT_KEYS`` of the rows and is joined as usual.
+
+    If the sides are costly to compute, pass ``samples``: the same two sides, made from a
+    :func:`key_sample` of their inputs.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a join of type {how!r}")
-    on = list(on)
-    hot, found = measured_checkpoint(_hot_keys(left, right, on, how), keys=F.count("*"))
+    on, samples = list(on), samples or (key_sample(left), key_sample(right))
+    hot, found = measured_checkpoint(_hot_keys(*samples, on, how), keys=F.count("*"))
     if not found["keys"]:
         return left.join(right, on, how)
 
@@ -87,20 +99,17 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Colum
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys, with the number of blocks that each side needs."""
-
-    def sampled(rows: DataFrame, is_left: bool) -> DataFrame:
-        return rows.sample(KEY_SAMPLE_FRACTION, seed=0).select(*on, F.lit(is_left).alias("_left"))
+    """At most ``MAX_HOT_KEYS`` keys of two samples, with the blocks that each side needs."""
 
     def blocks(side: Column) -> Column:
         needed = F.ceil(F.count_if(side) / (KEY_SAMPLE_FRACTION * ROWS_PER_SALT))
         return F.least(F.greatest(needed, F.lit(1)), F.lit(most))
 
     most = 4 * shuffle_partitions(left.sparkSession)
-    keys = sampled(left, True)
+    keys = left.select(*on, F.lit(True).alias("_left"))
     if how == "inner":
         # In a left join a repeated left row could come out unmatched, so only that side is dealt.
-        keys = keys.unionByName(sampled(right, False))
+        keys = keys.unionByName(right.select(*on, F.lit(False).alias("_left")))
     return (
         keys.groupBy(*on)
         .agg(

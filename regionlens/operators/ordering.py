@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionlens.operators.slicing import Descending, Slices, SortKey, sort_columns
+from regionlens.operators.slicing import KEY, Descending, Slices, SortKey, sort_columns
 from regionlens.schemas import LONG
 
 POSITION = "sort_pos"
@@ -26,11 +26,7 @@ def with_dense_rank(
     """Add the rank of ``by`` from 1: ties share a rank and leave no gap, and null has none."""
     value = F.col(by.name if isinstance(by, Descending) else by)
     slices = Slices(rows, [by], group, spread_ties=True)
-    carried = (
-        slices.summarize(_values=F.count_distinct(value))
-        .withColumn("_before", F.sum("_values").over(slices.earlier))
-        .where("_before > 0")
-    )
+    carried = _with_before(slices, F.count_distinct(value))
     rank = F.zeroifnull("_before") + F.dense_rank().over(slices.within)
     return slices.finish(carried, **{name: F.when(value.isNotNull(), rank)})
 
@@ -38,13 +34,9 @@ def with_dense_rank(
 def with_mean_rank(rows: DataFrame, name: str, by: str, group: Sequence[str] = ()) -> DataFrame:
     """Add the place of ``by`` from 1, tied values sharing the mean of their places."""
     slices = Slices(rows, [by], group, spread_ties=True)
-    carried = (
-        slices.summarize(_rows=F.count("*"))
-        .withColumn("_before", F.sum("_rows").over(slices.earlier))
-        .where(F.col("_before").isNotNull() | slices.is_tie)
-    )
+    carried = _with_before(slices, F.count("*"))
     first = F.rank().over(slices.within)
-    last = F.when(slices.is_tie, F.col("_rows")).otherwise(F.count("*").over(slices.within))
+    last = F.when(slices.is_tie, F.col("_own")).otherwise(F.count("*").over(slices.within))
     return slices.finish(carried, **{name: F.zeroifnull("_before") + (first + last) / 2})
 
 
@@ -57,11 +49,7 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row. ``order`` should break all ties."""
     slices = Slices(rows, order, group)
-    carried = (
-        slices.summarize(_amount=F.sum(amount))
-        .withColumn("_before", F.sum("_amount").over(slices.earlier))
-        .where("_before IS NOT NULL")
-    )
+    carried = _with_before(slices, F.sum(amount))
     so_far = F.sum(amount).over(slices.within.rowsBetween(Window.unboundedPreceding, 0))
     return slices.finish(carried, **{name: F.zeroifnull("_before") + F.zeroifnull(so_far)})
 
@@ -79,22 +67,17 @@ def with_neighbours(
     """Add each row's ``position`` from 1, its ``group_size``, and ``columns`` of its neighbours.
 
     The structs ``previous`` and ``following`` are null at the two ends of a group. ``order`` must
-    rise and break all ties.
+    break all ties.
     """
-    shown, key = F.struct(*columns), F.struct(*(F.struct(F.isnull(k), k) for k in order))
-    slices = Slices(rows, order, group)
+    slices, shown = Slices(rows, order, group), F.struct(*columns)
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        slices.summarize(_rows=F.count("*"), _head=F.min_by(shown, key), _tail=F.max_by(shown, key))
-        .withColumns(
-            {
-                "_before": F.sum("_rows").over(slices.earlier),
-                "_total": F.sum("_rows").over(slices.across.rowsBetween(*whole)),
-                "_previous": F.lag("_tail").over(slices.across),
-                "_following": F.lead("_head").over(slices.across),
-            }
-        )
-        .where("_total > _rows")
+    ends = {"_head": F.min_by(shown, KEY), "_tail": F.max_by(shown, KEY)}
+    carried = _with_before(slices, F.count("*"), **ends).withColumns(
+        {
+            "_total": F.sum("_own").over(slices.across.rowsBetween(*whole)),
+            "_previous": F.lag("_tail").over(slices.across),
+            "_following": F.lead("_head").over(slices.across),
+        }
     )
     return slices.finish(
         carried,
@@ -116,3 +99,9 @@ def top_rows(
         numbered = with_position(rows, order, group)
     position = F.col(POSITION)
     return numbered.where(position <= limit).withColumn(POSITION, position.cast(LONG))
+
+
+def _with_before(slices: Slices, aggregate: Column, **others: Column) -> DataFrame:
+    """Summaries with ``aggregate`` as ``_own``, and its sum over earlier slices as ``_before``."""
+    summaries = slices.summarize(_own=aggregate, **others)
+    return summaries.withColumn("_before", F.sum("_own").over(slices.earlier))

@@ -22,8 +22,12 @@ def require_columns(rows: DataFrame, columns: Iterable[str], purpose: str) -> No
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; absent ones are null."""
-    filled = rows.withColumns({name: F.lit(None) for name in {*schema.names} - {*rows.columns}})
-    return filled.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    values = {name: f"`{name}`" for name in rows.columns}
+    casts = [
+        f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) `{field.name}`"
+        for field in schema
+    ]
+    return rows.selectExpr(*casts)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -37,8 +41,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer copies a projected expression into each filter that uses it. It does not look
     inside a generator, so a generator of one row evaluates the expressions only once.
     """
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    packed = rows.withColumn("_computed", computed)
+    return packed.selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

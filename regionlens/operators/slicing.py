@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ MAX_SLICES = 2**15
 SAMPLES_PER_SLICE = 100
 MAX_SAMPLES = 1_000_000
 
+KEY = "_key"
 SLICE = "_slice"
 TASK = "_task"
 
@@ -43,7 +45,7 @@ SortKey = str | Descending
 
 def sort_columns(order: Sequence[SortKey]) -> list[Column]:
     """``order`` as sort expressions. Nulls come last in either direction."""
-    return [_rising(key).asc_nulls_last() for key in order]
+    return [F.expr(_rising(key)).asc_nulls_last() for key in order]
 
 
 def with_bucket(
@@ -78,15 +80,18 @@ class Slices:
     ):
         self._group = list(group)
         self._columns = rows.columns
-        key = _comparable_key(order, group)
-        cuts, size = _draw_cuts(rows, key)
-        self._tasks = size + 1
-        self._rows = with_bucket(rows, TASK, key, cuts, size)
+        keyed = rows.withColumn(KEY, _comparable_key(order, group))
+        # With the very type of the cuts, the key is not converted again at each comparison.
+        keyed = keyed.withColumn(KEY, F.col(KEY).cast(keyed.schema[KEY].dataType.toNullable()))
+        cuts = _draw_cuts(keyed, len(group))
+        self._tasks = cuts.size + 1
+        self._cut_groups = cuts.group_hashes
+        self._rows = with_bucket(keyed, TASK, F.col(KEY), cuts.keys, cuts.size)
 
         task = F.col(TASK)
-        if spread_ties and size:
-            tied = key.eqNullSafe(F.get(cuts, task)).cast("int")
-            dealt = (task + tied * F.spark_partition_id()) % self._tasks
+        if spread_ties and cuts.size:
+            tied = F.col(KEY).eqNullSafe(F.get(cuts.keys, task)).cast("int")
+            dealt = F.pmod(task + tied * F.spark_partition_id(), F.lit(self._tasks))
             self._rows = self._rows.withColumns({SLICE: 2 * task + tied, TASK: dealt})
         else:
             self._rows = self._rows.withColumn(SLICE, 2 * task)
@@ -97,16 +102,22 @@ class Slices:
         self.earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
 
     def summarize(self, **aggregates: Column) -> DataFrame:
-        """One row per slice and group, for the windows ``across`` and ``earlier``."""
+        """One row per slice of each group that is cut, for the windows ``across`` and ``earlier``.
+
+        A cut lies in one group, so that is a few rows per slice, however many groups there are.
+        """
+        rows = self._rows
+        if self._group:
+            hashes = ", ".join(map(str, self._cut_groups)) or "NULL"
+            rows = rows.where(f"xxhash64({', '.join(map(_quoted, self._group))}) IN ({hashes})")
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self._rows.groupBy(SLICE, *self._group).agg(*named)
+        return rows.groupBy(SLICE, *self._group).agg(*named)
 
     def finish(self, carried: DataFrame, **columns: Column) -> DataFrame:
         """The input with ``columns``, which may use the window ``within`` and ``carried``.
 
-        ``carried`` must hold only the summaries of groups that touch a cut. A cut lies in one
-        group, so that is a few rows per slice, however many groups there are, and is broadcast.
-        Unless ties are spread, the result's partitions follow each other in sort order.
+        ``carried`` comes from :meth:`summarize`, which bounds its size, and is broadcast. Unless
+        ties are spread, the result's partitions follow each other in sort order.
         """
         keys = [SLICE, *self._group]
         rows = self._rows.repartitionById(self._tasks, TASK)
@@ -121,34 +132,47 @@ class Slices:
         return rows.select(*kept, *(column.alias(name) for name, column in columns.items()))
 
 
-def _rising(key: SortKey) -> Column:
-    return -F.col(key.name) if isinstance(key, Descending) else F.col(key)
+class _Cuts(NamedTuple):
+    """An array literal of ``size`` sorted keys, and the hashes of the groups they lie in."""
+
+    keys: Column
+    size: int
+    group_hashes: list[int]
+
+
+def _quoted(name: str) -> str:
+    return f"`{name}`"
+
+
+def _rising(key: SortKey) -> str:
+    return f"-{_quoted(key.name)}" if isinstance(key, Descending) else _quoted(key)
 
 
 def _comparable_key(order: Sequence[SortKey], group: Sequence[str]) -> Column:
-    """A struct whose natural order is the wanted one."""
-    parts = [F.col(name) for name in group]
+    """A struct whose natural order is the wanted one. Its fields are k0, k1 and so on."""
+    parts = list(map(_quoted, group))
     for value in map(_rising, order):
-        parts += [value.isNull(), value]
-    return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
+        parts += [f"isnull({value})", value]
+    return F.expr(f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate(parts))})")
 
 
-def _draw_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """Evenly spaced keys of a bounded sample, as an array literal, and their number."""
-    total = rows.count()
-    wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
+def _draw_cuts(keyed: DataFrame, group_fields: int) -> _Cuts:
+    """Evenly spaced keys of a bounded sample. Few rows need no cut."""
+    total = keyed.count()
+    wanted = max(shuffle_partitions(keyed.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
     slices = min(wanted, total // MIN_SLICE_ROWS, MAX_SLICES)
     if slices <= 1:
-        return F.array(), 0
+        return _Cuts(F.array(), 0, [])
 
-    fraction = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES, total) / total
-    keys = rows.sample(fraction, seed=0).select(key.alias("key"))
+    kind = T.ArrayType(keyed.schema[KEY].dataType)
     spaced = f"transform(sequence(1L, {slices - 1}), i -> keys[int(i * size(keys) div {slices})])"
+    group = [f"k{index}" for index in range(max(group_fields, 1))]
+    hashes = F.transform(F.from_json("cuts", kind), lambda at: F.xxhash64(*(at[k] for k in group)))
     drawn = (
-        keys.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .select(F.when(F.size("keys") > 0, F.to_json(F.expr(spaced))))
-        .first()[0]
+        keyed.sample(min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES, total) / total, seed=0)
+        .selectExpr(f"sort_array(collect_list({KEY})) AS keys")
+        .selectExpr(f"to_json({spaced}) AS cuts")
+        .select("cuts", F.array_distinct(hashes).alias("hashes"))
+        .first()
     )
-    if drawn is None:
-        return F.array(), 0
-    return F.from_json(F.lit(drawn), T.ArrayType(keys.schema["key"].dataType)), slices - 1
+    return _Cuts(F.from_json(F.lit(drawn.cuts), kind), slices - 1, drawn.hashes)

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.functions.json_values import elements
-from regionlens.functions.labels import iso_time, json_file_name
+from regionlens.functions.labels import json_file_name
+from regionlens.functions.times import iso_time
 from regionlens.model.tables import RawRecords
 from regionlens.runtime.actions import run_together
 from regionlens.runtime.scratch import materialize
 from regionlens.schemas import DATASETS, LONG, VINTAGE
 from regionlens.sources.payloads import OK, raw_records, with_outcome
-from regionlens.sources.raw_zone import RawZone
+from regionlens.sources.raw_zone import BUNDLE_PREFIX, RawZone
 from regionlens.sources.service import Service, request_step
 
-BUNDLE_PREFIX = "extract_all"
-
 
 def fetch(runs: DataFrame, service: Service, zone: RawZone) -> DataFrame:
     """The landed responses to the runs' requests. Only those not landed before are asked for."""

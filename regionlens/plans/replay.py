@@ -31,6 +31,7 @@ def replay(responses: DataFrame, facts_path: str) -> DataFrame:
         .dropna()
     )
     ranked = with_ranking(materialize(with_per_capita(facts)))
-    ranked.write.option("partitionOverwriteMode", "static").parquet(facts_path, "overwrite", VINTAGE)
+    writer = ranked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(VINTAGE).parquet(facts_path)
     written = responses.sparkSession.read.schema(ranked.schema).parquet(facts_path)
     return written.select("codigo_estado", *VINTAGE, *MEASURES, RANK)

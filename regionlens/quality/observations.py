@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionlens.functions.parsing import number
 from regionlens.model.facts import with_feed_vintage
 from regionlens.model.observations import parse_observations, readable_observations
 from regionlens.operators.ordering import with_neighbours
@@ -15,6 +16,9 @@ from regionlens.schemas import GDP, VINTAGE
 CLEAN_COLUMNS = ["dataset", "record_id", "ano", "codigo_estado", "nome_estado", "amount"]
 SERIES = ["dataset", "ano", "codigo_estado"]
 
+# A lone dot with one, two or more than three digits after it.
+DECIMAL_POINT = r"\A[^.,]*+\.(?:\d{1,2}|\d{4,})(?!\d)[^.,]*+\z"
+
 
 def unreadable_records(feeds: DataFrame) -> DataFrame:
     """The records that cleaning drops, untouched, with the ``reason``."""
@@ -41,8 +45,35 @@ def quarantine(feeds: DataFrame, clean_path: str, quarantine_path: str) -> DataF
     return feeds.sparkSession.read.schema(refused.schema).parquet(quarantine_path)
 
 
+def misplaced_decimal_points(feeds: DataFrame) -> DataFrame:
+    """The readable records whose dot cannot be a thousands separator, and so inflates them.
+
+    Cleaning deletes every dot, which reads "4210.5" as 42105. ``likely_amount`` takes the dot as
+    a decimal point. ``usual_amount`` is the mean of the state's other figures in that feed, and
+    ``confirmed`` tells whether the likely amount is the nearer to it; both are null without any.
+    """
+    state, suspect = ["dataset", "codigo_estado"], F.col("v").rlike(DECIMAL_POINT)
+    others = readable_observations(feeds.where(~suspect))
+    return (
+        readable_observations(feeds.where(suspect))
+        .join(others.groupBy(state).agg(F.avg("amount").alias("usual_amount")), state, "left")
+        .withColumn("likely_amount", number(F.col("v")))
+        .selectExpr(
+            "dataset",
+            "record_id",
+            "ano",
+            "codigo_estado",
+            "v",
+            "amount",
+            "likely_amount",
+            "usual_amount",
+            "abs(likely_amount - usual_amount) < abs(amount - usual_amount) AS confirmed",
+        )
+    )
+
+
 def pairing_coverage(feeds: DataFrame, states: DataFrame) -> DataFrame:
-    """Per vintage, how many codes have both measures or one, and how they match the known states."""
+    """Per vintage, how many codes have both measures or one, and how many are known states."""
     is_gdp = F.col("dataset") == GDP
     both = F.col("has_population") & F.col("has_gdp")
     return (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -48,12 +48,13 @@ def payload_verdicts(responses: DataFrame) -> DataFrame:
 
 
 def key_usage(responses: DataFrame) -> DataFrame:
-    """Every key that records have, exactly as written: how often, when, and if cleaning knows it."""
+    """Every key of the records, as written: how often and when it came, and if it is known."""
     dataset, key = F.col("dataset"), F.col("json_key")
+    in_any_case = partial(json_values.key_matches, key, any_case=True)
     recognized = (
         F.when(dataset.isin(FEEDS), json_values.key_matches(key, *payloads.OBSERVATION_KEYS))
-        .when(dataset == STATES, json_values.key_matches(key, *payloads.STATE_KEYS, any_case=True))
-        .when(dataset == REGIONS, json_values.key_matches(key, *payloads.REGION_KEYS, any_case=True))
+        .when(dataset == STATES, in_any_case(*payloads.STATE_KEYS))
+        .when(dataset == REGIONS, in_any_case(*payloads.REGION_KEYS))
         .otherwise(False)
     )
     return (

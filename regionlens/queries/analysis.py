@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionlens.analysis import size, sketches
 from regionlens.analysis.inequality import inequality_indices
-from regionlens.analysis.movement import rank_changes
+from regionlens.analysis.movement import convergence, rank_changes
 from regionlens.model.facts import RATIO
 from regionlens.model.views import located_facts
 from regionlens.schemas import VINTAGE
@@ -18,6 +18,11 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_changes(read_table(spark, data_dir, "stored_facts"))
 
 
+def per_capita_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether poorer states caught up with richer ones from each vintage to the next."""
+    return convergence(read_table(spark, data_dir, "stored_facts"))
+
+
 def population_gdp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely population goes with GDP and with GDP per capita, by value and by rank."""
     return size.size_correlations(read_table(spark, data_dir, "stored_facts"))

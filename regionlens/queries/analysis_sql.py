@@ -29,6 +29,17 @@ RANK_CHANGES = f"""
                      AND p.ano_populacao = f.ano_populacao - 1 AND p.ano_pib = f.ano_pib - 1
 """
 
+CONVERGENCE = f"""
+    SELECT {_VINTAGE}, count(*) AS n_states, geomean(growth_factor) AS typical_growth_factor,
+           CASE WHEN count(DISTINCT previous_per_capita) > 1
+                THEN regr_slope(ln(growth_factor), ln(previous_per_capita)) END AS beta,
+           stddev_pop(ln(previous_per_capita)) AS previous_spread,
+           stddev_pop(ln(pib_per_capita)) AS spread
+    FROM ({RANK_CHANGES})
+    WHERE pib_per_capita > 0 AND previous_per_capita > 0
+    GROUP BY {_VINTAGE}
+"""
+
 SIZE_CORRELATIONS = f"""
     SELECT {_VINTAGE}, count(*) AS n_facts,
            {_correlation("populacao", "pib_mil_reais")} AS pearson_gdp,

@@ -43,6 +43,11 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.quarantine(feeds, f"{folder}/observations", f"{folder}/quarantine")
 
 
+def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that cleaning inflates by taking their decimal point for a separator."""
+    return observations.misplaced_decimal_points(read_feeds(spark, data_dir))
+
+
 def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many states each vintage loses for want of a measure or of a place in the state table."""
     states = read_table(spark, data_dir, "stored_states")

@@ -21,6 +21,20 @@ UNREADABLE_RECORDS = f"""
     WHERE codigo_estado IS NULL OR amount IS NULL
 """
 
+MISPLACED_DECIMAL_POINTS = f"""
+    WITH marked AS (
+        SELECT *, len(string_split(v, '.')) = 2 AND NOT contains(v, ',')
+                  AND length(regexp_extract(v, '[.]([0-9]*)', 1)) NOT IN (0, 3) AS suspect
+        FROM {sql.OBSERVATIONS}
+    )
+    SELECT dataset, record_id, ano, codigo_estado, v, amount, {sql.number("v")} AS likely_amount,
+           avg(amount) FILTER (NOT suspect) OVER (PARTITION BY dataset, codigo_estado)
+               AS usual_amount,
+           abs(likely_amount - usual_amount) < abs(amount - usual_amount) AS confirmed
+    FROM marked
+    QUALIFY suspect
+"""
+
 PAIRING_COVERAGE = f"""
     WITH codes AS (SELECT DISTINCT dataset, ano, codigo_estado FROM {sql.OBSERVATIONS}),
     sides AS (

@@ -53,7 +53,8 @@ BUNDLE_ACCOUNTS = f"""
 
 SNAPSHOTS = f"""
     SELECT response_id, dataset,
-           concat_ws('_', dataset, ano, strftime(fetched_at, '%Y%m%d_%H%M%S.json')) AS snapshot_name,
+           concat_ws('_', dataset, ano, strftime(fetched_at, '%Y%m%d_%H%M%S.json'))
+               AS snapshot_name,
            body
     FROM {sql.RESPONSES}
     WHERE good

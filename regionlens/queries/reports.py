@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens.clustering.features import MEASURES
+from regionlens.functions.times import time_literal
 from regionlens.model.dimensions import clean_regions, clean_states
 from regionlens.model.facts import RANK, extract_facts, with_per_capita, with_ranking
 from regionlens.model.tables import Tables
 from regionlens.model.views import STATE_LABELS, analysis_view, file_indicators, located_facts
 from regionlens.operators.ordering import POSITION
-from regionlens.operators.profiling import null_counts
+from regionlens.operators.profiling import null_counts, row_counts
 from regionlens.reports import exports, rankings
 from regionlens.reports.regional import StoredRegionalReport, region_comparison
 from regionlens.runtime.scratch import new_folder
 from regionlens.schemas import DEFAULT_VINTAGE, VINTAGE
 from regionlens.sources.tables import read_raw_records, read_stored_tables
-from regionlens.warehouse.load import time_literal
 
 # The stored regional report is first built from the facts loaded before this time.
 FIRST_REPORT_TIME = datetime(2024, 10, 15)
@@ -71,6 +71,16 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.newest_indicators(read_stored_tables(spark, data_dir))
 
 
+def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis view: every stored fact with its ratio and what is known of its place."""
+    return with_per_capita(analysis_view(read_stored_tables(spark, data_dir)))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each of the three warehouse tables."""
+    return row_counts(read_stored_tables(spark, data_dir).by_name())
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in each column of the analysis view."""
-    return null_counts(with_per_capita(analysis_view(read_stored_tables(spark, data_dir))))
+    return null_counts(analysis_table(spark, data_dir))

@@ -87,11 +87,20 @@ NEWEST_INDICATORS = f"""
     LEFT JOIN newest USING (id_estado)
 """
 
+FACTS_WITH_PLACES = f"""
+    SELECT id_fato, id_estado, ano_populacao, ano_pib, populacao, pib_mil_reais, data_carga, sigla,
+           nome_estado, id_regiao, nome_regiao, pib_per_capita
+    FROM {sql.ANALYSIS_VIEW}
+"""
+
+ROW_COUNTS = """
+    SELECT 'dim_regiao' AS table_name, count(*) AS n_rows FROM stored_regions
+    UNION ALL SELECT 'dim_estado', count(*) FROM stored_states
+    UNION ALL SELECT 'fato_indicadores', count(*) FROM stored_facts
+"""
+
 NULL_COUNTS = f"""
-    WITH filled AS (
-        SELECT count(COLUMNS(* EXCLUDE (sigla_regiao, ranking_pib_per_capita)))
-        FROM {sql.ANALYSIS_VIEW}
-    )
+    WITH filled AS (SELECT count(COLUMNS(*)) FROM ({FACTS_WITH_PLACES}))
     SELECT column_name, (SELECT count(*) FROM stored_facts) - n_filled AS n_null,
            (SELECT count(*) FROM stored_facts) AS n_rows
     FROM (UNPIVOT filled ON COLUMNS(*) INTO NAME column_name VALUE n_filled)

@@ -24,7 +24,7 @@ from regionlens.sources.tables import (
     table_path,
 )
 from regionlens.warehouse.backfill import backfill, pending_revisions, with_action
-from regionlens.warehouse.load import Load
+from regionlens.warehouse.load import Load, account_table, screen_states
 from regionlens.warehouse.publish import publish, read_published
 from regionlens.warehouse.recovery import stop_inside_fact_write
 from regionlens.warehouse.store import Warehouse
@@ -59,6 +59,12 @@ def load_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.warehouse.states.read()
 
 
+def rejected_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw states that a load would refuse, with every constraint that each would break."""
+    records, stored = read_table(spark, data_dir, "raw_states"), read_stored_tables(spark, data_dir)
+    return screen_states(records, stored.states, stored.regions).where("reason IS NOT NULL")
+
+
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after one vintage has been built, ranked, clustered and upserted."""
     load = _new_load(spark, data_dir)
@@ -69,14 +75,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three tables, and tell how many rows each gained, had replaced and refused."""
     accounts = _new_load(spark, data_dir).everything(read_raw_records(spark, data_dir))
-    named = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            *(F.lit(rows).cast(schemas.LONG).alias(kind) for kind, rows in account._asdict().items()),
-        )
-        for name, account in accounts.items()
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*named)))
+    return account_table(spark, accounts)
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations of each constraint that loading the raw lists would bring; any refuses them."""
+    """How often loading the raw lists would break each constraint; once is enough to refuse."""
     regions, states = (read_table(spark, data_dir, name) for name in ("raw_regions", "raw_states"))
     return load_dimensions_if_valid(_new_warehouse(spark).start_from(data_dir), regions, states)
 

@@ -64,6 +64,20 @@ LOADED_STATES = f"""
     SELECT * FROM {_upserted("stored_states", _accepted_states("stored_regions"), "id_estado")}
 """
 
+REJECTED_STATES = f"""
+    WITH batch AS {sql.STRICT_STATES}
+    SELECT id_estado, record_id, sigla, nome_estado, id_regiao, concat_ws(',',
+        CASE WHEN EXISTS (FROM (FROM batch UNION ALL BY NAME FROM stored_states) o
+                          WHERE o.sigla = b.sigla AND o.id_estado <> b.id_estado)
+             THEN 'state_sigla_unique' END,
+        CASE WHEN length(sigla) > 8 THEN 'state_sigla_length' END,
+        CASE WHEN length(nome_estado) > 150 THEN 'state_name_length' END,
+        CASE WHEN id_regiao IS NOT NULL AND id_regiao NOT IN (SELECT id_regiao FROM stored_regions)
+             THEN 'state_region_exists' END) AS reason
+    FROM batch b
+    WHERE id_estado NOT IN (SELECT id_estado FROM {_accepted_states("stored_regions")})
+"""
+
 LOADED_FACTS = f"""
     SELECT {_MEASURES}, pib_per_capita, ranking_pib_per_capita, data_carga
     FROM {_loaded_facts(_FACT_BATCH, "stored_states", "2025-07-01")}

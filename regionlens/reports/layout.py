@@ -11,7 +11,7 @@ ROW_ID = "_row_id"
 
 @dataclass(frozen=True)
 class Layout:
-    """Each ``group`` gets reports of its own. ``label`` names a fact, and ``ties`` orders equals."""
+    """Each ``group`` gets its own reports. ``label`` names a fact and ``ties`` orders equals."""
 
     group: Sequence[str] = ()
     label: str = "id_fato"

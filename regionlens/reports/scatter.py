@@ -45,5 +45,5 @@ def stratified_sample(located: DataFrame, per_region: int = 200, seed: int = 42)
 
 
 def _cell(axis: str, step: int) -> Column:
-    # Dividing first could round a value just below a border up into the next cell.
+    # Dividing first could push a value just below a border up into the next cell.
     return ((F.col(axis) - F.pmod(axis, F.lit(step))) / step).cast(LONG)

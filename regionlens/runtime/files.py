@@ -58,6 +58,10 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Remove the path and all that is under it."""
+        self._files.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Have the path removed when the application ends."""
         self._files.deleteOnExit(self._path)

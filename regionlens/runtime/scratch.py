@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,6 +50,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read by the session ``reader`` and removed after the block."""
+    path = new_folder(reader, "scratch")
+    try:
+        rows.write.parquet(path)
+        yield reader.read.schema(rows.schema).parquet(path)
+    finally:
+        SharedPath(reader, path).remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Meant for aggregates that are read whole."""
     shared_folder(rows.sparkSession)

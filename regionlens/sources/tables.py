@@ -11,6 +11,7 @@ from regionlens.model.observations import both_feeds
 from regionlens.model.tables import RawRecords, Tables
 from regionlens.operators.rows import require_columns
 from regionlens.runtime.actions import run_together
+from regionlens.runtime.session import spread
 
 TABLE_SCHEMAS = {
     "raw_regions": schemas.RAW_REGIONS,
@@ -36,7 +37,9 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``TABLE_SCHEMAS``."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    # A small file of JSON bodies is many times its size in parsing work.
+    return spread(rows) if "body" in rows.columns else rows
 
 
 def read_raw_records(spark: SparkSession, folder: str) -> RawRecords:

@@ -62,8 +62,8 @@ def keep_richest_states(
     """
 
     def newest(batch: DataFrame) -> DataFrame:
-        reported = reported_ratios(batch)
-        stored = ratios.read(vintages_of(with_vintage(batch))).join(reported, RATIO_KEY, "left_semi")
+        reported, vintages = reported_ratios(batch), vintages_of(with_vintage(batch))
+        stored = ratios.read(vintages).join(reported, RATIO_KEY, "left_semi")
         return keep_last(reported.unionByName(stored), RATIO_KEY, ["bundle_id"])
 
     def leaders(states: DataFrame) -> DataFrame:
@@ -72,4 +72,5 @@ def keep_richest_states(
         return first.select(*VINTAGE, POSITION, "codigo_estado", RATIO, "bundle_id")
 
     measures = bundles.select("bundle_id", "metadata", POPULATION, GDP)
-    return upsert_into(ratios, measures, newest, keep_report(ranking, ratios.create(RATIOS), leaders))
+    rebuild = keep_report(ranking, ratios.create(RATIOS), leaders)
+    return upsert_into(ratios, measures, newest, rebuild)

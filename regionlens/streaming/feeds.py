@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from regionlens.functions.measures import percentage
+from regionlens.functions.times import now, time_literal
 from regionlens.model.facts import latest_measures
 from regionlens.model.observations import parse_observations, readable_observations
 from regionlens.model.tables import Tables
 from regionlens.model.views import located_facts, of_known_states
 from regionlens.operators.rows import keep_last
 from regionlens.streaming.sinks import keep_report, upsert_into
-from regionlens.warehouse.load import now, time_literal
 from regionlens.warehouse.store import Warehouse, vintages_of
 from regionlens.warehouse.table import Table
 
@@ -77,7 +77,7 @@ def keep_fact_measures(
 
 
 def daily_quality(feeds: DataFrame) -> DataFrame:
-    """Per dataset and day of fetching, how many distinct records came and how many were unusable."""
+    """Per dataset and day of fetching, how many distinct records came and how many were bad."""
     bad_code, bad_amount = F.col("bad_code"), F.col("bad_amount")
     return (
         parse_observations(feeds)

@@ -41,9 +41,8 @@ def run_status(responses: DataFrame) -> DataFrame:
     A later good answer makes up for a bad one. A run is ready when its last dataset first came.
     """
     good, dataset = F.col("outcome") == OK, F.col("dataset")
-    arrivals = [
-        F.min(F.when(good & (dataset == name), F.col("fetched_at"))).alias(name) for name in DATASETS
-    ]
+    arrival = F.when(good, F.col("fetched_at"))
+    arrivals = [F.min(F.when(dataset == name, arrival)).alias(name) for name in DATASETS]
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in DATASETS))
     return (
         with_outcome(responses.where(dataset.isin(*DATASETS)))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from regionlens.runtime.scratch import materialized_briefly
 from regionlens.warehouse.table import Partition, Table
 
 
@@ -32,10 +33,10 @@ def upsert_into(
         if prepare is None:
             touched = table.upsert(batch)
         else:
-            try:
-                touched = table.upsert(prepare(batch.persist()))
-            finally:
-                batch.unpersist()
+            # Each reading of the batch itself would update the stream's state again, and the
+            # stream's own session has adaptive execution switched off.
+            with materialized_briefly(batch, table.spark) as rows:
+                touched = table.upsert(prepare(rows))
         if touched and afterwards:
             afterwards(touched)
 
@@ -45,7 +46,7 @@ def upsert_into(
 def keep_report(
     report: Table, source: Table, build: Callable[[DataFrame], DataFrame]
 ) -> Callable[[Sequence[Partition]], None]:
-    """Create ``report``, and return the step that rebuilds it for changed partitions of ``source``."""
+    """Create ``report`` and return the step that rebuilds its partitions from ``source``."""
     report.create(build(source.read(partitions=[])).schema)
 
     def rebuild(partitions: Sequence[Partition]) -> None:

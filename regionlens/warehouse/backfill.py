@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionlens.functions.times import time_literal
 from regionlens.model.facts import latest_measures
 from regionlens.model.tables import Tables
 from regionlens.model.views import of_known_states
@@ -15,7 +16,6 @@ from regionlens.operators.constraints import enforce
 from regionlens.runtime.actions import run_together
 from regionlens.runtime.scratch import materialize
 from regionlens.schemas import FACT_KEY, VINTAGE, Vintage
-from regionlens.warehouse.load import time_literal
 from regionlens.warehouse.rules import FACT_KEYS
 from regionlens.warehouse.store import Warehouse, vintages_of
 

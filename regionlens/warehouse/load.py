@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens import schemas
 from regionlens.clustering.kmeans import KMeans
 from regionlens.clustering.profiles import rank_and_cluster
+from regionlens.functions.times import now, time_literal
 from regionlens.model.dimensions import clean_regions, clean_states
 from regionlens.model.facts import weighted_facts
 from regionlens.model.observations import head_counts, readable_observations
@@ -23,7 +25,7 @@ from regionlens.operators.constraints import Constraint, enforce, screen
 from regionlens.operators.rows import conform, keep_last
 from regionlens.runtime.actions import run_together
 from regionlens.runtime.scratch import materialize
-from regionlens.schemas import DEFAULT_VINTAGE, TIME, VINTAGE, Vintage
+from regionlens.schemas import DEFAULT_VINTAGE, VINTAGE, Vintage
 from regionlens.sources.csv_tables import write_csv
 from regionlens.warehouse import rules
 from regionlens.warehouse.store import Warehouse
@@ -48,14 +50,15 @@ class Account(NamedTuple):
     rows_after: int
 
 
-def now() -> datetime:
-    """The current time in UTC, without zone, as the warehouse stores times."""
-    return datetime.now(UTC).replace(tzinfo=None)
+def new_load_id() -> str:
+    """An id that no earlier load has."""
+    return uuid.uuid4().hex
 
 
-def time_literal(time: datetime) -> Column:
-    """A constant timestamp without zone, unaffected by the session's zone."""
-    return F.lit(time.isoformat()).cast(TIME)
+def account_table(spark: SparkSession, accounts: Mapping[str, Account]) -> DataFrame:
+    """The accounts of a load, one row per ``table_name``."""
+    rows = [{"table_name": name, **account._asdict()} for name, account in accounts.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class Load:
     processed_folder: str
     vintage: Vintage = DEFAULT_VINTAGE
     time: datetime = field(default_factory=now)
-    load_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    load_id: str = field(default_factory=new_load_id)
     kmeans: KMeans = KMeans()
 
     def everything(self, raw: RawRecords) -> dict[str, Account]:
@@ -94,8 +97,7 @@ class Load:
         table = self.warehouse.set_up().regions
         if done := self._committed(table):
             return done
-        batch = clean_regions(records, strict=True)
-        screened = materialize(screen(batch, table.read(), "id_regiao", rules.region_rules()))
+        screened = materialize(screen_regions(records, table.read()))
         return self._store(schemas.REGION_TABLE_NAME, table, screened, rules.REGION_KEYS)
 
     def states(self, records: DataFrame) -> Account:
@@ -103,9 +105,7 @@ class Load:
         table = self.warehouse.set_up().states
         if done := self._committed(table):
             return done
-        batch = clean_states(records, strict=True)
-        constraints = rules.state_rules(self.warehouse.regions.read())
-        screened = materialize(screen(batch, table.read(), "id_estado", constraints))
+        screened = materialize(screen_states(records, table.read(), self.warehouse.regions.read()))
         return self._store(schemas.STATE_TABLE_NAME, table, screened, rules.STATE_KEYS)
 
     def facts(self, population: DataFrame, gdp: DataFrame) -> Account:
@@ -115,13 +115,14 @@ class Load:
 
     def _fact_batch(self, population: DataFrame, gdp: DataFrame) -> DataFrame:
         """Each code's last pair of figures, ranked and clustered among all pairs of all codes."""
-        heads = head_counts(population.where(F.col("ano") == self.vintage.ano_populacao))
-        output = readable_observations(gdp.where(F.col("ano") == self.vintage.ano_pib))
-        pairs = materialize(weighted_facts(heads, output))
+        population = population.where(F.col("ano") == self.vintage.ano_populacao)
+        gdp = gdp.where(F.col("ano") == self.vintage.ano_pib)
+        pairs = materialize(weighted_facts(population, gdp))
         if pairs.isEmpty():
-            for measure, observations in (("population", heads), ("GDP", output)):
-                if observations.isEmpty():
-                    raise LoadRefused(f"no readable {measure} record for {self.vintage}")
+            if head_counts(population).isEmpty():
+                raise LoadRefused(f"no readable population for {self.vintage.ano_populacao}")
+            if readable_observations(gdp).isEmpty():
+                raise LoadRefused(f"no readable GDP for {self.vintage.ano_pib}")
         profiled = rank_and_cluster(pairs, VINTAGE, self.kmeans, "weight").drop("weight")
         last = keep_last(profiled, ["codigo_estado"], ["pop_record", "gdp_record"])
         return last.withColumnRenamed("codigo_estado", "id_estado")
@@ -175,5 +176,16 @@ class Load:
         return Account(*last["account"]) if last and last["load_id"] == self.load_id else None
 
 
+def screen_regions(records: DataFrame, regions: DataFrame) -> DataFrame:
+    """The batch of regions in raw records, with the ``reason`` for which a load refuses a row."""
+    return screen(clean_regions(records, strict=True), regions, "id_regiao", rules.region_rules())
+
+
+def screen_states(records: DataFrame, states: DataFrame, regions: DataFrame) -> DataFrame:
+    """The batch of states in raw records, with the ``reason`` for which a load refuses a row."""
+    batch = clean_states(records, strict=True)
+    return screen(batch, states, "id_estado", rules.state_rules(regions))
+
+
 def _accepted(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason")

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regionlens import schemas
 from regionlens.model.tables import Tables
@@ -61,7 +60,7 @@ class Warehouse:
 
     def with_fact_ids(self, batch: DataFrame, vintages: Iterable[Partition]) -> DataFrame:
         """Add ``id_fato`` to facts of ``vintages``: the stored id, or one above all stored ones."""
-        highest = self.facts.read().agg(F.max("id_fato")).first()[0] or 0
+        highest = self.facts.highest("id_fato") or 0
         return with_surrogate_ids(batch, self.facts.read(vintages), FACT_KEY, "id_fato", highest)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regionlens.operators.rows import conform, keep_last, no_rows, upsert
+from regionlens.operators.rows import conform, keep_last, no_rows, union_all, upsert
 from regionlens.runtime.files import SharedPath
 from regionlens.schemas import TEXT
 
@@ -105,20 +105,17 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The committed rows, of all partitions or the given ones. Later commits don't show."""
-        version = self._latest()
-        schema = T.StructType.fromJson(version.schema)
-        held = [(write, name) for name, write in version.parts.items() if write]
-        rows = self._scan(schema, held).drop(WRITE)
-        if version.adopted:
-            adopted = self.spark.read.schema(schema).parquet(version.adopted)
-            rows = rows.unionByName(adopted.where(~self.within(map(self._values, version.parts))))
-        pending = [(write, name) for name, writes in version.changes.items() for write in writes]
-        if pending:
-            newest = keep_last(self._scan(schema, pending), self.key, [WRITE]).drop(WRITE)
-            rows = upsert(rows, newest, self.key)
-        if partitions is not None:
-            rows = rows.where(self.within(partitions))
-        return rows.select(schema.names)
+        rows, changes = self._layers()
+        if changes is not None:
+            unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
+            newest = keep_last(changes, self.key, [WRITE]).select(rows.columns)
+            rows = newest.unionByName(unchanged)
+        return rows if partitions is None else rows.where(self.within(partitions))
+
+    def highest(self, column: str) -> Any:
+        """The largest value of a column that upserts never lower, or None; it needs no shuffle."""
+        layers = [layer.select(column) for layer in self._layers() if layer is not None]
+        return union_all(layers).agg(F.max(column)).first()[0]
 
     def within(self, partitions: Iterable[Partition]) -> Column:
         """A filter for the rows of ``partitions``."""
@@ -182,6 +179,18 @@ class Table:
         used = {*version.parts.values()}.union(*version.changes.values())
         return [f"{self._data}/{write}" for write in self._data.glob("*") if write not in used]
 
+    def _layers(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of whole partitions, and those of the upserts that lie over them, if any."""
+        version = self._latest()
+        schema = T.StructType.fromJson(version.schema)
+        held = [(write, name) for name, write in version.parts.items() if write]
+        rows = self._scan(schema, held).select(schema.names)
+        if version.adopted:
+            adopted = self.spark.read.schema(schema).parquet(version.adopted)
+            rows = rows.unionByName(adopted.where(~self.within(map(self._values, version.parts))))
+        pending = [(write, name) for name, writes in version.changes.items() for write in writes]
+        return rows, self._scan(schema, pending) if pending else None
+
     def _scan(self, schema: T.StructType, parts: Sequence[tuple[str, str]]) -> DataFrame:
         """The rows of (write, partition name) pairs, with the column ``write``."""
         tagged = T.StructType([*schema, T.StructField(WRITE, TEXT)])

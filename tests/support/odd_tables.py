@@ -11,6 +11,7 @@ from decimal import Decimal
 
 STATE_CODES = [0, -3, *range(10, 50), 700_000_000_001]
 REGION_CODES = [0, 1, 2, 3, 4, 5]
+STORED_REGIONS = [(0, None, "Shared"), (1, "", " Um "), (2, "D", "Dois"), (3, "D", "dois")]
 BAD_NUMBERS = [None, "", " ", "...", "-", "X", "NaN", "inf", "8d", "1_000", "7 500", "1e13", "0x1F"]
 ODD_AMOUNTS = ["0", "-0", "-1.500,5", "2,005", "4210.5", ",5", "7,", "+2E+03", "\t12\n", "1,2,3"]
 ODD_TEXTS = [
@@ -48,7 +49,7 @@ def make(seed=7):
         "extract_runs": runs[1:],
         "api_responses": maker.responses(runs),
         "raw_bundles": [maker.bundle(number) for number in range(30)],
-        "stored_regions": [(0, None, "Shared"), (1, "", " Um "), (2, "D", "Dois"), (3, "D", "dois")],
+        "stored_regions": STORED_REGIONS,
         "stored_states": [maker.stored_state(code) for code in STATE_CODES[:-8] + STATE_CODES[-1:]],
         "stored_facts": maker.stored_facts(),
     }

@@ -1,6 +1,8 @@
 """Writing small input tables, and comparing results."""
 
+import csv
 import math
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -37,6 +39,28 @@ def run_sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
+def csv_rows(folder):
+    """The rows of a CSV table as dicts, read without Spark from its files in name order."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def tuples(rows, *columns):
     """The rows of a DataFrame as sorted tuples, nulls first."""
     selected = rows.select(*columns) if columns else rows

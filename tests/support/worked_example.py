@@ -22,7 +22,13 @@ class State(NamedTuple):
     cluster: int
 
 
-REGIONS = [(1, "N", "Norte"), (2, "L", "Leste"), (3, "O", "Oeste"), (4, "S", "Sul"), (5, "C", "Centro")]
+REGIONS = [
+    (1, "N", "Norte"),
+    (2, "L", "Leste"),
+    (3, "O", "Oeste"),
+    (4, "S", "Sul"),
+    (5, "C", "Centro"),
+]
 STATES = [
     State(42, "SA", "Serra Alta", 4, 4_000_000, 448_000_000, 112_000, 1, 3),
     State(41, "PV", "Porto Velho do Sul", 4, 3_750_000, 412_500_000, 110_000, 2, 3),

@@ -42,12 +42,14 @@ STATEMENTS = {
     cleaning.clean_observations: cleaning_sql.CLEAN_OBSERVATIONS,
     cleaning.build_fact: cleaning_sql.YEARLY_FACTS,
     cleaning.quarantine_observations: cleaning_sql.UNREADABLE_RECORDS,
+    cleaning.misread_amounts: cleaning_sql.MISPLACED_DECIMAL_POINTS,
     cleaning.measure_coverage: cleaning_sql.PAIRING_COVERAGE,
     cleaning.revision_history: cleaning_sql.REVISIONS,
     cleaning.reconcile_routes: cleaning_sql.ROUTE_DIFFERENCES,
     warehouse.load_warehouse: warehouse_sql.LOAD_ACCOUNTS,
     warehouse.load_regions: warehouse_sql.LOADED_REGIONS,
     warehouse.load_states: warehouse_sql.LOADED_STATES,
+    warehouse.rejected_states: warehouse_sql.REJECTED_STATES,
     warehouse.check_constraints: warehouse_sql.CONSTRAINT_VIOLATIONS,
     warehouse.evolve_fact_schema: warehouse_sql.FACTS_IN_CURRENT_LAYOUT,
     warehouse.warehouse_view: warehouse_sql.RANKED_VIEW,
@@ -57,6 +59,8 @@ STATEMENTS = {
     reports.export_ranking_report: reports_sql.DEVELOPMENT_RANKING,
     reports.export_regional_report: reports_sql.FILE_ROUTE_REGIONS,
     reports.top_states: reports_sql.RICHEST_STATES,
+    reports.analysis_table: reports_sql.FACTS_WITH_PLACES,
+    reports.table_row_counts: reports_sql.ROW_COUNTS,
     reports.null_profile: reports_sql.NULL_COUNTS,
     reports.refresh_regional_report: reports_sql.REFRESHED_REGIONS,
     reports.compare_regions: reports_sql.REGION_COMPARISON,
@@ -73,6 +77,7 @@ STATEMENTS = {
     charts.report_state_means: charts_sql.STATE_MEANS,
     charts.population_gdp_grid: charts_sql.GRID_COUNTS,
     analysis.rank_movement: analysis_sql.RANK_CHANGES,
+    analysis.per_capita_convergence: analysis_sql.CONVERGENCE,
     analysis.population_gdp_correlation: analysis_sql.SIZE_CORRELATIONS,
     analysis.development_by_size: analysis_sql.RATIO_BY_DECILE,
     analysis.regional_inequality: analysis_sql.INEQUALITY_INDICES,
