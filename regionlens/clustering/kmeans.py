@@ -5,12 +5,13 @@ small groups, and for ten starts on large ones. Here Spark reduces every group t
 summary of bounded size, one task iterates on each summary, and Spark assigns the rows.
 
 * **Search.** A group with few distinct points is summarized by exactly those, and is done after
-  the search. In a larger one a bounded share of the points stays as it is and all the others are
-  merged by grid cell, which is enough to find the best start.
+  the search. In a larger one a bounded share of the points, the probes, stays as it is and all the
+  others are merged by grid cell, which is enough to find the best start.
 * **Refine.** Larger groups then take exact Lloyd iterations over all their rows. A point far from
   any border cannot change sides while the centres stay near, so such points collapse into one
-  mean per cluster. Only the points nearest to a border stay single. The task iterates for as
-  long as that summary is provably exact, so each pass over the data buys many iterations.
+  mean per cluster. Only the points nearest to a border stay single, and the probes tell how wide
+  a border fits in a task. The task iterates for as long as that summary is provably exact, so each
+  pass over the data buys many iterations.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,14 +36,11 @@ from regionlens.schemas import DOUBLE, INT, record
 ship_with_tasks(lloyd)
 
 CENTRES = T.ArrayType(T.ArrayType(DOUBLE))
-STATE = record(centres=CENTRES, iterations=INT, settled=T.BooleanType())
+# ``leeway`` is the width of the border in the next pass.
+STATE = record(centres=CENTRES, iterations=INT, settled=T.BooleanType(), leeway=DOUBLE)
 
-# In the summary of a large group, this share of a task's points stays single.
-SINGLE_SHARE = 0.05
-
-# Distances to a border are counted in levels, four to a doubling.
-LEVELS_PER_DOUBLING = 4
-LOWEST_LEVEL = -200
+# In the summary of a large group, this share of a task's points are probes.
+PROBE_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -70,34 +68,20 @@ class KMeans:
         """The most that one group's centres take as a row."""
         return 64 * (self.k + 2)
 
-    def fit(
-        self,
-        points: DataFrame,
-        group: Sequence[str],
-        k: Column | None = None,
-        seed: Column | None = None,
-    ) -> Lookup:
+    def fit(self, points: DataFrame, group: Sequence[str], **varying: Column) -> Lookup:
         """Each group's ``centres``, by the rising GDP per capita of their members.
 
         The points also carry ``n_points``, an estimate of their group's distinct points. A group
-        with fewer than ``k`` of them gets a centre for each. ``k`` and ``seed`` may vary, as
-        expressions of the group columns; the setting ``k`` is then the largest.
+        with fewer than ``k`` of them gets a centre for each. ``k``, ``starts`` and ``seed`` may be
+        ``varying`` expressions of the group columns; the setting ``k`` is then the largest.
         """
-        group, starts, budget = list(group), self.starts, self.max_iterations
-        exact = F.col("n_points") <= self.task_points
-        stride = F.ceil(F.col("n_points") / (SINGLE_SHARE * self.task_points))
-        single = exact | (F.pmod(F.xxhash64(*FEATURES), stride) == 0)
-        marked = points.withColumns({"_exact": exact, "_single": single})
-        cells = [F.expr(f"if(_single, {z}, floor(asinh({z}) / {CELL_WIDTH}D))") for z in FEATURES]
-        summary = _merge(marked, [*group, "_exact"], [F.col("_single"), *cells]).withColumns(
-            {
-                "_k": F.lit(self.k) if k is None else k,
-                "_seed": F.lit(self.seed) if seed is None else seed,
-            }
-        )
+        group, search = list(group), self._task(group).search
+        cells = [f"if(probe, {z}, floor(asinh({z}) / {CELL_WIDTH}D))" for z in FEATURES]
+        fixed = {"k": F.lit(self.k), "starts": F.lit(self.starts), "seed": F.lit(self.seed)}
+        settings = {f"_{name}": value for name, value in (fixed | varying).items()}
+        summary = _merge(self._with_probes(points), group, cells).withColumns(settings)
         state = _by_group(summary, group).applyInArrow(
-            lambda table: lloyd.search(table, group, FEATURES, starts, budget),
-            _state_schema(points, group),
+            lambda table: search(table), _state_schema(points, group)
         )
         return self._refine(points, state, group, keep_start=False)
 
@@ -107,9 +91,8 @@ class KMeans:
         Centres keep their order, an empty one stays, and the fit ends only when no point changes
         its centre or after ``max_iterations``.
         """
-        state = start.select(
-            *group, "centres", F.lit(0).alias("iterations"), F.lit(False).alias("settled")
-        )
+        fresh = ["0 AS iterations", "false AS settled", "0D AS leeway"]
+        state = start.selectExpr(*group, "centres", *fresh)
         return self._refine(points, state, list(group), keep_start=True)
 
     def assign(self, points: DataFrame, centres: Lookup, how: str = "inner") -> DataFrame:
@@ -142,15 +125,9 @@ class KMeans:
     ) -> Lookup:
         """Make passes over the points of unsettled groups until there are none."""
         state, everyone, moving = self._save(state, group)
-        if moving.size:
-            points = moving.attach(points).select(*group, *FEATURES, "weight").persist()
-            try:
-                while moving.size:
-                    advanced = self._advance(points, moving, keep_start)
-                    state = state.where("settled").unionByName(advanced)
-                    state, everyone, moving = self._save(state, group)
-            finally:
-                points.unpersist()
+        while moving.size:
+            advanced = self._advance(points, moving, keep_start)
+            state, everyone, moving = self._save(state.where("settled").union(advanced), group)
         return everyone
 
     def _save(self, state: DataFrame, group: list[str]) -> tuple[DataFrame, Lookup, Lookup]:
@@ -165,40 +142,35 @@ class KMeans:
         )
 
     def _advance(self, points: DataFrame, moving: Lookup, keep_start: bool) -> DataFrame:
-        """One pass: find how wide a border fits in a task, summarize by it, and iterate."""
-        group, budget = list(moving.on), self.max_iterations
-        tolerance = 0.0 if keep_start else self.tolerance
-        nearer = Window.partitionBy(*group).orderBy("_level")
-        limits = (
-            self._with_border_level(points, moving)
-            .groupBy(*group, "_level")
-            .count()
-            .withColumn("_crowded", F.sum("count").over(nearer) > self.task_points)
-            .groupBy(*group)
-            .agg(F.min(F.when(F.col("_crowded"), F.col("_level"))).alias("_limit"))
-            .withColumn("_leeway", F.pow(F.lit(2), F.col("_limit") / LEVELS_PER_DOUBLING))
-        )
-        bounded = Lookup.of(moving.table.join(limits, group), group, moving.row_bytes)
-
-        single = F.expr("_limit IS NULL OR _level < _limit")
-        cells = [F.col("cluster"), *(F.when(single, F.col(z)) for z in FEATURES)]
-        summary = _merge(self._with_border_level(points, bounded), group, cells)
+        """One pass: summarize each moving group around its borders, and iterate on that."""
+        group, advance = list(moving.on), self._task(moving.on, keep_start).advance
+        near = "sqrt(get(sort_array(costs), 1)) - sqrt(cost) < leeway"
+        placed = self.assign(self._with_probes(points), moving)
+        marked = placed.withColumn("_single", F.expr(f"probe OR {near}"))
+        summary = _merge(marked, group, ["cluster", *(f"if(_single, {z}, NULL)" for z in FEATURES)])
         return (
             _by_group(summary, group)
-            .cogroup(_by_group(bounded.table, group))
-            .applyInArrow(
-                lambda table, state: lloyd.advance(
-                    table, state, group, FEATURES, budget, tolerance, keep_start
-                ),
-                _state_schema(points, group),
-            )
+            .cogroup(_by_group(moving.table, group))
+            .applyInArrow(lambda table, state: advance(table, state), _state_schema(points, group))
         )
 
-    def _with_border_level(self, points: DataFrame, centres: Lookup) -> DataFrame:
-        """Add ``_level``: how much farther the second centre is than the first, on a log scale."""
-        margin = "sqrt(get(sort_array(costs), 1)) - sqrt(cost)"
-        level = f"greatest(floor({LEVELS_PER_DOUBLING} * log2({margin})), {LOWEST_LEVEL})"
-        return self.assign(points, centres).withColumn("_level", F.expr(level))
+    def _with_probes(self, points: DataFrame) -> DataFrame:
+        """Mark one in ``stride`` distinct points as a ``probe``: all, if they fit in a task."""
+        sparse = f"ceil(n_points / {PROBE_SHARE * self.task_points}D)"
+        strided = points.withColumn(
+            "stride", F.expr(f"if(n_points <= {self.task_points}, 1, {sparse})")
+        )
+        return strided.withColumn("probe", F.expr(f"xxhash64({', '.join(FEATURES)}) % stride = 0"))
+
+    def _task(self, group: Sequence[str], keep_start: bool = False) -> lloyd.Task:
+        return lloyd.Task(
+            group=list(group),
+            features=FEATURES,
+            budget=self.max_iterations,
+            tolerance=0.0 if keep_start else self.tolerance,
+            capacity=self.task_points,
+            keep_start=keep_start,
+        )
 
 
 def each_centre(rows: DataFrame) -> DataFrame:
@@ -208,16 +180,17 @@ def each_centre(rows: DataFrame) -> DataFrame:
     return listed.withColumns(place).drop("centres", "_centre")
 
 
-def _merge(points: DataFrame, group: list[str], cells: list[Column]) -> DataFrame:
+def _merge(points: DataFrame, group: list[str], cells: list[str]) -> DataFrame:
     """One point per group and cell: the weighted mean of its points, with their total weight."""
-    keys = [cell.alias(f"_cell{index}") for index, cell in enumerate(cells)]
+    kept = [*group, "stride", "probe"]
+    keys = [F.expr(f"{cell} AS _cell{index}") for index, cell in enumerate(cells)]
     # A mean of copies could be off by a bit, and then break a tie between two centres.
     means = [
         F.expr(f"if(min({z}) = max({z}), min({z}), sum(weight * {z}) / sum(weight)) AS {z}")
         for z in FEATURES
     ]
-    merged = points.groupBy(*group, *keys).agg(*means, F.expr("double(sum(weight)) AS weight"))
-    return merged.select(*group, *FEATURES, "weight")
+    merged = points.groupBy(*kept, *keys).agg(*means, F.expr("double(sum(weight)) AS weight"))
+    return merged.select(*kept, *FEATURES, "weight")
 
 
 def _by_group(rows: DataFrame, group: list[str]) -> GroupedData:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,73 +22,95 @@ ROUNDING_SHIFT = 1e-12
 CELL_WIDTH = 0.125
 COMPARISON_POINTS = 1_000
 POINTS_PER_CALL = 20_000
+# A border with fewer probes than this says too little about how many points it holds.
+MIN_BORDER_PROBES = 8
+# After a search the centres have little way to go, and this share of the points is border enough.
+BORDER_SHARE = 0.1
 
 
-def search(
-    summary: pa.Table, group: Sequence[str], features: Sequence[str], starts: int, budget: int
-) -> pa.Table:
-    """A group's state after the best of ``starts`` k-means++ starts on its summary."""
-    points, weights = _read_points(summary, features)
-    k, seed = summary["_k"][0].as_py(), summary["_seed"][0].as_py()
-    if len(weights) <= k:
-        centres = means = points.T[None]
-    else:
-        best = _best_start(*_coarsen(points, weights), k, starts, seed, budget)
-        centres, means, _, _ = _descend(points, weights, best[None], budget, least_shift=0.0)
-    settled = summary["_exact"][0].as_py()
-    return _state(summary, group, centres[0], means[0], 0, settled, reorder=True)
-
-
-def advance(
-    summary: pa.Table,
-    state: pa.Table,
-    group: Sequence[str],
-    features: Sequence[str],
-    budget: int,
-    tolerance: float,
-    keep_start: bool,
-) -> pa.Table:
-    """A group's state after all the iterations for which its summary is exact.
+@dataclass(frozen=True)
+class Task:
+    """Turns the summary of a group into its next state, a table of one row.
 
-    The group is settled when no centre moves by more than ``tolerance`` times the smallest gap
-    between two centres, or when it has used ``budget`` iterations.
+    ``budget`` limits the iterations and ``capacity`` the points of the next summary. With
+    ``keep_start``, centres keep their order and an empty one stays where it is.
     """
-    points, weights = _read_points(summary, features)
-    start, used, leeway = (state[name][0].as_py() for name in ("centres", "iterations", "_leeway"))
-    (centres,), (means,), _, steps = _descend(
-        points, weights, np.array([start]), budget - used, 0.0, leeway, refill=not keep_start
-    )
-    gaps = np.linalg.norm(means[:, None] - means, axis=2)[np.triu_indices(len(means), 1)]
-    allowed = max(ROUNDING_SHIFT, tolerance * min(gaps, default=0.0))
-    settled = used + steps >= budget or np.linalg.norm(means - centres, axis=1).max() <= allowed
-    return _state(state, group, centres, means, used + steps, settled, reorder=not keep_start)
-
-
-def _read_points(summary: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The points in sorted order, so that results don't depend on how rows arrived."""
-    points = np.array([summary[name].to_numpy() for name in features])
-    order = np.lexsort(points.round(9))
-    return np.ascontiguousarray(points[:, order]), summary["weight"].to_numpy()[order]
-
-
-def _state(
-    source: pa.Table,
-    group: Sequence[str],
-    centres: np.ndarray,
-    means: np.ndarray,
-    iterations: int,
-    settled: bool,
-    reorder: bool,
-) -> pa.Table:
-    """A settled group keeps the centres of its last assignment; others go on from the means."""
-    kept = centres if settled else means
-    if reorder:
-        kept = kept[np.lexsort(means.T)]
-    columns = {name: source[name].slice(0, 1) for name in group}
-    columns["centres"] = pa.array([kept.tolist()], pa.list_(pa.list_(pa.float64())))
-    columns["iterations"] = pa.array([iterations], pa.int32())
-    columns["settled"] = pa.array([bool(settled)])
-    return pa.table(columns)
+
+    group: Sequence[str]
+    features: Sequence[str]
+    budget: int
+    tolerance: float
+    capacity: int
+    keep_start: bool
+
+    def search(self, summary: pa.Table) -> pa.Table:
+        """The state after the best of several k-means++ starts."""
+        points, weights = self._points(summary)
+        k, starts, seed = (summary[name][0].as_py() for name in ("_k", "_starts", "_seed"))
+        if len(weights) <= k:
+            centres = means = points.T[None]
+        else:
+            best = _best_start(*_coarsen(points, weights), k, starts, seed, self.budget)
+            centres, means, _, _ = _descend(points, weights, best[None], self.budget, 0.0)
+        return self._state(summary, centres[0], means[0], 0, settled=_stride(summary) == 1)
+
+    def advance(self, summary: pa.Table, state: pa.Table) -> pa.Table:
+        """The state after all the iterations for which the summary is exact.
+
+        The group is settled when no centre moves by more than ``tolerance`` times the smallest gap
+        between two centres, or when it has used up its budget.
+        """
+        (before,) = state.to_pylist()
+        (centres,), (means,), _, steps = _descend(
+            *self._points(summary),
+            start=np.array([before["centres"]]),
+            budget=self.budget - before["iterations"],
+            least_shift=0.0,
+            leeway=None if _stride(summary) == 1 else before["leeway"],
+            refill=not self.keep_start,
+        )
+        gaps = np.linalg.norm(means[:, None] - means, axis=2)[np.triu_indices(len(means), 1)]
+        allowed = max(ROUNDING_SHIFT, self.tolerance * min(gaps, default=0.0))
+        used, shift = before["iterations"] + steps, np.linalg.norm(means - centres, axis=1).max()
+        return self._state(summary, centres, means, used, used >= self.budget or shift <= allowed)
+
+    def _points(self, summary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The points in sorted order, so that results don't depend on how rows arrived."""
+        points = np.array([summary[name].to_numpy() for name in self.features])
+        order = np.lexsort(points.round(9))
+        return np.ascontiguousarray(points[:, order]), summary["weight"].to_numpy()[order]
+
+    def _state(
+        self, summary: pa.Table, centres: np.ndarray, means: np.ndarray, used: int, settled: bool
+    ) -> pa.Table:
+        """A settled group keeps the centres of its last assignment; others go on from the means."""
+        kept = centres if settled else means
+        if not self.keep_start:
+            kept = kept[np.lexsort(means.T)]
+        columns = {name: summary[name].slice(0, 1) for name in self.group}
+        columns["centres"] = pa.array([kept.tolist()], pa.list_(pa.list_(pa.float64())))
+        columns["iterations"] = pa.array([used], pa.int32())
+        columns["settled"] = pa.array([bool(settled)])
+        columns["leeway"] = pa.array([0.0 if settled else self._leeway(summary, kept)])
+        return pa.table(columns)
+
+    def _leeway(self, summary: pa.Table, centres: np.ndarray) -> float:
+        """The widest border that fits in a task, going by the probes.
+
+        A point is in the border if its second centre is less than this much farther than its first.
+        """
+        probes, _ = self._points(summary.filter(summary["probe"]))
+        useful = (probes.shape[1] - 1) * (1 if self.keep_start else BORDER_SHARE)
+        inside = int(min(useful, self.capacity / _stride(summary)))
+        if inside < MIN_BORDER_PROBES or len(centres) < 2:
+            return 0.0
+        first, second, *_ = np.sqrt(np.sort(_squared_distances(probes, centres[None])[0], axis=0))
+        return float(np.sort(second - first)[inside])
+
+
+def _stride(summary: pa.Table) -> int:
+    """How many distinct points a probe stands for. With 1, the summary is the whole group."""
+    return summary["stride"][0].as_py()
 
 
 def _coarsen(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

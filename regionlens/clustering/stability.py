@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import math
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from regionlens.clustering.kmeans import KMeans
 from regionlens.clustering.profiles import ProfileModel
 from regionlens.functions.labels import profile_name
 from regionlens.operators.joins import Lookup
-from regionlens.runtime.actions import run_together
 from regionlens.runtime.scratch import materialize
+from regionlens.runtime.session import shuffle_partitions
 from regionlens.schemas import INT, VINTAGE
 
 TRIAL = [*VINTAGE, "trial"]
@@ -30,49 +29,45 @@ def profile_agreement(facts: DataFrame, trials: int = 10, kmeans: KMeans = KMean
 
     ``start_agreement`` comes from ``trials`` fits of all facts from a single random start each,
     and ``resample_agreement`` from as many ordinary fits of bootstrap resamples. ``stability`` is
-    the share over both kinds, and ``rival_cluster`` the profile most often given instead.
+    the share over both kinds, and ``rival_cluster`` the profile most often given instead. A
+    resample that draws no fact of a tiny vintage has no say there.
     """
     members = ProfileModel.fit(facts, VINTAGE, kmeans).members(facts)
     base = members.withColumnRenamed("cluster", "profile").select(*FACT, *FEATURES, "n_points")
-    points = materialize(base.hint("rebalance")).withColumn(
-        "trial", F.explode(F.sequence(F.lit(1), F.lit(trials)))
-    )
-    restarts, resamples = run_together(
-        facts.sparkSession,
-        lambda: _votes(points, F.lit(1), replace(kmeans, starts=1)),
-        lambda: _votes(points, _draws(kmeans.seed), kmeans),
-    )
-    votes = restarts.withColumn("resampled", F.lit(False)).unionByName(
-        resamples.withColumn("resampled", F.lit(True))
-    )
+    points = materialize(base.repartition(shuffle_partitions(facts.sparkSession), "id_fato"))
+    agrees, resampled = (F.col("vote") == F.col("profile")).cast(INT), F.col("trial") > trials
     dissent = ", ".join(f"count_if(vote = {j} AND profile != {j})" for j in range(kmeans.k))
     rival = "if(array_max(dissent) > 0, array_position(dissent, array_max(dissent)) - 1, NULL)"
     return (
-        votes.groupBy(FACT)
+        _votes(points, trials, kmeans)
+        .groupBy(FACT)
         .agg(
-            F.expr(f"count_if(vote = profile AND NOT resampled) / {trials} AS start_agreement"),
-            F.expr(f"count_if(vote = profile AND resampled) / {trials} AS resample_agreement"),
+            profile_name(F.col("profile")).alias("perfil_cluster"),
+            F.avg(F.when(~resampled, agrees)).alias("start_agreement"),
+            F.avg(F.when(resampled, agrees)).alias("resample_agreement"),
+            F.avg(agrees).alias("stability"),
             F.expr(f"array({dissent}) AS dissent"),
         )
+        .withColumn("rival_cluster", F.expr(rival).cast(INT))
         .withColumnRenamed("profile", "cluster")
-        .select(
-            "id_fato",
-            "id_estado",
-            *VINTAGE,
-            "cluster",
-            profile_name(F.col("cluster")).alias("perfil_cluster"),
-            "start_agreement",
-            "resample_agreement",
-            F.expr("(start_agreement + resample_agreement) / 2 AS stability"),
-            F.expr(rival).cast(INT).alias("rival_cluster"),
-        )
+        .drop("dissent")
     )
 
 
-def _votes(points: DataFrame, weight: Column, kmeans: KMeans) -> DataFrame:
-    """Every fact's ``vote`` in every trial: the profile that most of its new cluster has."""
-    drawn = points.withColumn("weight", weight).where("weight > 0")
-    centres = kmeans.fit(drawn, TRIAL, seed=kmeans.seed + F.col("trial"))
+def _votes(points: DataFrame, trials: int, kmeans: KMeans) -> DataFrame:
+    """Every fact's ``vote`` in every trial: the profile that most of its new cluster has.
+
+    The first ``trials`` trials are restarts, and as many more are resamples.
+    """
+    points = points.withColumn("trial", F.explode(F.lit(list(range(1, 2 * trials + 1)))))
+    resampled = F.col("trial") > trials
+    drawn = points.withColumn("weight", F.when(resampled, _draws(kmeans.seed)).otherwise(1))
+    centres = kmeans.fit(
+        drawn.where("weight > 0"),
+        TRIAL,
+        starts=F.when(resampled, kmeans.starts).otherwise(1),
+        seed=kmeans.seed + F.col("trial"),
+    )
     assigned = kmeans.assign(points, centres).select(*FACT, "trial", "cluster")
     cluster = [*TRIAL, "cluster"]
     majorities = (
@@ -81,7 +76,7 @@ def _votes(points: DataFrame, weight: Column, kmeans: KMeans) -> DataFrame:
         .groupBy(cluster)
         .agg(F.max_by("profile", F.struct("count", "profile")).alias("vote"))
     )
-    return Lookup.of(majorities, cluster).attach(assigned).select(*FACT, "vote")
+    return Lookup.of(majorities, cluster).attach(assigned).select(*FACT, "trial", "vote")
 
 
 def _draws(seed: int) -> Column:

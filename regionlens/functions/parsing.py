@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regionlens.schemas import LONG, MONEY
+from regionlens.schemas import INT, LONG, MONEY
 
 # Sign, digits, point and exponent. A plain cast would also accept "NaN", "inf" and "8d".
 NUMBER_PATTERN = r"\A[ \t\r\n]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t\r\n]*+\z"
@@ -29,8 +29,8 @@ def trimmed(text: Column) -> Column:
 def number(text: Column) -> Column:
     """Plain or scientific notation as a double below 10^13 in magnitude."""
     value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    # Spark parses once for both factors, whereas a branch would parse again.
-    return value * F.when(F.abs(value) < NUMBER_LIMIT, 1.0)
+    # Written as products, the text is parsed once. A branch or ``abs`` would parse it again.
+    return value * F.when(value * value < NUMBER_LIMIT * NUMBER_LIMIT, 1.0)
 
 
 def code(text: Column) -> Column:
@@ -46,9 +46,9 @@ def amount(text: Column, thousands: str = ".", decimal: str = ",") -> Column:
 def amount_in_cents(text: Column, thousands: str = ".", decimal: str = ",") -> Column:
     """An amount rounded to cents from its digits as written, halves away from zero."""
     plain = _plain_notation(text, thousands, decimal)
-    size = F.abs(number(plain))
     # A zero may carry an exponent that no decimal type can hold, as in "0e99".
-    return F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size.isNotNull(), plain.try_cast(MONEY))
+    negligible = (F.abs(number(plain)) < 0.001).cast(INT)
+    return F.elt(negligible + 1, plain, F.lit("0")).try_cast(MONEY)
 
 
 def is_whole(value: Column) -> Column:

@@ -86,6 +86,34 @@ def weighted_facts(population: DataFrame, gdp: DataFrame) -> DataFrame:
     return _pair(population, gdp, sides).withColumn("weight", weight).drop("_populations", "_gdps")
 
 
+def state_totals(raw: RawRecords) -> DataFrame:
+    """Per state, sums over the facts that :func:`extract_facts` would make, without making them.
+
+    A state's facts are all its pairs of a population and a GDP, so each sum is a product of one
+    sum from either feed. ``ratio_sum`` adds up the ``n_ratios`` ratios that are not null.
+    """
+    is_gdp, figure = F.col("dataset") == GDP, F.col("amount")
+    people, gdp = F.when(~is_gdp, figure), F.when(is_gdp, figure)
+    divisor = F.when(~is_gdp & (figure != 0), figure)
+    # A lone population is taken as it is, so that ratios that tie still do.
+    harmonic_mean = F.when(F.min(divisor) == F.max(divisor), F.min(divisor)).otherwise(
+        F.try_divide(F.count(divisor), F.sum(1 / divisor))
+    )
+    ratio_sum = F.zeroifnull(per_capita(F.sum(gdp), harmonic_mean)) * F.count(divisor)
+    return (
+        readable_observations(both_feeds(raw.population, raw.gdp))
+        .groupBy(*raw.group, "codigo_estado")
+        .agg(
+            (F.count(people) * F.count(gdp)).alias("n_facts"),
+            (F.sum(people) * F.count(gdp)).alias("populacao"),
+            (F.sum(gdp) * F.count(people)).alias("pib_mil_reais"),
+            ratio_sum.alias("ratio_sum"),
+            (F.count(divisor) * F.count(gdp)).alias("n_ratios"),
+        )
+        .where("n_facts > 0")
+    )
+
+
 def with_feed_vintage(feeds: DataFrame) -> DataFrame:
     """Add the vintage that each record of the two feeds belongs to."""
     year = F.col("ano") + F.when(F.col("dataset") == GDP, GDP_LAG_YEARS).otherwise(0)

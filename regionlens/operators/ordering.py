@@ -1,7 +1,8 @@
 """Ranks, positions, running totals and neighbours within groups of any size.
 
 Each operator gives what the plain window function gives, but runs on slices of the sort order
-(see :mod:`regionlens.operators.slicing`), so a large group is shared among many tasks.
+(see :mod:`regionlens.operators.slicing`), so a large group is shared among many tasks. ``like`` is
+a cheaper table with about the same sort keys, such as the input before a join.
 """
 
 from __future__ import annotations
@@ -46,19 +47,24 @@ def with_running_total(
     amount: Column,
     order: Sequence[SortKey],
     group: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row. ``order`` should break all ties."""
-    slices = Slices(rows, order, group)
+    slices = Slices(rows, order, group, like=like)
     carried = _with_before(slices, F.sum(amount))
     so_far = F.sum(amount).over(slices.within.rowsBetween(Window.unboundedPreceding, 0))
     return slices.finish(carried, **{name: F.zeroifnull("_before") + F.zeroifnull(so_far)})
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[SortKey], group: Sequence[str] = (), name: str = POSITION
+    rows: DataFrame,
+    order: Sequence[SortKey],
+    group: Sequence[str] = (),
+    name: str = POSITION,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1. They also come out, and are written, in this order."""
-    return with_running_total(rows, name, F.lit(1), order, group)
+    return with_running_total(rows, name, F.lit(1), order, group, like)
 
 
 def with_neighbours(

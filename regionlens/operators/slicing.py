@@ -68,7 +68,8 @@ class Slices:
     """Rows cut into consecutive slices of the order of ``group`` and ``order``.
 
     Rows with equal keys share a slice. With ``spread_ties``, a key that is frequent enough to be
-    drawn as a cut is a slice of its own, and its rows are dealt out over all tasks.
+    drawn as a cut is a slice of its own, and its rows are dealt out over all tasks. The cuts are
+    drawn from ``like``, if a table with about the same keys is cheaper to read than ``rows``.
     """
 
     def __init__(
@@ -77,13 +78,15 @@ class Slices:
         order: Sequence[SortKey],
         group: Sequence[str],
         spread_ties: bool = False,
+        like: DataFrame | None = None,
     ):
         self._group = list(group)
         self._columns = rows.columns
-        keyed = rows.withColumn(KEY, _comparable_key(order, group))
+        key = _comparable_key(order, group)
         # With the very type of the cuts, the key is not converted again at each comparison.
-        keyed = keyed.withColumn(KEY, F.col(KEY).cast(keyed.schema[KEY].dataType.toNullable()))
-        cuts = _draw_cuts(keyed, len(group))
+        kind = rows.select(key).schema[0].dataType.toNullable()
+        keyed = rows.withColumn(KEY, key.cast(kind))
+        cuts = _draw_cuts(rows if like is None else like, key, kind, len(group))
         self._tasks = cuts.size + 1
         self._cut_groups = cuts.group_hashes
         self._rows = with_bucket(keyed, TASK, F.col(KEY), cuts.keys, cuts.size)
@@ -156,23 +159,23 @@ def _comparable_key(order: Sequence[SortKey], group: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate(parts))})")
 
 
-def _draw_cuts(keyed: DataFrame, group_fields: int) -> _Cuts:
+def _draw_cuts(rows: DataFrame, key: Column, kind: T.StructType, group_fields: int) -> _Cuts:
     """Evenly spaced keys of a bounded sample. Few rows need no cut."""
-    total = keyed.count()
-    wanted = max(shuffle_partitions(keyed.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
+    total = rows.count()
+    wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
     slices = min(wanted, total // MIN_SLICE_ROWS, MAX_SLICES)
     if slices <= 1:
         return _Cuts(F.array(), 0, [])
 
-    kind = T.ArrayType(keyed.schema[KEY].dataType)
+    keys = T.ArrayType(kind)
     spaced = f"transform(sequence(1L, {slices - 1}), i -> keys[int(i * size(keys) div {slices})])"
-    group = [f"k{index}" for index in range(max(group_fields, 1))]
-    hashes = F.transform(F.from_json("cuts", kind), lambda at: F.xxhash64(*(at[k] for k in group)))
+    group = kind.names[: max(group_fields, 1)]
+    hashes = F.transform(F.from_json("cuts", keys), lambda at: F.xxhash64(*(at[k] for k in group)))
     drawn = (
-        keyed.sample(min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES, total) / total, seed=0)
-        .selectExpr(f"sort_array(collect_list({KEY})) AS keys")
+        rows.sample(min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES, total) / total, seed=0)
+        .select(F.sort_array(F.collect_list(key)).alias("keys"))
         .selectExpr(f"to_json({spaced}) AS cuts")
         .select("cuts", F.array_distinct(hashes).alias("hashes"))
         .first()
     )
-    return _Cuts(F.from_json(F.lit(drawn.cuts), kind), slices - 1, drawn.hashes)
+    return _Cuts(F.from_json(F.lit(drawn.cuts), keys), slices - 1, drawn.hashes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,26 +32,34 @@ def extract(runs: DataFrame, service: Service, zone: RawZone) -> DataFrame:
     run without a failure becomes a bundle. One run's failure affects no other.
     """
     responses = fetch(runs, service, zone).withColumn("step", request_step())
-    failures = materialize(
+    failures = (
         with_outcome(responses)
         .where(F.col("outcome") != OK)
         .groupBy("run_id")
         .agg(F.min("step").alias("failed_step"))
     )
-    judged = responses.join(failures, "run_id", "left")
+    outcomes = materialize(runs.join(failures, "run_id", "left"))
+    judged = responses.join(outcomes.select("run_id", "failed_step"), "run_id")
     run_together(
         runs.sparkSession,
         lambda: zone.land(judged.where("failed_step IS NULL OR step < failed_step")),
         lambda: zone.bundles.add(_bundles(runs, judged.where("failed_step IS NULL"))),
     )
     failed = F.get(F.lit(list(DATASETS)), "failed_step").alias("failed_dataset")
-    return runs.join(failures, "run_id", "left").select(*runs.columns, failed)
+    return outcomes.select(*runs.columns, failed)
 
 
 def extracted_records(outcomes: DataFrame, zone: RawZone) -> RawRecords:
-    """The records of the complete runs among ``outcomes``, from their snapshots, by ``run_id``."""
+    """The records of the complete runs among ``outcomes``, from their snapshots, by ``run_id``.
+
+    Pairing reads the two feeds twice, so their JSON is parsed here, once.
+    """
     complete = outcomes.where("failed_dataset IS NULL")
-    return raw_records(zone.snapshots.read().join(complete, "run_id", "left_semi"), ["run_id"])
+    raw = raw_records(zone.snapshots.read().join(complete, "run_id", "left_semi"), ["run_id"])
+    population, gdp = run_together(
+        outcomes.sparkSession, lambda: materialize(raw.population), lambda: materialize(raw.gdp)
+    )
+    return replace(raw, population=population, gdp=gdp)
 
 
 def bundle_accounts(outcomes: DataFrame, zone: RawZone) -> DataFrame:

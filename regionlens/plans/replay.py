@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlens.clustering.features import MEASURES
-from regionlens.model.facts import RANK, with_feed_vintage, with_per_capita, with_ranking
+from regionlens.model.facts import with_feed_vintage, with_per_capita, with_ranking
 from regionlens.model.observations import readable_observations
 from regionlens.runtime.scratch import materialize
 from regionlens.schemas import GDP, POPULATION, VINTAGE
 from regionlens.sources.payloads import FEEDS, answered, observation_records
+from regionlens.warehouse.table import Table
 
 
-def replay(responses: DataFrame, facts_path: str) -> DataFrame:
+def replay(responses: DataFrame, folder: str) -> DataFrame:
     """Write each vintage's ranked facts in place of an earlier replay, and return them as read.
 
-    Of all the records for a state and year, whichever run fetched them, the newest counts.
+    Of all the records for a state and year, whichever run fetched them, the newest counts. The
+    earlier replay stays readable until the new one is whole.
     """
 
     def newest(dataset: str) -> Column:
@@ -31,7 +32,6 @@ def replay(responses: DataFrame, facts_path: str) -> DataFrame:
         .dropna()
     )
     ranked = with_ranking(materialize(with_per_capita(facts)))
-    writer = ranked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(VINTAGE).parquet(facts_path)
-    written = responses.sparkSession.read.schema(ranked.schema).parquet(facts_path)
-    return written.select("codigo_estado", *VINTAGE, *MEASURES, RANK)
+    table = Table(responses.sparkSession, folder, ["codigo_estado", *VINTAGE], VINTAGE)
+    table.create(ranked.schema).replace(ranked)
+    return table.read()

@@ -31,16 +31,17 @@ def unreadable_records(feeds: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(feeds: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Divide the feeds into two Parquet tables that together hold every record once.
+def quarantine(feeds: DataFrame, folder: str) -> DataFrame:
+    """Divide the feeds into two new Parquet tables that together hold every record once.
 
-    Returns the quarantine as read back.
+    They are ``observations`` and ``quarantine`` under ``folder``. Returns the latter as read back.
     """
+    clean_path, quarantine_path = f"{folder}/observations", f"{folder}/quarantine"
     clean, refused = readable_observations(feeds).select(CLEAN_COLUMNS), unreadable_records(feeds)
     run_together(
         feeds.sparkSession,
-        lambda: clean.write.parquet(clean_path, "overwrite"),
-        lambda: refused.write.parquet(quarantine_path, "overwrite"),
+        lambda: clean.write.parquet(clean_path),
+        lambda: refused.write.parquet(quarantine_path),
     )
     return feeds.sparkSession.read.schema(refused.schema).parquet(quarantine_path)
 

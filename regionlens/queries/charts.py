@@ -10,42 +10,42 @@ from regionlens.reports import scatter
 from regionlens.reports.charts import ChartTables, state_means
 from regionlens.reports.exports import chart_accounts, export_charts
 from regionlens.runtime.scratch import materialize, new_folder
-from regionlens.sources.tables import read_stored_tables
+from regionlens.sources.tables import read_stored_tables, read_table
 
 
 def report_population_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's population in millions, smallest first."""
-    return ChartTables(_indicators(spark, data_dir)).population_by_state()
+    return _charts(spark, data_dir).population_by_state()
 
 
 def report_population_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's population in millions, largest first."""
-    return ChartTables(_indicators(spark, data_dir)).population_by_region()
+    return _charts(spark, data_dir).population_by_region()
 
 
 def report_population_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's percentage of the population."""
-    return ChartTables(_indicators(spark, data_dir)).population_share()
+    return _charts(spark, data_dir).population_share()
 
 
 def report_gdp_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's GDP in millions, smallest first."""
-    return ChartTables(_indicators(spark, data_dir)).gdp_by_state()
+    return _charts(spark, data_dir).gdp_by_state()
 
 
 def report_mean_gdp_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean GDP of each region's states in billions, largest first."""
-    return ChartTables(_indicators(spark, data_dir)).mean_gdp_by_region()
+    return _charts(spark, data_dir).mean_gdp_by_region()
 
 
 def report_per_capita_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's GDP per capita with its region, lowest first."""
-    return ChartTables(_indicators(spark, data_dir)).per_capita_ranking()
+    return _charts(spark, data_dir).per_capita_ranking()
 
 
 def report_population_vs_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scatter point of population and GDP per state and vintage."""
-    return ChartTables(_indicators(spark, data_dir)).population_vs_gdp()
+    return _charts(spark, data_dir).population_vs_gdp()
 
 
 def report_state_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ def sample_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_per_capita(warehouse_indicators(read_stored_tables(spark, data_dir)))
+
+
+def _charts(spark: SparkSession, data_dir: str) -> ChartTables:
+    facts = with_per_capita(read_table(spark, data_dir, "stored_facts"))
+    return ChartTables(_indicators(spark, data_dir), facts=facts)

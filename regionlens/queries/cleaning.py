@@ -38,9 +38,7 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that cleaning drops, kept apart from the readable ones with the reason."""
-    folder = new_folder(spark, "quarantine")
-    feeds = read_feeds(spark, data_dir)
-    return observations.quarantine(feeds, f"{folder}/observations", f"{folder}/quarantine")
+    return observations.quarantine(read_feeds(spark, data_dir), new_folder(spark, "quarantine"))
 
 
 def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from regionlens.model.facts import RANK, complete_facts, with_per_capita
 from regionlens.model.views import located_facts
 from regionlens.reports.exports import export_table
 from regionlens.runtime.scratch import materialize, new_folder
+from regionlens.runtime.session import spread
 from regionlens.schemas import DEFAULT_VINTAGE, FACT_KEY, VINTAGE
 from regionlens.sources.tables import read_stored_tables, read_table
 
@@ -47,7 +48,7 @@ def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two to eight clusters compared by cost and silhouette, to see whether four suit the data."""
-    return compare_cluster_counts(_facts(spark, data_dir))
+    return compare_cluster_counts(spread(_facts(spark, data_dir)))
 
 
 def score_vintages(spark: SparkSession, data_dir: str) -> DataFrame:

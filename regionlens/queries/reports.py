@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from regionlens.clustering.features import MEASURES
 from regionlens.functions.times import time_literal
-from regionlens.model.dimensions import clean_regions, clean_states
-from regionlens.model.facts import RANK, extract_facts, with_per_capita, with_ranking
-from regionlens.model.tables import Tables
-from regionlens.model.views import STATE_LABELS, analysis_view, file_indicators, located_facts
+from regionlens.model.facts import RANK, with_per_capita, with_ranking
+from regionlens.model.views import STATE_LABELS, analysis_view, located_facts
 from regionlens.operators.ordering import POSITION
 from regionlens.operators.profiling import null_counts, row_counts
 from regionlens.reports import exports, rankings
@@ -37,8 +35,7 @@ def export_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file route's regional indicators, written as CSV and read back in file order."""
     raw = read_raw_records(spark, data_dir).of_vintage(DEFAULT_VINTAGE)
-    tables = Tables(clean_regions(raw.regions), clean_states(raw.states), extract_facts(raw))
-    report = exports.export_regions(file_indicators(tables), new_folder(spark, "exports"))
+    report = exports.export_regions_of_records(raw, new_folder(spark, "exports"))
     return report.read_numbered().select(*report.schema.names, POSITION)
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with whole tables in several deliveries and restarted between them."""
+"""The streaming jobs, fed with whole tables in several deliveries and restarted on the way."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def stream_upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct records each feed brought per day, and how many were unusable."""
     run = _Run(spark, data_dir)
-    days = run.table("days", ["dataset", "fetch_day"])
+    days = run.table("days", feeds.DAY_KEY)
     run.deliveries.play(days=feeds.keep_daily_quality(both_feeds(*run.streams(*FEED_TABLES)), days))
     return days.read()
 

@@ -61,6 +61,30 @@ def materialized_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[Data
         SharedPath(reader, path).remove()
 
 
+class SavedStep:
+    """The result of a costly step, kept under ``folder`` so that a restarted job can take it up."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = SharedPath(spark, folder)
+        self._receipt = self._folder / "done"
+
+    def is_done(self) -> bool:
+        """Whether an attempt has saved the whole result."""
+        return self._receipt.exists()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` apart from any attempt that stopped half-way, and return them as read."""
+        attempt = uuid.uuid4().hex
+        rows.write.parquet(f"{self._folder}/{attempt}")
+        self._receipt.publish_text(attempt)
+        return self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{attempt}")
+
+    def read(self) -> DataFrame:
+        """The saved result."""
+        return self._spark.read.parquet(f"{self._folder}/{self._receipt.read_text()}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Meant for aggregates that are read whole."""
     shared_folder(rows.sparkSession)

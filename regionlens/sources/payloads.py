@@ -1,7 +1,8 @@
 """JSON response bodies of any shape to raw records. All of it also works on streams.
 
 An array gives a record per object element, a lone object gives one, and anything else gives
-none. A bad body or element never fails a task or costs the records around it.
+none. A bad body or element never fails a task or costs the records around it. A code or an amount
+is taken as text whatever its JSON type, as only a string or a number can turn out readable.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from regionlens.functions import json_values
 from regionlens.model.tables import RawRecords
 from regionlens.operators.rows import with_computed
-from regionlens.schemas import GDP, POPULATION, REGIONS, STATES
+from regionlens.schemas import GDP, POPULATION, REGIONS, STATES, TEXT
 
 FEEDS = [POPULATION, GDP]
 
@@ -76,10 +77,8 @@ def payload_records(responses: DataFrame) -> DataFrame:
 
 def observation_fields(record: Column) -> dict[str, Column]:
     """The raw columns ``d1c``, ``d1n`` and ``v`` of a population or GDP record."""
-    return {
-        key.lower(): json_values.scalar_text(json_values.field(record, key))
-        for key in OBSERVATION_KEYS
-    }
+    code, name, amount = (json_values.field(record, key) for key in OBSERVATION_KEYS)
+    return {"d1c": code.cast(TEXT), "d1n": json_values.scalar_text(name), "v": amount.cast(TEXT)}
 
 
 def observation_records(responses: DataFrame) -> DataFrame:
@@ -91,9 +90,12 @@ def observation_records(responses: DataFrame) -> DataFrame:
 def locality_records(responses: DataFrame) -> DataFrame:
     """The raw records of state or region lists: ``id``, ``sigla``, ``nome`` and ``regiao.id``."""
     found = {key: json_values.field(F.col("record"), key, any_case=True) for key in STATE_KEYS}
-    region_id = F.try_variant_get(found.pop("regiao"), "$.id", "variant")
-    fields = {key: json_values.scalar_text(value) for key, value in found.items()}
-    fields["regiao"] = F.struct(json_values.scalar_text(region_id).alias("id"))
+    fields = {
+        "id": found["id"].cast(TEXT),
+        "sigla": json_values.scalar_text(found["sigla"]),
+        "nome": json_values.scalar_text(found["nome"]),
+        "regiao": F.struct(F.try_variant_get(found["regiao"], "$.id", "string").alias("id")),
+    }
     return payload_records(responses).withColumns(fields).drop("record")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,9 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from regionlens.runtime.files import SharedPath
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under ``folder``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def catch_up(progress_folder: str, **jobs: DataStreamWriter) -> None:
@@ -48,18 +56,19 @@ class Deliveries:
         rows.withColumn("delivery", turn).write.partitionBy("delivery").parquet(waiting)
         SharedPath(self._spark, inbox).make_folder()
         self._names.append(name)
-        return read_inbox(self._spark, inbox, rows.schema)
+        files = SharedPath(self._spark, waiting).glob("delivery=*/*.parquet")
+        return read_inbox(self._spark, inbox, rows.schema, math.ceil(len(files) / self.count))
 
-    def deliver(self, number: int, **jobs: DataStreamWriter) -> None:
-        """Let one delivery of every table arrive, and have the jobs take it in as one batch."""
+    def deliver(self, *numbers: int, **jobs: DataStreamWriter) -> None:
+        """Let deliveries of every table arrive, and have the jobs take them in batch by batch."""
         root = SharedPath(self._spark, self.folder)
-        for name in self._names:
+        for name, number in product(self._names, numbers):
             files = root / f"waiting/{name}/delivery={number}"
             if files.exists():
                 files.move_to(root / f"inbox/{name}/{number}")
         catch_up(f"{self.folder}/progress", **jobs)
 
     def play(self, **jobs: DataStreamWriter) -> None:
-        """Make all deliveries. Between two, the jobs stop and keep only their saved progress."""
-        for number in range(self.count):
-            self.deliver(number, **jobs)
+        """Make all deliveries. After the first, the jobs stop and restart from saved progress."""
+        self.deliver(0, **jobs)
+        self.deliver(*range(1, self.count), **jobs)

@@ -13,11 +13,12 @@ from regionlens.model.observations import parse_observations, readable_observati
 from regionlens.model.tables import Tables
 from regionlens.model.views import located_facts, of_known_states
 from regionlens.operators.rows import keep_last
-from regionlens.streaming.sinks import keep_report, upsert_into
+from regionlens.streaming.sinks import add_into, keep_report, upsert_into
 from regionlens.warehouse.store import Warehouse, vintages_of
 from regionlens.warehouse.table import Table
 
 FIGURE_KEY = ["ano", "codigo_estado"]
+DAY_KEY = ["dataset", "fetch_day"]
 
 
 def newest_population(records: DataFrame) -> DataFrame:
@@ -76,30 +77,38 @@ def keep_fact_measures(
     return upsert_into(warehouse.set_up().facts, latest_measures(population, gdp), prepare)
 
 
-def daily_quality(feeds: DataFrame) -> DataFrame:
-    """Per dataset and day of fetching, how many distinct records came and how many were bad."""
-    bad_code, bad_amount = F.col("bad_code"), F.col("bad_amount")
+def first_arrivals(feeds: DataFrame) -> DataFrame:
+    """Each record's day and faults, in the batch in which it first arrives and in no later one.
+
+    ``dropDuplicates`` would send all copies of a record to one task; an aggregation merges them
+    before the shuffle. A record is new if all its copies so far came at the same batch time.
+    """
     return (
         parse_observations(feeds)
-        .selectExpr(
-            "dataset",
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(
             "record_id",
-            "date(fetched_at) AS fetch_day",
-            "codigo_estado IS NULL AS bad_code",
-            "amount IS NULL AS bad_amount",
-        )
-        .dropDuplicates(["dataset", "record_id"])
-        .groupBy("dataset", "fetch_day")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(~bad_code & ~bad_amount).alias("n_readable"),
-            F.count_if(bad_code).alias("n_bad_code"),
-            F.count_if(bad_amount).alias("n_bad_amount"),
+            "dataset",
+            F.col("fetched_at").cast("date").alias("fetch_day"),
+            F.isnull("codigo_estado").alias("bad_code"),
+            F.isnull("amount").alias("bad_amount"),
         )
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
+
+
+def daily_quality(records: DataFrame) -> DataFrame:
+    """Per dataset and day of fetching, the number of :func:`first_arrivals` and of bad ones."""
+    bad_code, bad_amount = F.col("bad_code"), F.col("bad_amount")
+    return records.groupBy(DAY_KEY).agg(
+        F.count("*").alias("n_records"),
+        F.count_if(~bad_code & ~bad_amount).alias("n_readable"),
+        F.count_if(bad_code).alias("n_bad_code"),
+        F.count_if(bad_amount).alias("n_bad_amount"),
     )
 
 
 def keep_daily_quality(feeds: DataFrame, table: Table) -> DataStreamWriter:
-    """Keep :func:`daily_quality` current in a table keyed by dataset and day."""
-    days = daily_quality(feeds)
-    return upsert_into(table.create(days.schema), days)
+    """Keep :func:`daily_quality` current in a table keyed by ``DAY_KEY``."""
+    return add_into(table, first_arrivals(feeds), daily_quality)

@@ -1,4 +1,4 @@
-"""The sink that keeps a keyed table current from a stream.
+"""The sinks that keep a keyed table current from a stream.
 
 Jobs in this package return a ``DataStreamWriter``; the caller adds a checkpoint location and a
 trigger. None sets a watermark, as official figures are revised years later and no record is too
@@ -10,11 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from regionlens.runtime.scratch import materialized_briefly
 from regionlens.warehouse.table import Partition, Table
 
+LAST_BATCH = "last_batch"
+
 
 def upsert_into(
     table: Table,
@@ -43,6 +46,25 @@ def upsert_into(
     return changes.writeStream.outputMode("update").foreachBatch(commit)
 
 
+def add_into(
+    table: Table, rows: DataFrame, count: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Add what ``count`` makes of each batch to the totals in a small ``table``, exactly once.
+
+    The batch's number is committed with the totals, so the table belongs to one checkpoint.
+    """
+    table.create(count(rows).schema)
+    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in table.key]
+
+    def commit(batch: DataFrame, number: int) -> None:
+        # A repeated batch is computed too, because that is what saves the stream's state.
+        totals = table.stage(count(batch).unionByName(table.read()).groupBy(table.key).agg(*sums))
+        if table.note(LAST_BATCH) != number:
+            table.commit(totals, {LAST_BATCH: number})
+
+    return rows.writeStream.outputMode("update").foreachBatch(commit)
+
+
 def keep_report(
     report: Table, source: Table, build: Callable[[DataFrame], DataFrame]
 ) -> Callable[[Sequence[Partition]], None]:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,15 @@ from regionlens.model.facts import weighted_facts
 from regionlens.model.observations import head_counts, readable_observations
 from regionlens.model.tables import RawRecords
 from regionlens.operators.constraints import Constraint, enforce, screen
+from regionlens.operators.profiling import count_each
 from regionlens.operators.rows import conform, keep_last
 from regionlens.runtime.actions import run_together
-from regionlens.runtime.scratch import materialize
+from regionlens.runtime.scratch import SavedStep, materialize
 from regionlens.schemas import DEFAULT_VINTAGE, VINTAGE, Vintage
 from regionlens.sources.csv_tables import write_csv
 from regionlens.warehouse import rules
 from regionlens.warehouse.store import Warehouse
-from regionlens.warehouse.table import Partition, Table
+from regionlens.warehouse.table import Partition, Staged, Table
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +68,9 @@ class Load:
     """One load of a warehouse.
 
     Each table is committed whole or not at all, together with ``load_id``. A load that is started
-    again under the same id skips the tables it has committed. Loaded batches go to
-    ``processed_folder`` as CSV, and refused rows to ``rejected`` inside it, with their reason.
+    again under the same id skips the tables it has committed, and does not rank and cluster its
+    facts a second time. Loaded batches go to ``processed_folder`` as CSV, and refused rows to
+    ``rejected`` inside it, with their reason.
     """
 
     warehouse: Warehouse
@@ -84,13 +87,13 @@ class Load:
         def dimensions() -> dict[str, Account]:
             return {"regions": self.regions(raw.regions), "states": self.states(raw.states)}
 
-        if done := self._committed(self.warehouse.facts):
-            return {**dimensions(), "facts": done}
+        if self._committed(self.warehouse.facts) or self._screened_facts.is_done():
+            return {**dimensions(), "facts": self.facts(raw.population, raw.gdp)}
         # Ranking and clustering don't depend on the dimensions, so they need not wait for them.
         accounts, batch = run_together(
             self.warehouse.spark, dimensions, lambda: self._fact_batch(raw.population, raw.gdp)
         )
-        return {**accounts, "facts": self._store_facts(batch)}
+        return {**accounts, "facts": self._store_facts(self._screen_facts(batch))}
 
     def regions(self, records: DataFrame) -> Account:
         """Upsert each region's first usable record, unless it breaks a constraint."""
@@ -110,8 +113,16 @@ class Load:
 
     def facts(self, population: DataFrame, gdp: DataFrame) -> Account:
         """Upsert the vintage's facts with their ranks and profiles. Stored facts keep their ids."""
-        table = self.warehouse.set_up().facts
-        return self._committed(table) or self._store_facts(self._fact_batch(population, gdp))
+        if done := self._committed(self.warehouse.set_up().facts):
+            return done
+        if self._screened_facts.is_done():
+            return self._store_facts(self._screened_facts.read())
+        return self._store_facts(self._screen_facts(self._fact_batch(population, gdp)))
+
+    @property
+    def _screened_facts(self) -> SavedStep:
+        name = "-".join([*map(str, self.vintage), quote(self.load_id, safe="")])
+        return SavedStep(self.warehouse.spark, f"{self.warehouse.facts.folder}/batches/{name}")
 
     def _fact_batch(self, population: DataFrame, gdp: DataFrame) -> DataFrame:
         """Each code's last pair of figures, ranked and clustered among all pairs of all codes."""
@@ -127,11 +138,15 @@ class Load:
         last = keep_last(profiled, ["codigo_estado"], ["pop_record", "gdp_record"])
         return last.withColumnRenamed("codigo_estado", "id_estado")
 
-    def _store_facts(self, batch: DataFrame) -> Account:
-        table, states = self.warehouse.facts, self.warehouse.states.read()
+    def _screen_facts(self, batch: DataFrame) -> DataFrame:
+        stored, states = self.warehouse.facts.read(), self.warehouse.states.read()
         if states.isEmpty():
             raise LoadRefused("states must be loaded before facts")
-        screened = materialize(screen(batch, table.read(), "id_estado", rules.fact_rules(states)))
+        screened = screen(batch, stored, "id_estado", rules.fact_rules(states))
+        return self._screened_facts.save(screened)
+
+    def _store_facts(self, screened: DataFrame) -> Account:
+        table = self.warehouse.facts
         stamped = _accepted(screened).withColumn("data_carga", time_literal(self.time))
         rows = self.warehouse.with_fact_ids(stamped, [self.vintage])
         return self._store(
@@ -152,21 +167,22 @@ class Load:
         The commit comes last, so a table that a restart skips has its CSV files too.
         """
         accepted, rejected = _accepted(screened), screened.where("reason IS NOT NULL")
-        staged = table.merged_with(accepted if rows is None else rows, partitions)
         loaded = conform(accepted, table.schema).drop("id_fato", "data_carga")
-        before, replaced, written, counts, *_ = run_together(
+
+        def stage() -> Staged:
+            merged = table.merged_with(accepted if rows is None else rows, partitions)
+            enforce(merged.rows, keys)
+            return merged
+
+        staged, (before, replaced, taken, refused), *_ = run_together(
             table.spark,
-            table.read().count,
-            table.read(partitions).count,
-            staged.rows.count,
-            screened.agg(F.count("*").alias("rows"), F.count("reason").alias("rejected")).first,
-            lambda: enforce(staged.rows, keys),
+            stage,
+            lambda: count_each(table.read(), table.read(partitions), accepted, rejected),
             lambda: write_csv(loaded, f"{self.processed_folder}/{name}"),
             lambda: write_csv(rejected, f"{self.processed_folder}/rejected/{name}"),
         )
-        inserted = written - replaced
-        updated = counts.rows - counts.rejected - inserted
-        account = Account(before, inserted, updated, counts.rejected, before + inserted)
+        inserted = staged.size - replaced
+        account = Account(before, inserted, taken - inserted, refused, before + inserted)
         table.commit(staged, {LAST_LOAD: {"load_id": self.load_id, "account": account}})
         log.info("Loaded %s: %s", name, account)
         return account

@@ -29,6 +29,8 @@ def stop_inside_fact_write(load: Load, raw: RawRecords) -> None:
     """Run ``load`` until the dimensions are committed and the facts are partly written."""
     warehouse = Warehouse(load.warehouse.spark, load.warehouse.folder)
     facts = warehouse.facts
-    warehouse.facts = _StoppingTable(facts.spark, facts.folder, facts.key, facts.partition_by)
+    warehouse.facts = _StoppingTable(
+        facts.spark, facts.folder, facts.key, facts.partition_by, facts.serial
+    )
     with suppress(_Stopped):
         replace(load, warehouse=warehouse).everything(raw)

@@ -23,7 +23,9 @@ class Warehouse:
         self.folder = folder
         self.regions = Table(spark, f"{folder}/{schemas.REGION_TABLE_NAME}", ["id_regiao"])
         self.states = Table(spark, f"{folder}/{schemas.STATE_TABLE_NAME}", ["id_estado"])
-        self.facts = Table(spark, f"{folder}/{schemas.FACT_TABLE_NAME}", FACT_KEY, VINTAGE)
+        self.facts = Table(
+            spark, f"{folder}/{schemas.FACT_TABLE_NAME}", FACT_KEY, VINTAGE, serial="id_fato"
+        )
 
     def start_from(self, data_folder: str) -> Warehouse:
         """Let absent tables begin as the ``stored_`` tables of a folder, without copying them."""
@@ -60,7 +62,7 @@ class Warehouse:
 
     def with_fact_ids(self, batch: DataFrame, vintages: Iterable[Partition]) -> DataFrame:
         """Add ``id_fato`` to facts of ``vintages``: the stored id, or one above all stored ones."""
-        highest = self.facts.highest("id_fato") or 0
+        highest = self.facts.highest_serial()
         return with_surrogate_ids(batch, self.facts.read(vintages), FACT_KEY, "id_fato", highest)
 
 

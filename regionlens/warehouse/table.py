@@ -16,11 +16,11 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regionlens.operators.rows import conform, keep_last, no_rows, union_all, upsert
+from regionlens.operators.rows import conform, keep_last, no_rows, upsert
 from regionlens.runtime.files import SharedPath
 from regionlens.schemas import TEXT
 
@@ -33,11 +33,13 @@ MAX_PENDING_CHANGES = 8
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written to the table's folder, as read back, and the partitions they fill."""
+    """Rows that are written to the table's folder, as read back, and what the write saw of them."""
 
     write: str
     partitions: Sequence[Partition]
     rows: DataFrame
+    size: int
+    highest_serial: int
 
 
 @dataclass
@@ -54,10 +56,19 @@ class _Version:
     parts: dict[str, str | None] = field(default_factory=dict)
     changes: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    highest_serial: int | None = None
+
+    def count_in(self, staged: Staged) -> None:
+        """Keep the highest serial number current, once it is known."""
+        if self.highest_serial is not None:
+            self.highest_serial = max(self.highest_serial, staged.highest_serial)
 
 
 class Table:
-    """The table in ``folder``. Its ``key`` must include the ``partition_by`` columns."""
+    """The table in ``folder``. Its ``key`` must include the ``partition_by`` columns.
+
+    ``serial`` may name a column of surrogate ids, whose highest value the table then remembers.
+    """
 
     def __init__(
         self,
@@ -65,11 +76,13 @@ class Table:
         folder: str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
+        serial: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.serial = serial
         self._data = SharedPath(spark, f"{folder}/data")
         self._versions = SharedPath(spark, f"{folder}/versions")
         self._lock = threading.Lock()
@@ -105,17 +118,27 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The committed rows, of all partitions or the given ones. Later commits don't show."""
-        rows, changes = self._layers()
-        if changes is not None:
+        version = self._latest()
+        schema = T.StructType.fromJson(version.schema)
+        held = [(write, name) for name, write in version.parts.items() if write]
+        rows = self._scan(schema, held).select(schema.names)
+        if version.adopted:
+            adopted = self.spark.read.schema(schema).parquet(version.adopted)
+            rows = rows.unionByName(adopted.where(~self.within(map(self._values, version.parts))))
+        pending = [(write, name) for name, writes in version.changes.items() for write in writes]
+        if pending:
+            changes = self._scan(schema, pending)
             unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
-            newest = keep_last(changes, self.key, [WRITE]).select(rows.columns)
-            rows = newest.unionByName(unchanged)
+            rows = keep_last(changes, self.key, [WRITE]).select(schema.names).unionByName(unchanged)
         return rows if partitions is None else rows.where(self.within(partitions))
 
-    def highest(self, column: str) -> Any:
-        """The largest value of a column that upserts never lower, or None; it needs no shuffle."""
-        layers = [layer.select(column) for layer in self._layers() if layer is not None]
-        return union_all(layers).agg(F.max(column)).first()[0]
+    def highest_serial(self) -> int:
+        """The highest id ever committed, and at least 0. Only the first call scans the table."""
+        if self._latest().highest_serial is None:
+            with self._next_version() as version:
+                found = self.read().agg(F.greatest(F.max(self.serial), F.lit(0)))
+                version.highest_serial = found.first()[0]
+        return self._latest().highest_serial
 
     def within(self, partitions: Iterable[Partition]) -> Column:
         """A filter for the rows of ``partitions``."""
@@ -128,11 +151,14 @@ class Table:
         schema = T.StructType.fromJson(version.schema)
         write = f"{WRITE}={version.number + 1:012d}-{uuid.uuid4().hex}"
         folder = self._data / write
-        conform(rows, schema).write.partitionBy(*self.partition_by).parquet(str(folder))
+        seen = Observation()
+        figures = ["count(*) AS size", f"greatest(max({self.serial or 0}), 0) AS highest_serial"]
+        watched = conform(rows, schema).observe(seen, *map(F.expr, figures))
+        watched.write.partitionBy(*self.partition_by).parquet(str(folder))
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         names = folder.glob(pattern) if pattern else [""]
         written = self._scan(schema, [(write, name) for name in names]).select(schema.names)
-        return Staged(write, [self._values(name) for name in names], written)
+        return Staged(write, [self._values(name) for name in names], written, **seen.get)
 
     def commit(
         self,
@@ -147,11 +173,20 @@ class Table:
         """
         holders = dict.fromkeys(emptied) | dict.fromkeys(staged.partitions, staged.write)
         with self._next_version() as version:
+            version.count_in(staged)
             version.notes.update(notes or {})
             for partition, write in holders.items():
                 version.parts[self._name(partition)] = write
                 version.changes.pop(self._name(partition), None)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table, in one step."""
+        staged = self.stage(rows)
+        with self._next_version() as version:
+            version.count_in(staged)
+            version.adopted, version.changes = None, {}
+            version.parts = dict.fromkeys(map(self._name, staged.partitions), staged.write)
+
     def merged_with(
         self, batch: DataFrame, partitions: Iterable[Partition] | None = None
     ) -> Staged:
@@ -166,6 +201,7 @@ class Table:
         """
         staged = self.stage(batch)
         with self._next_version() as version:
+            version.count_in(staged)
             for partition in staged.partitions:
                 version.changes.setdefault(self._name(partition), []).append(staged.write)
         due = [name for name, made in version.changes.items() if len(made) >= MAX_PENDING_CHANGES]
@@ -179,18 +215,6 @@ class Table:
         used = {*version.parts.values()}.union(*version.changes.values())
         return [f"{self._data}/{write}" for write in self._data.glob("*") if write not in used]
 
-    def _layers(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of whole partitions, and those of the upserts that lie over them, if any."""
-        version = self._latest()
-        schema = T.StructType.fromJson(version.schema)
-        held = [(write, name) for name, write in version.parts.items() if write]
-        rows = self._scan(schema, held).select(schema.names)
-        if version.adopted:
-            adopted = self.spark.read.schema(schema).parquet(version.adopted)
-            rows = rows.unionByName(adopted.where(~self.within(map(self._values, version.parts))))
-        pending = [(write, name) for name, writes in version.changes.items() for write in writes]
-        return rows, self._scan(schema, pending) if pending else None
-
     def _scan(self, schema: T.StructType, parts: Sequence[tuple[str, str]]) -> DataFrame:
         """The rows of (write, partition name) pairs, with the column ``write``."""
         tagged = T.StructType([*schema, T.StructField(WRITE, TEXT)])

@@ -8,6 +8,9 @@ from regionlens.runtime.session import get_session
 from tests.support import odd_tables, worked_example
 from tests.support.tables import write_tables
 
+# Each test's generated code runs too briefly to repay the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -9,7 +9,8 @@ def z_scores(facts):
     """The three measures of a pandas frame, standardized; a constant one gives 0."""
     values = facts[MEASURES].to_numpy(float)
     varies = values.min(axis=0) < values.max(axis=0)
-    return np.where(varies, values - values.mean(axis=0), 0) / np.where(varies, values.std(axis=0), 1)
+    centred = np.where(varies, values - values.mean(axis=0), 0)
+    return centred / np.where(varies, values.std(axis=0), 1)
 
 
 def squared_distances(points, centres):

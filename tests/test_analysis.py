@@ -46,7 +46,8 @@ def assert_percentiles(result):
     facts = result.toArrow().to_pandas().sort_values("pib_per_capita")
     exact = 100 * facts.groupby(VINTAGE)["pib_per_capita"].rank("max", pct=True)
     np.testing.assert_allclose(facts["percentile"], exact, atol=0.5)
-    rising = facts.dropna(subset="percentile").groupby(VINTAGE)["percentile"].is_monotonic_increasing
+    placed = facts.dropna(subset="percentile")
+    rising = placed.groupby(VINTAGE)["percentile"].is_monotonic_increasing
     assert rising.all()
 
 

@@ -59,7 +59,8 @@ def test_groups_too_large_for_a_task_are_clustered_as_well(spark, sample_dir):
 
 def test_one_far_outlier_does_not_hide_the_other_clusters(spark):
     level = "if(id = 0, 1e12, id % 3 * 100 + hash(id) % 1000 / 500)"
-    facts = spark.range(6_000).selectExpr("id", "0 AS g", *(f"{level} AS {m}" for m in plain.MEASURES))
+    measures = [f"{level} AS {name}" for name in plain.MEASURES]
+    facts = spark.range(6_000).selectExpr("id", "0 AS g", *measures)
     result = rank_and_cluster(facts, ["g"], SMALL_TASKS)
     assert result.where("cluster != if(id = 0, 3, id % 3)").isEmpty()
 
@@ -107,8 +108,8 @@ def test_no_facts_give_an_empty_table_and_a_missing_measure_is_refused(spark):
 
 
 def assert_fixed_start(result, data_dir, iterations=300):
-    expected = []
-    for _, facts in complete(data_dir).sort_values(["pib_per_capita", "id_estado"]).groupby(VINTAGE):
+    expected, ordered = [], complete(data_dir).sort_values(["pib_per_capita", "id_estado"])
+    for _, facts in ordered.groupby(VINTAGE):
         if len(facts) >= 4:
             points = plain.z_scores(facts)
             start = points[[len(facts) * (2 * j + 1) // 8 for j in range(4)]]
@@ -172,18 +173,19 @@ def test_transitions_compare_with_the_vintage_one_year_earlier(spark, data_dir):
     profiles = {(row.id_estado, row.ano_populacao, row.ano_pib): row.profile for row in rows}
     for row in rows:
         before = profiles.get((row.id_estado, row.ano_populacao - 1, row.ano_pib - 1))
-        movement = "new" if before is None else ["same", "up", "down"][np.sign(row.profile - before)]
-        assert (row.previous_profile, row.movement) == (before, movement)
+        step = "new" if before is None else ["same", "up", "down"][np.sign(row.profile - before)]
+        assert (row.previous_profile, row.movement) == (before, step)
     clusters = result.selectExpr(*FACT_KEY, "profile - 1 AS cluster").toPandas()
     assert len(clusters) == len(complete(data_dir))
     plain.assert_good_clusters(complete(data_dir).merge(clusters), VINTAGE)
 
 
 def mean_silhouette(points, labels):
-    sizes, scores = np.bincount(labels), []
+    sizes, norms, scores = np.bincount(labels), (points**2).sum(axis=1), []
+    membership = np.eye(len(sizes))[labels]
     for chunk in np.array_split(np.arange(len(points)), 20):
-        pairs = (points[chunk] ** 2).sum(1)[:, None] + (points**2).sum(1) - 2 * points[chunk] @ points.T
-        sums, own = pairs @ np.eye(len(sizes))[labels], np.eye(len(sizes), dtype=bool)[labels[chunk]]
+        pairs = norms[chunk, None] + norms - 2 * points[chunk] @ points.T
+        sums, own = pairs @ membership, membership[chunk] == 1
         others = sizes[labels[chunk]] - 1
         inside = sums[own] / np.maximum(others, 1)
         outside = np.where(own, np.inf, sums / sizes).min(axis=1)

@@ -23,7 +23,8 @@ def test_text_survives(spark, tmp_path):
 
 
 def test_numbers_and_times_lose_nothing(spark, tmp_path):
-    values = (0.1 + 0.2, 2**63 - 1, Decimal("-9999999999999999.99"), datetime(2025, 1, 1, 0, 0, 0, 1))
+    money, time = Decimal("-9999999999999999.99"), datetime(2025, 1, 1, 0, 0, 0, 1)
+    values = (0.1 + 0.2, 2**63 - 1, money, time)
     rows = frame(spark, [values], "a double, b bigint, c decimal(18,2), d timestamp_ntz")
     write_csv(rows, str(tmp_path))
     assert tuples(read_csv(spark, str(tmp_path), rows.schema)) == [values]

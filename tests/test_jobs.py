@@ -56,7 +56,8 @@ def test_facts_match_sql_and_are_well_clustered(spark, data_dir, query, statemen
 
 @pytest.mark.parametrize("route", routes.Route)
 def test_both_routes_give_the_worked_example(spark, example_dir, tmp_path, route):
-    result = routes.run(read_raw_records(spark, example_dir), Folders.under(str(tmp_path)), route=route)
+    raw = read_raw_records(spark, example_dir)
+    result = routes.run(raw, Folders.under(str(tmp_path)), route=route)
 
     shown = ["sigla", "pib_per_capita", "ranking_pib_per_capita", "cluster"]
     expected = [(s.sigla, s.ratio, s.rank, s.cluster) for s in worked_example.STATES]
@@ -80,7 +81,7 @@ def test_both_routes_give_the_worked_example(spark, example_dir, tmp_path, route
         assert column(exports / chart, plotted) == values
 
 
-def test_every_output_of_many_runs_names_its_run_and_a_restart_doubles_none(spark, odd_dir, tmp_path):
+def test_every_output_names_its_run_and_a_restart_doubles_none(spark, odd_dir, tmp_path):
     runs, service = read_table(spark, odd_dir, "extract_runs"), recorded_service(spark, odd_dir)
     outputs = []
     for charts in (True, False):
@@ -131,7 +132,7 @@ def test_a_refresh_rewrites_only_what_was_loaded_and_only_once(spark, odd_dir, t
     assert changed.refreshed and changed.populacao == changed.quantidade_estados
 
 
-def test_the_command_line_runs_a_job_and_queries_its_warehouse(spark, example_dir, tmp_path, capsys):
+def test_the_command_line_runs_jobs_and_queries(spark, example_dir, tmp_path, capsys):
     cli.main(["run", str(tmp_path), "--data", example_dir, "--no-charts"])
     assert names_in(tmp_path / "exports") == REPORTS
 

@@ -7,14 +7,18 @@ from regionlens.operators import joins
 from regionlens.operators.joins import Lookup, salted_join, with_group_totals
 from tests.support.tables import assert_same_table, session_settings, tuples
 
-SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
 def left(spark):
     """Key 1 is a third of the rows, all of them exact copies. Key 3 is large and has no partner."""
     key = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 6 = 1 THEN 3 WHEN id % 50 > 0 THEN id END"
-    return spark.range(120_000, numPartitions=16).selectExpr(f"{key} AS key", "if(key = 1, 0, id) a")
+    ids = spark.range(120_000, numPartitions=16)
+    return ids.selectExpr(f"{key} AS key", "if(key = 1, 0, id) a")
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +43,7 @@ def test_a_key_that_is_frequent_on_both_sides(spark, monkeypatch):
 
 def test_frequent_keys_are_shared_among_tasks(spark, left, right):
     with session_settings(spark, SHUFFLED_JOINS):
-        placed = salted_join(left, right, ["key"]).select("key", F.spark_partition_id().alias("task"))
+        placed = salted_join(left, right, ["key"]).withColumn("task", F.spark_partition_id())
         tasks = dict(tuples(placed.groupBy("key").agg(F.count_distinct("task"))))
     assert min(tasks[1], tasks[2]) > 2
 
@@ -63,4 +67,5 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys, monkeypatch
 
 
 def test_totals_without_a_group_reach_every_row(spark):
-    assert tuples(with_group_totals(spark.range(3), [], all=F.sum("id"))) == [(0, 3), (1, 3), (2, 3)]
+    totalled = with_group_totals(spark.range(3), [], all=F.sum("id"))
+    assert tuples(totalled) == [(0, 3), (1, 3), (2, 3)]

@@ -70,7 +70,8 @@ def test_a_second_load_adds_nothing_and_keeps_every_id(load, raw, tmp_path):
     assert set(tuples(second, "data_carga")) == {(TUESDAY,)}
     saved = csv_rows(tmp_path / "processed" / "fato_indicadores")
     assert {(row["id_estado"], row["pib_per_capita"], row["cluster"]) for row in saved} == {
-        (str(state.code), f"{state.ratio}.00", str(state.cluster)) for state in worked_example.STATES
+        (str(state.code), f"{state.ratio}.00", str(state.cluster))
+        for state in worked_example.STATES
     }
 
 
@@ -101,7 +102,9 @@ def test_a_table_that_would_break_its_keys_is_not_committed(load, raw, tmp_path)
     assert load.warehouse.facts.read().count() == 2
 
 
-def test_a_restart_skips_committed_tables_and_ignores_half_written_facts(spark, load, odd_dir, tmp_path):
+def test_a_restart_repeats_no_finished_step_and_ignores_half_written_facts(
+    spark, load, odd_dir, tmp_path, monkeypatch
+):
     raw = read_raw_records(spark, odd_dir)
     old_facts = tuples(load.warehouse.start_from(odd_dir).set_up().facts.read())
     old_states = tuples(load.warehouse.states.read())
@@ -114,6 +117,7 @@ def test_a_restart_skips_committed_tables_and_ignores_half_written_facts(spark,
     assert spark.read.parquet(abandoned).count() > 0
 
     state_writes = writes(tmp_path, "dim_estado")
+    monkeypatch.delattr("regionlens.warehouse.load.rank_and_cluster")
     accounts = replace(load, warehouse=reader, time=TUESDAY).everything(raw)
     assert writes(tmp_path, "dim_estado") == state_writes
     assert reader.facts.unused_folders() == [abandoned]
@@ -160,7 +164,7 @@ def test_the_strict_load_commits_all_or_nothing(load, raw):
 def test_tables_can_be_read_by_name_and_with_sql(load, odd_dir):
     store = load.warehouse.start_from(odd_dir)
     assert store.read_table("dim_regiao").count() == 4
-    found = store.sql("SELECT id_regiao FROM dim_regiao WHERE nome_regiao = :name", {"name": "dois"})
-    assert tuples(found) == [(3,)]
+    query = "SELECT id_regiao FROM dim_regiao WHERE nome_regiao = :name"
+    assert tuples(store.sql(query, {"name": "dois"})) == [(3,)]
     with pytest.raises(KeyError, match="dim_estado"):
         store.read_table("states")

@@ -75,7 +75,8 @@ def test_running_total_skips_nulls(rows):
 def test_neighbours(rows, group):
     window = Window.partitionBy(group).orderBy("time", "id")
     sliced = ordering.with_neighbours(rows, ["id", "value"], ["time", "id"], group)
-    assert tuples(sliced, "id", "position", "group_size", "previous.value", "following.id") == tuples(
+    added = ["position", "group_size", "previous.value", "following.id"]
+    assert tuples(sliced, "id", *added) == tuples(
         rows,
         "id",
         F.row_number().over(window),

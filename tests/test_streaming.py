@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from regionlens import schemas
+from regionlens.model.observations import both_feeds
 from regionlens.queries import streaming_sql
 from regionlens.schemas import FACT_KEY, VINTAGE
 from regionlens.sources.tables import FEED_TABLES, read_table
@@ -14,15 +15,15 @@ from regionlens.warehouse.table import Table
 from tests.support.tables import assert_same_table, frame, run_sql, tuples
 
 
-def crash_after_next_upsert(table, patch):
+def crash_after_next(step, table, patch):
     """The table commits, but the stream never records the batch as done."""
-    upsert = table.upsert
+    write = getattr(table, step)
 
-    def upsert_and_crash(batch):
-        upsert(batch)
+    def write_and_crash(*arguments):
+        write(*arguments)
         raise OSError("power cut")
 
-    patch.setattr(table, "upsert", upsert_and_crash)
+    patch.setattr(table, step, write_and_crash)
 
 
 def test_counts_are_current_after_each_batch_and_a_repeat_adds_nothing(spark, odd_dir, tmp_path):
@@ -37,7 +38,7 @@ def test_counts_are_current_after_each_batch_and_a_repeat_adds_nothing(spark, od
     assert tuples(table.read()) == tuples(responses.run_status(arrived))
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        crash_after_next_upsert(table, patch)
+        crash_after_next("upsert", table, patch)
         deliveries.deliver(1, status=job)
     deliveries.deliver(1, status=job)
     assert_same_table(table.read().toArrow(), run_sql(odd_dir, streaming_sql.RUN_STATUS))
@@ -51,7 +52,7 @@ def test_facts_keep_their_ids_through_later_and_repeated_batches(spark, odd_dir,
     stored = set(tuples(warehouse.facts.read(), "id_fato", *FACT_KEY))
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        crash_after_next_upsert(warehouse.facts, patch)
+        crash_after_next("upsert", warehouse.facts, patch)
         deliveries.deliver(0, facts=job)
     early = set(tuples(warehouse.facts.read(), "id_fato", *FACT_KEY))
     deliveries.play(facts=job)
@@ -61,6 +62,20 @@ def test_facts_keep_their_ids_through_later_and_repeated_batches(spark, odd_dir,
     assert len(final) == run_sql(odd_dir, streaming_sql.CURRENT_MEASURES).num_rows
 
 
+def test_daily_counts_take_in_neither_a_copy_nor_a_repeated_batch(spark, odd_dir, tmp_path):
+    deliveries = Deliveries(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path / "days"), feeds.DAY_KEY)
+    streams = [deliveries.stream_of(name, read_table(spark, odd_dir, name)) for name in FEED_TABLES]
+    job = feeds.keep_daily_quality(both_feeds(*streams), table)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after_next("commit", table, patch)
+        deliveries.deliver(0, days=job)
+    deliveries.play(days=job)
+    assert_same_table(table.read().toArrow(), run_sql(odd_dir, streaming_sql.DAILY_QUALITY))
+    assert len(list(tmp_path.glob("progress/days/commits/[0-9]"))) == 3
+
+
 def test_a_leader_that_is_revised_downward_makes_room(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

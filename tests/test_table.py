@@ -20,7 +20,7 @@ def table(spark, tmp_path):
 
 
 def reopened(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), ["year", "code"], ["year"])
+    return Table(spark, str(tmp_path / "table"), ["year", "code"], ["year"], serial="code")
 
 
 def test_a_table_must_be_created_first(spark, tmp_path):
@@ -59,6 +59,14 @@ def test_a_partition_can_be_emptied(spark, table):
     assert tuples(table.read()) == FIRST[:1]
 
 
+def test_replacing_leaves_no_earlier_row_and_removes_no_file(spark, table):
+    table.upsert(frame(spark, [(2025, 1, "d")], SCHEMA))
+    earlier = table.read()
+    table.replace(frame(spark, [(2024, 7, "e")], SCHEMA))
+    assert tuples(table.read()) == [(2024, 7, "e")]
+    assert earlier.count() == 4
+
+
 def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, table, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PENDING_CHANGES", 3)
     expected = {row[:2]: row for row in FIRST}
@@ -69,7 +77,20 @@ def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, table,
         assert set(touched) == {row[:1] for row in batch}
         assert tuples(table.read()) == [expected[key] for key in sorted(expected)]
     assert len(table.unused_folders()) == 2
-    assert table.highest("code") == 8
+    assert table.highest_serial() == 8
+
+
+def test_the_highest_id_follows_commits_without_another_scan(spark, table, tmp_path, monkeypatch):
+    assert table.highest_serial() == 2
+    monkeypatch.delattr(Table, "read")
+    table.upsert(frame(spark, [(2024, 9, "d")], SCHEMA))
+    assert reopened(spark, tmp_path).highest_serial() == 9
+
+    staged = table.stage(frame(spark, [(2023, 30, "e")], SCHEMA))
+    assert table.highest_serial() == 9
+    table.commit(staged)
+    table.commit(table.stage(frame(spark, [], SCHEMA)), emptied=[(2023,)])
+    assert table.highest_serial() == 30
 
 
 def test_added_columns_are_null_in_older_files(table):
