@@ -33,18 +33,18 @@ def size_correlations(facts: DataFrame) -> DataFrame:
     values = F.posexplode(F.array(*MEASURES)).alias("measure", "value")
     listed = complete.select("id_fato", *VINTAGE, values)
     ranked = with_mean_rank(listed, "rank", "value", [*VINTAGE, "measure"])
-    columns = [f"max(if(measure = {i}, rank, NULL)) AS {name}" for i, name in enumerate(MEASURES)]
-    ranks = ranked.groupBy("id_fato", *VINTAGE).agg(*map(F.expr, columns))
-
-    def correlated(rows: DataFrame, kind: str, *more: Column) -> DataFrame:
-        return rows.groupBy(VINTAGE).agg(
-            *more,
-            correlation("populacao", "pib_mil_reais").alias(f"{kind}_gdp"),
-            correlation("populacao", RATIO).alias(f"{kind}_per_capita"),
-        )
-
-    pearson = correlated(complete, "pearson", F.count("*").alias("n_facts"))
-    return pearson.join(correlated(ranks, "spearman"), VINTAGE)
+    columns = [
+        F.expr(f"max(if(measure = {index}, {kind}, NULL)) AS {kind}_{name}")
+        for kind in ("value", "rank")
+        for index, name in enumerate(MEASURES)
+    ]
+    coefficients = [
+        correlation(f"{kind}_populacao", f"{kind}_{measure}").alias(f"{method}_{label}")
+        for method, kind in (("pearson", "value"), ("spearman", "rank"))
+        for label, measure in (("gdp", "pib_mil_reais"), ("per_capita", RATIO))
+    ]
+    regrouped = ranked.groupBy("id_fato", *VINTAGE).agg(*columns)
+    return regrouped.groupBy(VINTAGE).agg(F.count("*").alias("n_facts"), *coefficients)
 
 
 def ratio_by_decile(facts: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ CENTRES = T.ArrayType(T.ArrayType(DOUBLE))
 # ``leeway`` is the width of the border in the next pass.
 STATE = record(centres=CENTRES, iterations=INT, settled=T.BooleanType(), leeway=DOUBLE)
 
-# In the summary of a large group, this share of a task's points are probes.
+# As shares of a task's points: the largest group that is searched whole, and the probes of others.
+WHOLE_SHARE = 0.25
 PROBE_SHARE = 0.05
 
 
@@ -89,10 +90,10 @@ class KMeans:
         """Each group's ``centres`` after plain Lloyd iterations from the centres in ``start``.
 
         Centres keep their order, an empty one stays, and the fit ends only when no point changes
-        its centre or after ``max_iterations``.
+        its centre or after ``max_iterations``. Both tables carry ``n_points``.
         """
-        fresh = ["0 AS iterations", "false AS settled", "0D AS leeway"]
-        state = start.selectExpr(*group, "centres", *fresh)
+        leeway = f"if(n_points <= {self.task_points}, double('inf'), 0) AS leeway"
+        state = start.selectExpr(*group, "centres", "0 AS iterations", "false AS settled", leeway)
         return self._refine(points, state, list(group), keep_start=True)
 
     def assign(self, points: DataFrame, centres: Lookup, how: str = "inner") -> DataFrame:
@@ -155,11 +156,10 @@ class KMeans:
         )
 
     def _with_probes(self, points: DataFrame) -> DataFrame:
-        """Mark one in ``stride`` distinct points as a ``probe``: all, if they fit in a task."""
-        sparse = f"ceil(n_points / {PROBE_SHARE * self.task_points}D)"
-        strided = points.withColumn(
-            "stride", F.expr(f"if(n_points <= {self.task_points}, 1, {sparse})")
-        )
+        """Mark one in ``stride`` distinct points as a ``probe``; in a small group, all."""
+        whole, probes = WHOLE_SHARE * self.task_points, PROBE_SHARE * self.task_points
+        stride = F.expr(f"if(n_points <= {whole}D, 1, ceil(n_points / {probes}D))")
+        strided = points.withColumn("stride", stride)
         return strided.withColumn("probe", F.expr(f"xxhash64({', '.join(FEATURES)}) % stride = 0"))
 
     def _task(self, group: Sequence[str], keep_start: bool = False) -> lloyd.Task:

@@ -66,7 +66,7 @@ class Task:
             start=np.array([before["centres"]]),
             budget=self.budget - before["iterations"],
             least_shift=0.0,
-            leeway=None if _stride(summary) == 1 else before["leeway"],
+            leeway=before["leeway"],
             refill=not self.keep_start,
         )
         gaps = np.linalg.norm(means[:, None] - means, axis=2)[np.triu_indices(len(means), 1)]
@@ -203,7 +203,7 @@ def _descend(
     start: np.ndarray,
     budget: int,
     least_shift: float = COMPARISON_SHIFT,
-    leeway: float | None = None,
+    leeway: float = math.inf,
     refill: bool = True,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Lloyd's iterations: the last centres, their points' means, the costs and the count.
@@ -218,7 +218,7 @@ def _descend(
         means[moving], costs[moving] = _step(points, weights, centres[moving], refill)
         steps += 1
         goes_on = np.square(means - centres).sum(axis=2).max(axis=1) > least_shift**2
-        if leeway is not None:
+        if leeway < math.inf:
             goes_on &= np.sort(np.linalg.norm(means - start, axis=2))[:, -2:].sum(axis=1) < leeway
         moving = moving[goes_on[moving]]
     return centres, means, costs, steps

@@ -31,3 +31,9 @@ def compact_time(time: Column) -> Column:
     ``date_format`` would pass through the session's zone and move times that its clocks skip.
     """
     return F.translate(F.substring_index(time.cast(TEXT), ".", 1), " -:", "_")
+
+
+def month_number(time: Column) -> Column:
+    """The month of a time, or of its ISO text, as the number yyyyMM."""
+    day = time.cast("date")
+    return 100 * F.year(day) + F.month(day)

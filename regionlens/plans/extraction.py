@@ -22,7 +22,7 @@ from regionlens.sources.service import Service, request_step
 def fetch(runs: DataFrame, service: Service, zone: RawZone) -> DataFrame:
     """The landed responses to the runs' requests. Only those not landed before are asked for."""
     zone.responses.add(service.answer(zone.responses.missing(service.requests(runs))))
-    return zone.responses.read().join(runs, "run_id", "left_semi")
+    return _landed_responses(runs, zone)
 
 
 def extract(runs: DataFrame, service: Service, zone: RawZone) -> DataFrame:
@@ -50,12 +50,12 @@ def extract(runs: DataFrame, service: Service, zone: RawZone) -> DataFrame:
 
 
 def extracted_records(outcomes: DataFrame, zone: RawZone) -> RawRecords:
-    """The records of the complete runs among ``outcomes``, from their snapshots, by ``run_id``.
+    """The records of the complete runs among ``outcomes``, from the raw zone, by ``run_id``.
 
     Pairing reads the two feeds twice, so their JSON is parsed here, once.
     """
     complete = outcomes.where("failed_dataset IS NULL")
-    raw = raw_records(zone.snapshots.read().join(complete, "run_id", "left_semi"), ["run_id"])
+    raw = raw_records(_landed_responses(complete, zone), ["run_id"])
     population, gdp = run_together(
         outcomes.sparkSession, lambda: materialize(raw.population), lambda: materialize(raw.gdp)
     )
@@ -74,6 +74,13 @@ def bundle_accounts(outcomes: DataFrame, zone: RawZone) -> DataFrame:
     )
 
 
+def _landed_responses(runs: DataFrame, zone: RawZone) -> DataFrame:
+    """The runs' responses. The range of their ids lets the scan skip the files of other runs."""
+    span = runs.select(F.min("run_id"), F.max("run_id")).first()
+    nearby = zone.responses.read().where(F.col("run_id").between(*span))
+    return nearby.join(runs, "run_id", "left_semi")
+
+
 def _bundles(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per run, from its four responses."""
     bodies = [

@@ -14,6 +14,7 @@ from regionlens.plans import extraction
 from regionlens.plans.replay import replay
 from regionlens.quality.payloads import bundle_faults, key_usage, payload_verdicts
 from regionlens.runtime.scratch import new_folder
+from regionlens.runtime.session import spread
 from regionlens.schemas import LONG, REGIONS, STATES
 from regionlens.sources import payloads
 from regionlens.sources.raw_zone import RawZone
@@ -64,24 +65,24 @@ def scan_observation_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean state list for each landed payload."""
-    raw = payloads.raw_records(_landed(spark, data_dir, STATES), ["response_id"])
-    return clean_states(raw.states, raw.group).withColumnRenamed("record_id", "pos")
+    records = payloads.dataset_records(_landed(spark, data_dir, STATES), STATES, ["response_id"])
+    return clean_states(records, ["response_id"]).withColumnRenamed("record_id", "pos")
 
 
 def scan_region_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean region list for each landed payload."""
-    raw = payloads.raw_records(_landed(spark, data_dir, REGIONS), ["response_id"])
-    return clean_regions(raw.regions, raw.group).withColumnRenamed("record_id", "pos")
+    records = payloads.dataset_records(_landed(spark, data_dir, REGIONS), REGIONS, ["response_id"])
+    return clean_regions(records, ["response_id"]).withColumnRenamed("record_id", "pos")
 
 
 def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vintage's ranked facts, rebuilt from the newest figures in the archived responses."""
-    return replay(read_table(spark, data_dir, "api_responses"), new_folder(spark, "replay"))
+    return replay(_to_parse(spark, data_dir), new_folder(spark, "replay"))
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each population or GDP response has the structure that a load needs."""
-    return payload_verdicts(read_table(spark, data_dir, "api_responses"))
+    return payload_verdicts(_to_parse(spark, data_dir))
 
 
 def validate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,12 @@ def validate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the service has sent, since when, and whether cleaning knows them."""
-    return key_usage(read_table(spark, data_dir, "api_responses"))
+    return key_usage(_to_parse(spark, data_dir))
+
+
+def _to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses on all cores: a small file of JSON bodies is many times its size in work."""
+    return spread(read_table(spark, data_dir, "api_responses"))
 
 
 def _new_zone(spark: SparkSession) -> RawZone:

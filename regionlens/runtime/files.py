@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,6 @@ class SharedPath:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
         self._location = location.rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,12 +20,14 @@ class SharedPath:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self._extended(f"/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
     def glob(self, pattern: str) -> list[str]:
@@ -43,7 +45,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create the file so that readers see all of it or nothing. It must not exist yet."""
-        draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = self._extended(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -65,3 +67,8 @@ class SharedPath:
     def remove_on_exit(self) -> None:
         """Have the path removed when the application ends."""
         self._files.deleteOnExit(self._path)
+
+    def _extended(self, suffix: str) -> SharedPath:
+        longer = copy.copy(self)
+        longer._location, longer._path = self._location + suffix, self._path.suffix(suffix)
+        return longer

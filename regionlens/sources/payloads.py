@@ -99,12 +99,14 @@ def locality_records(responses: DataFrame) -> DataFrame:
     return payload_records(responses).withColumns(fields).drop("record")
 
 
-def raw_records(responses: DataFrame, group: Sequence[str]) -> RawRecords:
-    """The records of responses among which each ``group`` has at most one per dataset."""
+def dataset_records(responses: DataFrame, dataset: str, group: Sequence[str]) -> DataFrame:
+    """The raw records of one dataset, with ``group`` and with their place as ``record_id``."""
+    read = observation_records if dataset in FEEDS else locality_records
+    records = read(responses.where(F.col("dataset") == dataset).select(*group, "ano", "body"))
+    return records.withColumnRenamed("pos", "record_id")
 
-    def of(dataset: str) -> DataFrame:
-        read = observation_records if dataset in FEEDS else locality_records
-        records = read(responses.where(F.col("dataset") == dataset).select(*group, "ano", "body"))
-        return records.withColumnRenamed("pos", "record_id")
 
-    return RawRecords(of(REGIONS), of(STATES), of(POPULATION), of(GDP), group)
+def raw_records(responses: DataFrame, group: Sequence[str]) -> RawRecords:
+    """The records of responses among which each ``group`` has at most one per dataset."""
+    datasets = (REGIONS, STATES, POPULATION, GDP)
+    return RawRecords(*(dataset_records(responses, name, group) for name in datasets), group)

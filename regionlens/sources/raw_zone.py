@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regionlens import schemas
 from regionlens.functions.labels import json_file_name
+from regionlens.functions.times import month_number
 from regionlens.operators.rows import no_rows
 from regionlens.runtime.files import SharedPath
 from regionlens.schemas import DATASETS, INT, LONG, TEXT, TIME, record
 from regionlens.sources.payloads import accept_repeated_keys
 
 BUNDLE_PREFIX = "extract_all"
+MONTH = "month"
 
 SNAPSHOTS = record(
     response_id=LONG,
@@ -35,46 +38,57 @@ SAVED_BUNDLES = record(
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@dataclass(frozen=True)
 class Archive:
     """A folder that only grows and holds each key once.
 
     Spark shows only whole files, and adding skips the keys that are there. So adding the same
     rows again, also after a write that stopped half-way, completes the archive and doubles nothing.
+
+    Rows are filed by the month of the time ``dated_by``, which must be fixed for a key. A key is
+    then looked for only in its month, so a landing does not get slower as the archive grows.
     """
 
-    def __init__(
-        self,
-        folder: SharedPath,
-        spark: SparkSession,
-        schema: T.StructType,
-        key: Sequence[str],
-        file_format: str = "json",
-        partition_by: Sequence[str] = (),
-    ):
-        self._folder = folder
-        self._spark = spark
-        self._schema = schema
-        self._key = list(key)
-        self._format = file_format
-        self._options = JSON_OPTIONS if file_format == "json" else {}
-        self._partition_by = partition_by
+    spark: SparkSession
+    folder: str
+    schema: T.StructType
+    key: list[str]
+    file_format: str = "json"
+    dated_by: str | None = None
+    partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows, in the declared schema."""
-        if not self._folder.exists():
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.format(self._format).options(**self._options)
-        return reader.schema(self._schema).load(str(self._folder)).select(self._schema.names)
+        if not self._exists():
+            return no_rows(self.spark, self.schema)
+        return self._scan().select(self.schema.names)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not in the archive yet."""
-        return rows.join(self.read().select(self._key), self._key, "left_anti")
+        if not self._exists():
+            return rows
+        kept = self._scan()
+        if self.dated_by:
+            span = rows.select(F.min(self._month()), F.max(self._month())).first()
+            kept = kept.where(F.col(MONTH).between(*span))
+        return rows.join(kept.select(self.key), self.key, "left_anti")
 
     def add(self, rows: DataFrame) -> None:
         """Append the rows whose key is new."""
-        writer = self.missing(rows).select(self._schema.names).write.mode("append")
-        writer = writer.format(self._format).options(**self._options)
-        writer.partitionBy(*self._partition_by).save(str(self._folder))
+        new, folders = self.missing(rows).select(self.schema.names), list(self.partition_by)
+        if self.dated_by:
+            new, folders = new.withColumn(MONTH, self._month()), [*folders, MONTH]
+        new.write.save(self.folder, self.file_format, "append", folders, **JSON_OPTIONS)
+
+    def _exists(self) -> bool:
+        return SharedPath(self.spark, self.folder).exists()
+
+    def _scan(self) -> DataFrame:
+        filed = T.StructType([*self.schema, T.StructField(MONTH, INT)])
+        return self.spark.read.load(self.folder, self.file_format, filed, **JSON_OPTIONS)
+
+    def _month(self) -> Column:
+        return F.zeroifnull(month_number(F.col(self.dated_by)))
 
 
 class RawZone:
@@ -87,14 +101,20 @@ class RawZone:
 
     def __init__(self, spark: SparkSession, folder: str):
         accept_repeated_keys(spark)
-        root = SharedPath(spark, folder)
         self.responses = Archive(
-            root / "responses", spark, schemas.RESPONSES, ["run_id", "dataset"], "parquet"
+            spark, f"{folder}/responses", schemas.RESPONSES, ["run_id", "dataset"], "parquet"
         )
         self.snapshots = Archive(
-            root / "snapshots", spark, SNAPSHOTS, ["response_id"], partition_by=["dataset"]
+            spark,
+            f"{folder}/snapshots",
+            SNAPSHOTS,
+            ["response_id"],
+            dated_by="fetched_at",
+            partition_by=["dataset"],
+        )
+        self.bundles = Archive(
+            spark, f"{folder}/bundles", SAVED_BUNDLES, ["run_id"], dated_by="metadata.executado_em"
         )
-        self.bundles = Archive(root / "bundles", spark, SAVED_BUNDLES, ["run_id"])
 
     def land(self, responses: DataFrame) -> None:
         """Keep each response's body, unchanged, as a snapshot named by dataset, year and time."""

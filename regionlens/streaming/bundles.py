@@ -21,7 +21,7 @@ from regionlens.warehouse.table import Table
 
 SOURCED_STATES = T.StructType([*schemas.STATE_TABLE, *record(bundle_id=LONG)])
 
-RATIO_KEY = [*VINTAGE, "codigo_estado"]
+RATIO_KEY = ["codigo_estado", *VINTAGE]
 RATIOS = record(
     ano_populacao=INT, ano_pib=INT, codigo_estado=LONG, bundle_id=LONG, pib_per_capita=DOUBLE
 )

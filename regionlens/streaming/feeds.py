@@ -17,13 +17,13 @@ from regionlens.streaming.sinks import add_into, keep_report, upsert_into
 from regionlens.warehouse.store import Warehouse, vintages_of
 from regionlens.warehouse.table import Table
 
-FIGURE_KEY = ["ano", "codigo_estado"]
+FIGURE_KEY = ["codigo_estado", "ano"]
 DAY_KEY = ["dataset", "fetch_day"]
 
 
 def newest_population(records: DataFrame) -> DataFrame:
     """Per year and state, the readable record that was fetched last, whenever it arrived."""
-    shown = [*FIGURE_KEY, "nome_estado", "populacao", "record_id", "fetched_at"]
+    shown = ["ano", "codigo_estado", "nome_estado", "populacao", "record_id", "fetched_at"]
     figures = readable_observations(records).withColumnRenamed("amount", "populacao").select(shown)
     return keep_last(figures, FIGURE_KEY, ["fetched_at", "record_id"]).select(shown)
 

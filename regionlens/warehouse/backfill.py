@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from regionlens.model.facts import latest_measures
 from regionlens.model.tables import Tables
 from regionlens.model.views import of_known_states
 from regionlens.operators.constraints import enforce
-from regionlens.runtime.actions import run_together
 from regionlens.runtime.scratch import materialize
-from regionlens.schemas import FACT_KEY, VINTAGE, Vintage
+from regionlens.schemas import FACT_KEY, Vintage
 from regionlens.warehouse.rules import FACT_KEYS
 from regionlens.warehouse.store import Warehouse, vintages_of
 
+# Vintages that are written together share their scans; a stop loses only the write in progress.
+VINTAGES_PER_WRITE = 8
+
 
 def backfill(
     warehouse: Warehouse, population: DataFrame, gdp: DataFrame, time: datetime, backfill_id: str
@@ -31,19 +34,12 @@ def backfill(
     table = warehouse.set_up().facts
     batch = materialize(of_known_states(latest_measures(population, gdp), warehouse.states.read()))
     pending = [v for v in vintages_of(batch) if table.note(_note_name(v)) != backfill_id]
-    if not pending:
-        return batch
-
-    # Ids are handed out once for all vintages, which can then be written side by side.
-    stamped = batch.where(table.within(pending)).withColumn("data_carga", time_literal(time))
-    identified = materialize(warehouse.with_fact_ids(stamped, pending), VINTAGE)
-
-    def commit(vintage: Vintage) -> None:
-        staged = table.merged_with(identified.where(vintage.matches()), [vintage])
+    for vintages in batched(pending, VINTAGES_PER_WRITE):
+        stamped = batch.where(table.within(vintages)).withColumn("data_carga", time_literal(time))
+        staged = table.merged_with(warehouse.with_fact_ids(stamped, vintages), vintages)
         enforce(staged.rows, FACT_KEYS)
-        table.commit(staged, {_note_name(vintage): backfill_id})
-
-    run_together(warehouse.spark, *(partial(commit, vintage) for vintage in pending))
+        for vintage in vintages:
+            table.commit(replace(staged, partitions=[vintage]), {_note_name(vintage): backfill_id})
     return batch
 
 

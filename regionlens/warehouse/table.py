@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from regionlens.operators.rows import conform, keep_last, no_rows, upsert
 from regionlens.runtime.files import SharedPath
-from regionlens.schemas import TEXT
+from regionlens.schemas import LONG, TEXT
 
 # The values of the partition columns, which are non-null integers; () for a table without any.
 Partition = tuple[int, ...]
@@ -86,11 +86,11 @@ class Table:
         self._data = SharedPath(spark, f"{folder}/data")
         self._versions = SharedPath(spark, f"{folder}/versions")
         self._lock = threading.Lock()
-        self._last_seen: int | None = None
+        self._last_seen: tuple[int, str] | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._version_file(0).exists()
+        return self._last_seen is not None or self._version_file(0).exists()
 
     def create(self, schema: T.StructType, adopt: str | None = None) -> Table:
         """Create the table unless it exists: empty, or from Parquet files that stay in place."""
@@ -129,7 +129,10 @@ class Table:
         if pending:
             changes = self._scan(schema, pending)
             unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
-            rows = keep_last(changes, self.key, [WRITE]).select(schema.names).unionByName(unchanged)
+            if len(pending) > len(version.changes):
+                number = F.substring_index(WRITE, "-", 1).cast(LONG)
+                changes = keep_last(changes.withColumn(WRITE, number), self.key, [WRITE])
+            rows = changes.select(schema.names).unionByName(unchanged)
         return rows if partitions is None else rows.where(self.within(partitions))
 
     def highest_serial(self) -> int:
@@ -235,16 +238,16 @@ class Table:
         return self._versions / f"{number:012d}.json"
 
     def _latest(self) -> _Version:
-        number = self._last_seen
-        if number is None:
+        if self._last_seen is None:
             listed = self._versions.glob("*.json")
             if not listed:
                 raise FileNotFoundError(f"no table has been created in {self.folder}")
             number = int(listed[-1].removesuffix(".json"))
-        while self._version_file(number + 1).exists():
-            number += 1
-        self._last_seen = number
-        return _Version(**json.loads(self._version_file(number).read_text()))
+            self._last_seen = number, self._version_file(number).read_text()
+        number, text = self._last_seen
+        while (newer := self._version_file(number + 1)).exists():
+            self._last_seen = number, text = number + 1, newer.read_text()
+        return _Version(**json.loads(text))
 
     @contextmanager
     def _next_version(self) -> Iterator[_Version]:

@@ -9,7 +9,7 @@ from tests.support import odd_tables, worked_example
 from tests.support.tables import write_tables
 
 # Each test's generated code runs too briefly to repay the JVM's optimizing compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },
     )

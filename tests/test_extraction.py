@@ -11,7 +11,7 @@ import pytest
 from regionlens.plans import routes
 from regionlens.plans.extraction import extract
 from regionlens.plans.folders import Folders
-from regionlens.schemas import RUNS
+from regionlens.schemas import RESPONSES, RUNS
 from regionlens.sources.http_client import http_get
 from regionlens.sources.raw_zone import RawZone
 from regionlens.sources.service import HttpTransport, Service
@@ -80,6 +80,22 @@ def test_a_run_ends_at_its_first_failure_and_a_restart_asks_nothing_again(spark,
     ]
 
 
+def test_a_landing_reads_only_the_snapshots_of_its_own_months(spark, tmp_path):
+    def responses(*months):
+        rows = [(n, 1, "pib", 2023, ADDRESS, 200, datetime(2025, n, 1), "[]") for n in months]
+        return frame(spark, rows, RESPONSES)
+
+    zone = RawZone(spark, str(tmp_path))
+    zone.land(responses(1, 2))
+    # Spark cannot read a file that no longer matches its checksum.
+    (january,) = tmp_path.glob("snapshots/*/month=202501/*.json")
+    intact = january.read_text()
+    january.write_text(intact.upper())
+    zone.land(responses(2, 3))
+    january.write_text(intact)
+    assert tuples(zone.snapshots.read(), "response_id") == [(1,), (2,), (3,)]
+
+
 def test_one_run_goes_from_the_service_into_a_new_warehouse(spark, tmp_path):
     service = example_service(tmp_path / "log", max_concurrent=2)
     result = routes.run_from_service(spark, service, Folders.under(str(tmp_path)), 5, charts=False)
