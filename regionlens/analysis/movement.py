@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlens.model.facts import RANK, RATIO, complete_facts, with_ranking
+from regionlens.model.tables import Tables
+from regionlens.model.views import located_facts
 from regionlens.schemas import FACT_KEY, VINTAGE
 
 
@@ -55,3 +57,27 @@ def convergence(facts: DataFrame) -> DataFrame:
             F.stddev_pop("now").alias("spread"),
         )
     )
+
+
+def growth_sources(tables: Tables) -> DataFrame:
+    """Per vintage and region, the change in GDP since the predecessors, and what it came from.
+
+    ``from_population`` values the change in population at the mean of the two ratios, and
+    ``from_per_capita`` the change in the ratio at the mean population; they add up to
+    ``pib_change``. Only states with a complete fact both times count.
+    """
+    measures = ["double(populacao) AS people", "double(pib_mil_reais) AS gdp"]
+    facts = complete_facts(tables.facts).selectExpr(*FACT_KEY, *measures)
+    both = with_predecessor(facts, old_people="people", old_gdp="gdp").where("old_gdp IS NOT NULL")
+    people, old_people = F.col("people"), F.col("old_people")
+    ratio, old_ratio = F.col("gdp") / people, F.col("old_gdp") / old_people
+    return (
+        located_facts(tables.with_facts(both))
+        .groupBy(*VINTAGE, "id_regiao")
+        .agg(
+            F.count("*").alias("n_states"),
+            F.sum(F.col("gdp") - F.col("old_gdp")).alias("pib_change"),
+            F.sum((people - old_people) * (ratio + old_ratio) / 2).alias("from_population"),
+            F.sum((ratio - old_ratio) * (people + old_people) / 2).alias("from_per_capita"),
+        )
+    )

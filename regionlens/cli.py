@@ -8,18 +8,27 @@ import inspect
 import logging
 import os
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regionlens.functions.times import now
 from regionlens.plans import routes
+from regionlens.plans.analysis import analyse
 from regionlens.plans.folders import Folders
+from regionlens.plans.transformation import transform, write_processed
+from regionlens.reports.exports import Export
 from regionlens.runtime.session import get_session
-from regionlens.schemas import DEFAULT_VINTAGE, Vintage
+from regionlens.schemas import DEFAULT_VINTAGE, RAW_OBSERVATIONS, Vintage
 from regionlens.sources.jdbc import Database
+from regionlens.sources.json_files import read_bundle_files
 from regionlens.sources.service import Service
-from regionlens.sources.tables import read_raw_records
+from regionlens.sources.tables import FEED_TABLES, read_raw_records, read_table
+from regionlens.streaming.deliveries import read_inbox
+from regionlens.streaming.feeds import keep_fact_measures
+from regionlens.warehouse.backfill import backfill
 from regionlens.warehouse.publish import publish
+from regionlens.warehouse.reprofile import reprofile
 from regionlens.warehouse.store import Warehouse
 
 QUERY_MODULES = (
@@ -62,9 +71,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("regionlens", description="Population and GDP indicators.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="take one vintage from its source to the reports")
-    run.set_defaults(command=_run)
-    run.add_argument("out", help="folder for the raw zone, warehouse, processed tables and exports")
+    def add(action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+        command.set_defaults(command=action)
+        return command
+
+    def add_job(action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        job = add(action)
+        job.add_argument("out", type=Folders.under, help="folder for the warehouse and all outputs")
+        return job
+
+    run = add_job(_run)
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder with the four landed raw_*.parquet tables")
     source.add_argument("--service", help="base address of the statistics service")
@@ -77,26 +94,35 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--files-only", action="store_true", help="load no warehouse")
     target.add_argument("--jdbc-url", help="also publish the warehouse to this database")
 
-    query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
-    query.set_defaults(command=_query)
+    years = add_job(_backfill)
+    years.add_argument("data", help="folder with raw_population.parquet and raw_gdp.parquet")
+    years.add_argument("--run-id", type=int, help="id of a stopped backfill to resume")
+
+    follow = add_job(_follow)
+    follow.add_argument("inboxes", nargs=2, help="folders where population and GDP files arrive")
+    follow.add_argument("--once", action="store_true", help="stop when nothing more has arrived")
+
+    add_job(_transform).add_argument("archive", help="folder with extract_all_*.json files")
+    add_job(_reprofile)
+    add_job(_analyse)
+
+    query = add(_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data")
+    query.add_argument("data", help="folder of Parquet tables")
 
-    sql = commands.add_parser("sql", help="run SQL on a warehouse")
-    sql.set_defaults(command=_sql)
+    sql = add(_sql)
     sql.add_argument("warehouse")
     sql.add_argument("statement")
 
     for command in (query, sql):
         command.add_argument("--save", help="write the whole result to this new Parquet table")
-    commands.add_parser("list", help="name the queries").set_defaults(command=_list)
+    add(_list)
     return parser
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, folders = get_session("regionlens run"), Folders.under(options.out)
-    run_id = time.time_ns() // 1000 if options.run_id is None else options.run_id
-    print(f"run id: {run_id}")
+    """Take one vintage from its source to the reports."""
+    spark, folders, run_id = get_session("regionlens run"), options.out, _run_id(options)
     settings = {
         "vintage": Vintage(options.population_year, options.gdp_year),
         "route": routes.Route.FILE if options.files_only else routes.Route.WAREHOUSE,
@@ -111,25 +137,74 @@ def _run(options: argparse.Namespace) -> None:
     if options.jdbc_url:
         login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
         publish(result.tables, Database(spark, options.jdbc_url, login))
-    for name, export in result.exports.items():
-        print(f"{name}: {export.path}")
+    _announce(result.exports.values())
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Load the measures of every year on hand, then rank and cluster the changed vintages."""
+    warehouse = Warehouse(get_session("regionlens backfill"), options.out.warehouse)
+    feeds = [read_table(warehouse.spark, options.data, name) for name in FEED_TABLES]
+    backfill(warehouse, *feeds, now(), str(_run_id(options)))
+    _reprofile(options)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Keep the facts' measures current while Parquet files of raw records arrive."""
+    warehouse = Warehouse(get_session("regionlens follow"), options.out.warehouse)
+    feeds = [read_inbox(warehouse.spark, inbox, RAW_OBSERVATIONS) for inbox in options.inboxes]
+    job = keep_fact_measures(*feeds, warehouse)
+    if options.once:
+        job = job.trigger(availableNow=True)
+    job.start(checkpointLocation=f"{warehouse.facts.folder}/progress").awaitTermination()
+
+
+def _transform(options: argparse.Namespace) -> None:
+    """Turn an archive of bundle files into processed tables."""
+    tables = transform(read_bundle_files(get_session("regionlens transform"), options.archive))
+    _announce(write_processed(tables, options.out.processed))
+
+
+def _reprofile(options: argparse.Namespace) -> None:
+    """Rank and cluster the warehouse's vintages whose measures have changed."""
+    for vintage in reprofile(Warehouse(get_session("regionlens reprofile"), options.out.warehouse)):
+        print(f"profiled {vintage.ano_populacao}/{vintage.ano_pib}")
+
+
+def _analyse(options: argparse.Namespace) -> None:
+    """Export the warehouse's overviews, reports and chart tables."""
+    warehouse = Warehouse(get_session("regionlens analyse"), options.out.warehouse)
+    _announce(analyse(warehouse.read(), options.out.exports).exports.values())
 
 
 def _query(options: argparse.Namespace) -> None:
+    """Run one query on a folder of Parquet tables."""
     spark = get_session(f"regionlens {options.name}")
     _deliver(named_queries()[options.name](spark, options.data), options.save)
 
 
 def _sql(options: argparse.Namespace) -> None:
+    """Run SQL on a warehouse."""
     warehouse = Warehouse(get_session("regionlens sql"), options.warehouse)
     _deliver(warehouse.sql(options.statement), options.save)
 
 
 def _list(_: argparse.Namespace) -> None:
+    """Name the queries, each with its purpose."""
     for name, query in named_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _run_id(options: argparse.Namespace) -> int:
+    run_id = time.time_ns() // 1000 if options.run_id is None else options.run_id
+    print(f"run id: {run_id}")
+    return run_id
+
+
+def _announce(exports: Iterable[Export]) -> None:
+    for export in exports:
+        print(f"{export.name}: {export.path}")
+
+
 def _deliver(rows: DataFrame, path: str | None) -> None:
     if path:
         rows.write.parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionlens.analysis import size, sketches
 from regionlens.analysis.inequality import inequality_indices
-from regionlens.analysis.movement import convergence, rank_changes
+from regionlens.analysis.movement import convergence, growth_sources, rank_changes
 from regionlens.model.facts import RATIO
 from regionlens.model.views import located_facts
 from regionlens.schemas import VINTAGE
@@ -23,6 +23,11 @@ def per_capita_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return convergence(read_table(spark, data_dir, "stored_facts"))
 
 
+def regional_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's GDP growth came from more people, and how much from richer ones."""
+    return growth_sources(read_stored_tables(spark, data_dir))
+
+
 def population_gdp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely population goes with GDP and with GDP per capita, by value and by rank."""
     return size.size_correlations(read_table(spark, data_dir, "stored_facts"))

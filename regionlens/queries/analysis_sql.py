@@ -105,3 +105,18 @@ INEQUALITY_INDICES = f"""
     FROM curve
     GROUP BY {_VINTAGE}
 """
+
+GROWTH_SOURCES = f"""
+    SELECT n.ano_populacao, n.ano_pib, n.id_regiao, count(*) AS n_states,
+           CAST(sum(n.pib_mil_reais - o.pib_mil_reais) AS DOUBLE) AS pib_change,
+           sum((n.populacao - o.populacao) * (n.pib_per_capita + o.pib_per_capita)) / 2000
+               AS from_population,
+           sum((n.pib_per_capita - o.pib_per_capita) * (n.populacao + o.populacao)) / 2000
+               AS from_per_capita
+    FROM {sql.LOCATED_FACTS} n
+    JOIN {sql.COMPLETE_FACTS} o
+      ON (o.id_estado, o.ano_populacao + 1, o.ano_pib + 1)
+       = (n.id_estado, n.ano_populacao, n.ano_pib)
+    WHERE n.pib_per_capita IS NOT NULL
+    GROUP BY ALL
+"""

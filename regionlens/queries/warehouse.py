@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from regionlens import schemas
 from regionlens.model.views import STATE_LABELS, warehouse_indicators
 from regionlens.plans.folders import Folders
+from regionlens.quality.moves import region_moves
 from regionlens.reports.rankings import ranked_warehouse_view
 from regionlens.runtime.scratch import new_folder
 from regionlens.schemas import DEFAULT_VINTAGE, OLD_FACT_TABLE, VINTAGE
@@ -27,6 +28,7 @@ from regionlens.warehouse.backfill import backfill, pending_revisions, with_acti
 from regionlens.warehouse.load import Load, account_table, screen_states
 from regionlens.warehouse.publish import publish, read_published
 from regionlens.warehouse.recovery import stop_inside_fact_write
+from regionlens.warehouse.reprofile import reprofile
 from regionlens.warehouse.store import Warehouse
 from regionlens.warehouse.strict_load import load_dimensions_if_valid
 
@@ -107,6 +109,20 @@ def backfill_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_action(warehouse.facts.read().select(OLD_FACT_TABLE.names), before, batch)
 
 
+def refresh_stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after every vintage that lacked them has got ratios, ranks and profiles."""
+    warehouse = _new_warehouse(spark).start_from(data_dir)
+    reprofile(warehouse)
+    return warehouse.facts.read()
+
+
+def preview_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population and GDP that loading the raw states would move between regions."""
+    records, stored = read_table(spark, data_dir, "raw_states"), read_stored_tables(spark, data_dir)
+    accepted = screen_states(records, stored.states, stored.regions).where("reason IS NULL")
+    return region_moves(stored, accepted)
+
+
 def preview_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts that a reload would revise, with old and new figures. Nothing is written."""
     return pending_revisions(read_stored_tables(spark, data_dir), *_feeds(spark, data_dir))

@@ -78,6 +78,23 @@ REJECTED_STATES = f"""
     WHERE id_estado NOT IN (SELECT id_estado FROM {_accepted_states("stored_regions")})
 """
 
+REGION_MOVES = f"""
+    SELECT ano_populacao, ano_pib, s.id_regiao AS from_region, n.id_regiao AS to_region,
+           count(*) AS n_facts, CAST(coalesce(sum(populacao), 0) AS BIGINT) AS populacao,
+           CAST(coalesce(sum(pib_mil_reais), 0) AS DECIMAL(28, 2)) AS pib_mil_reais
+    FROM stored_facts
+    JOIN stored_states s USING (id_estado)
+    JOIN ({LOADED_STATES}) n USING (id_estado)
+    WHERE s.id_regiao IS DISTINCT FROM n.id_regiao
+    GROUP BY ALL
+"""
+
+RANKED_STORED_FACTS = f"""
+    SELECT {_MEASURES}, {sql.cents("pib_per_capita")} AS pib_per_capita, ranking_pib_per_capita,
+           data_carga
+    FROM {sql.RANKED_FACTS}
+"""
+
 LOADED_FACTS = f"""
     SELECT {_MEASURES}, pib_per_capita, ranking_pib_per_capita, data_carga
     FROM {_loaded_facts(_FACT_BATCH, "stored_states", "2025-07-01")}

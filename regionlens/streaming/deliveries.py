@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from regionlens.runtime.files import SharedPath
+from regionlens.runtime.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 
 
 def read_inbox(
@@ -47,7 +48,7 @@ class Deliveries:
         self.folder = folder
         self.count = count
         self._spark = spark
-        self._names: list[str] = []
+        self._files: dict[str, int] = {}
 
     def stream_of(self, name: str, rows: DataFrame) -> DataFrame:
         """A stream in which all of ``rows`` will arrive, unchanged."""
@@ -55,18 +56,20 @@ class Deliveries:
         waiting, inbox = (f"{self.folder}/{stage}/{name}" for stage in ("waiting", "inbox"))
         rows.withColumn("delivery", turn).write.partitionBy("delivery").parquet(waiting)
         SharedPath(self._spark, inbox).make_folder()
-        self._names.append(name)
-        files = SharedPath(self._spark, waiting).glob("delivery=*/*.parquet")
-        return read_inbox(self._spark, inbox, rows.schema, math.ceil(len(files) / self.count))
+        files = self._files[name] = len(SharedPath(self._spark, waiting).glob("*/*.parquet"))
+        return read_inbox(self._spark, inbox, rows.schema, math.ceil(files / self.count))
 
     def deliver(self, *numbers: int, **jobs: DataStreamWriter) -> None:
         """Let deliveries of every table arrive, and have the jobs take them in batch by batch."""
         root = SharedPath(self._spark, self.folder)
-        for name, number in product(self._names, numbers):
+        for name, number in product(self._files, numbers):
             files = root / f"waiting/{name}/delivery={number}"
             if files.exists():
                 files.move_to(root / f"inbox/{name}/{number}")
-        catch_up(f"{self.folder}/progress", **jobs)
+        # Spark never coalesces a stream's state, so a few files must not get hundreds of stores.
+        stores = min(shuffle_partitions(self._spark), max(sum(self._files.values()), 1))
+        with session_settings(self._spark, {SHUFFLE_PARTITIONS: str(stores)}):
+            catch_up(f"{self.folder}/progress", **jobs)
 
     def play(self, **jobs: DataStreamWriter) -> None:
         """Make all deliveries. After the first, the jobs stop and restart from saved progress."""

@@ -2,7 +2,6 @@
 
 import csv
 import math
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -48,19 +47,6 @@ def csv_rows(folder):
     return rows
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def tuples(rows, *columns):
     """The rows of a DataFrame as sorted tuples, nulls first."""
     selected = rows.select(*columns) if columns else rows

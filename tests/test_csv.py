@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionlens.reports import exports
+from regionlens.runtime.session import session_settings
 from regionlens.sources.csv_tables import read_csv, read_numbered_csv, write_csv
 from tests.support.odd_tables import ODD_TEXTS
-from tests.support.tables import csv_rows, frame, session_settings, tuples
+from tests.support.tables import csv_rows, frame, tuples
 
 # Awkward text, made up for the tests.
 TEXTS = [*filter(None, ODD_TEXTS), '"', '""', "\\", '\\"', "\r", "a\n", "\\N", "null", "text"]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from regionlens.functions import measures, parsing
 from regionlens.functions.labels import json_file_name, profile_name
 from regionlens.functions.times import iso_time
-from tests.support.tables import frame, session_settings
+from regionlens.runtime.session import session_settings
+from tests.support.tables import frame
 
 
 def apply(spark, function, values, kind="string"):

@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from regionlens import cli
 from regionlens.functions.times import time_literal
 from regionlens.model.views import located_facts
 from regionlens.plans import routes
@@ -130,18 +129,3 @@ def test_a_refresh_rewrites_only_what_was_loaded_and_only_once(spark, odd_dir, t
     assert len(list(max(tmp_path.glob("data/*")).glob("ano_*"))) == 1
     (changed,) = report.table.read().where(reloaded).collect()
     assert changed.refreshed and changed.populacao == changed.quantidade_estados
-
-
-def test_the_command_line_runs_jobs_and_queries(spark, example_dir, tmp_path, capsys):
-    cli.main(["run", str(tmp_path), "--data", example_dir, "--no-charts"])
-    assert names_in(tmp_path / "exports") == REPORTS
-
-    richest = "SELECT max(pib_per_capita) FROM fato_indicadores"
-    cli.main(["sql", str(tmp_path / "warehouse"), richest])
-    assert "112000.00" in capsys.readouterr().out
-
-    cli.main(["query", "build_region_dim", example_dir, "--save", str(tmp_path / "regions")])
-    assert spark.read.parquet(str(tmp_path / "regions")).count() == 5
-
-    cli.main(["list"])
-    assert "top_states: The 15 states" in capsys.readouterr().out

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from regionlens.operators import joins
 from regionlens.operators.joins import Lookup, salted_join, with_group_totals
-from tests.support.tables import assert_same_table, session_settings, tuples
+from regionlens.runtime.session import session_settings
+from tests.support.tables import assert_same_table, tuples
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -6,16 +6,19 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from regionlens.model.facts import with_per_capita
 from regionlens.operators.constraints import ConstraintViolation
 from regionlens.queries import jobs, streaming, streaming_sql, warehouse, warehouse_sql
-from regionlens.schemas import Vintage
+from regionlens.schemas import VINTAGE, Vintage
 from regionlens.sources.tables import read_raw_records
 from regionlens.warehouse.backfill import backfill
 from regionlens.warehouse.load import Account, Load, LoadRefused
 from regionlens.warehouse.recovery import stop_inside_fact_write
+from regionlens.warehouse.reprofile import reprofile
 from regionlens.warehouse.store import Warehouse
 from regionlens.warehouse.strict_load import load_dimensions_if_valid
 from tests.support import worked_example
+from tests.support.kmeans import assert_good_profiles
 from tests.support.tables import assert_same_table, csv_rows, run_sql, tuples, write_tables
 
 MONDAY, TUESDAY = datetime(2025, 6, 2), datetime(2025, 6, 3)
@@ -150,6 +153,21 @@ def test_a_backfill_resumes_at_the_vintage_that_failed(spark, odd_dir, tmp_path,
     assert written == {"ano_populacao=2023", "ano_populacao=2024"}
 
 
+def test_stored_facts_get_ranks_and_profiles_and_keep_all_else(spark, data_dir):
+    facts = warehouse.refresh_stored_profiles(spark, data_dir)
+    expected = run_sql(data_dir, warehouse_sql.RANKED_STORED_FACTS)
+    assert_same_table(facts.select(expected.column_names).toArrow(), expected)
+    assert_good_profiles(with_per_capita(facts).toArrow().to_pandas(), VINTAGE)
+
+
+def test_only_vintages_with_new_measures_are_profiled_again(load, raw, odd_dir):
+    store = load.warehouse.start_from(odd_dir)
+    assert len(reprofile(store)) == 7
+    assert reprofile(store) == []
+    backfill(store, raw.population, raw.gdp, MONDAY, "june")
+    assert reprofile(store) == [(2024, 2023)]
+
+
 def test_the_strict_load_commits_all_or_nothing(load, raw):
     store = load.warehouse.set_up()
     clashing = raw.states.replace("PV", "SA", "sigla")

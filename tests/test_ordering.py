@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from regionlens.operators import ordering, slicing
 from regionlens.operators.slicing import Descending
-from tests.support.tables import assert_same_table, session_settings, tuples
+from regionlens.runtime.session import session_settings
+from tests.support.tables import assert_same_table, tuples
 
 ROWS = 24_000
 GROUPINGS = [[], ["large"], ["small"], ["large", "small"]]

@@ -55,6 +55,7 @@ STATEMENTS = {
     warehouse.warehouse_view: warehouse_sql.RANKED_VIEW,
     warehouse.publish_to_database: warehouse_sql.PUBLISHED_FACTS,
     warehouse.warehouse_sql: warehouse_sql.REGION_TOTALS,
+    warehouse.preview_region_moves: warehouse_sql.REGION_MOVES,
     warehouse.preview_reload: warehouse_sql.PENDING_REVISIONS,
     reports.export_ranking_report: reports_sql.DEVELOPMENT_RANKING,
     reports.export_regional_report: reports_sql.FILE_ROUTE_REGIONS,
@@ -78,6 +79,7 @@ STATEMENTS = {
     charts.population_gdp_grid: charts_sql.GRID_COUNTS,
     analysis.rank_movement: analysis_sql.RANK_CHANGES,
     analysis.per_capita_convergence: analysis_sql.CONVERGENCE,
+    analysis.regional_growth_sources: analysis_sql.GROWTH_SOURCES,
     analysis.population_gdp_correlation: analysis_sql.SIZE_CORRELATIONS,
     analysis.development_by_size: analysis_sql.RATIO_BY_DECILE,
     analysis.regional_inequality: analysis_sql.INEQUALITY_INDICES,
