@@ -20,24 +20,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from regionlens.clustering import lloyd
+from regionlens.clustering import lloyd, tasks
 from regionlens.clustering.features import FEATURES
-from regionlens.clustering.lloyd import CELL_WIDTH
+from regionlens.clustering.tasks import CELL_WIDTH, Task
 from regionlens.operators.joins import Lookup
 from regionlens.runtime.scratch import measured_checkpoint
 from regionlens.runtime.session import shuffle_partitions
 from regionlens.runtime.shipping import ship_with_tasks
-from regionlens.schemas import DOUBLE, INT, record
+from regionlens.schemas import record
 
-ship_with_tasks(lloyd)
-
-CENTRES = T.ArrayType(T.ArrayType(DOUBLE))
-# ``leeway`` is the width of the border in the next pass.
-STATE = record(centres=CENTRES, iterations=INT, settled=T.BooleanType(), leeway=DOUBLE)
+ship_with_tasks(lloyd, tasks)
 
 # As shares of a task's points: the largest group that is searched whole, and the probes of others.
 WHOLE_SHARE = 0.25
@@ -81,9 +78,8 @@ class KMeans:
         fixed = {"k": F.lit(self.k), "starts": F.lit(self.starts), "seed": F.lit(self.seed)}
         settings = {f"_{name}": value for name, value in (fixed | varying).items()}
         summary = _merge(self._with_probes(points), group, cells).withColumns(settings)
-        state = _by_group(summary, group).applyInArrow(
-            lambda table: search(table), _state_schema(points, group)
-        )
+        in_order = _by_group(summary, group).sortWithinPartitions(*group, "stride")
+        state = in_order.mapInArrow(search, _state_schema(points, group))
         return self._refine(points, state, group, keep_start=False)
 
     def fit_from(self, points: DataFrame, start: DataFrame, group: Sequence[str]) -> Lookup:
@@ -149,10 +145,9 @@ class KMeans:
         placed = self.assign(self._with_probes(points), moving)
         marked = placed.withColumn("_single", F.expr(f"probe OR {near}"))
         summary = _merge(marked, group, ["cluster", *(f"if(_single, {z}, NULL)" for z in FEATURES)])
-        return (
-            _by_group(summary, group)
-            .cogroup(_by_group(moving.table, group))
-            .applyInArrow(lambda table, state: advance(table, state), _state_schema(points, group))
+        rows, states = (_by_group(side, group).groupBy(group) for side in (summary, moving.table))
+        return rows.cogroup(states).applyInArrow(
+            lambda summary, state: advance(summary, state), _state_schema(points, group)
         )
 
     def _with_probes(self, points: DataFrame) -> DataFrame:
@@ -162,8 +157,8 @@ class KMeans:
         strided = points.withColumn("stride", stride)
         return strided.withColumn("probe", F.expr(f"xxhash64({', '.join(FEATURES)}) % stride = 0"))
 
-    def _task(self, group: Sequence[str], keep_start: bool = False) -> lloyd.Task:
-        return lloyd.Task(
+    def _task(self, group: Sequence[str], keep_start: bool = False) -> Task:
+        return Task(
             group=list(group),
             features=FEATURES,
             budget=self.max_iterations,
@@ -193,11 +188,11 @@ def _merge(points: DataFrame, group: list[str], cells: list[str]) -> DataFrame:
     return merged.select(*kept, *FEATURES, "weight")
 
 
-def _by_group(rows: DataFrame, group: list[str]) -> GroupedData:
+def _by_group(rows: DataFrame, group: list[str]) -> DataFrame:
     # Summaries are small but slow to process, so their partitions must not be coalesced.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *group).groupBy(*group)
+    return rows.repartition(shuffle_partitions(rows.sparkSession) if group else 1, *group)
 
 
 def _state_schema(points: DataFrame, group: list[str]) -> T.StructType:
     keys = record(**{name: points.schema[name].dataType for name in group})
-    return T.StructType([*keys, *STATE])
+    return T.StructType([*keys, *from_arrow_schema(tasks.STATE)])

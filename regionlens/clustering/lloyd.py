@@ -1,224 +1,120 @@
-"""The task-side arithmetic of k-means, on the bounded summary that Spark makes of one group.
+"""K-means arithmetic on arrays, for the bounded summaries that reach a task.
 
-``points`` has the shape (features, n) and ``centres`` the shape (starts, k, features), so several
-starts share each NumPy call. Clusters are ordered by the last feature.
+The first axis of every array counts runs, each one start on one group, so that many share a NumPy
+call. ``points`` has the shape (runs, features, n), ``weights`` (runs, n) and ``centres`` (runs, k,
+features). A point of weight 0 is padding.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-# Starts are compared once their centres move by less than this; the best then runs to the end.
+# Starts are compared once their centres move by less than this.
 COMPARISON_SHIFT = 3e-3
-# Sums that Spark takes in a different order differ by less than this.
-ROUNDING_SHIFT = 1e-12
-# Grid cells are this wide near the mean and widen with the distance from it. A z-score is below
-# the square root of the group's size, so even 10^12 points span under 250 cells per feature.
-CELL_WIDTH = 0.125
-COMPARISON_POINTS = 1_000
-POINTS_PER_CALL = 20_000
-# A border with fewer probes than this says too little about how many points it holds.
-MIN_BORDER_PROBES = 8
-# After a search the centres have little way to go, and this share of the points is border enough.
-BORDER_SHARE = 0.1
-
-
-@dataclass(frozen=True)
-class Task:
-    """Turns the summary of a group into its next state, a table of one row.
-
-    ``budget`` limits the iterations and ``capacity`` the points of the next summary. With
-    ``keep_start``, centres keep their order and an empty one stays where it is.
-    """
 
-    group: Sequence[str]
-    features: Sequence[str]
-    budget: int
-    tolerance: float
-    capacity: int
-    keep_start: bool
-
-    def search(self, summary: pa.Table) -> pa.Table:
-        """The state after the best of several k-means++ starts."""
-        points, weights = self._points(summary)
-        k, starts, seed = (summary[name][0].as_py() for name in ("_k", "_starts", "_seed"))
-        if len(weights) <= k:
-            centres = means = points.T[None]
-        else:
-            best = _best_start(*_coarsen(points, weights), k, starts, seed, self.budget)
-            centres, means, _, _ = _descend(points, weights, best[None], self.budget, 0.0)
-        return self._state(summary, centres[0], means[0], 0, settled=_stride(summary) == 1)
-
-    def advance(self, summary: pa.Table, state: pa.Table) -> pa.Table:
-        """The state after all the iterations for which the summary is exact.
-
-        The group is settled when no centre moves by more than ``tolerance`` times the smallest gap
-        between two centres, or when it has used up its budget.
-        """
-        (before,) = state.to_pylist()
-        (centres,), (means,), _, steps = _descend(
-            *self._points(summary),
-            start=np.array([before["centres"]]),
-            budget=self.budget - before["iterations"],
-            least_shift=0.0,
-            leeway=before["leeway"],
-            refill=not self.keep_start,
-        )
-        gaps = np.linalg.norm(means[:, None] - means, axis=2)[np.triu_indices(len(means), 1)]
-        allowed = max(ROUNDING_SHIFT, self.tolerance * min(gaps, default=0.0))
-        used, shift = before["iterations"] + steps, np.linalg.norm(means - centres, axis=1).max()
-        return self._state(summary, centres, means, used, used >= self.budget or shift <= allowed)
-
-    def _points(self, summary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The points in sorted order, so that results don't depend on how rows arrived."""
-        points = np.array([summary[name].to_numpy() for name in self.features])
-        order = np.lexsort(points.round(9))
-        return np.ascontiguousarray(points[:, order]), summary["weight"].to_numpy()[order]
-
-    def _state(
-        self, summary: pa.Table, centres: np.ndarray, means: np.ndarray, used: int, settled: bool
-    ) -> pa.Table:
-        """A settled group keeps the centres of its last assignment; others go on from the means."""
-        kept = centres if settled else means
-        if not self.keep_start:
-            kept = kept[np.lexsort(means.T)]
-        columns = {name: summary[name].slice(0, 1) for name in self.group}
-        columns["centres"] = pa.array([kept.tolist()], pa.list_(pa.list_(pa.float64())))
-        columns["iterations"] = pa.array([used], pa.int32())
-        columns["settled"] = pa.array([bool(settled)])
-        columns["leeway"] = pa.array([0.0 if settled else self._leeway(summary, kept)])
-        return pa.table(columns)
-
-    def _leeway(self, summary: pa.Table, centres: np.ndarray) -> float:
-        """The widest border that fits in a task, going by the probes.
-
-        A point is in the border if its second centre is less than this much farther than its first.
-        """
-        probes, _ = self._points(summary.filter(summary["probe"]))
-        useful = (probes.shape[1] - 1) * (1 if self.keep_start else BORDER_SHARE)
-        inside = int(min(useful, self.capacity / _stride(summary)))
-        if inside < MIN_BORDER_PROBES or len(centres) < 2:
-            return 0.0
-        first, second, *_ = np.sqrt(np.sort(_squared_distances(probes, centres[None])[0], axis=0))
-        return float(np.sort(second - first)[inside])
-
-
-def _stride(summary: pa.Table) -> int:
-    """How many distinct points a probe stands for. With 1, the summary is the whole group."""
-    return summary["stride"][0].as_py()
-
-
-def _coarsen(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer points of the same total weight: some stay single and the rest merge by cell."""
-    stride = len(weights) // COMPARISON_POINTS
-    if stride <= 1:
-        return points, weights
-    cells = np.floor(np.arcsinh(points) / CELL_WIDTH).astype(int)
-    cells -= cells.min(axis=1, keepdims=True)
-    keys = np.ravel_multi_index(cells, cells.max(axis=1) + 1)
-    keys[::stride] = -1 - np.arange(0, len(keys), stride)
-    _, merged = np.unique(keys, return_inverse=True)
-    sizes = np.bincount(merged, weights)
-    return np.array([np.bincount(merged, weights * values) / sizes for values in points]), sizes
-
-
-def _best_start(
-    points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int, budget: int
-) -> np.ndarray:
-    """The centres at which the cheapest of several random starts ends."""
-    random = np.random.default_rng(seed)
-    at_once = max(1, POINTS_PER_CALL // len(weights))
-    ends, costs = [], []
-    for done in range(0, starts, at_once):
-        seeded = _seed(points, weights, k, min(at_once, starts - done), random)
-        _, means, cost, _ = _descend(points, weights, seeded, budget)
-        ends.extend(means)
-        costs.extend(cost)
-    return ends[np.argmin(costs)]
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Shape (starts, k, n). Differences are taken first, so close points stay apart."""
-    total = np.zeros((*centres.shape[:2], points.shape[1]))
-    for axis, values in enumerate(points):
-        difference = values - centres[:, :, axis, None]
+
+class Descent(NamedTuple):
+    """Where runs ended: the centres of their last assignment, and its means and costs."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    costs: np.ndarray
+    iterations: int
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Shape (runs, k, n). Differences are taken first, so close points stay apart."""
+    total = np.zeros((*centres.shape[:2], points.shape[2]))
+    for axis in range(points.shape[1]):
+        difference = points[:, None, axis] - centres[:, :, axis, None]
         total += np.square(difference, out=difference)
     return total
 
 
-def _seed(
-    points: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator
+def best_start(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int, budget: int
 ) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far-flung draws."""
-    each = np.arange(starts)
-    chosen, nearest = [], np.full((starts, len(weights)), np.inf)
-    for index in range(k):
-        odds = np.cumsum(weights * (nearest if index else np.ones_like(nearest)), axis=1)
-        draws = random.random((starts, 2 + int(math.log(k)) if index else 1)) * odds[:, -1:]
-        drawn = points.T[(odds[:, None, :-1] <= draws[:, :, None]).sum(axis=2)]
-        options = np.minimum(_squared_distances(points, drawn), nearest[:, None])
-        best = (options * weights).sum(axis=2).argmin(axis=1)
-        chosen.append(drawn[each, best])
-        nearest = options[each, best]
+    """For each group on the first axis, where the cheapest of several random starts ends."""
+    groups = len(points)
+    # Every group gets the same draws, so its result does not depend on which others are there.
+    draws = np.random.default_rng(seed).random((starts, k, 2 + int(math.log(k))))
+    runs = points.repeat(starts, axis=0), weights.repeat(starts, axis=0)
+    ends = descend(*runs, _seed(*runs, np.tile(draws, (groups, 1, 1))), budget, COMPARISON_SHIFT)
+    cheapest = ends.costs.reshape(groups, starts).argmin(axis=1)
+    return ends.means[starts * np.arange(groups) + cheapest]
+
+
+def descend(
+    points: np.ndarray,
+    weights: np.ndarray,
+    start: np.ndarray,
+    budget: int,
+    least_shift: float = 0.0,
+    leeway: float = math.inf,
+    refill: bool = True,
+) -> Descent:
+    """Up to ``budget`` of Lloyd's iterations.
+
+    A run ends when no centre moves by more than ``least_shift``, or when two of its centres
+    together have drifted by ``leeway``. A centre without points stays, or with ``refill`` moves to
+    the point that costs most.
+    """
+    centres, means, costs = start.copy(), start.copy(), np.zeros(len(start))
+    moving, iterations = np.arange(len(start)), 0
+    while moving.size and iterations < budget:
+        centres[moving] = means[moving]
+        means[moving], costs[moving] = _step(points, weights, centres[moving], refill)
+        iterations += 1
+        shift = np.linalg.norm(means - centres, axis=2).max(axis=1)
+        drift = np.sort(np.linalg.norm(means - start, axis=2))[:, -2:].sum(axis=1)
+        goes_on = ((shift > least_shift) & (drift < leeway))[moving]
+        if not goes_on.all():
+            moving, points, weights = moving[goes_on], points[goes_on], weights[goes_on]
+    return Descent(centres, means, costs, iterations)
+
+
+def _seed(points: np.ndarray, weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each centre is the best of a few draws.
+
+    ``draws`` holds uniform numbers in the shape (runs, k, candidates).
+    """
+    runs = np.arange(len(points))
+    chosen, nearest = [], np.full(weights.shape, np.inf)
+    for index in range(draws.shape[1]):
+        odds = np.cumsum(weights * nearest if index else weights, axis=1)
+        marks = draws[:, index, : None if index else 1] * odds[:, -1:]
+        drawn = points[runs[:, None], :, (odds[:, None, :-1] <= marks[:, :, None]).sum(axis=2)]
+        options = np.minimum(squared_distances(points, drawn), nearest[:, None])
+        best = (options * weights[:, None]).sum(axis=2).argmin(axis=1)
+        chosen.append(drawn[runs, best])
+        nearest = options[runs, best]
     return np.stack(chosen, axis=1)
 
 
 def _step(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray, refill: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of each centre's points, and each start's cost. Ties go to the first centre.
-
-    A centre without points stays, or with ``refill`` moves to the point that costs most.
-    """
-    starts, k, _ = centres.shape
-    distances = _squared_distances(points, centres)
+    """The mean of each centre's points, and each run's cost. Ties go to the first centre."""
+    runs, k, features = centres.shape
+    distances = squared_distances(points, centres)
     nearest = distances.min(axis=1)
     labels, farther = np.zeros(nearest.shape, np.intp), np.ones(nearest.shape, bool)
     for index in range(k - 1):
         farther &= distances[:, index] > nearest
         labels += farther
-    cells = (labels + k * np.arange(starts)[:, None]).ravel()
+    cells = (labels + k * np.arange(runs)[:, None]).ravel()
 
     def totals(values: np.ndarray) -> np.ndarray:
-        return np.bincount(cells, np.tile(values, starts), starts * k).reshape(starts, k)
+        return np.bincount(cells, values.ravel(), runs * k).reshape(runs, k)
 
     sizes = totals(weights)[:, :, None]
-    sums = np.stack([totals(weights * values) for values in points], axis=2)
+    sums = np.stack([totals(weights * points[:, axis]) for axis in range(features)], axis=2)
     means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
     costs = nearest * weights
     if refill and not sizes.all():
-        start, empty, _ = np.nonzero(sizes == 0)
-        means[start, empty] = points.T[costs[start].argmax(axis=1)]
+        run, empty, _ = np.nonzero(sizes == 0)
+        means[run, empty] = points[run, :, costs[run].argmax(axis=1)]
     return means, costs.sum(axis=1)
-
-
-def _descend(
-    points: np.ndarray,
-    weights: np.ndarray,
-    start: np.ndarray,
-    budget: int,
-    least_shift: float = COMPARISON_SHIFT,
-    leeway: float = math.inf,
-    refill: bool = True,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Lloyd's iterations: the last centres, their points' means, the costs and the count.
-
-    A start ends when it stands still, or when two of its centres together have drifted by
-    ``leeway``.
-    """
-    centres, means, costs = start.copy(), start.copy(), np.zeros(len(start))
-    moving, steps = np.arange(len(start)), 0
-    while moving.size and steps < budget:
-        centres[moving] = means[moving]
-        means[moving], costs[moving] = _step(points, weights, centres[moving], refill)
-        steps += 1
-        goes_on = np.square(means - centres).sum(axis=2).max(axis=1) > least_shift**2
-        if leeway < math.inf:
-            goes_on &= np.sort(np.linalg.norm(means - start, axis=2))[:, -2:].sum(axis=1) < leeway
-        moving = moving[goes_on[moving]]
-    return centres, means, costs, steps

@@ -1,0 +1,201 @@
+"""What a k-means task does: from Spark's summaries of groups to one row of state for each."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from regionlens.clustering import lloyd
+
+# ``leeway`` is the width of the border in the next pass.
+STATE = pa.schema(
+    {
+        "centres": pa.list_(pa.list_(pa.float64())),
+        "iterations": pa.int32(),
+        "settled": pa.bool_(),
+        "leeway": pa.float64(),
+    }
+)
+
+# Grid cells are this wide near the mean and widen with the distance from it. A z-score is below
+# the square root of the group's size, so even 10^12 points span under 250 cells per feature.
+CELL_WIDTH = 0.125
+# Starts are compared on a grid and about this many single points.
+COMPARISON_POINTS = 1_000
+POINTS_PER_CALL = 20_000
+# Sums that Spark takes in a different order differ by less than this.
+ROUNDING_SHIFT = 1e-12
+# After a search the centres have little way to go, and this share of the points is border enough.
+BORDER_SHARE = 0.1
+# A border with fewer probes than this says too little about how many points it holds.
+MIN_BORDER_PROBES = 8
+
+
+class Summary(NamedTuple):
+    """One group's points, in the shape (features, n). A probe stands for ``stride`` of them."""
+
+    points: np.ndarray
+    weights: np.ndarray
+    is_probe: np.ndarray
+    stride: int
+
+
+@dataclass(frozen=True)
+class Task:
+    """The settings of a fit, as far as tasks need them.
+
+    ``budget`` limits the iterations and ``capacity`` the points of the next summary. With
+    ``keep_start``, centres keep their order and an empty one stays where it is.
+    """
+
+    group: Sequence[str]
+    features: Sequence[str]
+    budget: int
+    tolerance: float
+    capacity: int
+    keep_start: bool
+
+    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each group's state after the best of several starts. Rows must come sorted by group.
+
+        Small groups of similar size are searched together, hundreds at a time.
+        """
+        for rows, firsts in _whole_groups(batches, self.group):
+            heads, summaries = rows.take(firsts), self._summaries(rows, firsts)
+            alike = defaultdict(list)
+            for index, head in enumerate(heads.select(["_k", "_starts", "_seed"]).to_pylist()):
+                n = len(summaries[index].weights)
+                alike[_padded(n), min(head["_k"], n), head["_starts"], head["_seed"]].append(index)
+            for (n, k, starts, seed), indices in alike.items():
+                for chosen in batched(indices, max(1, POINTS_PER_CALL // (n * starts))):
+                    states = self._search([summaries[index] for index in chosen], k, starts, seed)
+                    yield from self._keyed(heads.take(list(chosen)), states).to_batches()
+
+    def advance(self, rows: pa.Table, state: pa.Table) -> pa.Table:
+        """One group's state after all the iterations for which its summary is exact.
+
+        The group is settled when no centre moves by more than ``tolerance`` times the smallest gap
+        between two centres, or when it has used up its budget.
+        """
+        (summary,), (before,) = self._summaries(rows, [0]), state.to_pylist()
+        (centres,), (means,), _, iterations = lloyd.descend(
+            summary.points[None],
+            summary.weights[None],
+            start=np.array([before["centres"]]),
+            budget=self.budget - before["iterations"],
+            leeway=before["leeway"],
+            refill=not self.keep_start,
+        )
+        gaps = np.linalg.norm(means[:, None] - means, axis=2)[np.triu_indices(len(means), 1)]
+        allowed = max(ROUNDING_SHIFT, self.tolerance * min(gaps, default=0.0))
+        iterations += before["iterations"]
+        still = np.linalg.norm(means - centres, axis=1).max() <= allowed
+        settled = bool(still or iterations >= self.budget)
+        return self._keyed(state, [self._state(summary, centres, means, iterations, settled)])
+
+    def _summaries(self, rows: pa.Table, firsts: Sequence[int]) -> list[Summary]:
+        """The groups that begin at ``firsts``, sorted so that the order of arrival is lost."""
+        points = np.array([rows[name].to_numpy() for name in self.features])
+        weights, probes, strides = (rows[name].to_numpy() for name in ("weight", "probe", "stride"))
+        order = np.lexsort([*points.round(9), np.digitize(np.arange(len(rows)), firsts)])
+        return [
+            Summary(points.take(own, axis=1), weights[own], probes[own], int(strides[own[0]]))
+            for own in np.split(order, firsts[1:])
+        ]
+
+    def _search(self, summaries: list[Summary], k: int, starts: int, seed: int) -> list[dict]:
+        whole = [(summary.points, summary.weights) for summary in summaries]
+        coarse = _stacked([_coarsened(*group) for group in whole])
+        best = lloyd.best_start(*coarse, k, starts, seed, self.budget)
+        ends = lloyd.descend(*_stacked(whole), best, self.budget)
+        return [
+            self._state(summary, centres, means, iterations=0, settled=summary.stride == 1)
+            for summary, centres, means in zip(summaries, ends.centres, ends.means)
+        ]
+
+    def _state(
+        self,
+        summary: Summary,
+        centres: np.ndarray,
+        means: np.ndarray,
+        iterations: int,
+        settled: bool,
+    ) -> dict:
+        """A settled group keeps the centres of its last assignment; others go on from the means."""
+        kept = centres if settled else means
+        if not self.keep_start:
+            kept = kept[np.lexsort(means.T)]
+        leeway = 0.0 if settled else self._leeway(summary, kept)
+        return dict(zip(STATE.names, (kept.tolist(), iterations, settled, leeway)))
+
+    def _leeway(self, summary: Summary, centres: np.ndarray) -> float:
+        """The widest useful border that fits in a task, going by the probes.
+
+        A point is in the border if its second centre is less than this much farther than its first.
+        """
+        probes = summary.points[:, summary.is_probe]
+        useful = (probes.shape[1] - 1) * (1 if self.keep_start else BORDER_SHARE)
+        inside = int(min(useful, self.capacity / summary.stride))
+        if inside < MIN_BORDER_PROBES or len(centres) < 2:
+            return 0.0
+        (distances,) = np.sqrt(lloyd.squared_distances(probes[None], centres[None]))
+        first, second, *_ = np.sort(distances, axis=0)
+        return float(np.sort(second - first)[inside])
+
+    def _keyed(self, heads: pa.Table, states: list[dict]) -> pa.Table:
+        """The states, each behind the group columns of its row in ``heads``."""
+        columns = [*heads.select(self.group).columns, *pa.Table.from_pylist(states, STATE).columns]
+        return pa.table(columns, names=[*self.group, *STATE.names])
+
+
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], group: Sequence[str]
+) -> Iterator[tuple[pa.Table, list[int]]]:
+    """The sorted rows in tables that end where a group ends, with each group's first row."""
+    open_group = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*open_group, batch])
+        keys = [rows[name].to_numpy() for name in group]
+        changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0))
+        *firsts, last = [0, *(changes + 1).tolist()]
+        if firsts:
+            yield rows.slice(0, last), firsts
+        open_group = rows.slice(last).to_batches()
+    if open_group:
+        yield pa.Table.from_batches(open_group), [0]
+
+
+def _coarsened(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer points of the same total weight: some stay single and the rest merge by cell."""
+    stride = len(weights) // COMPARISON_POINTS
+    if stride <= 1:
+        return points, weights
+    cells = np.floor(np.arcsinh(points) / CELL_WIDTH).astype(int)
+    cells -= cells.min(axis=1, keepdims=True)
+    keys = np.ravel_multi_index(cells, cells.max(axis=1) + 1)
+    keys[::stride] = -1 - np.arange(0, len(keys), stride)
+    _, merged = np.unique(keys, return_inverse=True)
+    sizes = np.bincount(merged, weights)
+    return np.array([np.bincount(merged, weights * values) / sizes for values in points]), sizes
+
+
+def _padded(n: int) -> int:
+    """``n`` rounded up, by less than a quarter, to a size that other groups are likely to have."""
+    step = 2 ** max(n.bit_length() - 3, 0)
+    return n + -n % step
+
+
+def _stacked(groups: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The points and the weights of several groups, padded to one size."""
+    n = _padded(max(len(weights) for _, weights in groups))
+    points, weights = np.zeros((len(groups), len(groups[0][0]), n)), np.zeros((len(groups), n))
+    for index, (own_points, own_weights) in enumerate(groups):
+        points[index, :, : len(own_weights)] = own_points
+        weights[index, : len(own_weights)] = own_weights
+    return points, weights

@@ -7,9 +7,10 @@ from types import ModuleType
 from pyspark import cloudpickle
 
 
-def ship_with_tasks(module: ModuleType) -> None:
-    """Send the module's code inside the tasks that use it, so executors need no install.
+def ship_with_tasks(*modules: ModuleType) -> None:
+    """Send the modules' code inside the tasks that use it, so executors need no install.
 
-    The module must not import other parts of this library.
+    They must import no part of this library but each other.
     """
-    cloudpickle.register_pickle_by_value(module)
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

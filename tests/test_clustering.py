@@ -12,6 +12,7 @@ from regionlens.clustering.profiles import ProfileModel, rank_and_cluster
 from regionlens.clustering.stability import profile_agreement
 from regionlens.model.facts import with_per_capita
 from regionlens.queries import clustering, common_sql
+from regionlens.runtime.session import session_settings
 from regionlens.schemas import FACT_KEY, VINTAGE
 from regionlens.sources.tables import read_table
 from tests.support import kmeans as plain
@@ -57,11 +58,12 @@ def test_groups_too_large_for_a_task_are_clustered_as_well(spark, sample_dir):
     plain.assert_good_profiles(result.toArrow().to_pandas(), VINTAGE)
 
 
-def test_one_far_outlier_does_not_hide_the_other_clusters(spark):
+@pytest.mark.parametrize("group", [["g"], []], ids=str)
+def test_one_far_outlier_does_not_hide_the_other_clusters(spark, group):
     level = "if(id = 0, 1e12, id % 3 * 100 + hash(id) % 1000 / 500)"
     measures = [f"{level} AS {name}" for name in plain.MEASURES]
     facts = spark.range(6_000).selectExpr("id", "0 AS g", *measures)
-    result = rank_and_cluster(facts, ["g"], SMALL_TASKS)
+    result = rank_and_cluster(facts, group, SMALL_TASKS)
     assert result.where("cluster != if(id = 0, 3, id % 3)").isEmpty()
 
 
@@ -71,6 +73,16 @@ def test_profiles_do_not_depend_on_the_layout_of_the_input(spark, sample_dir):
     assert tuples(first, "id_fato", "cluster") == tuples(second, "id_fato", "cluster")
 
 
+def test_a_groups_profiles_do_not_depend_on_the_groups_searched_with_it(spark, sample_dir):
+    facts = stored(spark, sample_dir).withColumn("g", F.expr("string(hash(id_estado) % 150)"))
+    together = rank_and_cluster(facts, ["g"])
+    one_by_one = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, one_by_one):
+        apart = rank_and_cluster(facts, ["g"])
+    assert tuples(together, "id_fato", "cluster") == tuples(apart, "id_fato", "cluster")
+    plain.assert_good_profiles(together.toArrow().to_pandas(), ["g"])
+
+
 def test_a_weight_counts_like_copies(spark, sample_dir):
     weight = F.when(F.col("id_fato") % 500 == 0, 300).otherwise(F.col("id_fato") % 2 + 1)
     facts = stored(spark, sample_dir).where("ano_pib = 2023").withColumn("copies", weight)

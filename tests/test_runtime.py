@@ -1,13 +1,18 @@
 """Shared storage and concurrent actions."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
+from regionlens.clustering import kmeans
 from regionlens.runtime import scratch
 from regionlens.runtime.actions import run_together
 from regionlens.runtime.files import SharedPath
+from regionlens.sources import service
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -42,3 +47,9 @@ def test_actions_inherit_the_callers_properties_and_all_end_before_a_failure(spa
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: seen.append(context.getLocalProperty("team")))
     assert seen == ["statistics"]
+
+
+@pytest.mark.parametrize("shipped", [kmeans.Task, service.http_client.answer_requests])
+def test_task_side_code_loads_where_the_library_is_not_installed(shipped):
+    load = "import pickle, sys; sys.modules['regionlens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
