@@ -16,12 +16,13 @@ from regionlens.functions.times import now
 from regionlens.plans import routes
 from regionlens.plans.analysis import analyse
 from regionlens.plans.folders import Folders
+from regionlens.plans.replay import replay
 from regionlens.plans.transformation import transform, write_processed
-from regionlens.reports.exports import Export
+from regionlens.reports.exports import Export, export_table
 from regionlens.runtime.session import get_session
 from regionlens.schemas import DEFAULT_VINTAGE, RAW_OBSERVATIONS, Vintage
 from regionlens.sources.jdbc import Database
-from regionlens.sources.json_files import read_bundle_files
+from regionlens.sources.json_files import read_bundle_files, read_payload_files
 from regionlens.sources.service import Service
 from regionlens.sources.tables import FEED_TABLES, read_raw_records, read_table
 from regionlens.streaming.deliveries import read_inbox
@@ -42,6 +43,7 @@ QUERY_MODULES = (
     "clustering",
     "streaming",
 )
+REPLAYED_FACTS = "replayed_facts"
 CREDENTIALS = {"user": "REGIONLENS_DB_USER", "password": "REGIONLENS_DB_PASSWORD"}
 
 
@@ -103,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--once", action="store_true", help="stop when nothing more has arrived")
 
     add_job(_transform).add_argument("archive", help="folder with extract_all_*.json files")
+    add_job(_replay).add_argument("archive", help="folder with a JSON file for each payload")
     add_job(_reprofile)
     add_job(_analyse)
 
@@ -164,6 +167,13 @@ def _transform(options: argparse.Namespace) -> None:
     _announce(write_processed(tables, options.out.processed))
 
 
+def _replay(options: argparse.Namespace) -> None:
+    """Rebuild the ranked facts of every vintage from an archive of payload files."""
+    archive = read_payload_files(get_session("regionlens replay"), options.archive)
+    facts = replay(archive, f"{options.out.warehouse}/{REPLAYED_FACTS}")
+    _announce([export_table(facts, options.out.exports, REPLAYED_FACTS)])
+
+
 def _reprofile(options: argparse.Namespace) -> None:
     """Rank and cluster the warehouse's vintages whose measures have changed."""
     for vintage in reprofile(Warehouse(get_session("regionlens reprofile"), options.out.warehouse)):

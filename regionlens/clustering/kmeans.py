@@ -66,8 +66,10 @@ class KMeans:
         """The most that one group's centres take as a row."""
         return 64 * (self.k + 2)
 
-    def fit(self, points: DataFrame, group: Sequence[str], **varying: Column) -> Lookup:
-        """Each group's ``centres``, by the rising GDP per capita of their members.
+    def fit(
+        self, points: DataFrame, group: Sequence[str], n_groups: int, **varying: Column
+    ) -> Lookup:
+        """The ``centres`` of each of about ``n_groups``, by their members' rising GDP per capita.
 
         The points also carry ``n_points``, an estimate of their group's distinct points. A group
         with fewer than ``k`` of them gets a centre for each. ``k``, ``starts`` and ``seed`` may be
@@ -78,7 +80,7 @@ class KMeans:
         fixed = {"k": F.lit(self.k), "starts": F.lit(self.starts), "seed": F.lit(self.seed)}
         settings = {f"_{name}": value for name, value in (fixed | varying).items()}
         summary = _merge(self._with_probes(points), group, cells).withColumns(settings)
-        in_order = _by_group(summary, group).sortWithinPartitions(*group, "stride")
+        in_order = _by_group(summary, group, n_groups).sortWithinPartitions(*group, "stride")
         state = in_order.mapInArrow(search, _state_schema(points, group))
         return self._refine(points, state, group, keep_start=False)
 
@@ -145,7 +147,9 @@ class KMeans:
         placed = self.assign(self._with_probes(points), moving)
         marked = placed.withColumn("_single", F.expr(f"probe OR {near}"))
         summary = _merge(marked, group, ["cluster", *(f"if(_single, {z}, NULL)" for z in FEATURES)])
-        rows, states = (_by_group(side, group).groupBy(group) for side in (summary, moving.table))
+        rows, states = (
+            _by_group(side, group, moving.size).groupBy(group) for side in (summary, moving.table)
+        )
         return rows.cogroup(states).applyInArrow(
             lambda summary, state: advance(summary, state), _state_schema(points, group)
         )
@@ -188,9 +192,13 @@ def _merge(points: DataFrame, group: list[str], cells: list[str]) -> DataFrame:
     return merged.select(*kept, *FEATURES, "weight")
 
 
-def _by_group(rows: DataFrame, group: list[str]) -> DataFrame:
-    # Summaries are small but slow to process, so their partitions must not be coalesced.
-    return rows.repartition(shuffle_partitions(rows.sparkSession) if group else 1, *group)
+def _by_group(rows: DataFrame, group: list[str], n_groups: int) -> DataFrame:
+    """Summaries in a fixed number of tasks: they are small but slow, so must not be coalesced.
+
+    With the square of their number, a few groups seldom share a task and few tasks stay empty.
+    """
+    partitions = min(shuffle_partitions(rows.sparkSession), max(n_groups**2, 1))
+    return rows.repartition(partitions, *group)
 
 
 def _state_schema(points: DataFrame, group: list[str]) -> T.StructType:

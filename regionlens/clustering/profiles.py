@@ -46,7 +46,7 @@ class ProfileModel:
         """Fit each group's complete facts. ``weight`` may name how often each row counts."""
         scales = fit_scales(facts, group, weight)
         points = standardize(facts, scales).withColumn("weight", F.expr(weight or "1"))
-        return cls(scales, kmeans.fit(points, group), kmeans)
+        return cls(scales, kmeans.fit(points, group, scales.size), kmeans)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, group: Sequence[str] = ()) -> ProfileModel:

@@ -33,7 +33,7 @@ def compare_cluster_counts(
         F.lit(scales.table.agg(total("n_points")).first()[0]).alias("n_points"),
         F.explode(F.lit(list(counts))).alias("k"),
     )
-    centres = kmeans.fit(points, ["k"], k=F.col("k"))
+    centres = kmeans.fit(points, ["k"], len(counts), k=F.col("k"))
     members = materialize(kmeans.assign(points, centres).select("k", "cluster", "cost", *FEATURES))
     clusters = checkpoint(
         members.groupBy("k", "cluster").agg(

@@ -32,14 +32,15 @@ def profile_agreement(facts: DataFrame, trials: int = 10, kmeans: KMeans = KMean
     the share over both kinds, and ``rival_cluster`` the profile most often given instead. A
     resample that draws no fact of a tiny vintage has no say there.
     """
-    members = ProfileModel.fit(facts, VINTAGE, kmeans).members(facts)
-    base = members.withColumnRenamed("cluster", "profile").select(*FACT, *FEATURES, "n_points")
+    model = ProfileModel.fit(facts, VINTAGE, kmeans)
+    members = model.members(facts).withColumnRenamed("cluster", "profile")
+    base = members.select(*FACT, *FEATURES, "n_points")
     points = materialize(base.repartition(shuffle_partitions(facts.sparkSession), "id_fato"))
     agrees, resampled = (F.col("vote") == F.col("profile")).cast(INT), F.col("trial") > trials
     dissent = ", ".join(f"count_if(vote = {j} AND profile != {j})" for j in range(kmeans.k))
     rival = "if(array_max(dissent) > 0, array_position(dissent, array_max(dissent)) - 1, NULL)"
     return (
-        _votes(points, trials, kmeans)
+        _votes(points, model.scales.size, trials, kmeans)
         .groupBy(FACT)
         .agg(
             profile_name(F.col("profile")).alias("perfil_cluster"),
@@ -54,7 +55,7 @@ def profile_agreement(facts: DataFrame, trials: int = 10, kmeans: KMeans = KMean
     )
 
 
-def _votes(points: DataFrame, trials: int, kmeans: KMeans) -> DataFrame:
+def _votes(points: DataFrame, vintages: int, trials: int, kmeans: KMeans) -> DataFrame:
     """Every fact's ``vote`` in every trial: the profile that most of its new cluster has.
 
     The first ``trials`` trials are restarts, and as many more are resamples.
@@ -65,6 +66,7 @@ def _votes(points: DataFrame, trials: int, kmeans: KMeans) -> DataFrame:
     centres = kmeans.fit(
         drawn.where("weight > 0"),
         TRIAL,
+        n_groups=2 * trials * vintages,
         starts=F.when(resampled, kmeans.starts).otherwise(1),
         seed=kmeans.seed + F.col("trial"),
     )

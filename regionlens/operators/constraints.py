@@ -30,6 +30,7 @@ class Required:
     columns: Sequence[str]
 
     def broken(self) -> Column:
+        """True for an offending row."""
         return reduce(or_, map(F.isnull, self.columns))
 
 
@@ -42,6 +43,7 @@ class MaxLength:
     limit: int
 
     def broken(self) -> Column:
+        """True for an offending row."""
         return F.length(self.column) > self.limit
 
 
@@ -53,6 +55,7 @@ class Unique:
     columns: Sequence[str]
 
     def offending_values(self, rows: DataFrame) -> DataFrame:
+        """The shared values, each with the ``count`` of its rows."""
         counts = rows.dropna(subset=list(self.columns)).groupBy(*self.columns).count()
         return counts.where("count > 1")
 
@@ -66,6 +69,7 @@ class ForeignKey:
     parent: DataFrame
 
     def offending_values(self, rows: DataFrame) -> DataFrame:
+        """The values without a parent, each with the ``count`` of its rows."""
         counts = rows.dropna(subset=self.column).groupBy(self.column).count()
         return counts.join(self.parent, self.column, "left_anti")
 

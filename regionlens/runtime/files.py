@@ -37,6 +37,7 @@ class SharedPath:
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

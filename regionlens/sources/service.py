@@ -40,6 +40,7 @@ class HttpTransport:
     get: http_client.Get = http_client.http_get
 
     def send(self, requests: DataFrame, timeout_seconds: float, max_concurrent: int) -> DataFrame:
+        """The requests with the service's answers. A request has the same id in every attempt."""
         get = self.get
         asked = [name for name in schemas.RESPONSES.names if name not in ANSWER_COLUMNS]
         # A task sends one request at a time, so the number of tasks caps the load on the service.
@@ -65,6 +66,7 @@ class RecordedTransport:
     match_on: Sequence[str] = ("run_id", "dataset")
 
     def send(self, requests: DataFrame, timeout_seconds: float, max_concurrent: int) -> DataFrame:
+        """The requests with their recorded answers."""
         recorded = self.responses.select(*self.match_on, "response_id", *ANSWER_COLUMNS)
         first = keep_first(recorded, self.match_on, ["response_id"])
         return requests.join(first, list(self.match_on), "left")

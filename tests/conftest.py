@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },

@@ -48,6 +48,14 @@ def test_an_archive_of_bundles_is_transformed(spark, tmp_path):
     assert len(csv_rows(tmp_path / "out" / "processed" / "fato_indicadores")) == len(PROFILES)
 
 
+def test_an_archive_of_payloads_is_replayed(spark, tmp_path):
+    for dataset, year in (("populacao", 2024), ("pib", 2023)):
+        payload = json.dumps(worked_example.payloads()[dataset])
+        (tmp_path / f"{dataset}_{year}_20250102_030405.json").write_text(payload)
+    cli.main(["replay", str(tmp_path / "out"), str(tmp_path)])
+    assert len(csv_rows(tmp_path / "out" / "exports" / "replayed_facts")) == len(PROFILES)
+
+
 def test_queries_are_listed_and_run_by_name(spark, example_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "top_states: The 15 states" in capsys.readouterr().out

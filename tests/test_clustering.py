@@ -63,8 +63,10 @@ def test_one_far_outlier_does_not_hide_the_other_clusters(spark, group):
     level = "if(id = 0, 1e12, id % 3 * 100 + hash(id) % 1000 / 500)"
     measures = [f"{level} AS {name}" for name in plain.MEASURES]
     facts = spark.range(6_000).selectExpr("id", "0 AS g", *measures)
-    result = rank_and_cluster(facts, group, SMALL_TASKS)
-    assert result.where("cluster != if(id = 0, 3, id % 3)").isEmpty()
+    # Spark folds a join on a constant into a filter and a product with the one matching row.
+    with session_settings(spark, {"spark.sql.crossJoin.enabled": "true"}):
+        result = rank_and_cluster(facts, group, SMALL_TASKS)
+        assert result.where("cluster != if(id = 0, 3, id % 3)").isEmpty()
 
 
 def test_profiles_do_not_depend_on_the_layout_of_the_input(spark, sample_dir):
@@ -83,6 +85,12 @@ def test_a_groups_profiles_do_not_depend_on_the_groups_searched_with_it(spark, s
     plain.assert_good_profiles(together.toArrow().to_pandas(), ["g"])
 
 
+def test_more_groups_than_can_be_broadcast_give_the_same_profiles(spark, odd_dir, monkeypatch):
+    usual = tuples(rank_and_cluster(stored(spark, odd_dir)))
+    monkeypatch.setattr("regionlens.operators.joins.MAX_BROADCAST_BYTES", 0)
+    assert tuples(rank_and_cluster(stored(spark, odd_dir))) == usual
+
+
 def test_a_weight_counts_like_copies(spark, sample_dir):
     weight = F.when(F.col("id_fato") % 500 == 0, 300).otherwise(F.col("id_fato") % 2 + 1)
     facts = stored(spark, sample_dir).where("ano_pib = 2023").withColumn("copies", weight)

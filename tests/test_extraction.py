@@ -87,7 +87,7 @@ def test_a_landing_reads_only_the_snapshots_of_its_own_months(spark, tmp_path):
 
     zone = RawZone(spark, str(tmp_path))
     zone.land(responses(1, 2))
-    # Spark cannot read a file that no longer matches its checksum.
+    # Corrupted for the test: Spark cannot read a file that no longer matches its checksum.
     (january,) = tmp_path.glob("snapshots/*/month=202501/*.json")
     intact = january.read_text()
     january.write_text(intact.upper())

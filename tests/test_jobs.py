@@ -1,5 +1,6 @@
 """The whole jobs: their results, and the files they leave."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,7 @@ from regionlens.plans.analysis import analyse
 from regionlens.plans.folders import Folders
 from regionlens.queries import charts_sql, jobs, jobs_sql
 from regionlens.queries.extraction import recorded_service
-from regionlens.reports.regional import StoredRegionalReport
+from regionlens.reports.regional import StoredRegionalReport, regional_indicators_of_records
 from regionlens.sources.tables import read_raw_records, read_stored_tables, read_table
 from tests.support import worked_example
 from tests.support.kmeans import assert_good_profiles
@@ -104,6 +105,18 @@ def test_the_analysis_writes_its_overviews_and_every_chart_in_order(spark, sampl
         assert list(csv_rows(tmp_path / chart)[0]) == run_sql(sample_dir, statement).column_names
 
 
+def test_the_regional_report_counts_ten_billion_pairs_without_forming_them(spark, example_dir):
+    def polled(year):
+        figures = ["id AS record_id", f"{year} AS ano", "'42' AS d1c", "'' AS d1n"]
+        return spark.range(100_000).selectExpr(*figures, "string(id % 2 + 1) AS v")
+
+    raw = replace(read_raw_records(spark, example_dir), population=polled(2024), gdp=polled(2023))
+    (region,) = regional_indicators_of_records(raw).collect()
+    assert region.quantidade_estados == 10**10
+    assert region.populacao == region.pib_mil_reais == 1.5e10
+    assert region.pib_per_capita_medio == pytest.approx((1000 + 2000 + 500 + 1000) / 4)
+
+
 def test_an_input_without_a_column_is_refused(spark, tmp_path):
     folder = write_tables(tmp_path)
     (tmp_path / "raw_gdp.parquet").write_bytes((tmp_path / "raw_regions.parquet").read_bytes())

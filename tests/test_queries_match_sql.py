@@ -1,5 +1,7 @@
 """Every query whose whole result SQL can state gives what DuckDB gives."""
 
+import re
+
 import pytest
 
 from regionlens.queries import (
@@ -24,6 +26,8 @@ from regionlens.queries import (
 )
 from tests.support.tables import assert_same_table, run_sql
 
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 STATEMENTS = {
     jobs.run_extract_to_reports: jobs_sql.REGIONS_OF_EACH_RUN,
     jobs.run_analysis: jobs_sql.REGIONS_OF_ANALYSIS_VIEW,
@@ -96,7 +100,10 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    expected = run_sql(data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(spark, data_dir, query, capsys):
+    result, expected = query(spark, data_dir), run_sql(data_dir, STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+    assert_same_table(result.toArrow(), expected)
+
+    result.explain()
+    assert not re.search(UNSCALABLE_STEPS, capsys.readouterr().out)
