@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ NARROW_ROW_BYTES = 256
 KEY_SAMPLE_FRACTION = 0.01
 ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
+UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def salted_join(
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition id separates exact copies, which no function of the row could.
-        spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+        hashable = [name for name, kind in rows.dtypes if not UNHASHABLE.search(kind)]
+        spread = F.xxhash64(*hashable, F.spark_partition_id())
         blocks = {side: F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other)}
         return (
             rows.join(F.broadcast(hot), on, "left")

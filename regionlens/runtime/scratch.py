@@ -93,6 +93,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measured_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """A checkpoint of ``rows``, and aggregates over them taken while it was written."""
+    rows, observation = observed(rows, **metrics)
+    return checkpoint(rows), observation.get
+
+
+def measured_table(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialized ``rows``, and aggregates over them taken while they were written."""
+    rows, observation = observed(rows, **metrics)
+    return materialize(rows), observation.get
+
+
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and the aggregates that the first action on them will take in passing."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
