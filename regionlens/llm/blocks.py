@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -44,21 +45,42 @@ def with_text_columns(
     compute: Callable[[list[bytes]], Columns],
     added: str,
     keep: Sequence[str] | None = None,
-    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The columns ``keep`` (all by default), and those that ``compute`` derives from the texts.
 
     ``added`` declares the new columns. Nothing is shuffled.
     """
+    return with_task_columns(rows, text, lambda blocks: map(compute, blocks), added, keep)
+
+
+def with_task_columns(
+    rows: DataFrame,
+    text: str,
+    compute: Callable[[Iterator[list[bytes]]], Iterable[Columns]],
+    added: str,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """Like :func:`with_text_columns`, for code that keeps something from block to block.
+
+    ``compute`` is called once per task, and yields columns for each block of texts in turn.
+    """
     new = T.StructType.fromDDL(added).names
     kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in new]
 
     def kernel(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in blocks:
-            yield {**dict(zip(kept, block.columns)), **compute(payloads(block))}
+        waiting: deque[Columns] = deque()
+
+        def texts() -> Iterator[list[bytes]]:
+            for block in blocks:
+                waiting.append(dict(zip(kept, block.columns)))
+                yield payloads(block)
+
+        for columns in compute(texts()):
+            yield {**waiting.popleft(), **columns}
 
     inputs = rows.select(*map(named, kept), utf8(text))
-    return map_blocks(inputs, kernel, extended(rows, kept, added), block_bytes)
+    inputs = inputs.toDF(*(f"column{number}" for number in range(len(kept) + 1)))
+    return map_blocks(inputs, kernel, extended(rows, kept, added))
 
 
 def extended(rows: DataFrame, kept: Sequence[str], added: str) -> T.StructType:
@@ -89,6 +111,8 @@ def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     def array(field: pa.Field) -> pa.Array:
         if (values := columns.get(field.name)) is None:
             return pa.nulls(size, field.type)
-        return values if isinstance(values, pa.Array) else pa.array(values, field.type)
+        if isinstance(values, pa.Array):
+            return values if values.type == field.type else values.cast(field.type)
+        return pa.array(values, field.type)
 
     return pa.RecordBatch.from_arrays([array(field) for field in layout], layout.names)

@@ -16,7 +16,7 @@ def named(name: str) -> Column:
 
 def utf8(text: str) -> Column:
     """The bytes of a text column; none for null."""
-    return F.coalesce(named(text), F.lit("")).cast("binary")
+    return F.coalesce(named(text).cast("binary"), F.lit(b""))
 
 
 def word_count(text: str) -> Column:

@@ -1,29 +1,64 @@
-"""Each corpus operator, with production settings, on a folder of Parquet tables."""
+"""Each corpus operator, with production settings, on a folder of Parquet tables.
+
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``embeddings``
+(vec_id, embedding) and ``pages`` (page_id, url, html). Vocabulary files are looked for in
+``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.llm import warc
-from regionlens.llm.columns import utf8
+from regionlens.llm import bpe, language_model, licences, quality, warc
+from regionlens.llm.columns import in_fold, utf8
+from regionlens.llm.convolution import ByteNetwork
 from regionlens.llm.exact_dedup import ExactCopies
+from regionlens.llm.jaccard import NearCopies
+from regionlens.llm.licence_templates import BASE_PHRASES
 from regionlens.llm.mixing import Mix, Recipe
+from regionlens.llm.neighbours import VectorIndex
 from regionlens.llm.sharding import shard_of, with_shards
+from regionlens.llm.subwords import Subwords
+from regionlens.llm.tokenizer import Vocabulary
+from regionlens.llm.unigrams import UnigramModel
+from regionlens.llm.verdicts import MARK, row_mark
+from regionlens.operators.joins import Lookup
 from regionlens.runtime.files import SharedPath
-from regionlens.runtime.scratch import new_folder
+from regionlens.runtime.scratch import materialize, new_folder
+from regionlens.runtime.session import spread
 from regionlens.sources.tables import table_path
 
 RECIPE = Recipe(weights=(5, 2, 1), share=1.5, max_epochs=2)
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+QUERY_EVERY = 100
+BPE_FILE = "word_bpe_49k.json"
+SUBWORD_FILE = "byte_bpe_multi_50k.tiktoken"
+
+# The number of folds, and the fold that a model does not learn from.
+LANGUAGE_HOLD_OUT = (7, 2)
+QUALITY_HOLD_OUT = (3, 1)
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+    """One of the folder's tables."""
     return spark.read.parquet(table_path(folder, name))
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file, which only the submitting machine needs to have."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> ByteNetwork:
+    """The network that the folder's labelled documents teach, those of one fold excepted."""
+    labels = read_corpus(spark, folder, "labels").where(~in_fold("doc_id", *QUALITY_HOLD_OUT))
+    return quality.train_classifier(read_corpus(spark, folder), labels)
+
+
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus, at two epochs at most, takes of each document."""
     return Mix(read_corpus(spark, sf_dir), RECIPE).plan()
@@ -41,11 +76,42 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_shards(docs, ["doc_id"], SHARDS).withColumn("grown_shard", grown)
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all other embeddings, for every embedding whose id is divisible by 100."""
+    vectors = read_corpus(spark, sf_dir, "embeddings")
+    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), k=10)
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 between sets of 4-word shingles."""
+    return NearCopies(read_corpus(spark, sf_dir), width=4, threshold=0.85).components()
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the longest of those that differ from it only in white space."""
     return ExactCopies(read_corpus(spark, sf_dir)).verdicts()
 
 
+def licence_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licences: those that three plain phrases name, and all that are found.
+
+    The score is that of the best match, or 0 without any.
+    """
+    scanned = licences.scan_licences(read_corpus(spark, sf_dir), keep=["doc_id"])
+    matches = F.col("matches")
+    base = F.filter(matches, lambda match: match["template"] < len(BASE_PHRASES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        licences.labels_of(base).alias("base_labels"),
+        licences.labels_of(matches).alias("labels"),
+        F.zeroifnull(F.array_max(matches["score"])).alias("score"),
+    )
+
+
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the pages as WARC, storing repeated payloads once, and list the records read back."""
     pages, folder = read_corpus(spark, sf_dir, "pages"), new_folder(spark, "archives")
@@ -65,3 +131,58 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         record_type.alias("record_type"),
         page_id(warc.REFERS_TO_KEY).alias("refers_to"),
     )
+
+
+def language_model_scores(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability under an attention model, and under word frequencies.
+
+    Both learn from six sevenths of the documents. ``n_subwords`` counts the end too, so
+    ``10 ** (-score / n_subwords)`` is the model's perplexity.
+    """
+    subwords = Subwords(tokenizer_file(SUBWORD_FILE, tokenizer_dir))
+    docs = spread(read_corpus(spark, sf_dir)).select(
+        row_mark("doc_id", "text").alias(MARK),
+        in_fold("doc_id", *LANGUAGE_HOLD_OUT).alias("held_out"),
+        "text",
+    )
+    unigrams = UnigramModel(docs.where("NOT held_out"))
+    baseline = Lookup.of(unigrams.scores(docs, [MARK]), [MARK])
+
+    encoded = materialize(language_model.with_subword_ids(docs, subwords, keep=[MARK, "held_out"]))
+    model = language_model.train_model(encoded.where("NOT held_out"), subwords)
+    scored = language_model.with_log_probability(encoded, model, subwords, [MARK, "held_out"])
+    return baseline.attach(materialize(scored), "left").select(
+        F.col(f"{MARK}.key").alias("doc_id"),
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labels."""
+    docs, network = spread(read_corpus(spark, sf_dir)), quality_classifier(spark, sf_dir)
+    return quality.with_quality(docs, network, keep=["doc_id"]).select(
+        "doc_id",
+        in_fold("doc_id", *QUALITY_HOLD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of each document's BPE tokens, and digests of their ids and their decoded text."""
+    vocabulary = Vocabulary(tokenizer_file(BPE_FILE, tokenizer_dir))
+    docs = spread(read_corpus(spark, sf_dir))
+    return bpe.encode(docs, vocabulary, keep=["doc_id"], round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
