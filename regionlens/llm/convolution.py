@@ -57,7 +57,7 @@ class ByteNetwork:
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """How likely the label 1 is for each text, judged by all its bytes."""
         chunks = cut_into_chunks(texts)
-        pooled = np.empty((len(chunks.rows), FILTERS), np.float32)
+        pooled = np.empty((len(chunks.rows), FILTERS), self.weights["filters"].dtype)
         for at in range(0, len(pooled), CHUNKS_AT_ONCE):
             part = slice(at, at + CHUNKS_AT_ONCE)
             responses = self._windows(chunks.rows[part]) @ self.weights["filters"]

@@ -28,6 +28,8 @@ from regionlens.runtime.session import shuffle_partitions
 
 WHITE_SPACE = b" \t\n\v\f\r"
 TRIE_BYTES = 96 * 2**20
+# The share of its memory that a partition's trie is expected to need.
+TRIE_FILL = 0.5
 DIGEST = "text_sha256"
 
 
@@ -114,7 +116,8 @@ def _owners(entries: DataFrame, total_bytes: int, trie_bytes: int) -> DataFrame:
     layout, settled = entries.columns, []
     schema = extended(entries, layout, f"{DIGEST} string")
     for turn in itertools.count():
-        tasks = max(shuffle_partitions(entries.sparkSession), math.ceil(2 * total_bytes / trie_bytes))
+        needed = math.ceil(total_bytes / (TRIE_FILL * trie_bytes))
+        tasks = max(shuffle_partitions(entries.sparkSession), needed)
         dealt = entries.repartition(tasks, F.length("content"), F.xxhash64(F.lit(turn), "content"))
         result, spilled = measured_table(
             map_blocks(dealt, settle, schema), bytes=F.sum(F.length("content") + NODE_BYTES)

@@ -168,12 +168,18 @@ def _read_head(file: BinaryIO, offset: int) -> bytes:
         if len(head) > MAX_HEADER_BYTES or not (more := file.read(len(head))):
             raise _Damage("truncated headers")
         head += more
-    head = head[:end]
-    # A record that was cut off within its headers runs into the headers of the next one.
-    if VERSION_LINE.search(head, 1) and head.lower().count(b"\r\nwarc-type:") > 1:
+    if _runs_into_next_record(head[:end]):
         raise _Damage("truncated headers")
     file.seek(offset + end + len(BLANK_LINE))
-    return head
+    return head[:end]
+
+
+def _runs_into_next_record(head: bytes) -> bool:
+    """A URL may end like a version line, but then no field is broken or comes twice."""
+    if not VERSION_LINE.search(head, 1):
+        return False
+    fields = head.split(b"\r\n")[1:]
+    return len(parse_headers(head)) < len(fields) or not all(b":" in field for field in fields)
 
 
 def _next_start(file: BinaryIO, offset: int, size: int) -> int:
