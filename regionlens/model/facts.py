@@ -39,9 +39,11 @@ def complete_facts(facts: DataFrame) -> DataFrame:
     return with_per_capita(facts.where("pib_mil_reais IS NOT NULL AND populacao != 0"))
 
 
-def with_ranking(facts: DataFrame, group: Sequence[str] = VINTAGE) -> DataFrame:
+def with_ranking(
+    facts: DataFrame, group: Sequence[str] = VINTAGE, size: int | None = None
+) -> DataFrame:
     """Set ``ranking_pib_per_capita``: the dense rank within the group, 1 for the richest."""
-    return with_dense_rank(facts, RANK, RICHEST_FIRST, group)
+    return with_dense_rank(facts, RANK, RICHEST_FIRST, group, size)
 
 
 def extract_facts(raw: RawRecords) -> DataFrame:
@@ -68,18 +70,19 @@ def weighted_facts(population: DataFrame, gdp: DataFrame) -> DataFrame:
 
     Each side is reduced to its distinct figures first, so a state that is polled over and over
     costs as much as its revisions, not as its records. ``pop_record`` and ``gdp_record`` are the
-    last records that gave the two figures.
+    last records that gave the two figures, and ``gdp_in_cents`` rounds the digits of the latter.
     """
+    cents = F.max_by(amount_in_cents(F.col("v")), "record_id").alias("gdp_in_cents")
 
-    def figures(observations: DataFrame, names: dict[str, str], count: str) -> DataFrame:
-        equal = observations.groupBy("ano", "codigo_estado", "amount")
-        merged = equal.agg(F.max("record_id").alias("record_id"), F.count("*").alias(count))
+    def figures(rows: DataFrame, names: dict[str, str], count: str, *more: Column) -> DataFrame:
+        equal = rows.groupBy("ano", "codigo_estado", "amount")
+        merged = equal.agg(F.max("record_id").alias("record_id"), F.count("*").alias(count), *more)
         return merged.withColumnsRenamed(names)
 
     def sides(population: DataFrame, gdp: DataFrame) -> Sides:
         return (
             figures(head_counts(population), _POPULATION_NAMES, "_populations"),
-            figures(readable_observations(gdp), _GDP_NAMES, "_gdps"),
+            figures(readable_observations(gdp), _GDP_NAMES, "_gdps", cents),
         )
 
     weight = F.expr("double(_populations) * _gdps")

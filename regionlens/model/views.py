@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.model.tables import Tables
-from regionlens.operators.joins import salted_join
+from regionlens.operators.joins import Lookup
 
 STATE_LABELS = ["sigla", "nome_estado"]
 REGION_LABELS = ["sigla_regiao", "nome_regiao"]
@@ -51,7 +51,7 @@ def file_indicators(tables: Tables) -> DataFrame:
     """
     facts = tables.facts.drop("nome_estado")
     places = _places(tables, "left").withColumn("codigo_estado", F.col("id_estado"))
-    joined = salted_join(facts, places, [*tables.group, "codigo_estado"], "left")
+    joined = Lookup.of(places, [*tables.group, "codigo_estado"]).attach(facts, "left")
     return joined.select(*facts.columns, *PLACE)
 
 

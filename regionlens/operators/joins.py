@@ -68,7 +68,7 @@ def salted_join(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, computed once and of known size.
+    """A table with one or a few rows per key, computed once and of known size.
 
     It is broadcast while that is safe and goes through :func:`salted_join` beyond. Without key
     columns it has at most one row, which every row receives.
@@ -81,9 +81,11 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str], row_bytes: int = NARROW_ROW_BYTES) -> Lookup:
-        """Checkpoint and count ``table``, whose rows take at most ``row_bytes`` each."""
-        table, measured = measured_checkpoint(table, rows=F.count("*"))
-        return cls(table, on, measured["rows"], row_bytes)
+        """Checkpoint and measure ``table``, whose rows take ``row_bytes`` at most, plus text."""
+        texts = [F.col(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+        length = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(0))
+        table, measured = measured_checkpoint(table, rows=F.count("*"), text=F.ceil(F.avg(length)))
+        return cls(table, on, measured["rows"], row_bytes + (measured["text"] or 0))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the table's other columns."""

@@ -2,7 +2,8 @@
 
 Each operator gives what the plain window function gives, but runs on slices of the sort order
 (see :mod:`regionlens.operators.slicing`), so a large group is shared among many tasks. ``like`` is
-a cheaper table with about the same sort keys, such as the input before a join.
+a cheaper table with about the same sort keys, such as the input before a join. ``size`` is the
+number of rows, where the caller knows it.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def with_dense_rank(
-    rows: DataFrame, name: str, by: SortKey, group: Sequence[str] = ()
+    rows: DataFrame, name: str, by: SortKey, group: Sequence[str] = (), size: int | None = None
 ) -> DataFrame:
     """Add the rank of ``by`` from 1: ties share a rank and leave no gap, and null has none."""
     value = F.col(by.name if isinstance(by, Descending) else by)
-    slices = Slices(rows, [by], group, spread_ties=True)
+    slices = Slices(rows, [by], group, spread_ties=True, size=size)
     carried = _with_before(slices, F.count_distinct(value))
     rank = F.zeroifnull("_before") + F.dense_rank().over(slices.within)
     return slices.finish(carried, **{name: F.when(value.isNotNull(), rank)})
@@ -48,9 +49,10 @@ def with_running_total(
     order: Sequence[SortKey],
     group: Sequence[str] = (),
     like: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row. ``order`` should break all ties."""
-    slices = Slices(rows, order, group, like=like)
+    slices = Slices(rows, order, group, like=like, size=size)
     carried = _with_before(slices, F.sum(amount))
     so_far = F.sum(amount).over(slices.within.rowsBetween(Window.unboundedPreceding, 0))
     return slices.finish(carried, **{name: F.zeroifnull("_before") + F.zeroifnull(so_far)})
@@ -62,9 +64,10 @@ def with_position(
     group: Sequence[str] = (),
     name: str = POSITION,
     like: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1. They also come out, and are written, in this order."""
-    return with_running_total(rows, name, F.lit(1), order, group, like)
+    return with_running_total(rows, name, F.lit(1), order, group, like, size)
 
 
 def with_neighbours(

@@ -69,7 +69,8 @@ class Slices:
 
     Rows with equal keys share a slice. With ``spread_ties``, a key that is frequent enough to be
     drawn as a cut is a slice of its own, and its rows are dealt out over all tasks. The cuts are
-    drawn from ``like``, if a table with about the same keys is cheaper to read than ``rows``.
+    drawn from ``like``, if a table with about the same keys is cheaper to read than ``rows``. Its
+    ``size``, if known, saves counting it.
     """
 
     def __init__(
@@ -79,6 +80,7 @@ class Slices:
         group: Sequence[str],
         spread_ties: bool = False,
         like: DataFrame | None = None,
+        size: int | None = None,
     ):
         self._group = list(group)
         self._columns = rows.columns
@@ -86,7 +88,8 @@ class Slices:
         # With the very type of the cuts, the key is not converted again at each comparison.
         kind = rows.select(key).schema[0].dataType.toNullable()
         keyed = rows.withColumn(KEY, key.cast(kind))
-        cuts = _draw_cuts(rows if like is None else like, key, kind, len(group))
+        like = rows if like is None else like
+        cuts = _draw_cuts(like, like.count() if size is None else size, key, kind, len(group))
         self._tasks = cuts.size + 1
         self._cut_groups = cuts.group_hashes
         self._rows = with_bucket(keyed, TASK, F.col(KEY), cuts.keys, cuts.size)
@@ -159,9 +162,10 @@ def _comparable_key(order: Sequence[SortKey], group: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate(parts))})")
 
 
-def _draw_cuts(rows: DataFrame, key: Column, kind: T.StructType, group_fields: int) -> _Cuts:
-    """Evenly spaced keys of a bounded sample. Few rows need no cut."""
-    total = rows.count()
+def _draw_cuts(
+    rows: DataFrame, total: int, key: Column, kind: T.StructType, group_fields: int
+) -> _Cuts:
+    """Evenly spaced keys of a bounded sample of ``total`` rows. Few rows need no cut."""
     wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
     slices = min(wanted, total // MIN_SLICE_ROWS, MAX_SLICES)
     if slices <= 1:

@@ -15,7 +15,7 @@ from regionlens.operators.ordering import POSITION
 from regionlens.operators.profiling import null_counts, row_counts
 from regionlens.reports import exports, rankings
 from regionlens.reports.regional import StoredRegionalReport, region_comparison
-from regionlens.runtime.scratch import new_folder
+from regionlens.runtime.scratch import materialize, new_folder
 from regionlens.schemas import DEFAULT_VINTAGE, VINTAGE
 from regionlens.sources.tables import read_raw_records, read_stored_tables
 
@@ -28,7 +28,7 @@ def export_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_stored_tables(spark, data_dir)
     view = analysis_view(tables.with_facts(with_ranking(with_per_capita(tables.facts))))
     place = ["id_estado", *STATE_LABELS, "id_regiao", "nome_regiao"]
-    report = view.select("id_fato", *place, *VINTAGE, *MEASURES, RANK)
+    report = materialize(view.select("id_fato", *place, *VINTAGE, *MEASURES, RANK))
     return exports.export_ranking(report, new_folder(spark, "exports")).read_numbered()
 
 

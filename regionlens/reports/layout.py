@@ -19,6 +19,7 @@ class Layout:
 
 
 WAREHOUSE_LAYOUT = Layout()
+ALPHABETICAL_LAYOUT = Layout(ties=("sigla", "id_fato"))
 
 
 def file_layout(group: Sequence[str] = ()) -> Layout:

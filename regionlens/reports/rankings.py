@@ -17,7 +17,8 @@ from regionlens.model.tables import Tables
 from regionlens.model.views import analysis_view, located_facts, warehouse_indicators
 from regionlens.operators.ordering import POSITION, top_rows, with_position
 from regionlens.operators.rows import keep_last
-from regionlens.runtime.scratch import materialize
+from regionlens.reports.layout import ALPHABETICAL_LAYOUT
+from regionlens.runtime.scratch import counted_table, materialize
 from regionlens.schemas import FACT_TABLE, LONG, VINTAGE
 
 
@@ -28,8 +29,8 @@ def ranked_warehouse_view(tables: Tables) -> DataFrame:
     """
     ranked = with_ranking(with_per_capita(tables.facts))
     facts = ranked.select([name for name in FACT_TABLE.names if name in ranked.columns])
-    view = materialize(warehouse_indicators(tables.with_facts(facts)))
-    return with_position(view, [RANK, "sigla", "id_fato"])
+    view, size = counted_table(warehouse_indicators(tables.with_facts(facts)))
+    return with_position(view, [RANK, *ALPHABETICAL_LAYOUT.ties], size=size)
 
 
 def richest_states(tables: Tables, limit: int = 15) -> DataFrame:

@@ -61,6 +61,11 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def change_suffixes(self, pattern: str, old: str, new: str) -> None:
+        """Rename the files that match ``pattern`` and then ``old``, so that they end in ``new``."""
+        for name in self.glob(pattern + old):
+            (self / name).move_to(self / (name.removesuffix(old) + new))
+
     def remove(self) -> None:
         """Remove the path and all that is under it."""
         self._files.delete(self._path, True)

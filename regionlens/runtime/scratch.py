@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from regionlens.runtime.files import SharedPath
 
@@ -103,6 +104,12 @@ def measured_table(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, di
     return materialize(rows), observation.get
 
 
+def counted_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialized ``rows``, and their number."""
+    table, measured = measured_table(rows, rows=F.count("*"))
+    return table, measured["rows"]
+
+
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """``rows``, and the aggregates that the first action on them will take in passing."""
     observation = Observation()

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from regionlens.operators.joins import Lookup
 from regionlens.operators.ordering import POSITION, with_running_total
 from regionlens.operators.slicing import SortKey, sort_columns
-from regionlens.runtime.scratch import checkpoint
+from regionlens.runtime.scratch import materialize, measured_checkpoint
 
 DIALECT = {
     "header": True,
@@ -49,14 +49,15 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
     """A CSV table with each row's place, from 1, as ``sort_pos``. No row is shuffled.
 
     A file is read whole by one task, so its rows have consecutive ids, and one offset per file
-    turns those into places.
+    turns those into places. The ids depend on how a scan packs files into tasks, so offsets and
+    rows come from one stored scan.
     """
-    rows = read_csv(spark, path, schema).select(
-        "*",
-        F.col("_metadata.file_name").alias("_file"),
-        F.monotonically_increasing_id().alias("_row"),
+    file, row = F.col("_metadata.file_name"), F.monotonically_increasing_id()
+    rows = materialize(read_csv(spark, path, schema).withColumns({"_file": file, "_row": row}))
+    files, found = measured_checkpoint(
+        rows.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last")),
+        files=F.count("*"),
     )
-    files = rows.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
-    ends = with_running_total(checkpoint(files), "_end", F.col("_rows"), ["_file"])
+    ends = with_running_total(files, "_end", F.col("_rows"), ["_file"], size=found["files"])
     place = F.col("_end") - (F.col("_last") - F.col("_row"))
     return Lookup.of(ends, ["_file"]).attach(rows).select(place.alias(POSITION), *schema.names)

@@ -40,6 +40,9 @@ def test_places_follow_the_files_in_name_order(spark, tmp_path):
     assert [int(row["n"]) for row in csv_rows(tmp_path)] == list(range(1, 5_001))
     numbered = read_numbered_csv(spark, str(tmp_path), rows.schema)
     assert tuples(numbered, "sort_pos", "n") == [(n, n) for n in range(1, 5_001)]
+    # With fewer cores, as after losing executors, a scan packs the files into other tasks.
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "2"}):
+        assert tuples(numbered, "sort_pos", "n") == [(n, n) for n in range(1, 5_001)]
 
 
 @pytest.mark.parametrize("export", [exports.export_all, exports.export_regions])
