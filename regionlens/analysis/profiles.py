@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.analysis.movement import with_predecessor
+from regionlens.clustering.centres import each_centre
 from regionlens.clustering.features import FEATURES
-from regionlens.clustering.kmeans import KMeans, each_centre
+from regionlens.clustering.kmeans import KMeans
 from regionlens.clustering.profiles import ProfileModel
 from regionlens.functions.labels import profile_name
 from regionlens.model.facts import RATIO

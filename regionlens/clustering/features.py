@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.functions.measures import finite
-from regionlens.operators.joins import Lookup
+from regionlens.operators.joins import Lookup, with_group_totals
 from regionlens.operators.rows import require_columns
 
 MEASURES = ["populacao", "pib_mil_reais", "pib_per_capita"]
@@ -26,22 +26,26 @@ def fit_scales(facts: DataFrame, group: Sequence[str], weight: str | None = None
     """Each group's ``mean_`` and ``deviation_`` of the measures, over its complete facts.
 
     The deviation has the divisor n and is null for a constant measure. ``n_facts`` counts the
-    facts, each ``weight`` times if that column is named; ``n_points`` estimates the distinct ones.
+    facts, each ``weight`` times if that column is named.
     """
     require_columns(facts, MEASURES, "clustering")
-    values = [f"try_cast({name} AS DOUBLE)" for name in MEASURES]
-    statistics = [
-        f"sum({weight or 1}) AS n_facts",
-        f"approx_count_distinct(xxhash64({', '.join(values)}), 0.1) AS n_points",
-    ]
-    for name, value in zip(MEASURES, values):
-        mean, deviation = _moments(value, weight)
+    facts, total = facts.where(is_complete()), f"sum({weight or 1})"
+    values = {name: f"try_cast({name} AS DOUBLE)" for name in MEASURES}
+    if weight:
+        # The means come first, as a small spread would be lost in sums of large squares.
+        means = {f"mean_{n}": F.expr(f"sum({weight} * {v}) / {total}") for n, v in values.items()}
+        facts = with_group_totals(facts, group, **means)
+    statistics = [f"{total} AS n_facts"]
+    for name, value in values.items():
+        mean, deviation = f"avg({value})", f"stddev_pop({value})"
+        if weight:
+            squares = f"sum({weight} * power({value} - mean_{name}, 2))"
+            mean, deviation = f"max(mean_{name})", f"sqrt({squares} / {total})"
         statistics += [
             f"{mean} AS mean_{name}",
             f"if(min({value}) < max({value}), {deviation}, NULL) AS deviation_{name}",
         ]
-    scales = facts.where(is_complete()).groupBy(*group).agg(*map(F.expr, statistics))
-    return Lookup.of(scales, group)
+    return Lookup.of(facts.groupBy(*group).agg(*map(F.expr, statistics)), group)
 
 
 def with_z_scores(scaled: DataFrame) -> DataFrame:
@@ -55,14 +59,3 @@ def with_z_scores(scaled: DataFrame) -> DataFrame:
 def standardize(facts: DataFrame, scales: Lookup) -> DataFrame:
     """The complete facts with their scales and z-scores."""
     return with_z_scores(scales.attach(facts.where(is_complete())))
-
-
-def _moments(value: str, weight: str | None) -> tuple[str, str]:
-    """SQL for the mean and the deviation of ``value``."""
-    if weight is None:
-        return f"avg({value})", f"stddev_pop({value})"
-    mean = f"sum({weight} * {value}) / sum({weight})"
-    variance = f"sum({weight} * power({value}, 2)) / sum({weight}) - power({mean}, 2)"
-    # The two extremes alone give this much variance; it guards against cancellation above.
-    floor = f"power(max({value}) - min({value}), 2) / (2 * sum({weight}))"
-    return mean, f"sqrt(greatest({variance}, {floor}))"

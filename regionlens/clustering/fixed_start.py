@@ -30,7 +30,7 @@ def cluster_from_quantiles(
     start = (
         with_position(points, [RATIO, "id_estado", "id_fato"], group, "_place")
         .where(f"_place - 1 IN ({middles})")
-        .groupBy(*group, "n_points")
+        .groupBy(*group)
         .agg(F.sort_array(picked)["point"].alias("centres"))
     )
     centres = kmeans.fit_from(points.withColumn("weight", F.lit(1)), start, group)

@@ -1,61 +1,42 @@
 """K-means for any number of groups of any size, all in the same Spark jobs.
 
-MLlib fits one model at a time, with a job per iteration and start: too slow for thousands of
-small groups, and for ten starts on large ones. Here Spark reduces every group to a weighted
-summary of bounded size, one task iterates on each summary, and Spark assigns the rows.
-
-* **Search.** A group with few distinct points is summarized by exactly those, and is done after
-  the search. In a larger one a bounded share of the points, the probes, stays as it is and all the
-  others are merged by grid cell, which is enough to find the best start.
-* **Refine.** Larger groups then take exact Lloyd iterations over all their rows. A point far from
-  any border cannot change sides while the centres stay near, so such points collapse into one
-  mean per cluster. Only the points nearest to a border stay single, and the probes tell how wide
-  a border fits in a task. The task iterates for as long as that summary is provably exact, so each
-  pass over the data buys many iterations.
+MLlib fits one model at a time, with jobs of its own for every group and start. Here a table has a
+row of centres per group and start, a *run*. A round of Lloyd's iteration joins the distinct points
+to the runs of their group, finds each point's nearest centre with a column expression, and sums by
+run. Those sums are merged in every task before the shuffle, so no group meets in one task. A run
+drops out when no point changes its centre.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from regionlens.clustering import lloyd, tasks
+from regionlens.clustering.centres import CentreColumns
 from regionlens.clustering.features import FEATURES
-from regionlens.clustering.tasks import CELL_WIDTH, Task
+from regionlens.clustering.seeding import seeded
 from regionlens.operators.joins import Lookup
-from regionlens.runtime.scratch import measured_checkpoint
-from regionlens.runtime.session import shuffle_partitions
-from regionlens.runtime.shipping import ship_with_tasks
-from regionlens.schemas import record
+from regionlens.operators.rows import union_all
+from regionlens.runtime.scratch import materialize, measured_checkpoint
 
-ship_with_tasks(lloyd, tasks)
-
-# As shares of a task's points: the largest group that is searched whole, and the probes of others.
-WHOLE_SHARE = 0.25
-PROBE_SHARE = 0.05
+# A mean that Spark sums in another order differs by less than this share.
+ROUNDING = 1e-12
+# Stands in for the group columns where all points are one group.
+EVERYTHING = "_everything"
 
 
 @dataclass(frozen=True)
 class KMeans:
-    """The settings of a fit.
-
-    Points are rows with ``FEATURES``, a ``weight`` and non-null group columns. A task holds up to
-    about ``task_points`` of a group's points. Refining ends when the centres move by less than
-    ``tolerance`` times the smallest gap between them.
-    """
+    """The settings of a fit. Points have ``FEATURES``, a ``weight`` and non-null group columns."""
 
     k: int = 4
     starts: int = 10
     seed: int = 42
     max_iterations: int = 300
-    tolerance: float = 1e-3
-    task_points: int = 200_000
 
     def __post_init__(self) -> None:
         if min(self.k, self.starts, self.max_iterations) < 1:
@@ -64,35 +45,40 @@ class KMeans:
     @property
     def row_bytes(self) -> int:
         """The most that one group's centres take as a row."""
-        return 64 * (self.k + 2)
+        return CentreColumns(self.k).row_bytes
 
-    def fit(
-        self, points: DataFrame, group: Sequence[str], n_groups: int, **varying: Column
-    ) -> Lookup:
-        """The ``centres`` of each of about ``n_groups``, by their members' rising GDP per capita.
+    def fit(self, points: DataFrame, group: Sequence[str], **varying: Column) -> Lookup:
+        """The ``centres`` of each group's cheapest start, by rising GDP per capita.
 
-        The points also carry ``n_points``, an estimate of their group's distinct points. A group
-        with fewer than ``k`` of them gets a centre for each. ``k``, ``starts`` and ``seed`` may be
-        ``varying`` expressions of the group columns; the setting ``k`` is then the largest.
+        A group with fewer than ``k`` distinct points gets a centre for each. ``k``, ``starts`` and
+        ``seed`` may be ``varying`` expressions of the group columns; the setting ``k`` is then the
+        largest.
         """
-        group, search = list(group), self._task(group).search
-        cells = [f"if(probe, {z}, floor(asinh({z}) / {CELL_WIDTH}D))" for z in FEATURES]
+        centres, keys = CentreColumns(self.k), list(group) or [EVERYTHING]
         fixed = {"k": F.lit(self.k), "starts": F.lit(self.starts), "seed": F.lit(self.seed)}
         settings = {f"_{name}": value for name, value in (fixed | varying).items()}
-        summary = _merge(self._with_probes(points), group, cells).withColumns(settings)
-        in_order = _by_group(summary, group, n_groups).sortWithinPartitions(*group, "stride")
-        state = in_order.mapInArrow(search, _state_schema(points, group))
-        return self._refine(points, state, group, keep_start=False)
+        with _distinct(points, keys) as distinct:
+            groups = distinct.select(keys).distinct().withColumns(settings)
+            runs = groups.selectExpr("* EXCEPT (_starts)", "explode(sequence(1, _starts)) AS _start")
+            ends = self._converge(distinct, seeded(distinct, runs, keys, centres), keys, centres)
+
+        by_wealth = "transform(array_sort(transform(used, at -> reverse(at))), at -> reverse(at))"
+        best = (
+            ends.selectExpr("*", "filter(centres, (at, j) -> weights[j] > 0) AS used")
+            .groupBy(keys)
+            .agg(F.expr("min_by(used, struct(-size(used), float(cost), _start)) AS used"))
+            .selectExpr(*group, f"{by_wealth} AS centres")
+        )
+        return Lookup.of(best, group, centres.row_bytes)
 
     def fit_from(self, points: DataFrame, start: DataFrame, group: Sequence[str]) -> Lookup:
-        """Each group's ``centres`` after plain Lloyd iterations from the centres in ``start``.
-
-        Centres keep their order, an empty one stays, and the fit ends only when no point changes
-        its centre or after ``max_iterations``. Both tables carry ``n_points``.
-        """
-        leeway = f"if(n_points <= {self.task_points}, double('inf'), 0) AS leeway"
-        state = start.selectExpr(*group, "centres", "0 AS iterations", "false AS settled", leeway)
-        return self._refine(points, state, list(group), keep_start=True)
+        """Each group's ``centres`` after iterating from those in ``start``, in the same order."""
+        centres, keys = CentreColumns(self.k), list(group) or [EVERYTHING]
+        runs = centres.unpack(start).withColumns({EVERYTHING: F.lit(0), "_start": F.lit(1)})
+        with _distinct(points, keys) as distinct:
+            runs = runs.select(*keys, "_start", *centres.names)
+            ends = self._converge(distinct, runs, keys, centres)
+        return Lookup.of(ends.select(*group, "centres"), group, centres.row_bytes)
 
     def assign(self, points: DataFrame, centres: Lookup, how: str = "inner") -> DataFrame:
         """Join the points to their group's ``centres`` and add the nearest ``cluster``.
@@ -100,107 +86,62 @@ class KMeans:
         ``cost`` is the squared distance to it and ``costs`` that to each of k centres, infinite
         for an absent one. Ties go to the lowest cluster, and a point without centres gets -1.
         """
-        # Plain columns keep the generated code small enough for the JVM to compile.
-        names = [[f"_centre{j}_{z}" for z in FEATURES] for j in range(self.k)]
-        places = [
-            f"coalesce(get(centres, {j})[{axis}], double('inf')) AS {name}"
-            for j, centre in enumerate(names)
-            for axis, name in enumerate(centre)
-        ]
-        costs = [
-            " + ".join(f"({z} - {name}) * ({z} - {name})" for z, name in zip(FEATURES, centre))
-            for centre in names
-        ]
-        flat = replace(centres, table=centres.table.selectExpr("* EXCEPT (centres)", *places))
-        return flat.attach(points, how).selectExpr(
-            f"* EXCEPT ({', '.join(chain(*names))})",
-            f"array({', '.join(costs)}) AS costs",
-            "array_min(costs) AS cost",
-            "int(coalesce(array_position(costs, cost), 0)) - 1 AS cluster",
-        )
-
-    def _refine(
-        self, points: DataFrame, state: DataFrame, group: list[str], keep_start: bool
-    ) -> Lookup:
-        """Make passes over the points of unsettled groups until there are none."""
-        state, everyone, moving = self._save(state, group)
-        while moving.size:
-            advanced = self._advance(points, moving, keep_start)
-            state, everyone, moving = self._save(state.where("settled").union(advanced), group)
-        return everyone
-
-    def _save(self, state: DataFrame, group: list[str]) -> tuple[DataFrame, Lookup, Lookup]:
-        """The state as a checkpoint, the centres of all groups and the unsettled groups."""
-        state, counts = measured_checkpoint(
-            state, groups=F.count("*"), moving=F.count_if(~F.col("settled"))
-        )
-        return (
-            state,
-            Lookup(state.select(*group, "centres"), group, counts["groups"], self.row_bytes),
-            Lookup(state.where("NOT settled"), group, counts["moving"], self.row_bytes),
-        )
-
-    def _advance(self, points: DataFrame, moving: Lookup, keep_start: bool) -> DataFrame:
-        """One pass: summarize each moving group around its borders, and iterate on that."""
-        group, advance = list(moving.on), self._task(moving.on, keep_start).advance
-        near = "sqrt(get(sort_array(costs), 1)) - sqrt(cost) < leeway"
-        placed = self.assign(self._with_probes(points), moving)
-        marked = placed.withColumn("_single", F.expr(f"probe OR {near}"))
-        summary = _merge(marked, group, ["cluster", *(f"if(_single, {z}, NULL)" for z in FEATURES)])
-        rows, states = (
-            _by_group(side, group, moving.size).groupBy(group) for side in (summary, moving.table)
-        )
-        return rows.cogroup(states).applyInArrow(
-            lambda summary, state: advance(summary, state), _state_schema(points, group)
-        )
-
-    def _with_probes(self, points: DataFrame) -> DataFrame:
-        """Mark one in ``stride`` distinct points as a ``probe``; in a small group, all."""
-        whole, probes = WHOLE_SHARE * self.task_points, PROBE_SHARE * self.task_points
-        stride = F.expr(f"if(n_points <= {whole}D, 1, ceil(n_points / {probes}D))")
-        strided = points.withColumn("stride", stride)
-        return strided.withColumn("probe", F.expr(f"xxhash64({', '.join(FEATURES)}) % stride = 0"))
-
-    def _task(self, group: Sequence[str], keep_start: bool = False) -> Task:
-        return Task(
-            group=list(group),
-            features=FEATURES,
-            budget=self.max_iterations,
-            tolerance=0.0 if keep_start else self.tolerance,
-            capacity=self.task_points,
-            keep_start=keep_start,
-        )
-
-
-def each_centre(rows: DataFrame) -> DataFrame:
-    """Repeat each row for all its ``centres``, with their ``cluster`` and ``FEATURES``."""
-    listed = rows.select("*", F.posexplode("centres").alias("cluster", "_centre"))
-    place = {name: F.col("_centre")[axis] for axis, name in enumerate(FEATURES)}
-    return listed.withColumns(place).drop("centres", "_centre")
-
-
-def _merge(points: DataFrame, group: list[str], cells: list[str]) -> DataFrame:
-    """One point per group and cell: the weighted mean of its points, with their total weight."""
-    kept = [*group, "stride", "probe"]
-    keys = [F.expr(f"{cell} AS _cell{index}") for index, cell in enumerate(cells)]
-    # A mean of copies could be off by a bit, and then break a tie between two centres.
-    means = [
-        F.expr(f"if(min({z}) = max({z}), min({z}), sum(weight * {z}) / sum(weight)) AS {z}")
-        for z in FEATURES
-    ]
-    merged = points.groupBy(*kept, *keys).agg(*means, F.expr("double(sum(weight)) AS weight"))
-    return merged.select(*kept, *FEATURES, "weight")
-
-
-def _by_group(rows: DataFrame, group: list[str], n_groups: int) -> DataFrame:
-    """Summaries in a fixed number of tasks: they are small but slow, so must not be coalesced.
-
-    With the square of their number, a few groups seldom share a task and few tasks stay empty.
-    """
-    partitions = min(shuffle_partitions(rows.sparkSession), max(n_groups**2, 1))
-    return rows.repartition(partitions, *group)
-
-
-def _state_schema(points: DataFrame, group: list[str]) -> T.StructType:
-    keys = record(**{name: points.schema[name].dataType for name in group})
-    return T.StructType([*keys, *from_arrow_schema(tasks.STATE)])
+        columns = CentreColumns(self.k)
+        placed = replace(centres, table=columns.unpack(centres.table)).attach(points, how)
+        nearest = columns.with_nearest(placed).withColumn("costs", F.array(columns.costs))
+        return nearest.drop(*columns.names, *columns.costs)
+
+    def _converge(
+        self, points: DataFrame, runs: DataFrame, group: list[str], centres: CentreColumns
+    ) -> DataFrame:
+        """The ``centres``, ``weights`` and ``cost`` of each run's last assignment.
+
+        A centre moves by its points' mean offset from it. So one that lies on all its points stays
+        exactly there, and so does one without points.
+        """
+        run, weights = [*group, "_start"], [f"_weight{j}" for j in range(self.k)]
+        sums = ["sum(weight * cost) AS cost"]
+        for j, centre in enumerate(centres.of):
+            weight = f"sum(if(cluster = {j}, weight, 0))"
+            sums.append(f"{weight} AS {weights[j]}")
+            for z, name in zip(FEATURES, centre):
+                offset = f"sum(if(cluster = {j}, weight * ({z} - {name}), 0))"
+                sums += [f"max({name}) AS {name}", f"if({weight} > 0, {offset} / {weight}, 0) AS _step{name}"]
+        still = [f"abs(_step{name}) <= {ROUNDING}D * (1 + abs({name}))" for name in centres.names]
+        aggregates, settled = list(map(F.expr, sums)), F.expr(" AND ".join(still))
+        moved = [F.expr(f"{name} + _step{name} AS {name}") for name in centres.names]
+
+        moving, ended = Lookup.of(runs, group, centres.row_bytes), []
+        for rounds_left in reversed(range(self.max_iterations)):
+            summed = centres.with_nearest(moving.attach(points)).groupBy(run).agg(*aggregates)
+            state, found = measured_checkpoint(
+                summed.withColumn("ended", settled if rounds_left else F.lit(True)),
+                moving=F.expr("count_if(NOT ended)"),
+            )
+            if found["moving"] < max(moving.size, 1):
+                ended.append(state)
+            if not found["moving"]:
+                break
+            following = state.where("NOT ended").select(*run, *moved)
+            moving = replace(moving, table=following, size=found["moving"])
+
+        packed = F.array(*(F.array(centre) for centre in centres.of)).alias("centres")
+        last = union_all(ended).where("ended")
+        return last.select(*run, packed, F.array(weights).alias("weights"), "cost")
+
+
+@contextmanager
+def _distinct(points: DataFrame, group: list[str]) -> Iterator[DataFrame]:
+    """Each group's distinct points with their total weight, cached for the length of the block."""
+    # Rounded, a point hashes the same even if its scale was summed in another order.
+    rounded = ", ".join(f"bigint(rint({z} * 1e6))" for z in FEATURES)
+    merged = (
+        points.withColumn(EVERYTHING, F.lit(0))
+        .groupBy(*group, *FEATURES)
+        .agg(F.expr("double(sum(weight)) AS weight"), F.expr(f"xxhash64({rounded}) AS _hash"))
+    )
+    cached = materialize(merged).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

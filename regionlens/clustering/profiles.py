@@ -46,7 +46,7 @@ class ProfileModel:
         """Fit each group's complete facts. ``weight`` may name how often each row counts."""
         scales = fit_scales(facts, group, weight)
         points = standardize(facts, scales).withColumn("weight", F.expr(weight or "1"))
-        return cls(scales, kmeans.fit(points, group, scales.size), kmeans)
+        return cls(scales, kmeans.fit(points, group), kmeans)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, group: Sequence[str] = ()) -> ProfileModel:
@@ -104,18 +104,20 @@ def rank_and_cluster(
     group: Sequence[str] = VINTAGE,
     kmeans: KMeans = KMeans(),
     weight: str | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add ``ranking_pib_per_capita``, ``cluster`` and ``perfil_cluster``, within each group.
 
     With fewer than two complete facts there is nothing to tell apart, and all facts of the group
-    share a single profile. ``facts`` is read several times, so materialize it if it is costly.
+    share a single profile. ``facts`` is read several times, so materialize it if it is costly;
+    its ``size``, if known, saves one pass.
     """
     require_columns(facts, MEASURES, "clustering")
     facts = facts.drop(RANK, *PROFILE_COLUMNS).withColumn(RATIO, finite(F.col(RATIO)))
     model, ranked = run_together(
         facts.sparkSession,
         lambda: ProfileModel.fit(facts, group, kmeans, weight),
-        lambda: with_ranking(facts, group),
+        lambda: with_ranking(facts, group, size),
     )
     alone = F.col("n_trained") < 2
     return model.score(ranked).select(

@@ -1,0 +1,62 @@
+"""Starting centres by greedy k-means++ (Arthur and Vassilvitskii, 2007), as aggregations.
+
+Each further centre is the best of a few candidates, drawn with odds of weight times squared
+distance. A draw is a race: the point with the lowest exponential key over its odds wins. So one
+pass over the points both prices the present candidates and draws the next, for all groups and
+starts at once. The keys are hashes, so neither partitioning nor a retry changes a draw.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from regionlens.clustering.centres import ABSENT, CentreColumns
+from regionlens.clustering.features import FEATURES
+from regionlens.operators.joins import Lookup
+
+CANDIDATES = 3
+
+
+def seeded(points: DataFrame, runs: DataFrame, group: list[str], centres: CentreColumns) -> DataFrame:
+    """Centres for ``runs``, which have a group, a ``_start``, a ``_seed`` and a ``_k`` each.
+
+    The points are distinct and have a ``weight`` and a ``_hash``. A run gets at most a centre for
+    each of them.
+    """
+    run = [*group, "_start", "_seed", "_k", "_placed"]
+    drawn = [[f"_drawn{number}_{z}" for z in FEATURES] for number in range(CANDIDATES)]
+    odds = "nullif(weight * if(_placed = 0, 1, cost), 0)"
+    keys, draws = [], []
+    for number, names in enumerate(drawn):
+        bits = f"shiftrightunsigned(xxhash64(_hash ^ _salt, {number}), 12)"
+        keys.append(F.expr(f"-ln(({bits} + 0.5D) / {2**52}D) / {odds} AS _key{number}"))
+        draws += [F.expr(f"min_by({z}, _key{number}) AS {name}") for z, name in zip(FEATURES, names)]
+    carried = [F.expr(f"max({name}) AS {name}") for name in centres.names]
+    # In single precision, costs that differ only by the order of summation are equal.
+    cheapest = F.expr("min_by(struct(*), struct(float(cost), _trial)) AS best")
+
+    grows = f"_placed < _k AND {drawn[0][0]} IS NOT NULL"
+    trials = f"explode(sequence(0, if({grows} AND _placed > 0, {CANDIDATES - 1}, 0))) AS _trial"
+    placed = [
+        f"if({grows} AND _placed = {j}, array({', '.join(options)})[_trial], {name}) AS {name}"
+        for j, centre in enumerate(centres.of)
+        for name, options in zip(centre, zip(*drawn))
+    ]
+    runs = runs.selectExpr(
+        "*", "0 AS _placed", "0 AS _trial", *(f"{ABSENT} AS {name}" for name in centres.names)
+    )
+    for _ in range(len(centres.of) + 1):
+        salted = runs.selectExpr("*", "xxhash64(_seed, _start, _placed) AS _salt")
+        runs = (
+            centres.with_nearest(Lookup.of(salted, group, centres.row_bytes).attach(points))
+            .select("*", *keys)
+            .groupBy(*run, "_trial")
+            .agg(F.expr("sum(weight * cost) AS cost"), *carried, *draws)
+            .groupBy(*group, "_start")
+            .agg(cheapest)
+            .select("best.*")
+            .selectExpr("* EXCEPT (_trial)", trials)
+            .selectExpr(*run[:-1], "_trial", *placed, f"_placed + int({grows}) AS _placed")
+        )
+    return runs.select(*group, "_start", *centres.names)

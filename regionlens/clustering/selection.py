@@ -8,9 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionlens.clustering.centres import each_centre
 from regionlens.clustering.features import FEATURES, fit_scales, standardize
-from regionlens.clustering.kmeans import KMeans, each_centre
-from regionlens.functions.measures import total
+from regionlens.clustering.kmeans import KMeans
 from regionlens.operators.joins import Lookup
 from regionlens.runtime.scratch import checkpoint, materialize
 from regionlens.schemas import VINTAGE
@@ -26,14 +26,11 @@ def compare_cluster_counts(
     nothing to cluster, because there are no more distinct points than that, is left out.
     """
     kmeans = replace(kmeans, k=max(counts))
-    scales = fit_scales(facts, VINTAGE)
-    points = standardize(facts, scales).select(
-        *FEATURES,
-        F.lit(1).alias("weight"),
-        F.lit(scales.table.agg(total("n_points")).first()[0]).alias("n_points"),
-        F.explode(F.lit(list(counts))).alias("k"),
-    )
-    centres = kmeans.fit(points, ["k"], len(counts), k=F.col("k"))
+    points = standardize(facts, fit_scales(facts, VINTAGE)).select(FEATURES)
+    distinct = points.distinct().limit(kmeans.k + 1).count()
+    possible = F.lit([k for k in counts if k < distinct]).cast("array<int>")
+    points = points.select("*", F.lit(1).alias("weight"), F.explode(possible).alias("k"))
+    centres = kmeans.fit(points, ["k"], k=F.col("k"))
     members = materialize(kmeans.assign(points, centres).select("k", "cluster", "cost", *FEATURES))
     clusters = checkpoint(
         members.groupBy("k", "cluster").agg(
@@ -43,11 +40,8 @@ def compare_cluster_counts(
             F.expr(" + ".join(f"var_pop({z})" for z in FEATURES)).alias("spread"),
         )
     )
-    scores = checkpoint(
-        _silhouettes(members, clusters, kmeans)
-        .join(clusters.groupBy("k").agg(F.sum("cost").alias("cost")), "k")
-        .where("cost > 0")
-    )
+    costs = clusters.groupBy("k").agg(F.sum("cost").alias("cost"))
+    scores = checkpoint(_silhouettes(members, clusters, kmeans).join(costs, "k"))
     best = scores.agg(F.max_by("k", F.struct("silhouette", -F.col("k")))).scalar()
     return (
         each_centre(centres.table)

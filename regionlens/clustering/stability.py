@@ -20,9 +20,6 @@ from regionlens.schemas import INT, VINTAGE
 TRIAL = [*VINTAGE, "trial"]
 FACT = ["id_fato", "id_estado", *VINTAGE, "profile"]
 
-# In a resample a fact is drawn about Poisson(1) times; more than this is a one in 10^9 event.
-MOST_DRAWS = 12
-
 
 def profile_agreement(facts: DataFrame, trials: int = 10, kmeans: KMeans = KMeans()) -> DataFrame:
     """Each complete fact with its profile and the share of trials that give it the same one.
@@ -34,13 +31,13 @@ def profile_agreement(facts: DataFrame, trials: int = 10, kmeans: KMeans = KMean
     """
     model = ProfileModel.fit(facts, VINTAGE, kmeans)
     members = model.members(facts).withColumnRenamed("cluster", "profile")
-    base = members.select(*FACT, *FEATURES, "n_points")
+    base = members.select(*FACT, *FEATURES)
     points = materialize(base.repartition(shuffle_partitions(facts.sparkSession), "id_fato"))
     agrees, resampled = (F.col("vote") == F.col("profile")).cast(INT), F.col("trial") > trials
     dissent = ", ".join(f"count_if(vote = {j} AND profile != {j})" for j in range(kmeans.k))
     rival = "if(array_max(dissent) > 0, array_position(dissent, array_max(dissent)) - 1, NULL)"
     return (
-        _votes(points, model.scales.size, trials, kmeans)
+        _votes(points, trials, kmeans)
         .groupBy(FACT)
         .agg(
             profile_name(F.col("profile")).alias("perfil_cluster"),
@@ -55,7 +52,7 @@ def profile_agreement(facts: DataFrame, trials: int = 10, kmeans: KMeans = KMean
     )
 
 
-def _votes(points: DataFrame, vintages: int, trials: int, kmeans: KMeans) -> DataFrame:
+def _votes(points: DataFrame, trials: int, kmeans: KMeans) -> DataFrame:
     """Every fact's ``vote`` in every trial: the profile that most of its new cluster has.
 
     The first ``trials`` trials are restarts, and as many more are resamples.
@@ -66,7 +63,6 @@ def _votes(points: DataFrame, vintages: int, trials: int, kmeans: KMeans) -> Dat
     centres = kmeans.fit(
         drawn.where("weight > 0"),
         TRIAL,
-        n_groups=2 * trials * vintages,
         starts=F.when(resampled, kmeans.starts).otherwise(1),
         seed=kmeans.seed + F.col("trial"),
     )
@@ -82,11 +78,12 @@ def _votes(points: DataFrame, vintages: int, trials: int, kmeans: KMeans) -> Dat
 
 
 def _draws(seed: int) -> Column:
-    """How often a trial's resample draws a fact. It comes from a hash, so a retry agrees."""
-    uniform = f"(xxhash64(id_fato, trial, {seed}) / {2.0**64}D + 0.5D)"
-    chances = (math.exp(-1) / math.factorial(draws) for draws in range(MOST_DRAWS))
-    cases = [
-        f"WHEN {uniform} < {limit}D THEN {draws}"
-        for draws, limit in enumerate(itertools.accumulate(chances))
-    ]
-    return F.expr(f"CASE {' '.join(cases)} ELSE {MOST_DRAWS} END")
+    """How often a trial's resample draws a fact: Poisson(1), from a hash so that a retry agrees.
+
+    The table of chances goes on until they are too small for any 64-bit hash to meet.
+    """
+    chances = (math.exp(-1) / math.factorial(draws) for draws in itertools.count(1))
+    shares = list(itertools.takewhile(bool, (int(chance * 2**64) for chance in chances)))
+    at_least = [share - 2**63 for share in itertools.accumulate(reversed(shares))]
+    drawn = F.xxhash64("id_fato", "trial", F.lit(seed))
+    return sum((drawn < limit).cast(INT) for limit in at_least)

@@ -1,5 +1,7 @@
 """Clustering, held against plain k-means on one machine."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,17 +13,16 @@ from regionlens.clustering.kmeans import KMeans
 from regionlens.clustering.profiles import ProfileModel, rank_and_cluster
 from regionlens.clustering.stability import profile_agreement
 from regionlens.model.facts import with_per_capita
-from regionlens.queries import clustering, common_sql
+from regionlens.queries import clustering, common_sql, warehouse
 from regionlens.runtime.session import session_settings
 from regionlens.schemas import FACT_KEY, VINTAGE
 from regionlens.sources.tables import read_table
 from tests.support import kmeans as plain
-from tests.support.tables import frame, run_sql, tuples
+from tests.support.tables import frame, run_sql, tuples, write_tables
 
 MEASURED = "id_fato long, g int, populacao double, pib_mil_reais double, pib_per_capita double"
 
-# A task this small holds a fraction of a sample vintage, which then takes several passes.
-SMALL_TASKS = KMeans(task_points=1_000)
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def known_facts(data_dir):
@@ -53,11 +54,28 @@ def test_ranks_match_sql_and_profiles_are_good(spark, data_dir):
     plain.assert_good_profiles(result, VINTAGE)
 
 
-def test_groups_too_large_for_a_task_are_clustered_as_well(spark, sample_dir):
-    result = rank_and_cluster(stored(spark, sample_dir), kmeans=SMALL_TASKS)
+def test_vintages_that_many_tasks_share_are_clustered_as_well(spark, sample_dir):
+    with session_settings(spark, MANY_TASKS):
+        result = rank_and_cluster(stored(spark, sample_dir))
     plain.assert_good_profiles(result.toArrow().to_pandas(), VINTAGE)
 
 
+def test_a_load_sees_a_small_spread_beside_a_large_mean(spark, tmp_path):
+    random = np.random.default_rng(0)
+
+    def feed(year, amounts):
+        return [(n, year, datetime(2025, 1, 1), str(n), "", str(v)) for n, v in enumerate(amounts)]
+
+    folder = write_tables(
+        tmp_path,
+        raw_population=feed(2024, 10**9 + random.integers(4, size=400)),
+        raw_gdp=feed(2023, random.integers(10**6, 10**9, size=400)),
+        stored_states=[(n, str(n), "State", None) for n in range(400)],
+    )
+    facts = with_per_capita(warehouse.load_facts(spark, folder))
+    plain.assert_good_profiles(facts.toArrow().to_pandas(), VINTAGE)
+
+
 @pytest.mark.parametrize("group", [["g"], []], ids=str)
 def test_one_far_outlier_does_not_hide_the_other_clusters(spark, group):
     level = "if(id = 0, 1e12, id % 3 * 100 + hash(id) % 1000 / 500)"
@@ -65,7 +83,7 @@ def test_one_far_outlier_does_not_hide_the_other_clusters(spark, group):
     facts = spark.range(6_000).selectExpr("id", "0 AS g", *measures)
     # Spark folds a join on a constant into a filter and a product with the one matching row.
     with session_settings(spark, {"spark.sql.crossJoin.enabled": "true"}):
-        result = rank_and_cluster(facts, group, SMALL_TASKS)
+        result = rank_and_cluster(facts, group)
         assert result.where("cluster != if(id = 0, 3, id % 3)").isEmpty()
 
 
@@ -78,10 +96,8 @@ def test_profiles_do_not_depend_on_the_layout_of_the_input(spark, sample_dir):
 def test_a_groups_profiles_do_not_depend_on_the_groups_searched_with_it(spark, sample_dir):
     facts = stored(spark, sample_dir).withColumn("g", F.expr("string(hash(id_estado) % 150)"))
     together = rank_and_cluster(facts, ["g"])
-    one_by_one = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    with session_settings(spark, one_by_one):
-        apart = rank_and_cluster(facts, ["g"])
-    assert tuples(together, "id_fato", "cluster") == tuples(apart, "id_fato", "cluster")
+    few, apart = together.where("g < '2'"), rank_and_cluster(facts.where("g < '2'"), ["g"])
+    assert tuples(few, "id_fato", "cluster") == tuples(apart, "id_fato", "cluster")
     plain.assert_good_profiles(together.toArrow().to_pandas(), ["g"])
 
 
@@ -145,9 +161,10 @@ def test_a_fixed_start_ends_exactly_where_plain_iterations_end(spark, data_dir):
 
 
 @pytest.mark.parametrize("iterations", [3, 300])
-def test_passes_over_large_groups_are_exact(spark, sample_dir, iterations):
-    kmeans = KMeans(task_points=1_500, max_iterations=iterations)
-    result = cluster_from_quantiles(stored(spark, sample_dir), kmeans=kmeans)
+def test_rounds_that_many_tasks_share_are_exact(spark, sample_dir, iterations):
+    kmeans = KMeans(max_iterations=iterations)
+    with session_settings(spark, MANY_TASKS):
+        result = cluster_from_quantiles(stored(spark, sample_dir), kmeans=kmeans)
     assert_fixed_start(result, sample_dir, iterations)
 
 
@@ -228,6 +245,14 @@ def test_cluster_counts_are_scored_as_over_all_pairs(spark, data_dir):
     assert set(result[result["chosen"]]["k"]) == {result.loc[result["silhouette"].idxmax(), "k"]}
 
 
+@pytest.mark.parametrize(("distinct", "verdicts"), [(5, [(2, False), (3, False), (4, True)]), (2, [])])
+def test_cluster_counts_stay_below_the_distinct_points(spark, tmp_path, distinct, verdicts):
+    measures = [(1000, 50), (2500, 700), (7000, 90), (12000, 4000), (30000, 650)][:distinct] * 3
+    facts = [(n, n, 2024, 2023, *pair, None) for n, pair in enumerate(measures)]
+    result = clustering.choose_cluster_count(spark, write_tables(tmp_path, stored_facts=facts))
+    assert tuples(result.select("k", "chosen").distinct()) == verdicts
+
+
 def test_all_vintages_are_scored_with_the_scaling_of_the_training_vintage(spark, data_dir):
     scored = clustering.score_vintages(spark, data_dir).toPandas().merge(known_facts(data_dir))
     facts, rest = scored.dropna(subset="pib_per_capita"), scored[scored["pib_per_capita"].isna()]
