@@ -18,6 +18,9 @@ from regionlens.streaming.deliveries import Deliveries
 from regionlens.warehouse.store import Warehouse
 from regionlens.warehouse.table import Table
 
+# The key buckets of each partition of the tables that have a row per state or run.
+BUCKETS = 4
+
 
 def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean observations, appended exactly once as responses land; bad ones are set aside."""
@@ -50,7 +53,7 @@ def stream_regional_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional population totals and shares, each revision replacing the figure before it."""
     run, stored = _Run(spark, data_dir), read_stored_tables(spark, data_dir)
     figures = run.table("figures", feeds.FIGURE_KEY, ["ano"])
-    report = run.table("regions", ["ano", "id_regiao"], ["ano"])
+    report = run.table("regions", ["ano", "id_regiao"], ["ano"], buckets=1)
     (records,) = run.streams("raw_population")
     job = feeds.keep_regional_population(records, stored.states, stored.regions, figures, report)
     run.deliveries.play(regions=job)
@@ -85,7 +88,7 @@ def stream_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vintage's 15 richest states, while bundles revise them up and down."""
     run = _Run(spark, data_dir)
     ratios = run.table("ratios", bundles.RATIO_KEY, VINTAGE)
-    ranking = run.table("ranking", [*VINTAGE, POSITION], VINTAGE)
+    ranking = run.table("ranking", [*VINTAGE, POSITION], VINTAGE, buckets=1)
     job = bundles.keep_richest_states(*run.streams("raw_bundles"), ratios, ranking)
     run.deliveries.play(ranking=job)
     return ranking.read()
@@ -105,8 +108,11 @@ class _Run:
         prepared = [partial(self.deliveries.stream_of, *table) for table in tables.items()]
         return run_together(self._spark, *prepared)
 
-    def table(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> Table:
-        return Table(self._spark, f"{self.folder}/{name}", key, partition_by)
+    def table(
+        self, name: str, key: Sequence[str], partition_by: Sequence[str] = (), buckets: int = BUCKETS
+    ) -> Table:
+        return Table(self._spark, f"{self.folder}/{name}", key, partition_by, buckets=buckets)
 
     def warehouse(self) -> Warehouse:
-        return Warehouse(self._spark, f"{self.folder}/warehouse").start_from(self._data_dir)
+        warehouse = Warehouse(self._spark, f"{self.folder}/warehouse", BUCKETS)
+        return warehouse.start_from(self._data_dir)

@@ -14,9 +14,8 @@ from regionlens.model.observations import both_feeds, readable_observations
 from regionlens.operators.ordering import POSITION, top_rows
 from regionlens.operators.rows import keep_last
 from regionlens.schemas import DOUBLE, GDP, INT, LONG, POPULATION, STATES, VINTAGE, record
-from regionlens.sources.bundles import list_records, with_vintage
+from regionlens.sources.bundles import list_records
 from regionlens.streaming.sinks import keep_report, upsert_into
-from regionlens.warehouse.store import vintages_of
 from regionlens.warehouse.table import Table
 
 SOURCED_STATES = T.StructType([*schemas.STATE_TABLE, *record(bundle_id=LONG)])
@@ -62,15 +61,15 @@ def keep_richest_states(
     """
 
     def newest(batch: DataFrame) -> DataFrame:
-        reported, vintages = reported_ratios(batch), vintages_of(with_vintage(batch))
-        stored = ratios.read(vintages).join(reported, RATIO_KEY, "left_semi")
+        reported = reported_ratios(batch)
+        stored = ratios.read(ratios.touched_by(reported)).join(reported, RATIO_KEY, "left_semi")
         return keep_last(reported.unionByName(stored), RATIO_KEY, ["bundle_id"])
 
-    def leaders(states: DataFrame) -> DataFrame:
+    def leaders(states: DataFrame, group: list[str] = VINTAGE) -> DataFrame:
         rated = states.dropna(subset=RATIO)
-        first = top_rows(rated, limit, [RICHEST_FIRST, "codigo_estado"], VINTAGE)
-        return first.select(*VINTAGE, POSITION, "codigo_estado", RATIO, "bundle_id")
+        first = top_rows(rated, limit, [RICHEST_FIRST, "codigo_estado"], group)
+        return first.select(*group, POSITION, "codigo_estado", RATIO, "bundle_id")
 
     measures = bundles.select("bundle_id", "metadata", POPULATION, GDP)
-    rebuild = keep_report(ranking, ratios.create(RATIOS), leaders)
-    return upsert_into(ratios, measures, newest, rebuild)
+    follow = keep_report(ranking, ratios.create(RATIOS), leaders, leaders)
+    return upsert_into(ratios, measures, newest, follow)

@@ -34,13 +34,10 @@ def keep_newest_population(records: DataFrame, table: Table) -> DataStreamWriter
     return upsert_into(table.create(figures.schema), figures)
 
 
-def regional_population(figures: DataFrame, states: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per year and region, the number of states, their population and its share of the year's."""
-    named = figures.select("ano", F.col("codigo_estado").alias("id_estado"), "populacao")
-    totals = (
-        located_facts(Tables(regions, states, named))
-        .groupBy("ano", "id_regiao", "nome_regiao")
-        .agg(F.count("*").alias("quantidade_estados"), F.sum("populacao").alias("populacao"))
+def regional_population(sums: DataFrame) -> DataFrame:
+    """Per year and region: its states, their population and its share, from partial ``sums``."""
+    totals = sums.groupBy("ano", "id_regiao", "nome_regiao").agg(
+        *(F.sum(name).alias(name) for name in ("quantidade_estados", "populacao"))
     )
     years = totals.groupBy("ano").agg(F.sum("populacao").alias("_all"))
     share = percentage(F.col("populacao"), F.col("_all"))
@@ -52,13 +49,21 @@ def keep_regional_population(
 ) -> DataStreamWriter:
     """Keep the newest ``figures`` and the regional ``report`` current; both go by year.
 
-    The totals of a changed year are summed again from its figures. Adding up differences would
+    The totals of a changed bucket are summed again from its figures. Adding up differences would
     be cheaper, but their rounding errors would pile up for as long as the stream runs.
     """
+
+    def summarize(rows: DataFrame, bucket: list[str]) -> DataFrame:
+        named = rows.withColumnRenamed("codigo_estado", "id_estado")
+        return (
+            located_facts(Tables(regions, states, named))
+            .groupBy(*bucket, "id_regiao", "nome_regiao")
+            .agg(F.count("*").alias("quantidade_estados"), F.sum("populacao").alias("populacao"))
+        )
+
     newest = newest_population(records).select(*FIGURE_KEY, "populacao")
-    figures.create(newest.schema)
-    rebuild = keep_report(report, figures, lambda rows: regional_population(rows, states, regions))
-    return upsert_into(figures, newest, afterwards=rebuild)
+    follow = keep_report(report, figures.create(newest.schema), summarize, regional_population)
+    return upsert_into(figures, newest, afterwards=follow)
 
 
 def keep_fact_measures(

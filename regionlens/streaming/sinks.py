@@ -2,12 +2,14 @@
 
 Jobs in this package return a ``DataStreamWriter``; the caller adds a checkpoint location and a
 trigger. None sets a watermark, as official figures are revised years later and no record is too
-late. Their state therefore has a row per key, which calls for the RocksDB state store at scale.
+late. Their state therefore has a row per key; ``get_session`` keeps it in RocksDB. It is divided
+into ``spark.sql.shuffle.partitions`` stores, as that was set when the checkpoint was begun.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from regionlens.runtime.scratch import materialized_briefly
 from regionlens.warehouse.table import Partition, Table
 
 LAST_BATCH = "last_batch"
+# How long a reader may go on with partitions that a stream has rewritten since.
+REPLACED_FILES_KEPT_SECONDS = 3600
 
 
 def upsert_into(
@@ -28,18 +32,19 @@ def upsert_into(
     """Commit each batch of ``changes`` to ``table``, whole or not at all.
 
     ``prepare`` turns a batch into rows of the table, and ``afterwards`` is told which partitions
-    they touched. The rows state their keys' full new values, so a batch that Spark repeats after
-    a failure changes nothing the second time.
+    or buckets they touched; only those are rewritten. The rows state their keys' full new values,
+    so a batch that Spark repeats after a failure changes nothing the second time.
     """
 
     def commit(batch: DataFrame, _: int) -> None:
-        if prepare is None:
-            touched = table.upsert(batch)
-        else:
+        with ExitStack() as stored:
             # Each reading of the batch itself would update the stream's state again, and the
             # stream's own session has adaptive execution switched off.
-            with materialized_briefly(batch, table.spark) as rows:
-                touched = table.upsert(prepare(rows))
+            rows = stored.enter_context(materialized_briefly(batch, table.spark))
+            if prepare:
+                rows = stored.enter_context(materialized_briefly(prepare(rows), table.spark))
+            touched = table.upsert(rows)
+        table.remove_replaced(REPLACED_FILES_KEPT_SECONDS)
         if touched and afterwards:
             afterwards(touched)
 
@@ -61,17 +66,34 @@ def add_into(
         totals = table.stage(count(batch).unionByName(table.read()).groupBy(table.key).agg(*sums))
         if table.note(LAST_BATCH) != number:
             table.commit(totals, {LAST_BATCH: number})
+        table.remove_replaced(REPLACED_FILES_KEPT_SECONDS)
 
     return rows.writeStream.outputMode("update").foreachBatch(commit)
 
 
 def keep_report(
-    report: Table, source: Table, build: Callable[[DataFrame], DataFrame]
+    report: Table,
+    source: Table,
+    summarize: Callable[[DataFrame, list[str]], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> Callable[[Sequence[Partition]], None]:
-    """Create ``report`` and return the step that rebuilds its partitions from ``source``."""
-    report.create(build(source.read(partitions=[])).schema)
+    """Create ``report`` and return the step that follows changed buckets of ``source``.
 
-    def rebuild(partitions: Sequence[Partition]) -> None:
-        report.commit(report.stage(build(source.read(partitions))), emptied=partitions)
-
-    return rebuild
+    ``summarize`` reduces the source's rows within the given columns, which name a bucket, and those
+    summaries are stored. ``combine`` makes a partition's report from them, so a batch never reads a
+    bucket that it did not touch.
+    """
+    layout = source.layout
+    summaries = Table(source.spark, f"{report.folder}/summaries", layout, layout)
+    summaries.create(summarize(source.read_with_layout([]), layout).schema)
+    report.create(combine(summaries.read([])).schema)
+
+    def follow(buckets: Sequence[Partition]) -> None:
+        fresh = summarize(source.read_with_layout(buckets), layout)
+        summaries.commit(summaries.stage(fresh), emptied=buckets)
+        partitions = {bucket[: len(report.partition_by)] for bucket in buckets}
+        report.commit(report.stage(combine(summaries.read(partitions))), emptied=partitions)
+        for table in (summaries, report):
+            table.remove_replaced(REPLACED_FILES_KEPT_SECONDS)
+
+    return follow

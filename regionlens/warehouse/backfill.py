@@ -13,10 +13,8 @@ from regionlens.functions.times import time_literal
 from regionlens.model.facts import latest_measures
 from regionlens.model.tables import Tables
 from regionlens.model.views import of_known_states
-from regionlens.operators.constraints import enforce
 from regionlens.runtime.scratch import materialize
 from regionlens.schemas import FACT_KEY, Vintage
-from regionlens.warehouse.rules import FACT_KEYS
 from regionlens.warehouse.store import Warehouse, vintages_of
 
 # Vintages that are written together share their scans; a stop loses only the write in progress.
@@ -37,9 +35,10 @@ def backfill(
     for vintages in batched(pending, VINTAGES_PER_WRITE):
         stamped = batch.where(table.within(vintages)).withColumn("data_carga", time_literal(time))
         staged = table.merged_with(warehouse.with_fact_ids(stamped, vintages), vintages)
-        enforce(staged.rows, FACT_KEYS)
+        warehouse.check_facts(staged)
         for vintage in vintages:
-            table.commit(replace(staged, partitions=[vintage]), {_note_name(vintage): backfill_id})
+            own = [partition for partition in staged.partitions if partition[:2] == vintage]
+            table.commit(replace(staged, partitions=own), {_note_name(vintage): backfill_id})
     return batch
 
 

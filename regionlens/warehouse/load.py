@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -23,14 +23,13 @@ from regionlens.model.facts import weighted_facts
 from regionlens.model.observations import head_counts, readable_observations
 from regionlens.model.tables import RawRecords
 from regionlens.operators.constraints import Constraint, enforce, screen
-from regionlens.operators.profiling import count_each
 from regionlens.operators.rows import conform, keep_last
 from regionlens.runtime.actions import run_together
-from regionlens.runtime.scratch import SavedStep, materialize
+from regionlens.runtime.scratch import SavedStep, counted_table, materialize, observed
 from regionlens.schemas import DEFAULT_VINTAGE, VINTAGE, Vintage
 from regionlens.sources.csv_tables import write_csv
 from regionlens.warehouse import rules
-from regionlens.warehouse.store import Warehouse
+from regionlens.warehouse.store import Warehouse, vintages_of
 from regionlens.warehouse.table import Partition, Staged, Table
 
 log = logging.getLogger(__name__)
@@ -71,6 +70,9 @@ class Load:
     again under the same id skips the tables it has committed, and does not rank and cluster its
     facts a second time. Loaded batches go to ``processed_folder`` as CSV, and refused rows to
     ``rejected`` inside it, with their reason.
+
+    GDP is stored as its double, rounded to cents. With ``gdp_as_written`` its digits are rounded
+    instead, which differs only for amounts with more digits than a double holds.
     """
 
     warehouse: Warehouse
@@ -79,6 +81,7 @@ class Load:
     time: datetime = field(default_factory=now)
     load_id: str = field(default_factory=new_load_id)
     kmeans: KMeans = KMeans()
+    gdp_as_written: bool = False
 
     def everything(self, raw: RawRecords) -> dict[str, Account]:
         """Set up the tables, then load regions, states and facts, each checked against the last."""
@@ -101,7 +104,7 @@ class Load:
         if done := self._committed(table):
             return done
         screened = materialize(screen_regions(records, table.read()))
-        return self._store(schemas.REGION_TABLE_NAME, table, screened, rules.REGION_KEYS)
+        return self._store(schemas.REGION_TABLE_NAME, table, screened, _obeying(rules.REGION_KEYS))
 
     def states(self, records: DataFrame) -> Account:
         """Upsert each state's first usable record, unless it breaks a constraint."""
@@ -109,7 +112,7 @@ class Load:
         if done := self._committed(table):
             return done
         screened = materialize(screen_states(records, table.read(), self.warehouse.regions.read()))
-        return self._store(schemas.STATE_TABLE_NAME, table, screened, rules.STATE_KEYS)
+        return self._store(schemas.STATE_TABLE_NAME, table, screened, _obeying(rules.STATE_KEYS))
 
     def facts(self, population: DataFrame, gdp: DataFrame) -> Account:
         """Upsert the vintage's facts with their ranks and profiles. Stored facts keep their ids."""
@@ -119,6 +122,14 @@ class Load:
             return self._store_facts(self._screened_facts.read())
         return self._store_facts(self._screen_facts(self._fact_batch(population, gdp)))
 
+    def finished_facts(self, batch: DataFrame) -> Account:
+        """Upsert facts of any vintages, one per key, that have their ranks and profiles already."""
+        table, states = self.warehouse.set_up().facts, self.warehouse.states.read()
+        if done := self._committed(table):
+            return done
+        screened = materialize(screen(batch, table.read(), "id_estado", rules.fact_rules(states)))
+        return self._store_facts(screened, vintages_of(screened))
+
     @property
     def _screened_facts(self) -> SavedStep:
         name = "-".join([*map(str, self.vintage), quote(self.load_id, safe="")])
@@ -128,13 +139,16 @@ class Load:
         """Each code's last pair of figures, ranked and clustered among all pairs of all codes."""
         population = population.where(F.col("ano") == self.vintage.ano_populacao)
         gdp = gdp.where(F.col("ano") == self.vintage.ano_pib)
-        pairs = materialize(weighted_facts(population, gdp))
-        if pairs.isEmpty():
+        pairs, size = counted_table(weighted_facts(population, gdp))
+        if not size:
             if head_counts(population).isEmpty():
                 raise LoadRefused(f"no readable population for {self.vintage.ano_populacao}")
             if readable_observations(gdp).isEmpty():
                 raise LoadRefused(f"no readable GDP for {self.vintage.ano_pib}")
-        profiled = rank_and_cluster(pairs, VINTAGE, self.kmeans, "weight").drop("weight")
+        profiled = rank_and_cluster(pairs, VINTAGE, self.kmeans, "weight", size)
+        if self.gdp_as_written:
+            profiled = profiled.withColumn("pib_mil_reais", F.col("gdp_in_cents"))
+        profiled = profiled.drop("weight", "gdp_in_cents")
         last = keep_last(profiled, ["codigo_estado"], ["pop_record", "gdp_record"])
         return last.withColumnRenamed("codigo_estado", "id_estado")
 
@@ -145,22 +159,20 @@ class Load:
         screened = screen(batch, stored, "id_estado", rules.fact_rules(states))
         return self._screened_facts.save(screened)
 
-    def _store_facts(self, screened: DataFrame) -> Account:
-        table = self.warehouse.facts
+    def _store_facts(self, screened: DataFrame, vintages: list[Vintage] | None = None) -> Account:
+        warehouse, vintages = self.warehouse, [self.vintage] if vintages is None else vintages
         stamped = _accepted(screened).withColumn("data_carga", time_literal(self.time))
-        rows = self.warehouse.with_fact_ids(stamped, [self.vintage])
-        return self._store(
-            schemas.FACT_TABLE_NAME, table, screened, rules.FACT_KEYS, rows, [self.vintage]
-        )
+        rows, name = warehouse.with_fact_ids(stamped, vintages), schemas.FACT_TABLE_NAME
+        return self._store(name, warehouse.facts, screened, warehouse.check_facts, rows, vintages)
 
     def _store(
         self,
         name: str,
         table: Table,
         screened: DataFrame,
-        keys: Sequence[Constraint],
+        check: Callable[[Staged], None],
         rows: DataFrame | None = None,
-        partitions: Sequence[Partition] | None = None,
+        partitions: Sequence[Partition] = ((),),
     ) -> Account:
         """Upsert the accepted rows of ``screened``, or ``rows`` made from them, and commit.
 
@@ -171,25 +183,29 @@ class Load:
 
         def stage() -> Staged:
             merged = table.merged_with(accepted if rows is None else rows, partitions)
-            enforce(merged.rows, keys)
+            check(merged)
             return merged
 
-        staged, (before, replaced, taken, refused), *_ = run_together(
+        staged, (before, replaced), taken, refused = run_together(
             table.spark,
             stage,
-            lambda: count_each(table.read(), table.read(partitions), accepted, rejected),
-            lambda: write_csv(loaded, f"{self.processed_folder}/{name}"),
-            lambda: write_csv(rejected, f"{self.processed_folder}/rejected/{name}"),
+            lambda: table.read().agg(F.count("*"), F.count_if(table.within(partitions))).first(),
+            lambda: _write_counted(loaded, f"{self.processed_folder}/{name}"),
+            lambda: _write_counted(rejected, f"{self.processed_folder}/rejected/{name}"),
         )
         inserted = staged.size - replaced
-        account = Account(before, inserted, taken - inserted, refused, before + inserted)
-        table.commit(staged, {LAST_LOAD: {"load_id": self.load_id, "account": account}})
+        counts = [before, inserted, taken - inserted, refused]
+        table.commit(staged, {LAST_LOAD: {"load_id": self.load_id, "counts": counts}})
+        account = self._committed(table)
         log.info("Loaded %s: %s", name, account)
         return account
 
     def _committed(self, table: Table) -> Account | None:
+        """This load's account of the table, with the rows that the table now reads as."""
         last = table.note(LAST_LOAD)
-        return Account(*last["account"]) if last and last["load_id"] == self.load_id else None
+        if last and last["load_id"] == self.load_id:
+            return Account(*last["counts"], rows_after=table.read().count())
+        return None
 
 
 def screen_regions(records: DataFrame, regions: DataFrame) -> DataFrame:
@@ -203,5 +219,15 @@ def screen_states(records: DataFrame, states: DataFrame, regions: DataFrame) ->
     return screen(batch, states, "id_estado", rules.state_rules(regions))
 
 
+def _obeying(keys: Sequence[Constraint]) -> Callable[[Staged], None]:
+    return lambda staged: enforce(staged.rows, keys)
+
+
+def _write_counted(rows: DataFrame, path: str) -> int:
+    rows, seen = observed(rows, rows=F.count("*"))
+    write_csv(rows, path)
+    return seen.get["rows"]
+
+
 def _accepted(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason")

@@ -16,8 +16,8 @@ STATE_KEYS = (
     Unique("state_id_unique", ["id_estado"]),
     Required("state_values_required", ["id_estado", "sigla", "nome_estado"]),
 )
+FACT_IDS = (Unique("fact_id_unique", ["id_fato"]),)
 FACT_KEYS = (
-    Unique("fact_id_unique", ["id_fato"]),
     Unique("fact_state_vintage_unique", FACT_KEY),
     Required("fact_values_required", ["id_fato", *FACT_KEY]),
 )
@@ -32,16 +32,20 @@ def region_rules() -> list[Constraint]:
     ]
 
 
-def state_rules(regions: DataFrame) -> list[Constraint]:
-    """What a state must satisfy beyond its keys."""
+def state_label_rules() -> list[Constraint]:
+    """What a state's abbreviation and name must satisfy."""
     return [
         Unique("state_sigla_unique", ["sigla"]),
         MaxLength("state_sigla_length", "sigla", 8),
         MaxLength("state_name_length", "nome_estado", 150),
-        ForeignKey("state_region_exists", "id_regiao", regions),
     ]
 
 
+def state_rules(regions: DataFrame) -> list[Constraint]:
+    """What a state must satisfy beyond its keys."""
+    return [*state_label_rules(), ForeignKey("state_region_exists", "id_regiao", regions)]
+
+
 def fact_rules(states: DataFrame) -> list[Constraint]:
     """What a fact must satisfy beyond its keys."""
     return [ForeignKey("fact_state_exists", "id_estado", states)]

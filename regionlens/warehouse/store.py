@@ -9,22 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionlens import schemas
 from regionlens.model.tables import Tables
+from regionlens.operators.constraints import enforce
 from regionlens.operators.rows import with_surrogate_ids
+from regionlens.runtime.actions import run_together
 from regionlens.schemas import FACT_KEY, VINTAGE
 from regionlens.sources.tables import STORED_TABLES, TABLE_SCHEMAS, table_path
-from regionlens.warehouse.table import Partition, Table
+from regionlens.warehouse.rules import FACT_IDS, FACT_KEYS
+from regionlens.warehouse.table import Partition, Staged, Table
 
 
 class Warehouse:
-    """The three tables under ``folder``. Facts are partitioned by vintage."""
+    """The three tables under ``folder``. Facts are partitioned by vintage.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    If streams will keep a new warehouse current, give its states and facts enough ``buckets`` that
+    rewriting one is cheap.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         self.spark = spark
         self.folder = folder
         self.regions = Table(spark, f"{folder}/{schemas.REGION_TABLE_NAME}", ["id_regiao"])
-        self.states = Table(spark, f"{folder}/{schemas.STATE_TABLE_NAME}", ["id_estado"])
+        self.states = Table(
+            spark, f"{folder}/{schemas.STATE_TABLE_NAME}", ["id_estado"], buckets=buckets
+        )
         self.facts = Table(
-            spark, f"{folder}/{schemas.FACT_TABLE_NAME}", FACT_KEY, VINTAGE, serial="id_fato"
+            spark, f"{folder}/{schemas.FACT_TABLE_NAME}", FACT_KEY, VINTAGE, "id_fato", buckets
         )
 
     def start_from(self, data_folder: str) -> Warehouse:
@@ -65,6 +74,14 @@ class Warehouse:
         highest = self.facts.highest_serial()
         return with_surrogate_ids(batch, self.facts.read(vintages), FACT_KEY, "id_fato", highest)
 
+    def check_facts(self, staged: Staged) -> None:
+        """Raise unless the staged facts keep their keys, and ids stay unique in all vintages."""
+        run_together(
+            self.spark,
+            lambda: enforce(staged.rows, FACT_KEYS),
+            lambda: enforce(self.facts.after(staged), FACT_IDS),
+        )
+
 
 def vintages_of(facts: DataFrame) -> list[schemas.Vintage]:
     """The vintages that occur, oldest first. They are pairs of years, so there are few."""

@@ -10,25 +10,29 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 import uuid
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regionlens.operators.rows import conform, keep_last, no_rows, upsert
+from regionlens.operators.rows import conform, no_rows, upsert
 from regionlens.runtime.files import SharedPath
-from regionlens.schemas import LONG, TEXT
+from regionlens.schemas import INT, TEXT, record
 
 # The values of the partition columns, which are non-null integers; () for a table without any.
+# In a table with buckets, one more value narrows a partition down to one of them.
 Partition = tuple[int, ...]
 
 WRITE = "write"
-MAX_PENDING_CHANGES = 8
+BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -47,14 +51,14 @@ class _Version:
     """The table after one commit.
 
     ``parts`` names the write that holds each partition, or None if it was emptied; all others are
-    still in the ``adopted`` files. ``changes`` lists the upserts not yet folded into a partition.
+    still in the ``adopted`` files.
     """
 
     schema: dict[str, Any]
     adopted: str | None = None
+    buckets: int = 1
     number: int = 0
     parts: dict[str, str | None] = field(default_factory=dict)
-    changes: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     highest_serial: int | None = None
 
@@ -68,6 +72,8 @@ class Table:
     """The table in ``folder``. Its ``key`` must include the ``partition_by`` columns.
 
     ``serial`` may name a column of surrogate ids, whose highest value the table then remembers.
+    A new table divides each partition into ``buckets`` by key, so that a small upsert rewrites
+    little; an existing table keeps the number that it was created with.
     """
 
     def __init__(
@@ -77,16 +83,20 @@ class Table:
         key: Sequence[str],
         partition_by: Sequence[str] = (),
         serial: str | None = None,
+        buckets: int = 1,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.serial = serial
+        self._first_buckets = buckets
         self._data = SharedPath(spark, f"{folder}/data")
         self._versions = SharedPath(spark, f"{folder}/versions")
         self._lock = threading.Lock()
         self._last_seen: tuple[int, str] | None = None
+        self._own_writes: set[str] = set()
+        self._replaced: deque[tuple[float, SharedPath]] = deque()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -95,7 +105,7 @@ class Table:
     def create(self, schema: T.StructType, adopt: str | None = None) -> Table:
         """Create the table unless it exists: empty, or from Parquet files that stay in place."""
         if not self.exists():
-            first = _Version(schema.jsonValue(), adopt)
+            first = _Version(schema.jsonValue(), adopt, self._first_buckets)
             self._version_file(0).publish_text(json.dumps(asdict(first)))
         return self
 
@@ -112,29 +122,35 @@ class Table:
         """The table's current columns."""
         return T.StructType.fromJson(self._latest().schema)
 
+    @property
+    def layout(self) -> list[str]:
+        """The columns that divide the table's files: its partition columns, and any bucket."""
+        return [*self.partition_by, *[BUCKET] * (self._buckets > 1)]
+
     def note(self, name: str) -> Any:
         """What the last commit that mentioned ``name`` noted under it, or None."""
         return self._latest().notes.get(name)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The committed rows, of all partitions or the given ones. Later commits don't show."""
+        return self.read_with_layout(partitions).select(self.schema.names)
+
+    def read_with_layout(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the ``bucket`` if the table has several."""
         version = self._latest()
         schema = T.StructType.fromJson(version.schema)
         held = [(write, name) for name, write in version.parts.items() if write]
-        rows = self._scan(schema, held).select(schema.names)
+        rows = self._scan(schema, held).drop(WRITE)
         if version.adopted:
-            adopted = self.spark.read.schema(schema).parquet(version.adopted)
+            adopted = self._with_bucket(self.spark.read.schema(schema).parquet(version.adopted))
             rows = rows.unionByName(adopted.where(~self.within(map(self._values, version.parts))))
-        pending = [(write, name) for name, writes in version.changes.items() for write in writes]
-        if pending:
-            changes = self._scan(schema, pending)
-            unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
-            if len(pending) > len(version.changes):
-                number = F.substring_index(WRITE, "-", 1).cast(LONG)
-                changes = keep_last(changes.withColumn(WRITE, number), self.key, [WRITE])
-            rows = changes.select(schema.names).unionByName(unchanged)
         return rows if partitions is None else rows.where(self.within(partitions))
 
+    def after(self, staged: Staged) -> DataFrame:
+        """The whole table as it would be if ``staged`` were committed."""
+        others = self.read_with_layout().where(~self.within(staged.partitions))
+        return staged.rows.unionByName(others.select(staged.rows.columns))
+
     def highest_serial(self) -> int:
         """The highest id ever committed, and at least 0. Only the first call scans the table."""
         if self._latest().highest_serial is None:
@@ -145,20 +161,37 @@ class Table:
 
     def within(self, partitions: Iterable[Partition]) -> Column:
         """A filter for the rows of ``partitions``."""
-        conditions = [self._name(values).replace("/", " AND ") or "true" for values in partitions]
+        last_values = defaultdict(list)
+        for values in partitions:
+            if not values:
+                return F.lit(True)
+            last_values[values[:-1]].append(str(int(values[-1])))
+        conditions = []
+        for first, last in last_values.items():
+            among = f"{self.layout[len(first)]} IN ({', '.join(last)})"
+            conditions.append(" AND ".join([*filter(None, self._name(first).split("/")), among]))
         return F.expr(" OR ".join(conditions) or "false")
 
+    def touched_by(self, batch: DataFrame) -> list[Partition]:
+        """The partitions, or their buckets, in which the keys of ``batch`` lie."""
+        places = self._with_bucket(conform(batch, self.schema)).select(self.layout)
+        return list(map(tuple, places.distinct().collect()))
+
     def stage(self, rows: DataFrame) -> Staged:
         """Write ``rows`` in the table's schema, where no reader sees them yet."""
         version = self._latest()
         schema = T.StructType.fromJson(version.schema)
         write = f"{WRITE}={version.number + 1:012d}-{uuid.uuid4().hex}"
         folder = self._data / write
+        self._own_writes.add(write)
         seen = Observation()
         figures = ["count(*) AS size", f"greatest(max({self.serial or 0}), 0) AS highest_serial"]
-        watched = conform(rows, schema).observe(seen, *map(F.expr, figures))
-        watched.write.partitionBy(*self.partition_by).parquet(str(folder))
-        pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        rows = self._with_bucket(conform(rows, schema))
+        if self._buckets > 1:
+            rows = rows.hint("rebalance", *self.layout)
+        watched = rows.observe(seen, *map(F.expr, figures))
+        watched.write.partitionBy(*self.layout).parquet(str(folder))
+        pattern = "/".join(f"{column}=*" for column in self.layout)
         names = folder.glob(pattern) if pattern else [""]
         written = self._scan(schema, [(write, name) for name in names]).select(schema.names)
         return Staged(write, [self._values(name) for name in names], written, **seen.get)
@@ -178,57 +211,65 @@ class Table:
         with self._next_version() as version:
             version.count_in(staged)
             version.notes.update(notes or {})
-            for partition, write in holders.items():
-                version.parts[self._name(partition)] = write
-                version.changes.pop(self._name(partition), None)
+            replaced = {name: version.parts.get(name) for name in map(self._name, holders)}
+            version.parts.update(zip(replaced, holders.values()))
+        for name, write in replaced.items():
+            if write in self._own_writes and write != staged.write:
+                self._replaced.append((time.monotonic(), self._data / f"{write}/{name}"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, in one step."""
         staged = self.stage(rows)
         with self._next_version() as version:
             version.count_in(staged)
-            version.adopted, version.changes = None, {}
+            version.adopted = None
             version.parts = dict.fromkeys(map(self._name, staged.partitions), staged.write)
 
     def merged_with(
         self, batch: DataFrame, partitions: Iterable[Partition] | None = None
     ) -> Staged:
-        """Stage the given partitions as they are after upserting ``batch``, for a large batch."""
+        """Stage the given partitions as they are after upserting ``batch``."""
         return self.stage(upsert(self.read(partitions), conform(batch, self.schema), self.key))
 
     def upsert(self, batch: DataFrame) -> Sequence[Partition]:
-        """Commit a small batch with unique keys, and return the partitions that it touched.
+        """Rewrite the partitions or buckets that a batch with unique keys touches; return them.
 
-        Only the batch is written; readers lay it over the older rows. A partition is rewritten
-        once it has gathered ``MAX_PENDING_CHANGES`` of them.
+        The batch is read three times, so materialize it if it is costly.
         """
-        staged = self.stage(batch)
-        with self._next_version() as version:
-            version.count_in(staged)
-            for partition in staged.partitions:
-                version.changes.setdefault(self._name(partition), []).append(staged.write)
-        due = [name for name, made in version.changes.items() if len(made) >= MAX_PENDING_CHANGES]
-        if due:
-            self.commit(self.stage(self.read(map(self._values, due)).hint("rebalance")))
-        return staged.partitions
+        if touched := self.touched_by(batch):
+            self.commit(self.merged_with(batch, touched))
+        return touched
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes. They may be removed while no job uses the table."""
-        version = self._latest()
-        used = {*version.parts.values()}.union(*version.changes.values())
+        used = set(self._latest().parts.values())
         return [f"{self._data}/{write}" for write in self._data.glob("*") if write not in used]
 
+    def remove_replaced(self, kept_seconds: float) -> None:
+        """Remove the partitions that this object wrote and replaced at least so long ago."""
+        while self._replaced and self._replaced[0][0] <= time.monotonic() - kept_seconds:
+            self._replaced.popleft()[1].remove()
+
+    @cached_property
+    def _buckets(self) -> int:
+        return self._latest().buckets
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if self._buckets == 1:
+            return rows
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self._buckets)).cast(INT))
+
     def _scan(self, schema: T.StructType, parts: Sequence[tuple[str, str]]) -> DataFrame:
-        """The rows of (write, partition name) pairs, with the column ``write``."""
-        tagged = T.StructType([*schema, T.StructField(WRITE, TEXT)])
+        """The rows of (write, partition name) pairs, with the columns of their folders."""
+        columns = {column.name: column.dataType for column in schema}
+        tagged = record(**dict.fromkeys(self.layout, INT) | columns | {WRITE: TEXT})
         if not parts:
             return no_rows(self.spark, tagged)
         reader = self.spark.read.schema(tagged).option("basePath", str(self._data))
         return reader.parquet(*(f"{self._data}/{write}/{name}" for write, name in parts))
 
     def _name(self, partition: Partition) -> str:
-        pairs = zip(self.partition_by, partition, strict=True)
-        return "/".join(f"{column}={int(value)}" for column, value in pairs)
+        return "/".join(f"{column}={int(value)}" for column, value in zip(self.layout, partition))
 
     @staticmethod
     def _values(name: str) -> Partition:

@@ -5,7 +5,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from regionlens.schemas import INT, TEXT, record
-from regionlens.warehouse import table as table_module
 from regionlens.warehouse.table import Table
 from tests.support.tables import frame, tuples
 
@@ -67,8 +66,7 @@ def test_replacing_leaves_no_earlier_row_and_removes_no_file(spark, table):
     assert earlier.count() == 4
 
 
-def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_CHANGES", 3)
+def test_each_upsert_shows_at_once(spark, table):
     expected = {row[:2]: row for row in FIRST}
     for step in range(4):
         batch = [(2024, 1, f"name {9 - step}"), (2024 + step % 2, 5 + step, None)]
@@ -76,14 +74,33 @@ def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, table,
         expected |= {row[:2]: row for row in batch}
         assert set(touched) == {row[:1] for row in batch}
         assert tuples(table.read()) == [expected[key] for key in sorted(expected)]
-    assert len(table.unused_folders()) == 2
+    assert table.upsert(frame(spark, [], SCHEMA)) == []
+    assert len(table.unused_folders()) == 3
     assert table.highest_serial() == 8
 
 
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    rows = [(2023 + code % 2, code, "old") for code in range(200)]
+    frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "old"))
+    bucketed = Table(spark, str(tmp_path / "table"), ["year", "code"], ["year"], buckets=10)
+    bucketed.create(SCHEMA, adopt=str(tmp_path / "old"))
+
+    table = reopened(spark, tmp_path)
+    for name in ("new", "newer"):
+        ((year, bucket),) = table.upsert(frame(spark, [(2024, 7, name)], "year long, code long, name string"))
+        assert tuples(table.read()) == sorted([*rows[:7], (2024, 7, name), *rows[8:]])
+    assert table.read([(year, bucket)]).count() < 25 and table.read([(year,)]).count() == 100
+
+    for kept_seconds, folders in ((3600, 2), (0, 1)):
+        table.remove_replaced(kept_seconds)
+        assert [path.name for path in tmp_path.glob("table/data/*/*/bucket=*")] == [f"bucket={bucket}"] * folders
+    assert table.read().count() == 200
+
+
 def test_the_highest_id_follows_commits_without_another_scan(spark, table, tmp_path, monkeypatch):
     assert table.highest_serial() == 2
-    monkeypatch.delattr(Table, "read")
-    table.upsert(frame(spark, [(2024, 9, "d")], SCHEMA))
+    monkeypatch.delattr(Table, "read_with_layout")
+    table.commit(table.stage(frame(spark, [(2024, 9, "d")], SCHEMA)))
     assert reopened(spark, tmp_path).highest_serial() == 9
 
     staged = table.stage(frame(spark, [(2023, 30, "e")], SCHEMA))
