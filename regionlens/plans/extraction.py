@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,16 +13,21 @@ from regionlens.functions.labels import json_file_name
 from regionlens.functions.times import iso_time
 from regionlens.model.tables import RawRecords
 from regionlens.runtime.actions import run_together
-from regionlens.runtime.scratch import materialize
-from regionlens.schemas import DATASETS, LONG, VINTAGE
-from regionlens.sources.payloads import OK, raw_records, with_outcome
+from regionlens.runtime.scratch import counted_table, materialize
+from regionlens.schemas import DATASETS, VINTAGE
+from regionlens.sources.payloads import OK, raw_records, with_outcome, with_payload
 from regionlens.sources.raw_zone import BUNDLE_PREFIX, RawZone
 from regionlens.sources.service import Service, request_step
 
 
 def fetch(runs: DataFrame, service: Service, zone: RawZone) -> DataFrame:
-    """The landed responses to the runs' requests. Only those not landed before are asked for."""
-    zone.responses.add(service.answer(zone.responses.missing(service.requests(runs))))
+    """The landed responses to the runs' requests. Only those not landed before are asked for.
+
+    They land in chunks, each committed by itself, so a failure costs only the chunk in progress.
+    """
+    pending = zone.responses.missing(service.requests(runs))
+    for chunk in _chunks(pending, service.transport.requests_per_landing):
+        zone.responses.append(service.answer(chunk))
     return _landed_responses(runs, zone)
 
 
@@ -29,8 +35,11 @@ def extract(runs: DataFrame, service: Service, zone: RawZone) -> DataFrame:
     """Fetch and land the runs, and return them with the ``failed_dataset`` that ended each.
 
     A run ends at its first failed request. Its payloads up to there become snapshots, and only a
-    run without a failure becomes a bundle. One run's failure affects no other.
+    run without a failure becomes a bundle. One run's failure affects no other. A run that the zone
+    knows keeps the start time and the years of its first attempt.
     """
+    zone.runs.add(runs)
+    runs = zone.runs.read().join(runs, "run_id", "left_semi")
     responses = fetch(runs, service, zone).withColumn("step", request_step())
     failures = (
         with_outcome(responses)
@@ -64,14 +73,25 @@ def extracted_records(outcomes: DataFrame, zone: RawZone) -> RawRecords:
 
 def bundle_accounts(outcomes: DataFrame, zone: RawZone) -> DataFrame:
     """Each run with the name of its saved bundle and the number of records in each payload."""
-    sizes = {
-        f"n_{dataset}": F.zeroifnull(F.array_size(elements(F.col(dataset)))).cast(LONG)
-        for dataset in DATASETS
-    }
-    saved = zone.bundles.read().withColumns(sizes)
-    return outcomes.join(saved, "run_id", "left").select(
-        "run_id", *VINTAGE, "failed_dataset", "bundle_name", *sizes
+    bundle, size = ["run_id", "bundle_name"], F.zeroifnull(F.array_size(elements(F.col("payload"))))
+    saved = (
+        with_payload(zone.bundles.read().unpivot(bundle, list(DATASETS), "dataset", "body"))
+        .select(*bundle, F.concat(F.lit("n_"), "dataset").alias("name"), size.alias("size"))
+        .groupBy(bundle)
+        .pivot("name", [f"n_{dataset}" for dataset in DATASETS])
+        .sum("size")
     )
+    return outcomes.select("run_id", *VINTAGE, "failed_dataset").join(saved, "run_id", "left")
+
+
+def _chunks(requests: DataFrame, size: int | None) -> list[DataFrame]:
+    if size is None:
+        return [requests]
+    requests, total = counted_table(requests)
+    count = math.ceil(total / size)
+    chunk = F.pmod(F.xxhash64("run_id"), F.lit(max(count, 1)))
+    dealt = materialize(requests.withColumn("chunk", chunk).repartition("chunk"), ["chunk"])
+    return [dealt.where(F.col("chunk") == number).drop("chunk") for number in range(count)]
 
 
 def _landed_responses(runs: DataFrame, zone: RawZone) -> DataFrame:
@@ -95,7 +115,7 @@ def _bundles(runs: DataFrame, responses: DataFrame) -> DataFrame:
         .select(
             "run_id",
             json_file_name(F.lit(BUNDLE_PREFIX), time=started).alias("bundle_name"),
-            *(F.parse_json(dataset).alias(dataset) for dataset in DATASETS),
+            *DATASETS,
             F.struct(iso_time(started).alias("executado_em"), *VINTAGE).alias("metadata"),
         )
     )

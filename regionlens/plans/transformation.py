@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,35 +14,50 @@ from regionlens.clustering.profiles import rank_and_cluster
 from regionlens.model.dimensions import clean_regions, clean_states
 from regionlens.model.facts import extract_facts
 from regionlens.model.tables import RawRecords, Tables
+from regionlens.model.views import file_indicators
 from regionlens.reports.exports import Export, export_table
 from regionlens.reports.layout import ROW_ID
 from regionlens.runtime.actions import run_together
-from regionlens.runtime.scratch import materialize
+from regionlens.runtime.scratch import counted_table, materialize
 from regionlens.schemas import VINTAGE
 
 # The two records that a fact was made from.
 SOURCE_COLUMNS = ["pop_record", "gdp_record"]
+REPORTED_NAME = "_reported_name"
 
 
-def transform(raw: RawRecords, kmeans: KMeans = KMeans()) -> Tables:
-    """The three tables of each extract in ``raw``, computed once for all later steps.
+class Transformed(NamedTuple):
+    """Clean regions, states and facts, and the analytic table that joins them."""
 
-    Facts are ranked and clustered within their extract. A state that is reported twice has a
-    fact for every pair of its figures, and need not be in the state list.
+    tables: Tables
+    indicators: DataFrame
+
+
+def profiled_facts(raw: RawRecords, kmeans: KMeans = KMeans()) -> DataFrame:
+    """The facts of each extract in ``raw``, ranked and clustered within it.
+
+    A state that is reported twice has a fact for every pair of its figures, and need not be in the
+    state list.
     """
+    columns = [*raw.group, *SOURCE_COLUMNS, "codigo_estado", "nome_estado", *VINTAGE, *MEASURES]
+    pairs = extract_facts(raw).select(*columns, F.monotonically_increasing_id().alias(ROW_ID))
+    pairs, size = counted_table(pairs)
+    return rank_and_cluster(pairs, raw.group or VINTAGE, kmeans, size=size)
 
-    def facts() -> DataFrame:
-        columns = [*raw.group, *SOURCE_COLUMNS, "codigo_estado", "nome_estado", *VINTAGE, *MEASURES]
-        pairs = extract_facts(raw).select(*columns, F.monotonically_increasing_id().alias(ROW_ID))
-        return materialize(rank_and_cluster(materialize(pairs), raw.group or VINTAGE, kmeans))
 
-    tables = run_together(
+def transform(raw: RawRecords, kmeans: KMeans = KMeans()) -> Transformed:
+    """The three tables of each extract and their join, computed once for all later steps."""
+    regions, states, facts = run_together(
         raw.regions.sparkSession,
         lambda: materialize(clean_regions(raw.regions, raw.group).drop("record_id")),
         lambda: materialize(clean_states(raw.states, raw.group).drop("record_id")),
-        facts,
+        lambda: profiled_facts(raw, kmeans),
     )
-    return Tables(*tables, raw.group)
+    # The join keeps every fact once, so one stored copy serves as both tables.
+    renamed = facts.withColumnRenamed("nome_estado", REPORTED_NAME)
+    joined = materialize(file_indicators(Tables(regions, states, renamed, raw.group)))
+    facts = joined.select(renamed.columns).toDF(*facts.columns)
+    return Transformed(Tables(regions, states, facts, raw.group), joined.drop(REPORTED_NAME))
 
 
 def write_processed(tables: Tables, folder: str) -> list[Export]:

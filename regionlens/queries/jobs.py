@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionlens.plans import routes
 from regionlens.plans.analysis import analyse
+from regionlens.plans.extraction import extract
 from regionlens.plans.folders import Folders
 from regionlens.plans.transformation import transform, write_processed
 from regionlens.queries.extraction import recorded_service
@@ -15,9 +16,14 @@ from regionlens.reports.regional import regional_indicators, regional_report
 from regionlens.runtime.scratch import new_folder
 from regionlens.schemas import VINTAGE
 from regionlens.sources.bundles import bundle_records
+from regionlens.sources.json_files import read_bundle_files
+from regionlens.sources.raw_zone import RawZone
 from regionlens.sources.tables import read_raw_records, read_stored_tables, read_table
 from regionlens.warehouse.store import Warehouse
 
+# The records of a payload or bundle are numbered by their place in its list.
+LIST_PLACES = {"pop_record": "pop_pos", "gdp_record": "gdp_pos"}
+
 
 def run_extract_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every run from the service to its own reports, and return the regional ones."""
@@ -48,11 +54,19 @@ def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_bundles(spark: SparkSession, data_dir: str, write_csv: bool = True) -> DataFrame:
     """Turn each bundle into its own three tables, and return the ranked and profiled facts."""
-    tables = transform(bundle_records(read_table(spark, data_dir, "raw_bundles")))
+    tables, _ = transform(bundle_records(read_table(spark, data_dir, "raw_bundles")))
     if write_csv:
         write_processed(tables, _new_folders(spark).processed)
-    places = {"pop_record": "pop_pos", "gdp_record": "gdp_pos"}
-    return tables.facts.drop(ROW_ID).withColumnsRenamed(places)
+    return tables.facts.drop(ROW_ID).withColumnsRenamed(LIST_PLACES)
+
+
+def transform_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every run, then rebuild its tables from the raw zone alone; return their join."""
+    runs, folders = read_table(spark, data_dir, "extract_runs"), _new_folders(spark)
+    extract(runs, recorded_service(spark, data_dir), RawZone(spark, folders.raw))
+    tables, indicators = transform(read_bundle_files(spark, folders.raw))
+    write_processed(tables, folders.processed)
+    return indicators.drop(ROW_ID, "id_estado", "sigla_regiao").withColumnsRenamed(LIST_PLACES)
 
 
 def _new_folders(spark: SparkSession) -> Folders:

@@ -3,7 +3,7 @@
 from regionlens.queries import common_sql as sql
 from regionlens.queries.extraction_sql import SNAPSHOT_REGIONS, SNAPSHOT_STATES
 
-REGIONS_OF_EACH_RUN = f"""
+_INDICATORS_OF_EACH_RUN = f"""(
     WITH payloads AS (
         SELECT run_id, response_id
         FROM {sql.FIRST_RESPONSES}
@@ -14,17 +14,31 @@ REGIONS_OF_EACH_RUN = f"""
     states AS (FROM ({SNAPSHOT_STATES}) s JOIN payloads USING (response_id)),
     regions AS (FROM ({SNAPSHOT_REGIONS}) r JOIN payloads USING (response_id)),
     pairs AS (
-        SELECT run_id, codigo_estado AS id_estado, p.amount AS populacao, g.amount AS pib_mil_reais
+        SELECT run_id, codigo_estado AS id_estado, p.amount AS populacao, g.amount AS pib_mil_reais,
+               p.pos AS pop_pos, g.pos AS gdp_pos
         FROM observations p JOIN observations g USING (run_id, codigo_estado)
         WHERE p.dataset = 'populacao' AND g.dataset = 'pib'
     )
-    SELECT run_id, ano_populacao, ano_pib, id_regiao, sigla_regiao, nome_regiao,
-           sum(populacao) AS populacao, sum(pib_mil_reais) AS pib_mil_reais,
-           avg({sql.RATIO}) AS pib_per_capita_medio, count(*) AS quantidade_estados
+    SELECT pairs.*, ano_populacao, ano_pib, {sql.RATIO} AS pib_per_capita, sigla, nome_estado,
+           id_regiao, sigla_regiao, nome_regiao
     FROM pairs
     JOIN extract_runs USING (run_id)
-    JOIN states USING (run_id, id_estado)
+    LEFT JOIN states USING (run_id, id_estado)
     LEFT JOIN regions USING (run_id, id_regiao)
+)"""
+
+RANKED_FACTS_OF_EACH_RUN = f"""
+    SELECT run_id, pop_pos, gdp_pos, id_estado AS codigo_estado, ano_populacao, ano_pib, populacao,
+           pib_mil_reais, pib_per_capita, {sql.rank("run_id")} AS ranking_pib_per_capita, sigla,
+           nome_estado, id_regiao, nome_regiao
+    FROM {_INDICATORS_OF_EACH_RUN}
+"""
+
+REGIONS_OF_EACH_RUN = f"""
+    SELECT run_id, ano_populacao, ano_pib, id_regiao, sigla_regiao, nome_regiao,
+           sum(populacao) AS populacao, sum(pib_mil_reais) AS pib_mil_reais,
+           avg(pib_per_capita) AS pib_per_capita_medio, count(*) AS quantidade_estados
+    FROM {_INDICATORS_OF_EACH_RUN}
     WHERE id_regiao IS NOT NULL
     GROUP BY run_id, ano_populacao, ano_pib, id_regiao, sigla_regiao, nome_regiao
 """

@@ -1,4 +1,4 @@
-"""The task-side half of fetching: plain GET requests, one at a time."""
+"""The task-side half of fetching: plain GET requests, one at a time over kept connections."""
 
 from __future__ import annotations
 
@@ -7,16 +7,20 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from urllib.parse import urljoin, urlsplit
 
 import pyarrow as pa
 
 Answer = tuple[int | None, str | None]
 Get = Callable[[str, float], Answer]
 
+HEADERS = {"Accept": "application/json"}
+REDIRECTS = (301, 302, 303, 307, 308)
+
 
 def http_get(url: str, timeout_seconds: float) -> Answer:
     """The status and body of one request, or two Nones if no complete answer came."""
-    request = urllib.request.Request(url, headers={"Accept": "application/json"})
+    request = urllib.request.Request(url, headers=HEADERS)
     try:
         try:
             response = urllib.request.urlopen(request, timeout=timeout_seconds)
@@ -28,6 +32,39 @@ def http_get(url: str, timeout_seconds: float) -> Answer:
         return None, None
 
 
+class KeptConnections:
+    """Answers like :func:`http_get`, over one connection per host. Each task gets its own copy.
+
+    Redirects and proxies are left to that function.
+    """
+
+    def __init__(self) -> None:
+        self._idle: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __call__(self, url: str, timeout_seconds: float) -> Answer:
+        scheme, host, path, query, _ = urlsplit(url)
+        if scheme in urllib.request.getproxies():
+            return http_get(url, timeout_seconds)
+        kind = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
+        kept = self._idle.pop((scheme, host), None)
+        connection = kept or kind(host, timeout=timeout_seconds)
+        try:
+            connection.request("GET", f"{path}?{query}" if query else path, headers=HEADERS)
+            response = connection.getresponse()
+            body = response.read()
+        except (OSError, http.client.HTTPException) as error:
+            connection.close()
+            # A server may close an idle connection at any time; that is no answer to the request.
+            was_stale = kept and isinstance(error, ConnectionError)
+            return self(url, timeout_seconds) if was_stale else (None, None)
+        self._idle[scheme, host] = connection
+        if response.status in REDIRECTS:
+            moved = urljoin(url, response.getheader("Location"))
+            if moved != url and moved.startswith(("http:", "https:")):
+                return http_get(moved, timeout_seconds)
+        return response.status, body.decode("utf-8", errors="replace")
+
+
 def answer_requests(
     batches: Iterator[pa.RecordBatch], get: Get, timeout_seconds: float
 ) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,7 @@
-"""Archives that keep one JSON file per payload or bundle, as smaller collectors write them."""
+"""Saved payloads and bundles: in a raw zone, or one JSON file each as smaller collectors keep them.
+
+A folder with neither is refused, since the jobs would replace their output with empty tables.
+"""
 
 from __future__ import annotations
 
@@ -10,38 +13,50 @@ from regionlens.operators.rows import conform
 from regionlens.schemas import BUNDLE_METADATA, DATASETS, GDP, INT, RESPONSES, TEXT, TIME, record
 from regionlens.sources.bundles import with_vintage
 from regionlens.sources.payloads import raw_records
-from regionlens.sources.raw_zone import BUNDLE_PREFIX
+from regionlens.sources.raw_zone import BUNDLE_PREFIX, RawZone
 
 PAYLOAD_NAME = r"\A([a-z]+)_(?:(\d+)_)?(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json\z"
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files named like ``pib_2023_20250102_030405.json``, as a table of good responses."""
+    """A raw zone's snapshots, or files like ``pib_2023_20250102_030405.json``, as responses."""
+    payloads = RawZone(spark, folder).snapshots.read()
+    if payloads.isEmpty() and (payloads := _single_payloads(spark, folder)).isEmpty():
+        raise FileNotFoundError(f"no saved payload in {folder}")
+    return conform(payloads.withColumn("http_status", F.lit(200)), RESPONSES)
+
+
+def read_bundle_files(spark: SparkSession, folder: str) -> RawRecords:
+    """The records of a raw zone's bundles by ``run_id``, or of ``extract_all_*.json`` by name.
+
+    Payloads are read as text and parsed like responses, so one of any shape harms no other.
+    """
+    bundles, key = RawZone(spark, folder).bundles.read(), "run_id"
+    if bundles.isEmpty():
+        bundles, key = _single_bundles(spark, folder), "bundle_name"
+        if bundles.isEmpty():
+            raise FileNotFoundError(f"no saved bundle in {folder}")
+    year = F.when(F.col("dataset") == GDP, F.col("ano_pib")).otherwise(F.col("ano_populacao"))
+    kept = [key, "ano_populacao", "ano_pib"]
+    payloads = with_vintage(bundles).unpivot(kept, list(DATASETS), "dataset", "body")
+    return raw_records(payloads.withColumn("ano", year), [key])
+
+
+def _single_payloads(spark: SparkSession, folder: str) -> DataFrame:
     name = F.col("_metadata.file_name")
     pattern = f"{{{','.join(DATASETS)}}}_*.json"
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     fetched = F.regexp_replace(name, PAYLOAD_NAME, "$3-$4-$5 $6:$7:$8")
-    responses = files.where(name.rlike(PAYLOAD_NAME)).select(
+    return files.where(name.rlike(PAYLOAD_NAME)).select(
         F.xxhash64(name).alias("response_id"),
         F.regexp_extract(name, PAYLOAD_NAME, 1).alias("dataset"),
         F.regexp_extract(name, PAYLOAD_NAME, 2).try_cast(INT).alias("ano"),
-        F.lit(200).alias("http_status"),
         fetched.try_cast(TIME).alias("fetched_at"),
         F.col("value").alias("body"),
     )
-    return conform(responses, RESPONSES)
 
 
-def read_bundle_files(spark: SparkSession, folder: str) -> RawRecords:
-    """The records of files named ``extract_all_*.json``, grouped by ``bundle_name``.
-
-    Payloads are read as text and parsed like responses, so one of any shape harms no other.
-    """
+def _single_bundles(spark: SparkSession, folder: str) -> DataFrame:
     schema = record(**dict.fromkeys(DATASETS, TEXT), metadata=BUNDLE_METADATA)
-    pattern = f"{BUNDLE_PREFIX}_*.json"
-    files = spark.read.json(folder, schema, multiLine=True, pathGlobFilter=pattern)
-    bundles = with_vintage(files.withColumn("bundle_name", F.col("_metadata.file_name")))
-    year = F.when(F.col("dataset") == GDP, F.col("ano_pib")).otherwise(F.col("ano_populacao"))
-    kept = ["bundle_name", "ano_populacao", "ano_pib"]
-    payloads = bundles.unpivot(kept, list(DATASETS), "dataset", "body").withColumn("ano", year)
-    return raw_records(payloads, ["bundle_name"])
+    files = spark.read.json(folder, schema, multiLine=True, pathGlobFilter=f"{BUNDLE_PREFIX}_*.json")
+    return files.withColumn("bundle_name", F.col("_metadata.file_name"))

@@ -12,11 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.functions import json_values
+from regionlens.functions import json_values, oversized_json
 from regionlens.model.tables import RawRecords
 from regionlens.operators.rows import with_computed
+from regionlens.runtime.shipping import ship_with_tasks
 from regionlens.schemas import GDP, POPULATION, REGIONS, STATES, TEXT
 
+ship_with_tasks(oversized_json)
+
 FEEDS = [POPULATION, GDP]
 
 # The service's keys. Those of observations must match in case, those of localities need not.
@@ -29,7 +32,11 @@ OK = "ok"
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
-    """Have the session parse objects that repeat a key, which JSON allows; the last one counts."""
+    """Have the session parse objects that repeat a key, which JSON allows; the last one counts.
+
+    Spark has only this switch for it, and reads it when a query runs. So it stays on in a session
+    that has parsed payloads. It changes nothing for JSON that Spark accepted before.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -47,7 +54,9 @@ def outcome(is_json: Column, no_answer: str = "timeout") -> Column:
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome``."""
     accept_repeated_keys(responses.sparkSession)
-    return with_computed(responses, outcome=outcome(json_values.is_valid_json(F.col("body"))))
+    parsed = with_computed(responses, _parsed=json_values.is_valid_json(F.col("body")))
+    is_json = F.col("_parsed") | _second_parse(~F.col("_parsed")).isNotNull()
+    return with_computed(parsed, outcome=outcome(is_json)).drop("_parsed")
 
 
 def answered(responses: DataFrame, *datasets: str) -> DataFrame:
@@ -64,6 +73,7 @@ def with_payload(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("_sealed", json_values.sealed_with_number_text(body))
         .withColumn("payload", json_values.unsealed(F.col("_sealed"), body))
+        .withColumn("payload", F.coalesce("payload", _second_parse(F.isnull("payload"))))
         .drop("body", "_sealed")
     )
 
@@ -110,3 +120,10 @@ def raw_records(responses: DataFrame, group: Sequence[str]) -> RawRecords:
     """The records of responses among which each ``group`` has at most one per dataset."""
     datasets = (REGIONS, STATES, POPULATION, GDP)
     return RawRecords(*(dataset_records(responses, name, group) for name in datasets), group)
+
+
+def _second_parse(refused: Column) -> Column:
+    """The value of a ``refused`` body that is valid after all. Only such bodies reach Python."""
+    doubtful = refused & (F.octet_length("body") > oversized_json.SMALLEST_BYTES)
+    rewrite = F.arrow_udf(oversized_json.rewrite_bodies, TEXT)
+    return F.try_parse_json(rewrite(F.when(doubtful, F.col("body"))))

@@ -15,7 +15,6 @@ from regionlens.functions.times import month_number
 from regionlens.operators.rows import no_rows
 from regionlens.runtime.files import SharedPath
 from regionlens.schemas import DATASETS, INT, LONG, TEXT, TIME, record
-from regionlens.sources.payloads import accept_repeated_keys
 
 BUNDLE_PREFIX = "extract_all"
 MONTH = "month"
@@ -29,12 +28,8 @@ SNAPSHOTS = record(
     snapshot_name=TEXT,
     body=TEXT,
 )
-SAVED_BUNDLES = record(
-    run_id=LONG,
-    bundle_name=TEXT,
-    **dict.fromkeys(DATASETS, T.VariantType()),
-    metadata=schemas.BUNDLE_METADATA,
-)
+BUNDLE_HEAD = record(run_id=LONG, bundle_name=TEXT, metadata=schemas.BUNDLE_METADATA)
+SAVED_BUNDLES = T.StructType([*BUNDLE_HEAD, *record(**dict.fromkeys(DATASETS, TEXT))])
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -75,10 +70,17 @@ class Archive:
 
     def add(self, rows: DataFrame) -> None:
         """Append the rows whose key is new."""
-        new, folders = self.missing(rows).select(self.schema.names), list(self.partition_by)
+        self.append(self.missing(rows))
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows whose keys are known to be missing."""
+        new, folders = rows.select(self.schema.names), list(self.partition_by)
         if self.dated_by:
             new, folders = new.withColumn(MONTH, self._month()), [*folders, MONTH]
-        new.write.save(self.folder, self.file_format, "append", folders, **JSON_OPTIONS)
+        self._write(new, folders)
+
+    def _write(self, rows: DataFrame, folders: list[str]) -> None:
+        rows.write.save(self.folder, self.file_format, "append", folders, **JSON_OPTIONS)
 
     def _exists(self) -> bool:
         return SharedPath(self.spark, self.folder).exists()
@@ -91,16 +93,42 @@ class Archive:
         return F.zeroifnull(month_number(F.col(self.dated_by)))
 
 
+class _BundleArchive(Archive):
+    """JSON lines that hold each payload as it was sent, digit for digit.
+
+    A payload's tabs and line breaks, which can only be white space, become spaces, and tabs set it
+    off. So it is read back as text, without a parser that would respell or refuse anything.
+    """
+
+    def _write(self, rows: DataFrame, folders: list[str]) -> None:
+        parts = [F.regexp_replace(F.to_json(F.struct(BUNDLE_HEAD.names)), r"\}\z", "")]
+        for dataset in DATASETS:
+            payload = F.regexp_replace(dataset, r"[\t\r\n]", " ")
+            parts += [F.lit(f',"{dataset}":'), payload]
+        line = F.concat_ws("\t", *parts, F.lit("}"))
+        rows.select(line, *folders).write.save(self.folder, "text", "append", folders)
+        SharedPath(self.spark, self.folder).change_suffixes("*/part-*", ".txt", ".json")
+
+    def _scan(self) -> DataFrame:
+        lines = self.spark.read.schema(record(value=TEXT, **{MONTH: INT})).text(self.folder)
+        parts = F.col("parts")
+        head = F.from_json(F.concat(parts[0], F.lit("}")), BUNDLE_HEAD).alias("head")
+        payloads = [F.get(parts, 2 * n).alias(dataset) for n, dataset in enumerate(DATASETS, 1)]
+        split = lines.withColumn("parts", F.split("value", "\t")).select(head, *payloads, MONTH)
+        return split.select("head.*", *DATASETS, MONTH)
+
+
 class RawZone:
-    """Three archives under one folder.
+    """Four archives under one folder.
 
-    ``responses`` has the answer to every request, failed ones included. ``snapshots`` has the
-    payloads as JSON Lines, apart by dataset. ``bundles`` has a JSON line per complete run. Many
-    payloads share a file, because a file for each would swamp any file system's listing.
+    ``runs`` has each run as it was first started, and ``responses`` the answer to every request,
+    failed ones included. ``snapshots`` has the payloads as JSON Lines, apart by dataset.
+    ``bundles`` has a JSON line per complete run. Many payloads share a file, because a file for
+    each would swamp any file system's listing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        accept_repeated_keys(spark)
+        self.runs = Archive(spark, f"{folder}/runs", schemas.RUNS, ["run_id"], "parquet")
         self.responses = Archive(
             spark, f"{folder}/responses", schemas.RESPONSES, ["run_id", "dataset"], "parquet"
         )
@@ -112,7 +140,7 @@ class RawZone:
             dated_by="fetched_at",
             partition_by=["dataset"],
         )
-        self.bundles = Archive(
+        self.bundles = _BundleArchive(
             spark, f"{folder}/bundles", SAVED_BUNDLES, ["run_id"], dated_by="metadata.executado_em"
         )
 

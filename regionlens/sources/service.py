@@ -27,7 +27,12 @@ ANSWER_COLUMNS = ["http_status", "fetched_at", "body"]
 
 
 class Transport(Protocol):
-    """Whatever can answer a table of requests."""
+    """Whatever can answer a table of requests.
+
+    Answers are landed after about every ``requests_per_landing``, or with None all at once.
+    """
+
+    requests_per_landing: int | None
 
     def send(self, requests: DataFrame, timeout_seconds: float, max_concurrent: int) -> DataFrame:
         """Every request once, with ``response_id`` and the answer's columns, null if none came."""
@@ -37,7 +42,8 @@ class Transport(Protocol):
 class HttpTransport:
     """Requests sent by the executors, each once and without retry."""
 
-    get: http_client.Get = http_client.http_get
+    get: http_client.Get = field(default_factory=http_client.KeptConnections)
+    requests_per_landing: int = 2_000
 
     def send(self, requests: DataFrame, timeout_seconds: float, max_concurrent: int) -> DataFrame:
         """The requests with the service's answers. A request has the same id in every attempt."""
@@ -64,6 +70,7 @@ class RecordedTransport:
 
     responses: DataFrame
     match_on: Sequence[str] = ("run_id", "dataset")
+    requests_per_landing: None = None
 
     def send(self, requests: DataFrame, timeout_seconds: float, max_concurrent: int) -> DataFrame:
         """The requests with their recorded answers."""

@@ -1,22 +1,25 @@
 """Fetching and landing. No test opens a connection; the service's answers are made up."""
 
+import http.client
 import io
 import json
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
+from regionlens import cli
 from regionlens.plans import routes
-from regionlens.plans.extraction import extract
+from regionlens.plans.extraction import extract, fetch
 from regionlens.plans.folders import Folders
 from regionlens.schemas import RESPONSES, RUNS
-from regionlens.sources.http_client import http_get
+from regionlens.sources.http_client import KeptConnections, http_get
 from regionlens.sources.raw_zone import RawZone
-from regionlens.sources.service import HttpTransport, Service
+from regionlens.sources.service import HttpTransport, RecordedTransport, Service
 from tests.support import worked_example
-from tests.support.tables import frame, tuples
+from tests.support.tables import csv_rows, frame, tuples
 
 STARTED = datetime(2025, 5, 6, 7, 8, 9, 10)
 ADDRESS = "https://stats.example"
@@ -80,6 +83,50 @@ def test_a_run_ends_at_its_first_failure_and_a_restart_asks_nothing_again(spark,
     ]
 
 
+def test_a_run_that_is_resumed_in_the_next_month_has_one_bundle(spark, tmp_path):
+    service, zone = example_service(tmp_path / "log", max_concurrent=1), RawZone(spark, str(tmp_path))
+    for started in (datetime(2025, 1, 31), datetime(2025, 2, 1)):
+        extract(frame(spark, [(1, started, 2024, 2023)], RUNS), service, zone)
+    assert tuples(zone.bundles.read(), "bundle_name") == [("extract_all_20250131_000000.json",)]
+
+
+def test_a_stopped_fetch_keeps_the_chunks_that_have_landed(spark, tmp_path, monkeypatch):
+    runs = frame(spark, [(number, STARTED, 2024, 2023) for number in range(8)], RUNS)
+    service, zone = example_service(tmp_path / "log", max_concurrent=1), RawZone(spark, str(tmp_path))
+    service = replace(service, transport=replace(service.transport, requests_per_landing=16))
+    answers = iter([Service.answer])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Service, "answer", lambda *arguments: next(answers)(*arguments))
+        fetch(runs, service, zone)
+    assert 0 < zone.responses.read().count() < 32
+    assert fetch(runs, service, zone).count() == len((tmp_path / "log").read_text().splitlines()) == 32
+
+
+def test_what_was_extracted_is_transformed_and_replayed_digit_for_digit(spark, runs, tmp_path):
+    bodies = {
+        "populacao": '[\r\n\t{"D1C": 1, "V": 2}]',
+        "pib": '{"D1C": 1, "V": 10.50}',
+        "estados": json.dumps('[{"id": 1, "sigla": "A", "nome": "Only text"}]'),
+        "regioes": "null",
+    }
+    years = {"populacao": 2024, "pib": 2023}
+    recorded = [
+        (number, 1, dataset, years.get(dataset), ADDRESS, 200, STARTED, body)
+        for number, (dataset, body) in enumerate(bodies.items())
+    ]
+    service = Service(ADDRESS, RecordedTransport(frame(spark, recorded, RESPONSES)))
+    extract(runs, service, RawZone(spark, str(tmp_path / "raw")))
+    (tmp_path / "empty").mkdir()
+
+    for command, table in (("transform", "processed/fato_indicadores"), ("replay", "exports/replayed_facts")):
+        cli.main([command, str(tmp_path), str(tmp_path / "raw")])
+        with pytest.raises(FileNotFoundError, match="no saved"):
+            cli.main([command, str(tmp_path), str(tmp_path / "empty")])
+        (fact,) = csv_rows(tmp_path / table)
+        assert (fact["populacao"], fact["pib_mil_reais"]) == ("2.0", "1050.0")
+    assert csv_rows(tmp_path / "processed" / "dim_estado") == []
+
+
 def test_a_landing_reads_only_the_snapshots_of_its_own_months(spark, tmp_path):
     def responses(*months):
         rows = [(n, 1, "pib", 2023, ADDRESS, 200, datetime(2025, n, 1), "[]") for n in months]
@@ -135,3 +182,33 @@ def test_a_get_is_tried_once_and_never_raises(monkeypatch, reaction, answer):
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert http_get(ADDRESS, 30) == answer
     assert calls == [(ADDRESS, "application/json", 30)]
+
+
+def test_a_connection_is_kept_until_the_server_drops_it(monkeypatch):
+    reactions = iter([Page(b"1"), Page(b"2"), ConnectionResetError(), Page(b"3"), TimeoutError()])
+    opened = []
+
+    class Connection:
+        def __init__(self, host, timeout):
+            opened.append([host])
+
+        def request(self, method, target, headers):
+            opened[-1].append(target)
+
+        def getresponse(self):
+            if isinstance(reaction := next(reactions), Exception):
+                raise reaction
+            return reaction
+
+        def close(self):
+            opened[-1].append("closed")
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    get = KeptConnections()
+    answers = [get(f"{ADDRESS}/{name}", 30) for name in ("a?x=1", "b", "c", "d")]
+    assert answers == [(200, "1"), (200, "2"), (200, "3"), (None, None)]
+    assert opened == [
+        ["stats.example", "/a?x=1", "/b", "/c", "closed"],
+        ["stats.example", "/c", "/d", "closed"],
+    ]

@@ -35,6 +35,16 @@ def test_only_one_strict_json_value_is_valid(spark):
     assert outcomes == ["ok"] * len(valid) + ["invalid_json"] * len(invalid)
 
 
+def test_a_body_beyond_the_limits_of_sparks_parser_keeps_its_records(spark):
+    fields = [f'"deep": {"[" * 1100}{"]" * 1100}', f'"long": {"1" * 1100}', f'"{"k" * 60_000}": 1']
+    valid = [f'[7, {{"D1C": 1, "V": 10.50, {field}}}, {{"D1C": [2], "V": 6}}]' for field in fields]
+    bodies = responses(spark, *valid, *(body[:-1] for body in valid), valid[0].replace("7", "NaN"))
+    outcomes = [outcome for _, outcome in tuples(payloads.with_outcome(bodies), "response_id", "outcome")]
+    assert outcomes == ["ok"] * 3 + ["invalid_json"] * 4
+    records = readable_observations(payloads.observation_records(bodies))
+    assert tuples(records, "response_id", "pos", "amount") == [(n, 1, 1050) for n in range(3)]
+
+
 def test_other_elements_keep_their_places_and_cost_no_record(spark):
     body = '[7, null, {"D1C": 1, "V": "5"}, "{}", [{"D1C": 2, "V": 6}], {"D1C": 3, "V": 7}]'
     assert amounts(spark, body) == [(2, 1, 5), (5, 3, 7)]
@@ -98,7 +108,7 @@ def test_a_folder_of_bundle_files_can_be_transformed(spark, tmp_path):
     (tmp_path / "extract_all_1.json").write_text(json.dumps(whole, indent=2))
     (tmp_path / "extract_all_2.json").write_text(json.dumps(loose))
     (tmp_path / "extract_all_3.json").write_text('{"populacao": [')
-    tables = transform(read_bundle_files(spark, str(tmp_path)))
+    tables, _ = transform(read_bundle_files(spark, str(tmp_path)))
     assert tuples(tables.facts.groupBy("bundle_name", "ano_populacao", "ano_pib").count()) == [
         ("extract_all_1.json", 2022, 2020, 8),
         ("extract_all_2.json", 2024, 2023, 1),

@@ -8,11 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
-from regionlens.clustering import kmeans
 from regionlens.runtime import scratch
 from regionlens.runtime.actions import run_together
 from regionlens.runtime.files import SharedPath
-from regionlens.sources import service
+from regionlens.sources import payloads, service
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -49,7 +48,14 @@ def test_actions_inherit_the_callers_properties_and_all_end_before_a_failure(spa
     assert seen == ["statistics"]
 
 
-@pytest.mark.parametrize("shipped", [kmeans.Task, service.http_client.answer_requests])
+@pytest.mark.parametrize(
+    "shipped",
+    [
+        payloads.oversized_json.rewrite_bodies,
+        service.http_client.answer_requests,
+        service.HttpTransport().get,
+    ],
+)
 def test_task_side_code_loads_where_the_library_is_not_installed(shipped):
     load = "import pickle, sys; sys.modules['regionlens'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
