@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionlens.functions.times import now
 from regionlens.plans import routes
-from regionlens.plans.analysis import analyse
+from regionlens.plans.analysis import analyse, analyse_published
 from regionlens.plans.folders import Folders
 from regionlens.plans.replay import replay
 from regionlens.plans.transformation import transform, write_processed
@@ -104,17 +104,17 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("inboxes", nargs=2, help="folders where population and GDP files arrive")
     follow.add_argument("--once", action="store_true", help="stop when nothing more has arrived")
 
-    add_job(_transform).add_argument("archive", help="folder with extract_all_*.json files")
-    add_job(_replay).add_argument("archive", help="folder with a JSON file for each payload")
+    add_job(_transform).add_argument("archive", help="raw zone, or extract_all_*.json files")
+    add_job(_replay).add_argument("archive", help="raw zone, or a JSON file for each payload")
     add_job(_reprofile)
-    add_job(_analyse)
+    add_job(_analyse).add_argument("--jdbc-url", help="read this database, not the warehouse")
 
     query = add(_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data", help="folder of Parquet tables")
 
     sql = add(_sql)
-    sql.add_argument("warehouse")
+    sql.add_argument("warehouse", help="folder of a warehouse, or JDBC URL of a published one")
     sql.add_argument("statement")
 
     for command in (query, sql):
@@ -138,8 +138,7 @@ def _run(options: argparse.Namespace) -> None:
         raw = read_raw_records(spark, options.data)
         result = routes.run(raw, folders, load_id=str(run_id), **settings)
     if options.jdbc_url:
-        login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-        publish(result.tables, Database(spark, options.jdbc_url, login))
+        publish(result.tables, _database(spark, options.jdbc_url))
     _announce(result.exports.values())
 
 
@@ -162,13 +161,13 @@ def _follow(options: argparse.Namespace) -> None:
 
 
 def _transform(options: argparse.Namespace) -> None:
-    """Turn an archive of bundle files into processed tables."""
-    tables = transform(read_bundle_files(get_session("regionlens transform"), options.archive))
+    """Turn saved bundles into processed tables."""
+    tables, _ = transform(read_bundle_files(get_session("regionlens transform"), options.archive))
     _announce(write_processed(tables, options.out.processed))
 
 
 def _replay(options: argparse.Namespace) -> None:
-    """Rebuild the ranked facts of every vintage from an archive of payload files."""
+    """Rebuild the ranked facts of every vintage from saved payloads."""
     archive = read_payload_files(get_session("regionlens replay"), options.archive)
     facts = replay(archive, f"{options.out.warehouse}/{REPLAYED_FACTS}")
     _announce([export_table(facts, options.out.exports, REPLAYED_FACTS)])
@@ -182,8 +181,12 @@ def _reprofile(options: argparse.Namespace) -> None:
 
 def _analyse(options: argparse.Namespace) -> None:
     """Export the warehouse's overviews, reports and chart tables."""
-    warehouse = Warehouse(get_session("regionlens analyse"), options.out.warehouse)
-    _announce(analyse(warehouse.read(), options.out.exports).exports.values())
+    spark, folders = get_session("regionlens analyse"), options.out
+    if options.jdbc_url:
+        result = analyse_published(_database(spark, options.jdbc_url), folders.exports)
+    else:
+        result = analyse(Warehouse(spark, folders.warehouse).read(), folders.exports)
+    _announce(result.exports.values())
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -193,9 +196,13 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run SQL on a warehouse."""
-    warehouse = Warehouse(get_session("regionlens sql"), options.warehouse)
-    _deliver(warehouse.sql(options.statement), options.save)
+    """Run Spark SQL on a warehouse, or a query in its own dialect on a database."""
+    spark = get_session("regionlens sql")
+    if options.warehouse.startswith("jdbc:"):
+        rows = _database(spark, options.warehouse).read_query(options.statement)
+    else:
+        rows = Warehouse(spark, options.warehouse).sql(options.statement)
+    _deliver(rows, options.save)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -204,6 +211,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _database(spark: SparkSession, url: str) -> Database:
+    login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
+    return Database(spark, url, login)
+
+
 def _run_id(options: argparse.Namespace) -> int:
     run_id = time.time_ns() // 1000 if options.run_id is None else options.run_id
     print(f"run id: {run_id}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import add
 
@@ -71,8 +71,8 @@ def key_usage(responses: DataFrame) -> DataFrame:
     )
 
 
-def bundle_faults(bundles: DataFrame) -> DataFrame:
-    """For each bundle, counts of what would make a strict load abort. Nothing is shuffled."""
+def bundle_faults(bundles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each bundle's columns ``keep``, and counts of what would make a strict load abort."""
 
     def count(dataset: str, test: Callable[[Column], Column]) -> Column:
         return F.zeroifnull(F.array_size(F.filter(dataset, test))).cast(LONG)
@@ -91,13 +91,20 @@ def bundle_faults(bundles: DataFrame) -> DataFrame:
 
     bad_regions = count(REGIONS, lambda region: listed(region) & bad(region["id"]))
     bad_states = count(STATES, lambda s: listed_state(s) & (bad(s["id"]) | bad(s["regiao"]["id"])))
-    faultless = F.expr("missing_payloads + bad_ids + fractional = 0")
     return bundles.select(
         "bundle_id",
+        *keep,
         reduce(add, (F.isnull(name).cast(LONG) for name in DATASETS)).alias("missing_payloads"),
         (bad_regions + bad_states).alias("bad_ids"),
         count(STATES, listed_state).alias("n_states"),
         count(POPULATION, readable).alias("n_populacao"),
         count(GDP, readable).alias("n_pib"),
         count(POPULATION, lambda o: ~is_whole(amount(o["v"])) & readable(o)).alias("fractional"),
-    ).withColumn("passed", faultless & (F.least("n_states", "n_populacao", "n_pib") > 0))
+    ).withColumn("passed", refusal_reason() == "")
+
+
+def refusal_reason() -> Column:
+    """What the counts of :func:`bundle_faults` hold against a bundle, joined by commas."""
+    present = [F.when(F.col(n) > 0, n) for n in ("missing_payloads", "bad_ids", "fractional")]
+    absent = [F.when(F.col(f"n_{n}") == 0, f"no_{n}") for n in ("states", POPULATION, GDP)]
+    return F.concat_ws(",", *present, *absent)

@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens import schemas
+from regionlens.clustering.features import MEASURES
+from regionlens.model.facts import RANK
 from regionlens.model.views import STATE_LABELS, warehouse_indicators
+from regionlens.operators.ordering import POSITION
+from regionlens.plans.analysis import analyse_published
+from regionlens.plans.bundle_load import load_archive
 from regionlens.plans.folders import Folders
 from regionlens.quality.moves import region_moves
+from regionlens.reports.exports import RANKING_REPORT
 from regionlens.reports.rankings import ranked_warehouse_view
 from regionlens.runtime.scratch import new_folder
 from regionlens.schemas import DEFAULT_VINTAGE, OLD_FACT_TABLE, VINTAGE
@@ -80,9 +86,17 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_table(spark, accounts)
 
 
+def load_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after all sound bundles are loaded, with the bundle that gave each fact."""
+    load = _new_load(spark, data_dir)
+    load_archive(load, read_table(spark, data_dir, "raw_bundles"))
+    return load.warehouse.facts.read()
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a load was stopped while writing facts and restarted a day later."""
-    load, raw = _new_load(spark, data_dir), read_raw_records(spark, data_dir)
+    load = replace(_new_load(spark, data_dir), gdp_as_written=True)
+    raw = read_raw_records(spark, data_dir)
     stop_inside_fact_write(load, raw)
     replace(load, time=RESTART_TIME).everything(raw)
     return load.warehouse.facts.read().select(OLD_FACT_TABLE.names)
@@ -148,7 +162,7 @@ def publish_to_database(
     Without a ``database``, one is made in this process's memory. Executors in other processes
     cannot see that one, so on a cluster pass one that they can reach.
     """
-    database = database or Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database = database or _own_database(spark)
     tables = read_stored_tables(spark, data_dir)
     older = tables.facts.where(F.col("ano_populacao") < DEFAULT_VINTAGE.ano_populacao)
     publish(tables.with_facts(older), database)
@@ -158,6 +172,24 @@ def publish_to_database(
     return published.select("id_fato", "id_estado", *STATE_LABELS, "nome_regiao", *figures)
 
 
+def analyse_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Publish to a database that enforces all constraints, and return the ranking made from it.
+
+    Without a ``database``, one is made that only this process sees, as in the query above.
+    """
+    database = database or _own_database(spark)
+    publish(read_stored_tables(spark, data_dir), database, strict=True)
+    ranking = analyse_published(database, new_folder(spark, "exports")).exports[RANKING_REPORT]
+    place = ["id_estado", *STATE_LABELS, "nome_regiao"]
+    return ranking.read_numbered().select(POSITION, "id_fato", *place, *VINTAGE, *MEASURES, RANK)
+
+
+def _own_database(spark: SparkSession) -> Database:
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 

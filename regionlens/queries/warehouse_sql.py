@@ -5,6 +5,8 @@ give a new fact a null ``id_fato`` and have no cluster columns.
 """
 
 from regionlens.queries import common_sql as sql
+from regionlens.queries.extraction_sql import BUNDLE_FAULTS
+from regionlens.queries.jobs_sql import BUNDLE_FACTS
 
 FACT_KEY = "id_estado, ano_populacao, ano_pib"
 
@@ -16,9 +18,19 @@ def _upserted(stored: str, accepted: str, key: str) -> str:
     )"""
 
 
-def _accepted_states(regions: str) -> str:
+def _accepted_regions(batch: str) -> str:
     return f"""(
-        WITH batch AS (SELECT * EXCLUDE (record_id) FROM {sql.STRICT_STATES})
+        WITH batch AS {batch}
+        FROM batch b
+        WHERE coalesce(length(sigla_regiao), 0) <= 10 AND length(nome_regiao) <= 100
+          AND NOT EXISTS (FROM (FROM batch UNION ALL FROM stored_regions) o
+                          WHERE o.nome_regiao = b.nome_regiao AND o.id_regiao <> b.id_regiao)
+    )"""
+
+
+def _accepted_states(regions: str, batch: str = sql.STRICT_STATES) -> str:
+    return f"""(
+        WITH batch AS (SELECT * EXCLUDE (record_id) FROM {batch})
         FROM batch b
         WHERE length(sigla) <= 8 AND length(nome_estado) <= 150
           AND (id_regiao IS NULL OR id_regiao IN (SELECT id_regiao FROM {regions}))
@@ -37,13 +49,15 @@ def _loaded_facts(batch: str, states: str, day: str) -> str:
     return _upserted("(SELECT *, 'kept' AS action FROM stored_facts) stored", accepted, FACT_KEY)
 
 
-_ACCEPTED_REGIONS = f"""(
-    WITH batch AS {sql.STRICT_REGIONS}
-    FROM batch b
-    WHERE coalesce(length(sigla_regiao), 0) <= 10 AND length(nome_regiao) <= 100
-      AND NOT EXISTS (FROM (FROM batch UNION ALL FROM stored_regions) o
-                      WHERE o.nome_regiao = b.nome_regiao AND o.id_regiao <> b.id_regiao)
-)"""
+def _newest_listed(dataset: str, columns: str, given: str) -> str:
+    return f"""(
+        SELECT {columns} FROM {sql.bundle_elements(dataset)} listed
+        WHERE bundle_id IN (FROM sound) AND e.id IS NOT NULL AND {given}
+        QUALIFY row_number() OVER (PARTITION BY {sql.code("e.id")} ORDER BY bundle_id DESC, pos) = 1
+    )"""
+
+
+_ACCEPTED_REGIONS = _accepted_regions(sql.STRICT_REGIONS)
 _NEW_REGIONS = _upserted("stored_regions", _ACCEPTED_REGIONS, "id_regiao")
 _NEW_STATES = _upserted("stored_states", _accepted_states(_NEW_REGIONS), "id_estado")
 _FACT_BATCH = f"""(
@@ -210,3 +224,55 @@ PUBLISHED_FACTS = f"""
            pib_mil_reais, data_carga
     FROM {sql.INDICATORS}
 """
+
+PUBLISHED_RANKING = f"""
+    WITH regions AS (
+        FROM stored_regions
+        QUALIFY count(*) OVER (PARTITION BY nome_regiao) = 1
+            AND coalesce(length(sigla_regiao), 0) <= 10 AND length(nome_regiao) <= 100
+    ),
+    states AS (
+        FROM stored_states
+        QUALIFY count(*) OVER (PARTITION BY sigla) = 1
+            AND length(sigla) <= 8 AND length(nome_estado) <= 150
+    ),
+    facts AS (FROM {sql.FACTS} QUALIFY id_fato = max(id_fato) OVER (PARTITION BY {FACT_KEY})),
+    ranked AS (
+        SELECT *, {sql.rank()} AS ranking_pib_per_capita
+        FROM facts JOIN states USING (id_estado) LEFT JOIN regions USING (id_regiao)
+    )
+    SELECT row_number() OVER (
+               ORDER BY ranking_pib_per_capita NULLS LAST, ranked.sigla, id_fato) AS sort_pos,
+           id_fato, id_estado, nullif(sigla, '') AS sigla, nullif(nome_estado, '') AS nome_estado,
+           nullif(nome_regiao, '') AS nome_regiao, ano_populacao, ano_pib, populacao, pib_mil_reais,
+           pib_per_capita, ranking_pib_per_capita
+    FROM ranked
+"""
+
+_BUNDLE_REGIONS = _newest_listed(
+    "regioes",
+    f"{sql.code('e.id')} AS id_regiao, e.sigla AS sigla_regiao, e.nome AS nome_regiao",
+    "e.nome <> ''",
+)
+_BUNDLE_STATES = _newest_listed(
+    "estados",
+    f"{sql.code('e.id')} AS id_estado, e.sigla, e.nome AS nome_estado, "
+    f"{sql.code('e.regiao.id')} AS id_regiao, pos AS record_id",
+    "e.nome <> '' AND e.sigla <> ''",
+)
+_BUNDLE_BATCH = f"""(
+    SELECT codigo_estado AS id_estado, ano_populacao, ano_pib,
+           CAST(populacao AS BIGINT) AS populacao, {sql.cents("pib_mil_reais")} AS pib_mil_reais,
+           {sql.cents("pib_per_capita")} AS pib_per_capita, ranking_pib_per_capita, bundle_id
+    FROM ({BUNDLE_FACTS})
+    WHERE bundle_id IN (FROM sound)
+    QUALIFY row_number() OVER (PARTITION BY codigo_estado, ano_populacao, ano_pib
+                               ORDER BY bundle_id DESC, pop_pos DESC, gdp_pos DESC) = 1
+)"""
+FACTS_OF_SOUND_BUNDLES = f"""
+    WITH sound AS (SELECT bundle_id FROM ({BUNDLE_FAULTS}) WHERE passed),
+    regions AS {_upserted("stored_regions", _accepted_regions(_BUNDLE_REGIONS), "id_regiao")},
+    states AS {_upserted("stored_states", _accepted_states("regions", _BUNDLE_STATES), "id_estado")}
+    SELECT {_MEASURES}, pib_per_capita, ranking_pib_per_capita, data_carga, bundle_id
+    FROM {_loaded_facts(_BUNDLE_BATCH, "states", "2025-07-01")}
+"""

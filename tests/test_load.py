@@ -2,15 +2,17 @@
 
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from regionlens.model.facts import with_per_capita
 from regionlens.operators.constraints import ConstraintViolation
-from regionlens.queries import jobs, streaming, streaming_sql, warehouse, warehouse_sql
+from regionlens.plans.bundle_load import load_archive
+from regionlens.queries import extraction_sql, jobs, streaming, streaming_sql, warehouse, warehouse_sql
 from regionlens.schemas import VINTAGE, Vintage
-from regionlens.sources.tables import read_raw_records
+from regionlens.sources.tables import read_raw_records, read_table
 from regionlens.warehouse.backfill import backfill
 from regionlens.warehouse.load import Account, Load, LoadRefused
 from regionlens.warehouse.recovery import stop_inside_fact_write
@@ -26,6 +28,7 @@ MONDAY, TUESDAY = datetime(2025, 6, 2), datetime(2025, 6, 3)
 FACT_LOADS = {
     warehouse.load_facts: warehouse_sql.LOADED_FACTS,
     warehouse.resume_stopped_load: warehouse_sql.FACTS_AFTER_RESTART,
+    warehouse.load_bundles: warehouse_sql.FACTS_OF_SOUND_BUNDLES,
     warehouse.backfill_vintages: warehouse_sql.BACKFILLED_FACTS,
     jobs.run_warehouse_route: warehouse_sql.LOADED_INDICATORS,
     streaming.stream_upsert_facts: streaming_sql.CURRENT_MEASURES,
@@ -105,6 +108,44 @@ def test_a_table_that_would_break_its_keys_is_not_committed(load, raw, tmp_path)
     assert load.warehouse.facts.read().count() == 2
 
 
+def test_an_id_that_two_vintages_share_is_refused(load, raw, tmp_path):
+    shared = [(7, 42, year, year - 1, 1, 1, None) for year in (2020, 2024)]
+    load.warehouse.start_from(write_tables(tmp_path, stored_facts=shared))
+    with pytest.raises(ConstraintViolation, match="fact_id_unique"):
+        load.everything(raw)
+    with pytest.raises(ConstraintViolation, match="fact_id_unique"):
+        backfill(load.warehouse, raw.population, raw.gdp, MONDAY, "june")
+    assert load.warehouse.facts.read().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "cents"), [(warehouse.resume_stopped_load, 45), (warehouse.load_facts, 46)]
+)
+def test_a_long_amount_is_rounded_from_its_digits_or_its_double(spark, tmp_path, query, cents):
+    gdp = [(1, 2023, MONDAY, "42", "", "8.234.567.890.123,4549")]
+    facts = query(spark, write_tables(tmp_path, **worked_example.make() | {"raw_gdp": gdp}))
+    assert tuples(facts, "pib_mil_reais") == [(Decimal(f"8234567890123.{cents}"),)]
+
+
+def test_the_account_reveals_a_commit_that_lost_rows(load, raw, monkeypatch):
+    table = load.warehouse.regions
+    commit = table.commit
+    monkeypatch.setattr(table, "commit", lambda staged, notes: commit(replace(staged, partitions=[]), notes))
+    assert load.regions(raw.regions) == Account(0, 5, 0, 0, rows_after=0)
+
+
+def test_unfit_bundles_are_set_aside_and_a_rerun_keeps_every_id(spark, load, odd_dir, tmp_path):
+    bundles, facts = read_table(spark, odd_dir, "raw_bundles"), []
+    for load_id in ("first", "second"):
+        accounts = load_archive(replace(load, load_id=load_id), bundles)
+        facts.append(tuples(load.warehouse.facts.read()))
+    assert facts[0] == facts[1] and accounts["facts"].updated == len(facts[0]) > 0
+    failed = run_sql(odd_dir, f"FROM ({extraction_sql.BUNDLE_FAULTS}) WHERE NOT passed")
+    aside = csv_rows(tmp_path / "processed" / "rejected" / "bundles")
+    assert sorted(int(row["bundle_id"]) for row in aside) == sorted(failed[0].to_pylist())
+    assert all(row["reason"] for row in aside)
+
+
 def test_a_restart_repeats_no_finished_step_and_ignores_half_written_facts(
     spark, load, odd_dir, tmp_path, monkeypatch
 ):
