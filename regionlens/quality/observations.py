@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionlens.functions.parsing import number
+from regionlens.functions.parsing import amount, number
 from regionlens.model.facts import with_feed_vintage
 from regionlens.model.observations import parse_observations, readable_observations
 from regionlens.operators.ordering import with_neighbours
@@ -16,8 +16,8 @@ from regionlens.schemas import GDP, VINTAGE
 CLEAN_COLUMNS = ["dataset", "record_id", "ano", "codigo_estado", "nome_estado", "amount"]
 SERIES = ["dataset", "ano", "codigo_estado"]
 
-# A lone dot with one, two or more than three digits after it.
-DECIMAL_POINT = r"\A[^.,]*+\.(?:\d{1,2}|\d{4,})(?!\d)[^.,]*+\z"
+# A dot that can separate thousands has three digits after it, and 1 to 999 before it.
+GROUPED = r"\A\s*+[+-]?[1-9]\d{0,2}\.\d{3}(?!\d)"
 
 
 def unreadable_records(feeds: DataFrame) -> DataFrame:
@@ -53,12 +53,14 @@ def misplaced_decimal_points(feeds: DataFrame) -> DataFrame:
     a decimal point. ``usual_amount`` is the mean of the state's other figures in that feed, and
     ``confirmed`` tells whether the likely amount is the nearer to it; both are null without any.
     """
-    state, suspect = ["dataset", "codigo_estado"], F.col("v").rlike(DECIMAL_POINT)
+    state, text = ["dataset", "codigo_estado"], F.col("v")
+    differs = (number(text) != amount(text)).eqNullSafe(True)
+    suspect = text.contains(".") & ~text.rlike(GROUPED) & differs
     others = readable_observations(feeds.where(~suspect))
     return (
         readable_observations(feeds.where(suspect))
         .join(others.groupBy(state).agg(F.avg("amount").alias("usual_amount")), state, "left")
-        .withColumn("likely_amount", number(F.col("v")))
+        .withColumn("likely_amount", number(text))
         .selectExpr(
             "dataset",
             "record_id",

@@ -23,8 +23,10 @@ UNREADABLE_RECORDS = f"""
 
 MISPLACED_DECIMAL_POINTS = f"""
     WITH marked AS (
-        SELECT *, len(string_split(v, '.')) = 2 AND NOT contains(v, ',')
-                  AND length(regexp_extract(v, '[.]([0-9]*)', 1)) NOT IN (0, 3) AS suspect
+        SELECT *, regexp_extract(v, '([0-9]*)[.]([0-9]*)', ['head', 'tail']) AS digits,
+               coalesce({sql.number("v")} <> amount, false)
+               AND (length(digits['tail']) <> 3 OR length(digits['head']) NOT BETWEEN 1 AND 3
+                    OR starts_with(digits['head'], '0')) AS suspect
         FROM {sql.OBSERVATIONS}
     )
     SELECT dataset, record_id, ano, codigo_estado, v, amount, {sql.number("v")} AS likely_amount,

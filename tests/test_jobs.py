@@ -45,8 +45,9 @@ def column(folder, name):
     [
         (jobs.run_file_route, jobs_sql.FILE_INDICATORS, ["ano_pib"]),
         (jobs.transform_bundles, jobs_sql.BUNDLE_FACTS, ["bundle_id"]),
+        (jobs.transform_raw_zone, jobs_sql.RANKED_FACTS_OF_EACH_RUN, ["run_id"]),
     ],
-    ids=["run_file_route", "transform_bundles"],
+    ids=["run_file_route", "transform_bundles", "transform_raw_zone"],
 )
 def test_facts_match_sql_and_are_well_clustered(spark, data_dir, query, statement, group):
     facts, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, statement)
@@ -142,3 +143,13 @@ def test_a_refresh_rewrites_only_what_was_loaded_and_only_once(spark, odd_dir, t
     assert len(list(max(tmp_path.glob("data/*")).glob("ano_*"))) == 1
     (changed,) = report.table.read().where(reloaded).collect()
     assert changed.refreshed and changed.populacao == changed.quantidade_estados
+
+
+def test_a_refresh_between_two_commits_of_one_backfill_loses_nothing(spark, odd_dir, tmp_path):
+    located = located_facts(read_stored_tables(spark, odd_dir))
+    report, time = StoredRegionalReport(spark, str(tmp_path)), time_literal(datetime(2026, 1, 1))
+    report.build(located)
+    for vintage in (routes.Vintage(2023, 2022), routes.Vintage(2024, 2023)):
+        loaded = F.when(vintage.matches(), time).otherwise(F.col("data_carga"))
+        located = located.withColumn("data_carga", loaded)
+        assert report.refresh(located) == [vintage]
