@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regionlens.analysis import size, sketches
+from regionlens.analysis.concentration import leading_states
 from regionlens.analysis.inequality import inequality_indices
 from regionlens.analysis.movement import convergence, growth_sources, rank_changes
-from regionlens.model.facts import RATIO
+from regionlens.analysis.peers import nearest_peers
+from regionlens.model.facts import RATIO, with_per_capita
 from regionlens.model.views import located_facts
 from regionlens.schemas import VINTAGE
 from regionlens.sources.tables import read_feeds, read_stored_tables, read_table
@@ -48,6 +50,16 @@ def regional_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality_indices(located_facts(read_stored_tables(spark, data_dir)))
 
 
+def regional_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's population and GDP rest on its few largest states."""
+    return leading_states(located_facts(read_stored_tables(spark, data_dir)))
+
+
+def similar_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's five closest peers in population, GDP and GDP per capita, per vintage."""
+    return nearest_peers(with_per_capita(read_table(spark, data_dir, "stored_facts")))
+
+
 def approx_per_capita_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five sketched quantiles of GDP per capita for each region and vintage."""
     return sketches.ratio_quantiles(located_facts(read_stored_tables(spark, data_dir)))

@@ -120,3 +120,26 @@ GROWTH_SOURCES = f"""
     WHERE n.pib_per_capita IS NOT NULL
     GROUP BY ALL
 """
+
+LEADING_STATES = f"""
+    WITH figures AS (
+        SELECT *, 'populacao' AS measure, CAST(populacao AS DECIMAL(30, 2)) AS figure
+        FROM {sql.LOCATED_FACTS}
+        UNION ALL SELECT *, 'pib', pib_mil_reais FROM {sql.LOCATED_FACTS}
+    ),
+    ordered AS (
+        SELECT *, row_number() OVER largest AS place, sum(figure) OVER largest AS so_far,
+               sum(figure) OVER (PARTITION BY {_VINTAGE}, id_regiao, measure) AS total
+        FROM figures
+        WHERE figure > 0
+        WINDOW largest AS (
+            PARTITION BY {_VINTAGE}, id_regiao, measure ORDER BY figure DESC, id_estado)
+    )
+    SELECT {_VINTAGE}, id_regiao, measure, count(*) AS n_facts,
+           arg_min(id_estado, place) AS leader_id_estado, arg_min(sigla, place) AS leader_sigla,
+           100 * max(figure) / sum(figure) AS leader_pct,
+           min(place) FILTER (2 * so_far >= total) AS n_for_half, avg(figure) AS mean_value,
+           avg(figure) FILTER (place > 1) AS mean_without_leader
+    FROM ordered
+    GROUP BY ALL
+"""

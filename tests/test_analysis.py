@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionlens.analysis import sketches
+from regionlens.analysis.peers import nearest_peers
+from regionlens.model.facts import with_per_capita
 from regionlens.model.views import located_facts
 from regionlens.queries import analysis, charts, common_sql
 from regionlens.reports.scatter import stratified_sample
 from regionlens.schemas import VINTAGE
 from regionlens.sources.tables import read_stored_tables
+from tests.support.kmeans import squared_distances, z_scores
 from tests.support.tables import run_sql, tuples
 
 REGION = [*VINTAGE, "id_regiao"]
@@ -98,3 +101,36 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_order_of_rows(spark, samp
     usual = tuples(stratified_sample(facts))
     assert tuples(stratified_sample(facts.repartition(5, F.hash("populacao")))) == usual
     assert tuples(stratified_sample(facts, seed=1)) != usual
+
+
+def assert_nearest_peers(result, facts):
+    result, expected_rows = result.toArrow().to_pandas().sort_values(["id_fato", "place"]), 0
+    assert not result.duplicated(["id_fato", "peer_id_fato"]).any()
+    for _, vintage in facts.sort_values("id_fato").groupby(VINTAGE):
+        points, ids, peers = z_scores(vintage), vintage["id_fato"], min(5, len(vintage) - 1)
+        distances = np.sqrt(squared_distances(points, points)) + np.diag([np.inf] * len(ids))
+        rows = result[result["id_fato"].isin(ids)]
+        own, peer = (np.searchsorted(ids, rows[name]) for name in ("id_fato", "peer_id_fato"))
+        assert rows["place"].tolist() == list(range(1, peers + 1)) * len(ids)
+        for expected in (distances[own, peer], np.sort(distances)[:, :peers].ravel()):
+            np.testing.assert_allclose(rows["distance"], expected, rtol=1e-9, atol=1e-15)
+        expected_rows += peers * len(ids)
+    assert len(result) == expected_rows
+
+
+def test_peers_are_the_nearest_of_all_pairs(spark, data_dir):
+    facts = run_sql(data_dir, f"FROM {common_sql.COMPLETE_FACTS}").to_pandas()
+    assert_nearest_peers(analysis.similar_states(spark, data_dir), facts)
+
+
+def test_peers_among_many_copies_and_beside_a_far_outlier(spark):
+    facts = spark.range(3_600).selectExpr(
+        "id AS id_fato",
+        "id AS id_estado",
+        "2024 AS ano_populacao",
+        "int(id = 2) AS ano_pib",
+        "if(id % 3 = 0, 500, pmod(hash(id), 1000) + 1) AS populacao",
+        "if(id = 1, 1e12, if(id % 3 = 0, 500, pmod(hash(-id), 1000))) AS pib_mil_reais",
+    )
+    facts = with_per_capita(facts)
+    assert_nearest_peers(nearest_peers(facts), facts.toPandas())

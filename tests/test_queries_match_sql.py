@@ -58,6 +58,7 @@ STATEMENTS = {
     warehouse.evolve_fact_schema: warehouse_sql.FACTS_IN_CURRENT_LAYOUT,
     warehouse.warehouse_view: warehouse_sql.RANKED_VIEW,
     warehouse.publish_to_database: warehouse_sql.PUBLISHED_FACTS,
+    warehouse.analyse_database: warehouse_sql.PUBLISHED_RANKING,
     warehouse.warehouse_sql: warehouse_sql.REGION_TOTALS,
     warehouse.preview_region_moves: warehouse_sql.REGION_MOVES,
     warehouse.preview_reload: warehouse_sql.PENDING_REVISIONS,
@@ -87,6 +88,7 @@ STATEMENTS = {
     analysis.population_gdp_correlation: analysis_sql.SIZE_CORRELATIONS,
     analysis.development_by_size: analysis_sql.RATIO_BY_DECILE,
     analysis.regional_inequality: analysis_sql.INEQUALITY_INDICES,
+    analysis.regional_concentration: analysis_sql.LEADING_STATES,
     analysis.gdp_population_model: analysis_sql.OUTPUT_FOR_SIZE,
     clustering.standardize_features: clustering_sql.Z_SCORES,
     streaming.stream_ingest_snapshots: streaming_sql.INGESTED_OBSERVATIONS,
