@@ -31,6 +31,7 @@ PIECE_TOKENS = 2**20
 SET_OVERHEAD = 2048
 
 TILE = ["block", "row", "column"]
+TILE_ROW_BYTES = 80
 
 
 class NearCopies:
@@ -196,7 +197,8 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return (
-        tiles.join(sets.select("node", "tokens"), "node")
+        Lookup.of(tiles, ["node"], TILE_ROW_BYTES)
+        .attach(sets.select("node", "tokens"))
         .repartition(shuffle_partitions(sets.sparkSession), *TILE)
         .groupBy(*TILE)
         .applyInArrow(join, "a long, b long")
