@@ -23,7 +23,6 @@ class CentreColumns:
         self.of = [[f"_centre{j}_{z}" for z in FEATURES] for j in range(k)]
         self.names = list(chain(*self.of))
         self.costs = [f"_cost{j}" for j in range(k)]
-        self.row_bytes = 64 * (k + 2)
 
         squares = [[f"({z} - {c}) * ({z} - {c})" for z, c in zip(FEATURES, at)] for at in self.of]
         firsts = " ".join(f"WHEN {cost} THEN {j}" for j, cost in enumerate(self.costs))

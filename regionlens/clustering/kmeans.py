@@ -1,32 +1,43 @@
-"""K-means for any number of groups of any size, all in the same Spark jobs.
+"""K-means for many groups of any size, all in the same Spark jobs.
 
-MLlib fits one model at a time, with jobs of its own for every group and start. Here a table has a
-row of centres per group and start, a *run*. A round of Lloyd's iteration joins the distinct points
-to the runs of their group, finds each point's nearest centre with a column expression, and sums by
-run. Those sums are merged in every task before the shuffle, so no group meets in one task. A run
-drops out when no point changes its centre.
+MLlib fits one model at a time, with jobs of its own for every group and start. Here, as there,
+Spark aggregates the points and only centres come back; but all groups and starts share each pass
+(:mod:`regionlens.clustering.passes`). Every start converges over all points, and drops out then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from regionlens.clustering import runs, small_groups
 from regionlens.clustering.centres import CentreColumns
 from regionlens.clustering.features import FEATURES
-from regionlens.clustering.seeding import seeded
+from regionlens.clustering.passes import SparkPasses
+from regionlens.clustering.runs import best_centres, converge
+from regionlens.clustering.small_groups import ArrayPasses
 from regionlens.operators.joins import Lookup
-from regionlens.operators.rows import union_all
-from regionlens.runtime.scratch import materialize, measured_checkpoint
+from regionlens.operators.rows import no_rows, union_all
+from regionlens.runtime.scratch import checkpoint, measured_checkpoint
+from regionlens.runtime.session import shuffle_partitions
+from regionlens.runtime.shipping import ship_with_tasks
+from regionlens.schemas import DOUBLE
 
-# A mean that Spark sums in another order differs by less than this share.
-ROUNDING = 1e-12
+ship_with_tasks(runs, small_groups)
+
+# Groups are fitted in batches of about this many centres, which bounds what a pass broadcasts and
+# returns. Batches have no effect on results.
+CENTRES_PER_BATCH = 200_000
 # Stands in for the group columns where all points are one group.
 EVERYTHING = "_everything"
+SETTINGS = ("k", "starts", "seed")
 
 
 @dataclass(frozen=True)
@@ -45,7 +56,11 @@ class KMeans:
     @property
     def row_bytes(self) -> int:
         """The most that one group's centres take as a row."""
-        return CentreColumns(self.k).row_bytes
+        return 64 * (self.k + 2)
+
+    def for_small_groups(self) -> KMeans:
+        """The same fit with a task per group, for jobs whose groups are small by nature."""
+        return _KMeansInTasks(**asdict(self))
 
     def fit(self, points: DataFrame, group: Sequence[str], **varying: Column) -> Lookup:
         """The ``centres`` of each group's cheapest start, by rising GDP per capita.
@@ -54,31 +69,22 @@ class KMeans:
         ``seed`` may be ``varying`` expressions of the group columns; the setting ``k`` is then the
         largest.
         """
-        centres, keys = CentreColumns(self.k), list(group) or [EVERYTHING]
-        fixed = {"k": F.lit(self.k), "starts": F.lit(self.starts), "seed": F.lit(self.seed)}
-        settings = {f"_{name}": value for name, value in (fixed | varying).items()}
-        with _distinct(points, keys) as distinct:
-            groups = distinct.select(keys).distinct().withColumns(settings)
-            runs = groups.selectExpr("* EXCEPT (_starts)", "explode(sequence(1, _starts)) AS _start")
-            ends = self._converge(distinct, seeded(distinct, runs, keys, centres), keys, centres)
-
-        by_wealth = "transform(array_sort(transform(used, at -> reverse(at))), at -> reverse(at))"
-        best = (
-            ends.selectExpr("*", "filter(centres, (at, j) -> weights[j] > 0) AS used")
-            .groupBy(keys)
-            .agg(F.expr("min_by(used, struct(-size(used), float(cost), _start)) AS used"))
-            .selectExpr(*group, f"{by_wealth} AS centres")
-        )
-        return Lookup.of(best, group, centres.row_bytes)
+        keys = list(group) or [EVERYTHING]
+        settings = [varying.get(name, F.lit(getattr(self, name))) for name in SETTINGS]
+        centres, size = self._search(_distinct(points, keys), keys, F.array(settings))
+        return Lookup(centres.drop(EVERYTHING), group, size, self.row_bytes)
 
     def fit_from(self, points: DataFrame, start: DataFrame, group: Sequence[str]) -> Lookup:
-        """Each group's ``centres`` after iterating from those in ``start``, in the same order."""
-        centres, keys = CentreColumns(self.k), list(group) or [EVERYTHING]
-        runs = centres.unpack(start).withColumns({EVERYTHING: F.lit(0), "_start": F.lit(1)})
-        with _distinct(points, keys) as distinct:
-            runs = runs.select(*keys, "_start", *centres.names)
-            ends = self._converge(distinct, runs, keys, centres)
-        return Lookup.of(ends.select(*group, "centres"), group, centres.row_bytes)
+        """Each group's ``centres`` after iterating from the k in ``start``, in the same order."""
+
+        def iterate(passes: SparkPasses, centres: np.ndarray) -> list:
+            converge(passes, np.arange(len(centres)), centres, self.max_iterations)
+            return centres.tolist()
+
+        keys = list(group) or [EVERYTHING]
+        given = start.withColumn(EVERYTHING, F.lit(0)).select(*keys, "centres")
+        centres, size = self._in_batches(_distinct(points, keys), given, iterate)
+        return Lookup(centres.drop(EVERYTHING), group, size, self.row_bytes)
 
     def assign(self, points: DataFrame, centres: Lookup, how: str = "inner") -> DataFrame:
         """Join the points to their group's ``centres`` and add the nearest ``cluster``.
@@ -91,57 +97,77 @@ class KMeans:
         nearest = columns.with_nearest(placed).withColumn("costs", F.array(columns.costs))
         return nearest.drop(*columns.names, *columns.costs)
 
-    def _converge(
-        self, points: DataFrame, runs: DataFrame, group: list[str], centres: CentreColumns
-    ) -> DataFrame:
-        """The ``centres``, ``weights`` and ``cost`` of each run's last assignment.
-
-        A centre moves by its points' mean offset from it. So one that lies on all its points stays
-        exactly there, and so does one without points.
-        """
-        run, weights = [*group, "_start"], [f"_weight{j}" for j in range(self.k)]
-        sums = ["sum(weight * cost) AS cost"]
-        for j, centre in enumerate(centres.of):
-            weight = f"sum(if(cluster = {j}, weight, 0))"
-            sums.append(f"{weight} AS {weights[j]}")
-            for z, name in zip(FEATURES, centre):
-                offset = f"sum(if(cluster = {j}, weight * ({z} - {name}), 0))"
-                sums += [f"max({name}) AS {name}", f"if({weight} > 0, {offset} / {weight}, 0) AS _step{name}"]
-        still = [f"abs(_step{name}) <= {ROUNDING}D * (1 + abs({name}))" for name in centres.names]
-        aggregates, settled = list(map(F.expr, sums)), F.expr(" AND ".join(still))
-        moved = [F.expr(f"{name} + _step{name} AS {name}") for name in centres.names]
-
-        moving, ended = Lookup.of(runs, group, centres.row_bytes), []
-        for rounds_left in reversed(range(self.max_iterations)):
-            summed = centres.with_nearest(moving.attach(points)).groupBy(run).agg(*aggregates)
-            state, found = measured_checkpoint(
-                summed.withColumn("ended", settled if rounds_left else F.lit(True)),
-                moving=F.expr("count_if(NOT ended)"),
-            )
-            if found["moving"] < max(moving.size, 1):
-                ended.append(state)
-            if not found["moving"]:
-                break
-            following = state.where("NOT ended").select(*run, *moved)
-            moving = replace(moving, table=following, size=found["moving"])
-
-        packed = F.array(*(F.array(centre) for centre in centres.of)).alias("centres")
-        last = union_all(ended).where("ended")
-        return last.select(*run, packed, F.array(weights).alias("weights"), "cost")
-
-
-@contextmanager
-def _distinct(points: DataFrame, group: list[str]) -> Iterator[DataFrame]:
-    """Each group's distinct points with their total weight, cached for the length of the block."""
+    def _search(
+        self, points: DataFrame, keys: list[str], settings: Column
+    ) -> tuple[DataFrame, int]:
+        def search(passes: SparkPasses, settings: np.ndarray) -> list:
+            return best_centres(passes, settings, (self.k, len(FEATURES)), self.max_iterations)
+
+        groups = points.select(keys).distinct().withColumn("_settings", settings)
+        return self._in_batches(points, groups, search)
+
+    def _in_batches(
+        self, points: DataFrame, groups: DataFrame, fit: Callable[[SparkPasses, np.ndarray], list]
+    ) -> tuple[DataFrame, int]:
+        """The centres that ``fit`` finds from the last column of ``groups``, and their number."""
+        spark, keys = points.sparkSession, groups.columns[:-1]
+        schema = _centres_schema(points, keys)
+        fitted, size = [no_rows(spark, schema)], 0
+        points.persist()
+        try:
+            for batch in _batches(groups, keys, CENTRES_PER_BATCH / (self.k * self.starts)):
+                passes = SparkPasses(points, batch.select(keys), self.k)
+                centres = pa.array(fit(passes, np.array(batch.columns[-1].to_pylist())))
+                found = batch.select(keys).append_column("centres", centres)
+                fitted.append(checkpoint(spark.createDataFrame(found, schema).coalesce(1)))
+                size += batch.num_rows
+        finally:
+            points.unpersist()
+        return union_all(fitted), size
+
+
+class _KMeansInTasks(KMeans):
+    """Ten starts on a small group have more centres than it has points, so its points travel."""
+
+    def _search(
+        self, points: DataFrame, keys: list[str], settings: Column
+    ) -> tuple[DataFrame, int]:
+        shape, max_iterations = (self.k, len(FEATURES)), self.max_iterations
+
+        def search(rows: pa.Table) -> pa.Table:
+            places = np.column_stack([rows[z].to_numpy() for z in FEATURES])
+            passes, head = ArrayPasses(places, rows["weight"].to_numpy()), rows.slice(0, 1)
+            own_settings = np.array(head["_settings"].to_pylist())
+            centres = best_centres(passes, own_settings, shape, max_iterations)
+            return head.select(keys).append_column("centres", pa.array(centres))
+
+        # The groups are small but slow, so their tasks must not be coalesced.
+        dealt = points.repartition(shuffle_partitions(points.sparkSession), *keys)
+        grouped = dealt.withColumn("_settings", settings).groupBy(keys)
+        centres = Lookup.of(grouped.applyInArrow(search, _centres_schema(points, keys)), keys)
+        return centres.table, centres.size
+
+
+def _distinct(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's distinct points with their total weight."""
     # Rounded, a point hashes the same even if its scale was summed in another order.
     rounded = ", ".join(f"bigint(rint({z} * 1e6))" for z in FEATURES)
-    merged = (
+    return checkpoint(
         points.withColumn(EVERYTHING, F.lit(0))
-        .groupBy(*group, *FEATURES)
+        .groupBy(*keys, *FEATURES)
         .agg(F.expr("double(sum(weight)) AS weight"), F.expr(f"xxhash64({rounded}) AS _hash"))
     )
-    cached = materialize(merged).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+
+
+def _batches(groups: DataFrame, keys: list[str], size: float) -> Iterator[pa.Table]:
+    groups, found = measured_checkpoint(groups, groups=F.count("*"))
+    count = math.ceil(found["groups"] / size)
+    for number in range(count):
+        batch = groups.where(F.pmod(F.xxhash64(*keys), F.lit(count)) == number).toArrow()
+        if batch.num_rows:
+            yield batch
+
+
+def _centres_schema(points: DataFrame, keys: list[str]) -> T.StructType:
+    centres = T.StructField("centres", T.ArrayType(T.ArrayType(DOUBLE)))
+    return T.StructType([*(points.schema[name] for name in keys), centres]).toNullable()

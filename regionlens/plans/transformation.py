@@ -42,7 +42,10 @@ def profiled_facts(raw: RawRecords, kmeans: KMeans = KMeans()) -> DataFrame:
     columns = [*raw.group, *SOURCE_COLUMNS, "codigo_estado", "nome_estado", *VINTAGE, *MEASURES]
     pairs = extract_facts(raw).select(*columns, F.monotonically_increasing_id().alias(ROW_ID))
     pairs, size = counted_table(pairs)
-    return rank_and_cluster(pairs, raw.group or VINTAGE, kmeans, size=size)
+    if raw.group:
+        # An extract is one bundle or one run's four payloads, so extracts are many and small.
+        return rank_and_cluster(pairs, raw.group, kmeans.for_small_groups(), size=size)
+    return rank_and_cluster(pairs, VINTAGE, kmeans, size=size)
 
 
 def transform(raw: RawRecords, kmeans: KMeans = KMeans()) -> Transformed:

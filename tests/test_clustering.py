@@ -93,10 +93,11 @@ def test_profiles_do_not_depend_on_the_layout_of_the_input(spark, sample_dir):
     assert tuples(first, "id_fato", "cluster") == tuples(second, "id_fato", "cluster")
 
 
-def test_a_groups_profiles_do_not_depend_on_the_groups_searched_with_it(spark, sample_dir):
+@pytest.mark.parametrize("kmeans", [KMeans(), KMeans().for_small_groups()], ids=["shared", "tasks"])
+def test_a_groups_profiles_do_not_depend_on_the_groups_fitted_with_it(spark, sample_dir, kmeans):
     facts = stored(spark, sample_dir).withColumn("g", F.expr("string(hash(id_estado) % 150)"))
-    together = rank_and_cluster(facts, ["g"])
-    few, apart = together.where("g < '2'"), rank_and_cluster(facts.where("g < '2'"), ["g"])
+    together = rank_and_cluster(facts, ["g"], kmeans)
+    few, apart = together.where("g < '2'"), rank_and_cluster(facts.where("g < '2'"), ["g"], kmeans)
     assert tuples(few, "id_fato", "cluster") == tuples(apart, "id_fato", "cluster")
     plain.assert_good_profiles(together.toArrow().to_pandas(), ["g"])
 
@@ -104,6 +105,7 @@ def test_a_groups_profiles_do_not_depend_on_the_groups_searched_with_it(spark, s
 def test_more_groups_than_can_be_broadcast_give_the_same_profiles(spark, odd_dir, monkeypatch):
     usual = tuples(rank_and_cluster(stored(spark, odd_dir)))
     monkeypatch.setattr("regionlens.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("regionlens.clustering.kmeans.CENTRES_PER_BATCH", 160)
     assert tuples(rank_and_cluster(stored(spark, odd_dir))) == usual
 
 
@@ -245,7 +247,9 @@ def test_cluster_counts_are_scored_as_over_all_pairs(spark, data_dir):
     assert set(result[result["chosen"]]["k"]) == {result.loc[result["silhouette"].idxmax(), "k"]}
 
 
-@pytest.mark.parametrize(("distinct", "verdicts"), [(5, [(2, False), (3, False), (4, True)]), (2, [])])
+@pytest.mark.parametrize(
+    ("distinct", "verdicts"), [(5, [(2, False), (3, False), (4, True)]), (2, [])]
+)
 def test_cluster_counts_stay_below_the_distinct_points(spark, tmp_path, distinct, verdicts):
     measures = [(1000, 50), (2500, 700), (7000, 90), (12000, 4000), (30000, 650)][:distinct] * 3
     facts = [(n, n, 2024, 2023, *pair, None) for n, pair in enumerate(measures)]

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
+from regionlens.clustering import kmeans
 from regionlens.runtime import scratch
 from regionlens.runtime.actions import run_together
 from regionlens.runtime.files import SharedPath
@@ -51,6 +52,8 @@ def test_actions_inherit_the_callers_properties_and_all_end_before_a_failure(spa
 @pytest.mark.parametrize(
     "shipped",
     [
+        kmeans.ArrayPasses,
+        kmeans.best_centres,
         payloads.oversized_json.rewrite_bodies,
         service.http_client.answer_requests,
         service.HttpTransport().get,
