@@ -63,7 +63,7 @@ def _distance(other: str) -> str:
 
 
 def _with_radius(points: DataFrame, peers: int, group: list[str]) -> DataFrame:
-    """Add a ``_radius`` that holds ``peers`` other points or all, and the ``_level`` of its grid."""
+    """Add a ``_radius`` that holds ``peers`` other points or all, and its grid's ``_level``."""
 
     def interleaved(shift: int) -> str:
         # Binary digits that are read as octal ones stand three bits apart.

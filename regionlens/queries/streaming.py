@@ -109,7 +109,11 @@ class _Run:
         return run_together(self._spark, *prepared)
 
     def table(
-        self, name: str, key: Sequence[str], partition_by: Sequence[str] = (), buckets: int = BUCKETS
+        self,
+        name: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        buckets: int = BUCKETS,
     ) -> Table:
         return Table(self._spark, f"{self.folder}/{name}", key, partition_by, buckets=buckets)
 

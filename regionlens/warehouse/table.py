@@ -257,7 +257,8 @@ class Table:
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if self._buckets == 1:
             return rows
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self._buckets)).cast(INT))
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self._buckets))
+        return rows.withColumn(BUCKET, bucket.cast(INT))
 
     def _scan(self, schema: T.StructType, parts: Sequence[tuple[str, str]]) -> DataFrame:
         """The rows of (write, partition name) pairs, with the columns of their folders."""

@@ -9,8 +9,10 @@ from regionlens.queries import analysis, cleaning, warehouse
 from tests.support.tables import tuples, write_tables
 
 FETCHED = datetime(2025, 1, 1)
-REGIONS = [(1, "N", "North"), (2, "S", "South")]
-STATES = [(1, "A", "First", 1), (2, "B", "Second", 1), (3, "C", "Third", None)]
+PLACES = {
+    "stored_regions": [(1, "N", "North"), (2, "S", "South")],
+    "stored_states": [(1, "A", "First", 1), (2, "B", "Second", 1), (3, "C", "Third", None)],
+}
 
 
 def facts(*figures):
@@ -47,22 +49,23 @@ def test_only_dots_that_inflate_and_cannot_separate_thousands_are_misread(spark,
 def test_states_that_meet_in_the_middle_converge_completely(spark, tmp_path):
     before = [(1, 2023, 1000, 1), (2, 2023, 1000, 4), (3, 2023, 1000, 0)]
     stored = facts(*before, *((state, 2024, 1000, 4) for state in (1, 2, 3, 4)))
-    (row,) = analysis.per_capita_convergence(spark, write_tables(tmp_path, stored_facts=stored)).collect()
+    folder = write_tables(tmp_path, stored_facts=stored)
+    (row,) = analysis.per_capita_convergence(spark, folder).collect()
     assert tuple(row) == approx((2024, 2023, 2, 2, -1, math.log(2), 0))
 
 
 def test_growth_is_split_between_more_people_and_richer_ones(spark, tmp_path):
     grown = [(1, 2023, 10, 100), (1, 2024, 20, 400), (2, 2023, 5, 50), (2, 2024, 5, 60)]
     stored = facts(*grown, (3, 2023, 1, 1), (3, 2024, 9, 9))
-    folder = write_tables(tmp_path, stored_facts=stored, stored_states=STATES, stored_regions=REGIONS)
-    assert tuples(analysis.regional_growth_sources(spark, folder)) == [(2024, 2023, 1, 2, 310, 150, 160)]
+    folder = write_tables(tmp_path, stored_facts=stored, **PLACES)
+    result = analysis.regional_growth_sources(spark, folder)
+    assert tuples(result) == [(2024, 2023, 1, 2, 310, 150, 160)]
 
 
 def test_only_accepted_states_take_their_facts_to_another_region(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        stored_regions=REGIONS,
-        stored_states=STATES,
+        **PLACES,
         stored_facts=facts((1, 2023, 10, 1), (1, 2024, 20, None), (2, 2024, 5, 6), (3, 2024, 7, 8)),
         raw_states=raw_states(("1", "A", "x", "2"), ("2", "B", "x", "9"), ("3", "C", "x", "1")),
     )
@@ -81,7 +84,7 @@ def test_a_rejected_state_has_every_reason(spark, tmp_path):
         ("6", "B ", "Padded", "unreadable"),
         ("7", "", "Unusable", "9"),
     )
-    folder = write_tables(tmp_path, stored_regions=REGIONS, stored_states=STATES, raw_states=records)
+    folder = write_tables(tmp_path, raw_states=records, **PLACES)
     assert tuples(warehouse.rejected_states(spark, folder), "id_estado", "reason") == [
         (4, "state_sigla_unique,state_name_length,state_region_exists"),
         (5, "state_sigla_length"),
@@ -90,7 +93,7 @@ def test_a_rejected_state_has_every_reason(spark, tmp_path):
 
 def test_exactly_half_is_enough_and_the_lower_id_leads_a_tie(spark, tmp_path):
     stored = facts((2, 2024, 50, -1), (1, 2024, 50, 8))
-    folder = write_tables(tmp_path, stored_facts=stored, stored_states=STATES, stored_regions=REGIONS)
+    folder = write_tables(tmp_path, stored_facts=stored, **PLACES)
     assert [row[3:] for row in tuples(analysis.regional_concentration(spark, folder))] == [
         ("pib", 1, 1, "A", 100, 1, 8, None),
         ("populacao", 2, 1, "A", 50, 1, 50, 50),

@@ -84,7 +84,8 @@ def test_a_run_ends_at_its_first_failure_and_a_restart_asks_nothing_again(spark,
 
 
 def test_a_run_that_is_resumed_in_the_next_month_has_one_bundle(spark, tmp_path):
-    service, zone = example_service(tmp_path / "log", max_concurrent=1), RawZone(spark, str(tmp_path))
+    service = example_service(tmp_path / "log", max_concurrent=1)
+    zone = RawZone(spark, str(tmp_path))
     for started in (datetime(2025, 1, 31), datetime(2025, 2, 1)):
         extract(frame(spark, [(1, started, 2024, 2023)], RUNS), service, zone)
     assert tuples(zone.bundles.read(), "bundle_name") == [("extract_all_20250131_000000.json",)]
@@ -92,14 +93,16 @@ def test_a_run_that_is_resumed_in_the_next_month_has_one_bundle(spark, tmp_path)
 
 def test_a_stopped_fetch_keeps_the_chunks_that_have_landed(spark, tmp_path, monkeypatch):
     runs = frame(spark, [(number, STARTED, 2024, 2023) for number in range(8)], RUNS)
-    service, zone = example_service(tmp_path / "log", max_concurrent=1), RawZone(spark, str(tmp_path))
+    service = example_service(tmp_path / "log", max_concurrent=1)
+    zone = RawZone(spark, str(tmp_path))
     service = replace(service, transport=replace(service.transport, requests_per_landing=16))
     answers = iter([Service.answer])
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         patch.setattr(Service, "answer", lambda *arguments: next(answers)(*arguments))
         fetch(runs, service, zone)
     assert 0 < zone.responses.read().count() < 32
-    assert fetch(runs, service, zone).count() == len((tmp_path / "log").read_text().splitlines()) == 32
+    assert fetch(runs, service, zone).count() == 32
+    assert len((tmp_path / "log").read_text().splitlines()) == 32
 
 
 def test_what_was_extracted_is_transformed_and_replayed_digit_for_digit(spark, runs, tmp_path):
@@ -118,7 +121,8 @@ def test_what_was_extracted_is_transformed_and_replayed_digit_for_digit(spark, r
     extract(runs, service, RawZone(spark, str(tmp_path / "raw")))
     (tmp_path / "empty").mkdir()
 
-    for command, table in (("transform", "processed/fato_indicadores"), ("replay", "exports/replayed_facts")):
+    outputs = {"transform": "processed/fato_indicadores", "replay": "exports/replayed_facts"}
+    for command, table in outputs.items():
         cli.main([command, str(tmp_path), str(tmp_path / "raw")])
         with pytest.raises(FileNotFoundError, match="no saved"):
             cli.main([command, str(tmp_path), str(tmp_path / "empty")])

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from regionlens.model.facts import with_per_capita
 from regionlens.operators.constraints import ConstraintViolation
 from regionlens.plans.bundle_load import load_archive
-from regionlens.queries import extraction_sql, jobs, streaming, streaming_sql, warehouse, warehouse_sql
+from regionlens.queries import (
+    extraction_sql,
+    jobs,
+    streaming,
+    streaming_sql,
+    warehouse,
+    warehouse_sql,
+)
 from regionlens.schemas import VINTAGE, Vintage
 from regionlens.sources.tables import read_raw_records, read_table
 from regionlens.warehouse.backfill import backfill
@@ -130,7 +137,9 @@ def test_a_long_amount_is_rounded_from_its_digits_or_its_double(spark, tmp_path,
 def test_the_account_reveals_a_commit_that_lost_rows(load, raw, monkeypatch):
     table = load.warehouse.regions
     commit = table.commit
-    monkeypatch.setattr(table, "commit", lambda staged, notes: commit(replace(staged, partitions=[]), notes))
+    monkeypatch.setattr(
+        table, "commit", lambda staged, notes: commit(replace(staged, partitions=[]), notes)
+    )
     assert load.regions(raw.regions) == Account(0, 5, 0, 0, rows_after=0)
 
 

@@ -39,7 +39,7 @@ def test_a_body_beyond_the_limits_of_sparks_parser_keeps_its_records(spark):
     fields = [f'"deep": {"[" * 1100}{"]" * 1100}', f'"long": {"1" * 1100}', f'"{"k" * 60_000}": 1']
     valid = [f'[7, {{"D1C": 1, "V": 10.50, {field}}}, {{"D1C": [2], "V": 6}}]' for field in fields]
     bodies = responses(spark, *valid, *(body[:-1] for body in valid), valid[0].replace("7", "NaN"))
-    outcomes = [outcome for _, outcome in tuples(payloads.with_outcome(bodies), "response_id", "outcome")]
+    outcomes = [row.outcome for row in sorted(payloads.with_outcome(bodies).collect())]
     assert outcomes == ["ok"] * 3 + ["invalid_json"] * 4
     records = readable_observations(payloads.observation_records(bodies))
     assert tuples(records, "response_id", "pos", "amount") == [(n, 1, 1050) for n in range(3)]

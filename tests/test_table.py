@@ -87,13 +87,15 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
 
     table = reopened(spark, tmp_path)
     for name in ("new", "newer"):
-        ((year, bucket),) = table.upsert(frame(spark, [(2024, 7, name)], "year long, code long, name string"))
+        batch = frame(spark, [(2024, 7, name)], "year long, code long, name string")
+        ((year, bucket),) = table.upsert(batch)
         assert tuples(table.read()) == sorted([*rows[:7], (2024, 7, name), *rows[8:]])
     assert table.read([(year, bucket)]).count() < 25 and table.read([(year,)]).count() == 100
 
     for kept_seconds, folders in ((3600, 2), (0, 1)):
         table.remove_replaced(kept_seconds)
-        assert [path.name for path in tmp_path.glob("table/data/*/*/bucket=*")] == [f"bucket={bucket}"] * folders
+        written = [path.name for path in tmp_path.glob("table/data/*/*/bucket=*")]
+        assert written == [f"bucket={bucket}"] * folders
     assert table.read().count() == 200
 
 
