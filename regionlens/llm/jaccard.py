@@ -1,7 +1,7 @@
 """Groups near copies by an exact Jaccard join of word shingles, through signature trees.
 
 1. Equal sets become one, and sets that cannot have a near copy drop out (:mod:`.shingle_sets`).
-2. Two similar sets share a token of their prefixes. So the sets that share such a token go to the
+2. Two similar sets share a key made of their prefixes. So the sets that share a key go to the
    block of the first of them, and every similar pair is together in some block.
 3. A task joins a block by a dual traversal of its signature tree (:mod:`.signature_tree`) and
    returns only enough links to connect what it found.
@@ -111,19 +111,16 @@ def _with_linked(sets: DataFrame, threshold: Fraction, piece_tokens: int) -> Dat
 
 
 def _block_members(sets: DataFrame) -> DataFrame:
-    """The blocks of each set. Similar sets also share a scale, that of the smaller one's size."""
-    postings = (
-        sets.select("node", (F.col("size") + SET_OVERHEAD).alias("load"), "scales", "prefix")
-        .select("node", "load", "prefix", F.explode("scales").alias("scale"))
-        .select("node", "load", "scale", F.explode("prefix").alias("token"))
-    )
+    """The blocks of each set. However many keys a group of copies shares, they are few."""
+    load = (F.col("size") + SET_OVERHEAD).alias("load")
+    postings = sets.select("node", load, F.explode("keys").alias("key"))
     leaders = (
-        postings.groupBy("token", "scale")
+        postings.groupBy("key")
         .agg(F.min("node").alias("block"), F.count("*").alias("sets"))
         .where("sets > 1")
         .drop("sets")
     )
-    led = salted_join(postings, leaders, ["token", "scale"], "left")
+    led = salted_join(postings, leaders, ["key"], "left")
     return led.where("block IS NOT NULL").select("block", "node", "load").distinct()
 
 

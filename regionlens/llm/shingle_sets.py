@@ -24,7 +24,7 @@ from regionlens.llm.blocks import Columns, extended, map_blocks, payloads
 from regionlens.llm.bounded import most_frequent
 from regionlens.llm.columns import utf8
 from regionlens.llm.verdicts import MARK, MARK_ROW_BYTES, row_mark
-from regionlens.llm.words import hash_shingles, run_starts
+from regionlens.llm.words import GOLDEN_RATIO, count_up, hash_shingles, run_starts
 from regionlens.operators.joins import Lookup
 from regionlens.runtime.scratch import materialize, measured_table
 from regionlens.runtime.session import shuffle_partitions
@@ -55,7 +55,7 @@ class Similarity:
         """What a set of ``size`` shares with any similar set, which cannot be smaller than that."""
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
-    def prefix(self, size: int, witnesses: int = 1) -> int:
+    def prefix(self, size: int, witnesses: int) -> int:
         """How many of a set's first tokens include ``witnesses`` of any similar set."""
         return size - self.least_overlap(size) + witnesses
 
@@ -63,6 +63,26 @@ class Similarity:
         """More shared tokens than chance or a quoted line provides. It never falls with size."""
         return min(self.least_overlap(size), 1 + size // 10)
 
+    def meeting_keys(self, tokens: np.ndarray) -> np.ndarray:
+        """Keys of an ordered set, of which every similar set has at least one too.
+
+        With more witnesses than urns, two witnesses fall into one urn. So the keys can be the pairs
+        of prefix tokens that share an urn, which unrelated texts, however many, hardly ever have in
+        common. The number of urns follows the smaller set's size, so each such scale gets its keys.
+        """
+        size, keys = len(tokens), []
+        for scale in range(self.least_overlap(size).bit_length() - 1, size.bit_length()):
+            overlap = self.least_overlap(2**scale)
+            urns = min(max((2**scale - overlap) // 2, 1), overlap - 1)
+            prefix = tokens[: self.prefix(size, urns + 1)].view(np.uint64)
+            if urns:
+                prefix = prefix[np.argsort(prefix % urns, kind="stable")]
+                earlier = count_up(np.bincount((prefix % urns).view(np.int64)))
+                second = np.repeat(np.arange(len(prefix)), earlier)
+                prefix = prefix[second - 1 - count_up(earlier)] * GOLDEN_RATIO + prefix[second]
+            keys.append(prefix + scale)
+        return np.concatenate(keys).view(np.int64)
+
 
 class ShingleSets:
     """The shingle sets of all documents.
@@ -219,21 +239,16 @@ def _shared_tokens(
 
 
 def _whole_sets(texts: DataFrame, similarity: Similarity, order: _Order) -> DataFrame:
-    """Each set's tokens, the prefix that any similar set touches, and the scales of such sets."""
+    """Each set's tokens, and the keys under which it meets all similar sets."""
 
     def describe(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for sets in order.sets(blocks):
-            sizes = list(map(len, sets.values()))
             yield {
                 "fingerprint": list(sets),
-                "size": sizes,
-                "scales": [
-                    list(range(similarity.least_overlap(size).bit_length(), size.bit_length() + 1))
-                    for size in sizes
-                ],
-                "prefix": [tokens[: similarity.prefix(len(tokens))] for tokens in sets.values()],
+                "size": list(map(len, sets.values())),
+                "keys": list(map(similarity.meeting_keys, sets.values())),
                 "tokens": [tokens.tobytes() for tokens in sets.values()],
             }
 
-    schema = "fingerprint binary, size long, scales array<int>, prefix array<long>, tokens binary"
+    schema = "fingerprint binary, size long, keys array<long>, tokens binary"
     return map_blocks(texts, describe, schema)

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from regionlens.llm import signature_tree
@@ -94,17 +94,17 @@ def test_a_traversal_visits_few_pairs_of_nodes(monkeypatch, families):
     assert len(links) == 2_000 - families and next(visits) < 20_000
 
 
-@given(st.lists(st.sampled_from("ab========"), min_size=1, max_size=90), THRESHOLDS)
-def test_similar_sets_pass_the_prefix_filter(holders, threshold):
-    a, b = ([n for n, holder in enumerate(holders) if holder in (own, "=")] for own in "ab")
-    if similar_pairs([set(a), set(b)], threshold):
-        rule = Similarity(1, threshold)
-        long, short = (
-            [set(one[: rule.prefix(len(one), witnesses(len(one)))]) for one in (a, b)]
-            for witnesses in (rule.witnesses, lambda _: 1)
-        )
-        assert set.intersection(*short)
-        assert len(set.intersection(*long)) >= rule.witnesses(rule.least_overlap(len(a)))
+@settings(max_examples=400)
+@given(st.integers(1, 300), st.integers(0, 2**32), THRESHOLDS)
+def test_barely_similar_sets_pass_the_filter_and_share_a_key(union, seed, threshold):
+    chooser, rule = random.Random(seed), Similarity(1, threshold)
+    tokens, apart = sorted(chooser.sample(range(2**59), union)), union - rule.least_overlap(union)
+    cut = chooser.choice([0, chooser.randint(0, apart)])
+    both = a, b = tokens[:cut] + tokens[apart:], tokens[cut:]
+    prefixes = [set(one[: rule.prefix(len(one), rule.witnesses(len(one)))]) for one in both]
+    needed = rule.witnesses(rule.least_overlap(max(len(a), len(b))))
+    assert len(set.intersection(*prefixes)) >= needed
+    assert np.intersect1d(*(rule.meeting_keys(np.array(one)) for one in both)).size
 
 
 @given(st.lists(st.text("aAé\0 \n", max_size=40), min_size=1, max_size=5), st.integers(1, 5))
