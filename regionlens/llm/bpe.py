@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from regionlens.llm.blocks import Columns, with_task_columns
 from regionlens.llm.tokenizer import ID, Decoder, Encoder, Vocabulary
+from regionlens.llm.word_cache import BLOCK_BYTES
 
 
 def encode(
@@ -35,7 +36,7 @@ def encode(
             }
 
     added = "n_tokens long, ids binary" + (", decoded string" if round_trip else "")
-    return with_task_columns(docs, text, compute, added, keep)
+    return with_task_columns(docs, text, compute, added, keep, BLOCK_BYTES)
 
 
 def decode(

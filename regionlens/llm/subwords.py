@@ -7,9 +7,10 @@ from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
-from regionlens.llm.word_cache import WordCache
+from regionlens.llm.word_cache import WordCache, cut_bytes, split_at_white_space
 
 # A word with the space before it. Very long words are merged in parts, which bounds the time.
 PIECE = r" ?[^ ]{1,128}"
@@ -26,19 +27,21 @@ class Subwords:
         self.starts_word = np.zeros(self.size, bool)
         self.starts_word[[rank for token, rank in self._ranks.items() if token[:1] == b" "]] = True
 
-    def encode(self, blocks: Iterable[list[bytes]]) -> Iterator[list[bytes]]:
+    def encode(self, blocks: Iterable[list[bytes]]) -> Iterator[pa.BinaryArray]:
         """For each block of texts, their packed ids."""
-        encoding = tiktoken.Encoding("words", pat_str=PIECE, mergeable_ranks=self._ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "words", pat_str=PIECE, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
-        def encode_words(words: list[bytes]) -> list[bytes]:
-            text = b" ".join([b"", *words]).decode(errors="replace")
+        def encode_words(words: pa.BinaryArray) -> pa.BinaryArray:
+            text = b" ".join([b"", *words.to_numpy(zero_copy_only=False)]).decode(errors="replace")
             ids = np.array(encoding.encode_ordinary(text), self.id_type)
-            data, starts = ids.tobytes(), (np.flatnonzero(self.starts_word[ids]) * ids.itemsize).tolist()
-            return [data[start:end] for start, end in zip(starts, [*starts[1:], None])]
+            starts = np.flatnonzero(self.starts_word[ids])
+            return cut_bytes(ids, np.append(starts, len(ids)) * ids.itemsize)
 
         cache = WordCache(encode_words)
         for texts in blocks:
-            yield cache.encode([text.lower().split() for text in texts])
+            yield cache.encode(split_at_white_space([text.lower() for text in texts]))
 
     def unpack(self, packed: Iterable[bytes]) -> list[np.ndarray]:
         """Packed ids as arrays."""

@@ -1,7 +1,7 @@
 """Streaming encoder and decoder for a byte-level BPE vocabulary in the ``tokenizers`` format.
 
-That library only normalizes and splits the text, so that both follow its Unicode tables. Merging
-is done by :mod:`.merges`, and decoding by a state machine over the tokens' bytes.
+That library only lends its Unicode tables: it normalizes the text, and splits what has unusual
+characters. Merging is done by :mod:`.merges`, and decoding by a state machine over tokens' bytes.
 """
 
 from __future__ import annotations
@@ -16,14 +16,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 from regionlens.llm.merges import MergeList, Transducer
-from regionlens.llm.word_cache import WordCache
+from regionlens.llm.word_cache import WordCache, cut_bytes, split_at_white_space
 
 ID = np.dtype("<u4")
 WINDOW = 4096
 STRETCH_BYTES = 2**20
+WORDS_AT_ONCE = 4096
 # Splitting looks fewer characters ahead than this, as it does to find the contraction 're.
 SPLIT_MARGIN = 4
 HANGUL_VOWELS_AND_FINALS = range(0x1160, 0x1200)
@@ -31,6 +34,9 @@ HANGUL_VOWELS_AND_FINALS = range(0x1160, 0x1200)
 # No piece runs from a visible ASCII character into a space, so a text may be cut there.
 WORD_END = re.compile(rb"(?<=[!-~])(?= )")
 
+# How a byte-level tokenizer splits a text if its file gives no pattern of its own.
+USUAL_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def byte_spellings() -> list[str]:
     """The character that stands for each byte: itself if visible, else the next one from U+0100."""
@@ -47,6 +53,7 @@ class Vocabulary:
         _require_plain_bpe(settings)
         ids, merges = settings["model"]["vocab"], settings["model"]["merges"]
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self.piece = _piece_pattern(settings["pre_tokenizer"])
         self.word_end = settings["model"].get("end_of_word_suffix") or ""
         self.has_decoder = settings["decoder"] is not None
         self.special = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
@@ -55,17 +62,17 @@ class Vocabulary:
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         self.merges = MergeList([(ids[a], ids[b], ids[a + b]) for a, b in pairs], highest + 1)
-        spellings = byte_spellings()
-        self._symbols = np.zeros((2, ord(max(spellings)) + 1), np.int64)
-        for char in spellings:
-            self._symbols[:, ord(char)] = ids[char], ids[char + self.word_end]
+        self._inner, self._last = (
+            np.array([ids[char + end] for char in byte_spellings()]) for end in ("", self.word_end)
+        )
 
     def symbols(self, pieces: list[str], unfinished: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces' single bytes, with their ends marked, and the pieces' lengths."""
-        codes = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        symbols, last = self._symbols[0][codes], np.cumsum(lengths[: len(pieces) - unfinished]) - 1
-        symbols[last] = self._symbols[1][codes[last]]
+        encoded = list(map(str.encode, pieces))
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        lengths = np.fromiter(map(len, encoded), np.int64, len(pieces))
+        symbols, last = self._inner[data], np.cumsum(lengths[: len(pieces) - unfinished]) - 1
+        symbols[last] = self._last[data[last]]
         return symbols, lengths
 
 
@@ -77,7 +84,7 @@ class Encoder:
         self._split = vocabulary.splitter.pre_tokenize_str
         normalizer = vocabulary.normalizer
         self._normalize = str if normalizer is None else normalizer.normalize_str
-        self._cut = WORD_END.split if self._split(" \t\n\v\f\r") else bytes.split
+        self._drops_white_space = not self._split(" \t\n\v\f\r")
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
         self._cache = WordCache(self._encode_words)
@@ -85,7 +92,7 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
         if all(len(text) <= STRETCH_BYTES for text in texts):
-            return self._cache.encode(list(map(self._words, texts)))
+            return self._cache.encode(self._words(texts)).to_pylist()
         return [b"".join(self._encode_stretches(text)) for text in texts]
 
     def stream(self, chunks: Iterable[str]) -> Iterator[np.ndarray]:
@@ -95,17 +102,23 @@ class Encoder:
             pieces, unfinished, text = self._settled_pieces(text + self._normalize(chunk))
             if pieces:
                 yield transducer.feed(*self._vocabulary.symbols(pieces, unfinished), unfinished)
-        if pieces := [piece for piece, _ in self._split(text)]:
+        if pieces := self._pieces(text):
             yield transducer.feed(*self._vocabulary.symbols(pieces), unfinished=False)
 
+    def _pieces(self, text: str) -> list[str]:
+        """The two regex engines agree on all characters that Python knows, and one is faster."""
+        if text.isprintable():
+            return self._vocabulary.piece.findall(text)
+        return [text[start:end] for _, (start, end) in self._split(text)]
+
     def _settled_pieces(self, text: str) -> tuple[list[str], bool, str]:
         """The pieces that more text cannot change, whether the last goes on, and what is left."""
         pieces, cut = [], len(text) - 2 * SPLIT_MARGIN
-        for piece, (start, end) in self._split(text):
+        for _, (start, end) in self._split(text):
             if end <= len(text) - SPLIT_MARGIN:
-                pieces.append(piece)
+                pieces.append(text[start:end])
             elif start < cut - SPLIT_MARGIN:
-                return [*pieces, piece[: len(text[start:cut].encode())]], True, text[cut:]
+                return [*pieces, text[start:cut]], True, text[cut:]
             else:
                 return pieces, False, text[start:]
         return pieces, False, ""
@@ -115,40 +128,46 @@ class Encoder:
         while start < len(text):
             found = WORD_END.search(text, start + STRETCH_BYTES)
             end = found.start() if found else len(text)
-            yield from self._cache.encode([self._words(text[start:end])])
+            yield from self._cache.encode(self._words([text[start:end]])).to_pylist()
             start = end
 
-    def _words(self, text: bytes) -> list[bytes]:
-        """Parts of the text that can be encoded on their own."""
-        first, *rest = self._special.split(text)
-        words = self._cut(first)
-        for special, plain in itertools.batched(rest, 2):
-            words += [special, *self._cut(plain)]
-        return words
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words that end within one window pass through the transducer together."""
-        vocabulary, split, normalize = self._vocabulary, self._split, self._normalize
-        pieces, piece_ends, apart = [], [], {}
-        for word in words:
-            text = word.decode(errors="replace")
-            if word in vocabulary.special:
-                apart[word] = ID.type(vocabulary.special[word]).tobytes()
-            elif len(text) > self._window:
-                chunks = (text[at : at + self._window] for at in range(0, len(text), self._window))
-                apart[word] = b"".join(ids.astype(ID).tobytes() for ids in self.stream(chunks))
-            else:
-                pieces += [piece for piece, _ in split(normalize(text))]
-            piece_ends.append(len(pieces))
-        if not pieces:
-            return [apart.get(word, b"") for word in words]
-
-        symbols, lengths = vocabulary.symbols(pieces)
+    def _words(self, texts: list[bytes]) -> pa.ListArray:
+        """Parts of the texts that can be encoded on their own. A special token is one."""
+        parted = map(self._special.split, texts)
+        if self._drops_white_space:
+            return split_at_white_space(list(map(b" ".join, parted)))
+        words = [[word for part in parts for word in WORD_END.split(part)] for parts in parted]
+        return pa.array(words, pa.list_(pa.binary()))
+
+    def _encode_words(self, new: pa.BinaryArray) -> pa.BinaryArray:
+        special = pc.is_in(new, pa.array(self._vocabulary.special.keys(), pa.binary()))
+        long = pc.greater(pc.binary_length(new), self._window)
+        apart = pc.or_(pc.or_(special, long), pc.match_substring(new, "\0"))
+        short = pc.if_else(apart, b"", new).to_numpy(zero_copy_only=False)
+        together = list(map(self._encode_together, itertools.batched(short, WORDS_AT_ONCE)))
+        alone = pa.array(map(self._encode_alone, new.filter(apart).to_pylist()), pa.binary())
+        return pc.replace_with_mask(pa.concat_arrays(together), apart, alone)
+
+    def _encode_alone(self, word: bytes) -> bytes:
+        if word in self._vocabulary.special:
+            return np.array(self._vocabulary.special[word], ID).tobytes()
+        text = word.decode(errors="replace")
+        chunks = (text[at : at + self._window] for at in range(0, len(text), self._window))
+        return b"".join(ids.astype(ID).tobytes() for ids in self.stream(chunks))
+
+    def _encode_together(self, words: tuple[bytes, ...]) -> pa.BinaryArray:
+        """Words without a zero byte that end within one window, in one step of the transducer."""
+        vocabulary = self._vocabulary
+        normalized = self._normalize(b"\0".join(words).decode(errors="replace")).split("\0")
+        split = list(map(self._pieces, normalized))
+        if not any(split):
+            return pa.array([b""] * len(words))
+        symbols, lengths = vocabulary.symbols(list(itertools.chain.from_iterable(split)))
         tokens = Transducer(vocabulary.merges).feed(symbols, lengths, unfinished=False)
-        symbol_ends = np.concatenate([[0], np.cumsum(lengths)])[piece_ends]
-        ends = np.searchsorted(np.cumsum(vocabulary.merges.lengths[tokens]), symbol_ends, "right")
-        data, spans = tokens.astype(ID).tobytes(), itertools.pairwise([0, *(ends * ID.itemsize).tolist()])
-        return [data[start:end] or apart.get(word, b"") for word, (start, end) in zip(words, spans)]
+
+        word_ends = np.cumsum(np.append(0, lengths))[np.cumsum([0, *map(len, split)])]
+        ends = np.searchsorted(np.cumsum(vocabulary.merges.lengths[tokens]), word_ends, "right")
+        return cut_bytes(tokens.astype(ID), ends * ID.itemsize)
 
 
 class Decoder:
@@ -218,17 +237,29 @@ def _may_join(char: str) -> bool:
     return unicodedata.category(char)[0] == "M" or ord(char) in HANGUL_VOWELS_AND_FINALS
 
 
+def _piece_pattern(splitter: dict | None) -> regex.Pattern:
+    match splitter:
+        case {"type": "ByteLevel", "add_prefix_space": False} if splitter.get("use_regex", True):
+            return regex.compile(USUAL_PIECE)
+        case {
+            "pretokenizers": [
+                {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        } if not regex.compile(pattern).groups:
+            return regex.compile(pattern)
+    raise ValueError("only byte-level splitting by one pattern is supported")
+
+
 def _require_plain_bpe(settings: dict) -> None:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    last_split = splitter.get("pretokenizers", [splitter])[-1]
+    model, decoder = settings["model"], settings["decoder"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     if (
         model["type"] != "BPE"
         or any(model.get(option) for option in options)
-        or last_split.get("type") != "ByteLevel"
-        or last_split["add_prefix_space"]
-        or (settings["decoder"] or last_split)["type"] != "ByteLevel"
+        or (decoder and decoder["type"] != "ByteLevel")
         or any(token[option] for token in settings["added_tokens"] for option in token_options)
+        or any(re.search(r"\s", token["content"]) for token in settings["added_tokens"])
     ):
         raise ValueError("only byte-level BPE without prefixes, dropout or stripping is supported")

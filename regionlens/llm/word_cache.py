@@ -1,26 +1,48 @@
-"""Spares a tokenizer the words that it has just encoded."""
+"""Spares a tokenizer the words that it has just encoded, without a Python object per word."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-MAX_WORDS = 400_000
-MAX_BYTES = 16 * 2**20
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+MAX_WORDS = 500_000
+MAX_BYTES = 32 * 2**20
+# Every call hashes the known words again, which pays off for blocks of text of this size.
+BLOCK_BYTES = 4 * 2**20
 
 
 class WordCache:
     """Remembers the packed ids that ``encode`` gives for words, and starts over when it is full."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[bytes]]):
+    def __init__(self, encode: Callable[[pa.BinaryArray], pa.BinaryArray]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._words = self._ids = pa.array([b""])
 
-    def encode(self, texts: Sequence[list[bytes]]) -> list[bytes]:
+    def encode(self, texts: pa.ListArray) -> pa.BinaryArray:
         """For each list of words, their ids joined. All new words are encoded in one call."""
-        if len(self._known) > MAX_WORDS or self._bytes > MAX_BYTES:
-            self._known, self._bytes = {}, 0
-        if new := list(set().union(*texts).difference(self._known)):
-            self._known.update(zip(new, self._encode(new)))
-            self._bytes += sum(map(len, new))
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
+        if len(self._words) > MAX_WORDS or self._ids.nbytes > MAX_BYTES:
+            self._words = self._ids = pa.array([b""])
+        known = len(self._words)
+        # A dictionary lists values as they first occur, so the known words keep their numbers.
+        numbered = pa.concat_arrays([self._words, texts.values]).dictionary_encode()
+        self._words = numbered.dictionary
+        if len(self._words) > known:
+            self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
+        ids = self._ids.take(numbered.indices[known:])
+        _, offsets, data = ids.buffers()
+        return cut_bytes(data, np.frombuffer(offsets, np.int32)[texts.offsets.to_numpy()])
+
+
+def split_at_white_space(texts: Sequence[bytes]) -> pa.ListArray:
+    """The runs of anything but ASCII white space, and perhaps an empty one at either end."""
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    return pa.ListArray.from_arrays(words.offsets, words.values.view(pa.binary()))
+
+
+def cut_bytes(data: pa.Buffer | np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``data`` from each offset to the next."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
