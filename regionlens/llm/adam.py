@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 import numpy as np
 
+from regionlens.llm.words import run_starts
+
 MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.99
 EPSILON = 1e-8
@@ -28,11 +30,16 @@ class Adam:
         self._steps += 1
         rate *= (1 - SQUARE_DECAY**self._steps) ** 0.5 / (1 - MEAN_DECAY**self._steps)
         for name, gradient in gradients.items():
-            at = (rows or {}).get(name, ...)
-            mean = MEAN_DECAY * self._means[name][at] + (1 - MEAN_DECAY) * gradient
-            square = SQUARE_DECAY * self._squares[name][at] + (1 - SQUARE_DECAY) * gradient**2
-            self._means[name][at], self._squares[name][at] = mean, square
-            self._weights[name][at] -= rate * mean / (np.sqrt(square) + EPSILON)
+            tables = self._means[name], self._squares[name], self._weights[name]
+            at = (rows or {}).get(name)
+            parts = tables if at is None else [table.take(at, axis=0) for table in tables]
+            mean, square, weight = parts
+            mean += (1 - MEAN_DECAY) * (gradient - mean)
+            square += (1 - SQUARE_DECAY) * (gradient**2 - square)
+            weight -= rate * mean / (np.sqrt(square) + EPSILON)
+            if at is not None:
+                for table, part in zip(tables, parts):
+                    table[at] = part
 
 
 def random_layer(random: np.random.Generator, inputs: int, outputs: int) -> np.ndarray:
@@ -42,9 +49,6 @@ def random_layer(random: np.random.Generator, inputs: int, outputs: int) -> np.n
 
 def summed_rows(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows`` of an embedding table, and the sum of the gradients of each."""
-    distinct = np.flatnonzero(np.bincount(rows))
-    places = np.empty(distinct[-1] + 1, np.intp)
-    places[distinct] = np.arange(len(distinct))
-    place = places[rows]
-    sums = [np.bincount(place, column) for column in gradients.T]
-    return distinct, np.array(sums, np.float32).T
+    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
+    starts = run_starts(rows[order])
+    return rows[order[starts]], np.add.reduceat(gradients.take(order, axis=0), starts)

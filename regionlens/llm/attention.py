@@ -4,22 +4,30 @@ One attention head with learned relative positions reads the earlier tokens of a
 feed-forward layer predicts the class of the next token. Within its class, a token has its relative
 frequency in the training texts. That factoring (Goodman, 2001) gives a proper distribution over
 the whole vocabulary for the cost of a softmax over a few dozen classes.
+
+A batch consists of stretches of consecutive windows, which share their embeddings. Activations
+have the shape (stretch, unit, place), so every softmax runs across rows and every matrix product
+is small enough to stay in the processor's cache. Scores and logits are powers of 2.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided, sliding_window_view
 
 from regionlens.llm.adam import Weights, random_layer, summed_rows
 
 # Exponents are clipped to this size, so that a softmax needs no pass to find its maximum.
-MAX_EXPONENT = 30.0
+MAX_EXPONENT = 40.0
 UNSEEN_COUNT = 0.1
+WINDOWS_PER_STRETCH = 8
+STRETCHES_AT_ONCE = 32
+LN2 = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -35,17 +43,21 @@ class Shape:
     hidden: int = 32
     classes: int = 48
 
+    def __post_init__(self) -> None:
+        if self.window % self.stride or self.classes < 3:
+            raise ValueError("a window must be a multiple of its stride, and classes 3 or more")
+
 
-class Windows(NamedTuple):
-    """Rows of ``window + 1`` ids, and the number of rows of each text in turn."""
+class Stretches(NamedTuple):
+    """Rows of ids, and the number of the window in which each text starts."""
 
     rows: np.ndarray
-    counts: np.ndarray
+    starts: np.ndarray
 
 
 class _Layers(NamedTuple):
-    embedded: np.ndarray
-    queries: np.ndarray
+    own: np.ndarray
+    keys: np.ndarray
     attention: np.ndarray
     features: np.ndarray
     hidden: np.ndarray
@@ -59,7 +71,9 @@ class AttentionModel:
     such as those that begin a word and those that do not.
     """
 
-    def __init__(self, counts: np.ndarray, kinds: np.ndarray, shape: Shape = Shape(), seed: int = 0):
+    def __init__(
+        self, counts: np.ndarray, kinds: np.ndarray, shape: Shape = Shape(), seed: int = 0
+    ):
         self.shape, self._end, self._pad = shape, len(counts) - 1, len(counts)
         smoothed = counts + UNSEEN_COUNT
         classes = _frequency_classes(counts, kinds, shape.classes)
@@ -67,95 +81,128 @@ class AttentionModel:
         self._classes = np.append(classes, 0)
         self._log_shares = np.append(np.log(smoothed / mass[classes]), 0)
 
-        random, width = np.random.default_rng(seed), shape.width
-        distances = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
+        self._overlap, self._places = shape.window - shape.stride, WINDOWS_PER_STRETCH * shape.stride
+        in_window = self._overlap + np.arange(self._places) % shape.stride
+        distances = in_window - np.arange(shape.window)[:, None]
         self._visible, self._distances = (distances >= 0).astype(np.float32), distances.clip(0)
+
+        random, width = np.random.default_rng(seed), shape.width
         self.weights: Weights = {
             "embedding": random.normal(0, 0.3, (self._pad + 1, width)).astype(np.float32),
             "query": random_layer(random, width, width),
-            "position": -np.log1p(abs(np.arange(shape.window, dtype=np.float32) - 1)),
+            "position": -np.log2(1 + abs(np.arange(shape.window, dtype=np.float32) - 1)),
             "hidden": random_layer(random, 2 * width, shape.hidden),
             "output": np.zeros((len(mass), shape.hidden), np.float32),
-            "bias": np.log(mass / mass.sum()).astype(np.float32),
+            "bias": np.log2(mass / mass.sum()).astype(np.float32),
         }
 
-    def windows(self, texts: Sequence[np.ndarray]) -> Windows:
+    def stretches(self, texts: Sequence[np.ndarray]) -> Stretches:
         """The overlapping windows of texts and their ends. Padding keeps each text to itself."""
-        window, stride = self.shape.window, self.shape.stride
-        lead = window - stride + 1
+        stride, lead = self.shape.stride, self._overlap + 1
         counts = np.array([-(-(len(ids) + 1 + lead) // stride) for ids in texts])
-        stream = np.full(lead + stride * counts.sum(), self._pad, np.int32)
-        for start, ids in zip((lead + stride * (np.cumsum(counts) - counts)).tolist(), texts):
+        starts, rows = np.cumsum(counts) - counts, -(-counts.sum() // WINDOWS_PER_STRETCH)
+        stream = np.full(lead + rows * self._places, self._pad, np.intp)
+        for start, ids in zip((lead + stride * starts).tolist(), texts):
             stream[start : start + len(ids)], stream[start + len(ids)] = ids, self._end
-        return Windows(sliding_window_view(stream, window + 1)[::stride], counts)
+        return Stretches(sliding_window_view(stream, lead + self._places)[:: self._places], starts)
 
-    def log10_probabilities(self, texts: Sequence[np.ndarray], batch: int = 128) -> np.ndarray:
+    def log10_probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Of each text's tokens and its end."""
-        windows = self.windows(texts)
-        sums = np.empty(len(windows.rows))
-        for at in range(0, len(sums), batch):
-            rows = windows.rows[at : at + batch]
-            odds, targets = self._forward(rows).odds, rows[:, -self.shape.stride :].ravel()
-            of_class = odds[self._classes[targets], np.arange(len(targets))] / odds.sum(axis=0)
-            logs = (np.log(of_class) + self._log_shares[targets]) * (targets != self._pad)
-            sums[at : at + batch] = logs.reshape(len(rows), -1).sum(axis=1)
-        return np.add.reduceat(sums, np.cumsum(windows.counts) - windows.counts) / np.log(10)
+        stretches, prior, sums = self.stretches(texts), np.exp2(self.weights["bias"]), []
+        for at in range(0, len(stretches.rows), STRETCHES_AT_ONCE):
+            rows = stretches.rows[at : at + STRETCHES_AT_ONCE]
+            odds, targets = self._forward(rows).odds, rows[:, -self._places :]
+            classes = self._classes[targets]
+            chances = odds.take(_positions(odds, classes)) * prior[classes] / (prior @ odds)
+            logs = (np.log(chances) + self._log_shares[targets]) * (targets != self._pad)
+            sums.append(logs.reshape(-1, self.shape.stride).sum(axis=1))
+        return np.add.reduceat(np.concatenate(sums), stretches.starts) / np.log(10)
 
     def gradients(self, rows: np.ndarray) -> tuple[Weights, np.ndarray]:
-        """Of the loss per place of these windows; and the ids that the embedding's gradient is for."""
+        """Of the loss per place of these stretches; and the ids of the embedding's gradient."""
         weights, stride, width = self.weights, self.shape.stride, self.shape.width
-        embedded, queries, attention, features, hidden, odds = self._forward(rows)
-        targets = rows[:, -stride:].ravel()
-        counted = (targets != self._pad) / np.float32(len(targets))
-        d_logits = np.multiply(odds, counted / odds.sum(axis=0), out=odds)
-        d_logits[self._classes[targets], np.arange(len(targets))] -= counted
-
-        d_hidden = d_logits.T @ weights["output"]
+        own, keys, attention, features, hidden, odds = self._forward(rows)
+        targets, prior = rows[:, -self._places :], np.exp2(weights["bias"])
+        classes = self._classes[targets]
+        counted = (targets != self._pad) * np.float32(LN2 / targets.size)
+        # These are the logits' gradients over the prior, which is cheaper to apply to the weights.
+        errors = np.multiply(odds, (counted / (prior @ odds))[:, None], out=odds)
+        errors.ravel()[_positions(odds, classes)] -= counted / prior[classes]
+
+        d_hidden = (weights["output"] * prior[:, None]).T @ errors
         d_hidden *= hidden > 0
-        d_context = (d_hidden @ weights["hidden"][width:].T).reshape(queries.shape)
-        d_scores = d_context @ _transposed(embedded)
-        d_scores -= np.einsum("bqk,bqk->bq", d_scores, attention)[:, :, None]
+        d_context = LN2 * weights["hidden"][width:] @ d_hidden
+        d_scores = self._by_window(keys, d_context)
+        d_scores -= np.einsum("sup,sup->sp", d_context, features[:, width:])[:, None]
         d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(-1, width)
-        d_own = d_hidden @ weights["hidden"][:width].T + d_queries @ weights["query"].T
-        d_embedded = attention.mT @ d_context + d_scores.mT @ queries
-        d_embedded[:, -stride:] += d_own.reshape(queries.shape)
+        d_queries = self._by_window(keys.mT, d_scores)
+
+        by_place = (len(rows), WINDOWS_PER_STRETCH, stride, width)
+        queries = (own @ weights["query"]).reshape(by_place)
+        d_values = (d_hidden.mT @ weights["hidden"][width:].T).reshape(by_place)
+        d_keys = self._windows(attention) @ d_values
+        d_keys += self._windows(d_scores) @ queries
+        d_own = d_hidden.mT @ weights["hidden"][:width].T
+        d_own += d_queries.mT @ weights["query"].T
+        d_embedded = np.zeros((len(rows), self._overlap + self._places, width), d_own.dtype)
+        d_embedded[:, self._overlap :] = d_own
+        for start in range(0, self.shape.window, stride):
+            shifted = d_embedded[:, start : start + self._places].reshape(by_place)
+            shifted += d_keys[:, :, start : start + stride]
 
-        ids, d_embedding = summed_rows(rows[:, :-1].ravel(), d_embedded.reshape(-1, width))
         d_position = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
+        ids, d_embedding = summed_rows(rows[:, :-1].ravel(), d_embedded.reshape(-1, width))
         gradients = {
             "embedding": d_embedding,
-            "query": features[:, :width].T @ d_queries,
+            "query": (d_queries @ own).sum(axis=0).T,
             "position": d_position.astype(np.float32),
-            "hidden": features.T @ d_hidden,
-            "output": d_logits @ hidden,
-            "bias": d_logits.sum(axis=1),
+            "hidden": (features @ d_hidden.mT).sum(axis=0),
+            "output": (errors @ hidden.mT.copy()).sum(axis=0) * prior[:, None],
+            "bias": errors.sum(axis=0).sum(axis=1) * prior,
         }
         return gradients, ids
 
     def _forward(self, rows: np.ndarray) -> _Layers:
         """With a single head, the key and value projections fold into the query and hidden ones."""
-        weights = self.weights
+        weights, shape = self.weights, self.shape
         embedded = weights["embedding"].take(rows[:, :-1], axis=0)
-        own = embedded[:, -self.shape.stride :]
-        queries = own @ weights["query"]
-        attention = _exponentials(queries @ _transposed(embedded), weights["position"][self._distances])
-        attention *= self._visible
-        attention /= attention @ np.ones((self.shape.window, 1), np.float32)
-        features = np.concatenate([own, attention @ embedded], axis=2).reshape(-1, 2 * self.shape.width)
-        hidden = features @ weights["hidden"]
-        np.maximum(hidden, 0, out=hidden)
-        odds = _exponentials(weights["output"] @ hidden.T, weights["bias"][:, None])
-        return _Layers(embedded, queries, attention, features, hidden, odds)
-
-
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrices.mT)
-
-
-def _exponentials(values: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    values += bias
-    return np.exp(values.clip(-MAX_EXPONENT, MAX_EXPONENT, out=values), out=values)
+        own = embedded[:, self._overlap :]
+        stretch, place, unit = embedded.strides
+        sizes = (len(rows), WINDOWS_PER_STRETCH, shape.window, shape.width)
+        keys = as_strided(embedded, sizes, (stretch, shape.stride * place, place, unit))
+        attention = _powers(self._by_window(keys, weights["query"].T @ own.mT))
+        attention *= np.exp2(weights["position"])[self._distances] * self._visible
+        attention *= 1 / (np.ones((1, shape.window), attention.dtype) @ attention)
+
+        features = np.empty((len(rows), 2 * shape.width, self._places), embedded.dtype)
+        features[:, : shape.width] = own.mT
+        self._by_window(keys.mT, attention, out=features[:, shape.width :])
+        hidden = weights["hidden"].T @ features
+        hidden.clip(0, np.inf, out=hidden)
+        return _Layers(own, keys, attention, features, hidden, _powers(weights["output"] @ hidden))
+
+    def _windows(self, activations: np.ndarray) -> np.ndarray:
+        """A view in the shape (stretch, window, unit, place in the window's stride)."""
+        return activations.reshape(*activations.shape[:2], WINDOWS_PER_STRETCH, -1).swapaxes(1, 2)
+
+    def _by_window(
+        self, matrices: np.ndarray, activations: np.ndarray, out: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Apply each window's matrix to the activations of the places that it predicts."""
+        if out is None:
+            out = np.empty((len(matrices), matrices.shape[2], self._places), matrices.dtype)
+        np.matmul(matrices, self._windows(activations), out=self._windows(out))
+        return out
+
+
+def _powers(values: np.ndarray) -> np.ndarray:
+    return np.exp2(values.clip(-MAX_EXPONENT, MAX_EXPONENT, out=values), out=values)
+
+
+def _positions(activations: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The flat index of one unit for each stretch and place."""
+    stretches, count, places = activations.shape
+    return (units + count * np.arange(stretches)[:, None]) * places + np.arange(places)
 
 
 def _frequency_classes(counts: np.ndarray, kinds: np.ndarray, most: int) -> np.ndarray:

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.llm.adam import Adam, Weights
-from regionlens.llm.attention import AttentionModel, Shape
+from regionlens.llm.attention import WINDOWS_PER_STRETCH, AttentionModel, Shape
 from regionlens.llm.blocks import Columns, map_blocks, payloads, with_task_columns, with_text_columns
 from regionlens.llm.columns import uniform
 from regionlens.llm.subwords import Subwords
+from regionlens.llm.word_cache import BLOCK_BYTES
 
 IDS = "subword_ids"
 # The share of the training texts that has been used when each round ends.
@@ -41,7 +42,7 @@ def with_subword_ids(
     def encode(blocks: Iterator[list[bytes]]) -> Iterator[Columns]:
         return ({IDS: ids} for ids in subwords.encode(blocks))
 
-    return with_task_columns(docs, text, encode, f"{IDS} binary", keep)
+    return with_task_columns(docs, text, encode, f"{IDS} binary", keep, BLOCK_BYTES)
 
 
 def train_model(
@@ -99,10 +100,11 @@ def _train_round(texts: DataFrame, model: AttentionModel, subwords: Subwords, st
         own, random = copy.deepcopy(model), np.random.default_rng(steps_before)
         optimizer, step = Adam(own.weights), steps_before
         for block in blocks:
-            rows = own.windows(subwords.unpack(payloads(block))).rows
+            rows = own.stretches(subwords.unpack(payloads(block))).rows
             waiting = random.permutation(len(rows))
             while waiting.size:
-                batch, waiting = np.split(waiting, [min(FIRST_BATCH + step // 8, LARGEST_BATCH)])
+                windows = min(FIRST_BATCH + step // 8, LARGEST_BATCH)
+                batch, waiting = np.split(waiting, [windows // WINDOWS_PER_STRETCH])
                 gradients, ids = own.gradients(rows[batch])
                 rate = LEARNING_RATE / math.sqrt(1 + step / WARM_STEPS)
                 optimizer.step(gradients, rate, {"embedding": ids})

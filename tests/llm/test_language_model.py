@@ -8,14 +8,14 @@ import numpy as np
 import pytest
 
 from regionlens.llm import language_model, queries
-from regionlens.llm.attention import AttentionModel, Shape
+from regionlens.llm.attention import WINDOWS_PER_STRETCH, AttentionModel, Shape
 from regionlens.llm.subwords import Subwords
 from regionlens.llm.unigrams import UnigramModel
 from regionlens.runtime.scratch import materialize
 from tests.llm import corpus
 from tests.support.tables import frame, tuples
 
-SMALL = Shape(window=6, stride=4, width=4, hidden=5, classes=5)
+SMALL = Shape(window=12, stride=4, width=4, hidden=5, classes=5)
 
 
 @pytest.fixture
@@ -29,9 +29,9 @@ def model():
 def next_token_probabilities(model, context):
     """The model written out for a single place."""
     weights, embedded = model.weights, model.weights["embedding"][context]
-    attention = np.exp(embedded @ (embedded[-1] @ weights["query"]) + weights["position"][: len(context)][::-1])
+    attention = np.exp2(embedded @ (embedded[-1] @ weights["query"]) + weights["position"][: len(context)][::-1])
     features = np.append(embedded[-1], attention @ embedded / attention.sum())
-    odds = np.exp(weights["output"] @ np.maximum(features @ weights["hidden"], 0) + weights["bias"])
+    odds = np.exp2(weights["output"] @ np.maximum(features @ weights["hidden"], 0) + weights["bias"])
     return (odds[model._classes] / odds.sum() * np.exp(model._log_shares))[:-1]
 
 
@@ -45,23 +45,24 @@ def plain_unigram_scores(training, texts):
 
 
 def test_overlapping_windows_score_each_token_once_from_earlier_ones(model):
-    texts = [np.random.default_rng(size).integers(9, size=size) for size in (0, 1, 3, 4, 5, 41)]
-    for ids, score in zip(texts, model.log10_probabilities(texts, batch=3)):
-        padded, expected = [10, 10, 10, *ids, 9], 0
+    texts = [np.random.default_rng(size).integers(9, size=size) for size in (0, 1, 3, 4, 5, 1_100)]
+    for ids, score in zip(texts, model.log10_probabilities(texts)):
+        padded, expected = [*[10] * 9, *ids, 9], 0
         for place in range(len(ids) + 1):
-            chances = next_token_probabilities(model, padded[place - place % 4 : place + 3])
+            chances = next_token_probabilities(model, padded[place - place % 4 : place + 9])
             assert chances.sum() == pytest.approx(1)
-            expected += math.log10(chances[padded[place + 3]])
+            expected += math.log10(chances[padded[place + 9]])
         assert score == pytest.approx(expected)
 
 
 def test_gradients_are_the_slopes_of_the_loss(model):
-    texts, random = [np.arange(20) % 9, np.array([3])], np.random.default_rng(1)
-    rows = model.windows(texts).rows
+    texts, random = [np.arange(50) % 9, np.array([3])], np.random.default_rng(1)
+    rows = model.stretches(texts).rows
     gradients, ids = model.gradients(rows)
+    places = len(rows) * WINDOWS_PER_STRETCH * SMALL.stride
 
     def loss():
-        return -model.log10_probabilities(texts).sum() * math.log(10) / (len(rows) * SMALL.stride)
+        return -model.log10_probabilities(texts).sum() * math.log(10) / places
 
     for name, gradient in gradients.items():
         before, step = loss(), 1e-7 * random.normal(size=gradient.shape)
