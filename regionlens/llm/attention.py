@@ -81,7 +81,8 @@ class AttentionModel:
         self._classes = np.append(classes, 0)
         self._log_shares = np.append(np.log(smoothed / mass[classes]), 0)
 
-        self._overlap, self._places = shape.window - shape.stride, WINDOWS_PER_STRETCH * shape.stride
+        self._overlap = shape.window - shape.stride
+        self._places = WINDOWS_PER_STRETCH * shape.stride
         in_window = self._overlap + np.arange(self._places) % shape.stride
         distances = in_window - np.arange(shape.window)[:, None]
         self._visible, self._distances = (distances >= 0).astype(np.float32), distances.clip(0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.operators.joins import Lookup
-from regionlens.runtime.scratch import checkpoint, measured_checkpoint
+from regionlens.runtime.scratch import materialize, measured_checkpoint
 
 NODE_ROW_BYTES = 48
 
@@ -19,10 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     while True:
-        edges = checkpoint(edges.where("node != other").distinct())
+        edges = materialize(edges.where("node != other").distinct())
         both_ways = edges.union(edges.select("other", "node"))
         lowest, found = measured_checkpoint(
-            both_ways.groupBy("node").agg(F.min("other").alias("low"), F.count("*").alias("degree")),
+            both_ways.groupBy("node").agg(F.expr("min(other) low"), F.expr("count(*) degree")),
             nodes=F.count("*"),
             unsettled=F.count_if(F.expr("low < node AND degree > 1")),
         )

@@ -33,7 +33,7 @@ class Chunks(NamedTuple):
 
 
 def cut_into_chunks(texts: Sequence[bytes]) -> Chunks:
-    """Every run of ``WIDTH`` bytes lies whole in some chunk. An empty text is a chunk of padding."""
+    """Any ``WIDTH`` adjacent bytes lie together in a chunk. An empty text is one of padding."""
     stride, pad = CHUNK - OVERLAP, bytes([PAD])
     counts = [-(-(len(text) + OVERLAP) // stride) for text in texts]
     padded = [(pad * OVERLAP + text).ljust(n * stride, pad) for text, n in zip(texts, counts)]
@@ -72,7 +72,8 @@ class ByteNetwork:
             drawn = np.concatenate([random.choice(ones, TEXTS_PER_STEP // 2) for ones in classes])
             parts = [random.permutation(texts[at])[:CHUNKS_PER_TEXT] for at in drawn]
             chunks = Chunks(np.concatenate(parts), np.array(list(map(len, parts))))
-            optimizer.step(self.gradients(chunks, labels[drawn]), LEARNING_RATE * (1 - step / steps))
+            rate = LEARNING_RATE * (1 - step / steps)
+            optimizer.step(self.gradients(chunks, labels[drawn]), rate)
 
     def gradients(self, chunks: Chunks, labels: np.ndarray) -> Weights:
         """Of the mean cross-entropy. Only a filter's strongest place in a chunk takes part."""

@@ -32,6 +32,7 @@ SET_OVERHEAD = 2048
 
 TILE = ["block", "row", "column"]
 TILE_ROW_BYTES = 80
+TASK_SETS = 20_000
 
 
 class NearCopies:
@@ -69,7 +70,7 @@ class NearCopies:
         return self._rows.select(F.col("key").alias(self._key), "n_shingles", "component_id")
 
     def documents(self) -> DataFrame:
-        """Of each group the row with the smallest key; if rows share that, one per distinct text."""
+        """Each group's row with the smallest key; if rows share that, one per distinct text."""
         verdicts = self._rows.withColumn("kept", F.expr("key <=> component_id"))
         return keep_rows(self._docs, verdicts, self._key, self._text)
 
@@ -167,7 +168,7 @@ def _remaining_tiles(members: DataFrame, piece_tokens: int) -> DataFrame:
         )
         .where("strays > 0")
     )
-    piece = "if(component = main, strays + pmod(xxhash64(node), mains), pmod(xxhash64(node), strays))"
+    piece = "if(component = main, strays + pmod(hash(node), mains), pmod(hash(node), strays))"
     partners = "sequence(0L, if(component = main, strays, strays + mains) - 1)"
     return (
         Lookup.of(blocks, ["block"], NODE_ROW_BYTES)
@@ -193,10 +194,10 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         links = np.array(spanning_links(tokens, groups, sides, threshold), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
+    places = Lookup.of(tiles, ["node"], TILE_ROW_BYTES)
     return (
-        Lookup.of(tiles, ["node"], TILE_ROW_BYTES)
-        .attach(sets.select("node", "tokens"))
-        .repartition(shuffle_partitions(sets.sparkSession), *TILE)
+        places.attach(sets.select("node", "tokens"))
+        .repartition(max(shuffle_partitions(sets.sparkSession), places.size // TASK_SETS), *TILE)
         .groupBy(*TILE)
         .applyInArrow(join, "a long, b long")
     )

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from regionlens.llm.adam import Adam, Weights
 from regionlens.llm.attention import WINDOWS_PER_STRETCH, AttentionModel, Shape
-from regionlens.llm.blocks import Columns, map_blocks, payloads, with_task_columns, with_text_columns
+from regionlens.llm.blocks import (
+    Columns,
+    map_blocks,
+    payloads,
+    with_task_columns,
+    with_text_columns,
+)
 from regionlens.llm.columns import uniform
 from regionlens.llm.subwords import Subwords
 from regionlens.llm.word_cache import BLOCK_BYTES
@@ -54,7 +60,8 @@ def train_model(
     little on how the rows are partitioned; a task that runs again gives the same change.
     """
     texts = encoded.select(IDS)
-    model = AttentionModel(_token_counts(texts, subwords), np.append(subwords.starts_word, True), shape, seed)
+    kinds = np.append(subwords.starts_word, True)
+    model = AttentionModel(_token_counts(texts, subwords), kinds, shape, seed)
     draw, steps = uniform(F.lit(seed), F.col(IDS)), 0
     for start, end in itertools.pairwise((0, *ROUND_ENDS)):
         steps += _train_round(texts.where((start <= draw) & (draw < end)), model, subwords, steps)
@@ -93,8 +100,10 @@ def _token_counts(texts: DataFrame, subwords: Subwords) -> np.ndarray:
     return counts
 
 
-def _train_round(texts: DataFrame, model: AttentionModel, subwords: Subwords, steps_before: int) -> int:
-    """Move the model by its tasks' mean change, weighted by their steps. Returns their mean steps."""
+def _train_round(
+    texts: DataFrame, model: AttentionModel, subwords: Subwords, steps_before: int
+) -> int:
+    """Move the model by its tasks' changes, weighted by their steps. Returns their mean steps."""
 
     def descend(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         own, random = copy.deepcopy(model), np.random.default_rng(steps_before)
@@ -120,7 +129,7 @@ def _train_round(texts: DataFrame, model: AttentionModel, subwords: Subwords, st
     sums = (
         map_blocks(texts, descend, schema)
         .groupBy("row")
-        .agg(F.count("*").alias("tasks"), *(F.sum(name).alias(name) for name in ["steps", *changes]))
+        .agg(F.count("*").alias("tasks"), *(F.sum(n).alias(n) for n in ["steps", *changes]))
         .toArrow()
         .to_pandas()
     )

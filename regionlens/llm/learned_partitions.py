@@ -105,7 +105,9 @@ class Router:
     def _hidden(self, inputs: np.ndarray) -> np.ndarray:
         return np.maximum(inputs @ self._weights["hidden"], 0)
 
-    def _fit(self, inputs: np.ndarray, nearby_parts: np.ndarray, random: np.random.Generator) -> None:
+    def _fit(
+        self, inputs: np.ndarray, nearby_parts: np.ndarray, random: np.random.Generator
+    ) -> None:
         optimizer, output = Adam(self._weights), self._weights["output"]
         steps = max(EPOCHS * len(inputs) // BATCH, LEAST_STEPS)
         for step in range(steps):

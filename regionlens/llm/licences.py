@@ -29,7 +29,8 @@ PHRASE_ANCHORS, NOTICE_ANCHORS, AGREEING_ANCHORS = 2, 8, 2
 SLACK = 6
 LEAST_SCORE = 0.75
 
-ADDED = "n_words long, matches array<struct<template: int, label: string, start: long, score: double>>"
+MATCH = "struct<template: int, label: string, start: long, score: double>"
+ADDED = f"n_words long, matches array<{MATCH}>"
 
 
 class Match(NamedTuple):
@@ -107,12 +108,19 @@ def _inverse_frequencies(docs: DataFrame, text: str, vocabulary: _Vocabulary) ->
 
 class _Index:
     def __init__(
-        self, templates: Sequence[Template], vocabulary: _Vocabulary, idf: np.ndarray, least_score: float
+        self,
+        templates: Sequence[Template],
+        vocabulary: _Vocabulary,
+        idf: np.ndarray,
+        least_score: float,
     ):
         self._templates, self._vocabulary = list(templates), vocabulary
         self._idf, self._least_score = idf.tolist(), least_score
         self._words = [vocabulary.phrase(template.text) for template in templates]
-        self._phrases = [list(map(vocabulary.phrase, one.key_phrases or [one.text])) for one in templates]
+        self._phrases = [
+            [vocabulary.phrase(phrase) for phrase in template.key_phrases or [template.text]]
+            for template in templates
+        ]
         self._postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for number, (template, words) in enumerate(zip(templates, self._words)):
             anchors = NOTICE_ANCHORS if template.key_phrases else PHRASE_ANCHORS

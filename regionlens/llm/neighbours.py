@@ -31,6 +31,7 @@ QUERIES_AT_ONCE = 256
 # Squared distances from a matrix product are within this share of the vectors' squared lengths.
 ROUNDING = 1e-11
 
+PLACED = "id long, vector array<double>, part int"
 FOUND = "query_id long, id long, part int, score double"
 
 
@@ -68,15 +69,19 @@ class VectorIndex:
                 part = router.logits(_matrix(batch)).argmax(axis=1)
                 yield batch.append_column("part", pa.array(part, pa.int32()))
 
-        self._rows = materialize(usable.mapInArrow(assign, "id long, vector array<double>, part int"))
+        self._rows = materialize(usable.mapInArrow(assign, PLACED))
         self.sizes = _rows_per_part(self._rows, router.parts)
 
     def search(
-        self, queries: DataFrame, k: int = 10, probes: int | None = None, recall: float = TARGET_RECALL
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        probes: int | None = None,
+        recall: float = TARGET_RECALL,
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, key and ``score``.
 
-        ``queries`` has the columns of the indexed table; one with several vectors uses the smallest.
+        ``queries`` has the indexed table's columns; a key with several vectors uses the smallest.
         Rows with the query's own key are no candidates, and ties go to the smaller key. A query
         visits ``probes`` parts, by default the fewest that :meth:`recall_by_probes` finds to reach
         ``recall``, and further ones while those hold too few rows.
@@ -104,7 +109,8 @@ class VectorIndex:
     ) -> np.ndarray:
         """The recall with 1, 2, ... probes, for a sample of the queries against all rows."""
         queries = self._queries(queries)
-        asked = hash_sample(queries, queries.count(), sample_size, F.col("id")).toArrow().sort_by("id")
+        drawn = hash_sample(queries, queries.count(), sample_size, F.col("id"))
+        asked = drawn.toArrow().sort_by("id")
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -124,7 +130,8 @@ class VectorIndex:
             named(self._vector).cast("array<double>").alias("vector"),
         )
         finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-        return vectors.where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
+        not_zero = F.exists("vector", lambda value: value != 0)
+        return vectors.where(F.isnotnull("id") & finite & not_zero)
 
     def _queries(self, rows: DataFrame) -> DataFrame:
         fitting = self._usable(rows).where(F.size("vector") == self._length)
@@ -140,10 +147,12 @@ class VectorIndex:
                     ranking = router.ranking(_matrix(some))
                     held = sizes[ranking]
                     short = np.cumsum(held, axis=1) - held < least_rows
-                    query, turn = np.nonzero(((np.arange(len(sizes)) < probes) | short) & (held > 0))
-                    yield some.take(query).append_column("part", pa.array(ranking[query, turn], pa.int32()))
+                    probed = (np.arange(len(sizes)) < probes) | short
+                    query, turn = np.nonzero(probed & (held > 0))
+                    parts = pa.array(ranking[query, turn], pa.int32())
+                    yield some.take(query).append_column("part", parts)
 
-        return queries.mapInArrow(route, self._rows.schema)
+        return queries.mapInArrow(route, PLACED)
 
 
 def _rows_per_part(rows: DataFrame, parts: int) -> np.ndarray:
@@ -181,7 +190,8 @@ def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.T
     askers, answers, scores = ([np.empty(0, kind)] for kind in (np.int64, np.intp, np.float64))
     if queries.num_rows and rows.num_rows:
         ids, points = rows["id"].to_numpy(), _matrix(rows)
-        query_ids, vectors, squares = queries["id"].to_numpy(), _matrix(queries), (points**2).sum(axis=1)
+        query_ids, vectors = queries["id"].to_numpy(), _matrix(queries)
+        squares = (points**2).sum(axis=1)
         for at in range(0, len(vectors), QUERIES_AT_ONCE):
             some = slice(at, at + QUERIES_AT_ONCE)
             own = query_ids[some, None] == ids

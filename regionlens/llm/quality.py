@@ -1,4 +1,4 @@
-"""Learns from labelled documents which texts are of good quality, and scores or filters a corpus."""
+"""Learns from labelled documents which texts are good, and scores or filters a corpus."""
 
 from __future__ import annotations
 
@@ -36,16 +36,16 @@ def train_classifier(
     any example the network gives every text 0.5.
     """
     known = (
-        labels.select(named(key).alias("key"), named(label).cast("int").alias("label"))
+        labels.select(named(key).alias("key"), named(label).try_cast("double").alias("label"))
         .where("key IS NOT NULL AND label IN (0, 1)")
         .groupBy("key")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .drop("highest")
     )
-    totals = dict(known.groupBy("label").count().collect())
+    totals, each = dict(known.groupBy("label").count().collect()), max_examples // 2
     bad, good = (
-        hash_sample(known.where(known.label == value), totals.get(value, 0), max_examples // 2, known.key)
+        hash_sample(known.where(known.label == value), totals.get(value, 0), each, known.key)
         for value in (0, 1)
     )
     labelled = docs.select(named(key).alias("key"), named(text).alias("text"))
@@ -57,7 +57,8 @@ def train_classifier(
         .toArrow()
         .sort_by("key")
     )
-    texts = [np.frombuffer(data, np.uint8).reshape(-1, CHUNK) for data in examples["chunks"].to_pylist()]
+    chunks = examples["chunks"].to_pylist()
+    texts = [np.frombuffer(data, np.uint8).reshape(-1, CHUNK) for data in chunks]
     network = ByteNetwork(seed)
     network.fit(texts, examples["label"].to_numpy(), steps, seed)
     return network

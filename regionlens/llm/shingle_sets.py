@@ -107,7 +107,7 @@ class ShingleSets:
                 F.count("*").alias("copies"),
             )
         )
-        counts = survey.where("token IS NOT NULL").groupBy("token").agg(F.sum("sets").alias("count"))
+        counts = survey.dropna(subset="token").groupBy("token").agg(F.sum("sets").alias("count"))
         order = _Order(similarity.width, most_frequent(materialize(counts), MAX_COMMON_SHINGLES))
 
         shared = _shared_tokens(texts.select("text"), similarity, order, total["postings"])
@@ -219,7 +219,7 @@ def _shared_tokens(
             }
 
     def count(postings: pa.Table) -> pa.Table:
-        tokens, owners = (pc.list_flatten(postings[name]).to_numpy() for name in ("tokens", "owners"))
+        tokens, owners = (pc.list_flatten(lists).to_numpy() for lists in postings.columns[1:])
         by_token = np.argsort(tokens)
         tokens, owners = tokens[by_token], owners[by_token]
         starts = run_starts(tokens)

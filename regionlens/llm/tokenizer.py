@@ -41,7 +41,8 @@ USUAL_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 def byte_spellings() -> list[str]:
     """The character that stands for each byte: itself if visible, else the next one from U+0100."""
     spare = map(chr, itertools.count(256))
-    return [char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256))]
+    latin = map(chr, range(256))
+    return [char if char.isprintable() and char != " " else next(spare) for char in latin]
 
 
 class Vocabulary:
@@ -56,7 +57,7 @@ class Vocabulary:
         self.piece = _piece_pattern(settings["pre_tokenizer"])
         self.word_end = settings["model"].get("end_of_word_suffix") or ""
         self.has_decoder = settings["decoder"] is not None
-        self.special = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        self.special = {one["content"].encode(): one["id"] for one in settings["added_tokens"]}
         highest = max([*ids.values(), *self.special.values()])
         self.tokens = [library.id_to_token(number) or "" for number in range(highest + 1)]
 

@@ -67,13 +67,14 @@ class UnigramModel:
                 }
 
         added = "n_tokens long, known long, logs double, rare array<long>"
-        partial = with_task_columns(docs, text, look_up, added, identity).dropDuplicates(list(identity))
+        partial = with_task_columns(docs, text, look_up, added, identity)
+        partial = partial.dropDuplicates(list(identity))
         partial = materialize(partial.withColumn("number", F.monotonically_increasing_id()))
         rare = (
             partial.select("number", F.explode("rare").alias("word"))
             .join(self._counts, "word")
             .groupBy("number")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+            .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
         )
         divisor = F.log10(F.lit(self.tokens + self._totals["distinct"] + 1))
         logs = F.col("logs") + F.zeroifnull("rare_logs")

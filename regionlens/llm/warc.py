@@ -37,7 +37,9 @@ from regionlens.runtime.files import SharedPath
 from regionlens.runtime.scratch import measured_checkpoint
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 MIN_REVISIT_BYTES = 1000
 TASK_BYTES = 128 * 2**20
 ROW_BYTES = 1024
@@ -102,9 +104,7 @@ def write_archives(
 
     lines = map_blocks(rows, compress, "line binary").select(F.col("line").cast("string"))
     lines.write.text(path, compression="none", lineSep="\0")
-    folder = SharedPath(pages.sparkSession, path)
-    for name in folder.glob("part-*.txt"):
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    SharedPath(pages.sparkSession, path).change_suffixes("part-*", ".txt", ".warc.gz")
 
 
 def read_archives(

@@ -20,7 +20,8 @@ from tests.support.tables import frame, tuples
 
 WORD_ENDS, BYTES = FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 PARTS = [*"aaeth' \n!7Σİ漢\x1c\xa0́각", "'re", "'ll", "the" * 30, "!" * 20, " " * 15]
-PLAIN_TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=40).map("".join)
+ANY_PART = st.sampled_from(PARTS) | st.characters(codec="utf-8")
+PLAIN_TEXTS = st.lists(ANY_PART, max_size=40).map("".join)
 TEXTS = st.lists(PLAIN_TEXTS, max_size=3).map("<|endoftext|>".join)
 
 
@@ -41,7 +42,8 @@ def test_the_query_gives_the_digests_of_the_librarys_ids_and_text(spark, sample_
     for number, text in enumerate(texts):
         ids = packed_ids(library, text)
         decoded = library.decode(ids.tolist(), skip_special_tokens=False).encode()
-        expected.append((number, len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, decoded))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, decoded))
+        expected.append((number, len(ids), *digests))
     assert tuples(queries.token_digests(spark, corpus.write_corpus(tmp_path, texts))) == expected
 
 
@@ -49,7 +51,8 @@ def test_the_query_gives_the_digests_of_the_librarys_ids_and_text(spark, sample_
 @given(st.sampled_from(FILES), st.lists(TEXTS, max_size=3), st.sampled_from([7, 4096]))
 def test_any_text_is_encoded_and_decoded_as_by_the_library(name, texts, window):
     vocabulary, decoder, library = coders(name)
-    for text, packed in zip(texts, Encoder(vocabulary, window).encode(list(map(str.encode, texts)))):
+    encoded = Encoder(vocabulary, window).encode([text.encode() for text in texts])
+    for text, packed in zip(texts, encoded, strict=True):
         ids = packed_ids(library, text)
         assert packed == ids.tobytes()
         assert decoder.decode(packed) == library.decode(ids.tolist(), skip_special_tokens=False)
@@ -67,7 +70,8 @@ def test_a_stream_may_be_cut_anywhere(name, chunks):
 def test_a_long_text_is_encoded_in_stretches(name, monkeypatch):
     monkeypatch.setattr(tokenizer, "STRETCH_BYTES", 50)
     (vocabulary, _, library), text = coders(name), corpus.prose(0, 300).replace("a ", "a  \n ")
-    assert Encoder(vocabulary).encode([text.encode(), b""]) == [packed_ids(library, text).tobytes(), b""]
+    expected = [packed_ids(library, text).tobytes(), b""]
+    assert Encoder(vocabulary).encode([text.encode(), b""]) == expected
 
 
 def test_one_late_symbol_can_undo_a_chain_of_merges():

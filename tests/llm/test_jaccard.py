@@ -43,8 +43,10 @@ def similar_pairs(sets, threshold):
 def tangled_texts():
     """Chains of edits, a large group around the threshold, nested texts and a common passage."""
     base, passage = corpus.prose(1, 150), corpus.prose(2, 120)
-    chain = itertools.accumulate(range(12), lambda text, seed: corpus.edited(text, seed, 2), initial=corpus.prose(3, 150))
-    texts = [*corpus.ODD_TEXTS * 2, *chain, *(corpus.edited(base, seed, seed % 6) for seed in range(90))]
+    texts = [*corpus.ODD_TEXTS * 2, corpus.prose(3, 150)]
+    for seed in range(12):
+        texts.append(corpus.edited(texts[-1], seed, 2))
+    texts += [corpus.edited(base, seed, seed % 6) for seed in range(90)]
     texts += [" ".join(corpus.prose(4, 300).split()[:words]) for words in (103, 120, 140, 163, 300)]
     texts += [f"{passage} {corpus.prose(seed, seed)}" for seed in range(5, 45)]
     random.Random(0).shuffle(texts)
@@ -79,7 +81,8 @@ def test_a_traversal_connects_exactly_the_similar_sets(rows, threshold):
     sets, sides = zip(*rows)
     pairs = similar_pairs(sets, threshold)
     pairs = [(i, j) for i, j in pairs if sides[i] != sides[j] or len(set(sides)) == 1]
-    links = spanning_links([np.array(list(one)) for one in sets], range(len(sets)), sides, threshold)
+    arrays = [np.array(list(tokens)) for tokens in sets]
+    links = spanning_links(arrays, range(len(sets)), sides, threshold)
     assert smallest_reachable(len(sets), links) == smallest_reachable(len(sets), pairs)
 
 
@@ -111,7 +114,8 @@ def test_barely_similar_sets_pass_the_filter_and_share_a_key(union, seed, thresh
 def test_hashes_are_equal_exactly_for_equal_shingles(texts, width):
     hashed = [set(hashes) for hashes in hash_shingles([text.encode() for text in texts], width)]
     plain = [shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    for i, j in itertools.combinations_with_replacement(range(len(texts)), 2):
+        assert len(hashed[i] & hashed[j]) == len(plain[i] & plain[j])
 
 
 def test_components_of_a_long_path_and_a_star(spark):

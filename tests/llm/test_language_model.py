@@ -21,7 +21,8 @@ SMALL = Shape(window=12, stride=4, width=4, hidden=5, classes=5)
 @pytest.fixture
 def model():
     """Nine tokens and the end, with random weights in double precision."""
-    model, random = AttentionModel(np.arange(10.0), np.arange(10) % 2, SMALL), np.random.default_rng(0)
+    model = AttentionModel(np.arange(10.0), np.arange(10) % 2, SMALL)
+    random = np.random.default_rng(0)
     model.weights = {name: random.normal(size=value.shape) for name, value in model.weights.items()}
     return model
 
@@ -29,9 +30,11 @@ def model():
 def next_token_probabilities(model, context):
     """The model written out for a single place."""
     weights, embedded = model.weights, model.weights["embedding"][context]
-    attention = np.exp2(embedded @ (embedded[-1] @ weights["query"]) + weights["position"][: len(context)][::-1])
+    by_distance = weights["position"][: len(context)][::-1]
+    attention = np.exp2(embedded @ (embedded[-1] @ weights["query"]) + by_distance)
     features = np.append(embedded[-1], attention @ embedded / attention.sum())
-    odds = np.exp2(weights["output"] @ np.maximum(features @ weights["hidden"], 0) + weights["bias"])
+    hidden = np.maximum(features @ weights["hidden"], 0)
+    odds = np.exp2(weights["output"] @ hidden + weights["bias"])
     return (odds[model._classes] / odds.sum() * np.exp(model._log_shares))[:-1]
 
 
@@ -77,7 +80,8 @@ def test_training_beats_token_frequencies_on_held_out_texts(spark, sample_dir, m
 
     def perplexity():
         trained = language_model.train_model(encoded.where("doc_id % 5 != 0"), subwords)
-        scored = language_model.with_log_probability(encoded.where("doc_id % 5 = 0"), trained, subwords)
+        held_out = encoded.where("doc_id % 5 = 0")
+        scored = language_model.with_log_probability(held_out, trained, subwords)
         return scored.selectExpr("power(10, -sum(score) / sum(n_subwords))").first()[0]
 
     learned = perplexity()
@@ -89,12 +93,15 @@ def test_the_query_scores_odd_texts_and_learns_only_from_its_folds(spark, tmp_pa
     texts = [*corpus.ODD_TEXTS, *map(corpus.prose, range(40))]
     held_out = [zlib.crc32(b"%d" % number) % 7 == 2 for number in range(len(texts))]
     training = [text for text, held in zip(texts, held_out) if not held]
-    rows = sorted(queries.language_model_scores(spark, corpus.write_corpus(tmp_path, texts)).collect())
+    folder = corpus.write_corpus(tmp_path, texts)
+    rows = sorted(queries.language_model_scores(spark, folder).collect())
     assert [row.held_out for row in rows] == held_out
-    assert [(r.n_tokens, r.n_known, r.base_score) for r in rows] == list(plain_unigram_scores(training, texts))
+    expected = list(plain_unigram_scores(training, texts))
+    assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == expected
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert all(-math.inf < row.score < 0 for row in rows)
-    assert rows[0].score == pytest.approx(rows[2].score) and rows[3].score == pytest.approx(rows[4].score)
+    null, _, blank, lower, upper, *_ = (row.score for row in rows)
+    assert (null, lower) == pytest.approx((blank, upper))
 
 
 def test_rare_words_count_as_exactly_as_frequent_ones(spark):

@@ -27,14 +27,16 @@ def test_rewording_lowers_the_score_and_a_missing_key_phrase_ends_the_match(spar
         *corpus.ODD_TEXTS,
     ]
     result = queries.licence_labels(spark, corpus.write_corpus(tmp_path, texts))
-    reworded, *others = [row[1:] for row in tuples(result, "doc_id", "base_labels", "labels", "score")]
+    rows = tuples(result, "doc_id", "base_labels", "labels", "score")
+    reworded, *others = [row[1:] for row in rows]
     assert reworded[:2] == ("", "mit") and 0.9 < reworded[2] < 1
     assert others.pop(2) == ("mit", "all-rights-reserved,mit", 1.0)
     assert set(others) == {("", "", 0.0)}
 
 
 def test_overlapping_places_repeated_rows_and_other_columns(spark):
-    docs = corpus.with_clashing_columns(frame(spark, [(None, "Ha ha ha, mine")] * 2, corpus.DOCUMENTS))
+    rows = [(None, "Ha ha ha, mine")] * 2
+    docs = corpus.with_clashing_columns(frame(spark, rows, corpus.DOCUMENTS))
     scanned = scan_licences(docs, [Template("joke", "ha ha"), Template("own", "mine")])
     assert tuples(scanned, "n_words", "matches.start") == [(4, [0, 1, 3])] * 2
     corpus.assert_clashing_columns_survive(scanned.drop("n_words", "matches"), docs)

@@ -17,7 +17,7 @@ VECTORS = "vec_id long, embedding array<double>"
 
 def blobs(count, size):
     random = np.random.default_rng(0)
-    return random.normal(size=(count, 12)).repeat(size, 0) + random.normal(0, 0.2, (count * size, 12))
+    return random.normal(random.normal(size=(count, 12)).repeat(size, axis=0), 0.2)
 
 
 def recall(result, points, asked):

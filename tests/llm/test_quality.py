@@ -12,16 +12,19 @@ from tests.support.tables import frame, tuples
 @pytest.fixture(scope="module")
 def network(spark):
     texts = [corpus.junk(seed) if seed % 2 else corpus.prose(seed) for seed in range(200)]
-    labels = [(seed, 1 - seed % 2) for seed in range(200)] * 2 + [(None, 1), (0, 0), (2, None), (4, 7)]
+    odd = [(None, 1), (0, 0), (2, None), (4, 7)]
+    labels = [(seed, 1 - seed % 2) for seed in range(200)] * 2 + odd
     labels = frame(spark, labels, "doc_id long, quality int")
-    return quality.train_classifier(corpus.documents(spark, texts), labels, max_examples=150, steps=200)
+    docs = corpus.documents(spark, texts)
+    return quality.train_classifier(docs, labels, max_examples=150, steps=200)
 
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     scores = queries.quality_scores(spark, sample_dir).toPandas()
     assert len(scores) == queries.read_corpus(spark, sample_dir).count()
     assert scores["score"].between(0, 1).all() and 0.25 < scores["held_out"].mean() < 0.4
-    judged = scores[scores["held_out"]].merge(queries.read_corpus(spark, sample_dir, "labels").toPandas())
+    labels = queries.read_corpus(spark, sample_dir, "labels").toPandas()
+    judged = scores[scores["held_out"]].merge(labels)
     right = (judged["predicted"] == judged["quality"]).groupby(judged["quality"]).mean()
     assert right[0] >= 0.85 and right[1] >= 0.97
 
@@ -41,7 +44,7 @@ def test_a_score_does_not_depend_on_the_neighbouring_texts(network):
 
 def test_the_filter_keeps_good_rows_as_they_are(spark, network):
     good = corpus.prose(500)
-    rows = [(1, good), (1, good), (None, good), *((2, corpus.junk(seed)) for seed in range(500, 506))]
+    rows = [(1, good), (1, good), (None, good), *((2, corpus.junk(n)) for n in range(500, 506))]
     docs = corpus.with_clashing_columns(frame(spark, rows, corpus.DOCUMENTS))
     kept = quality.keep_good(docs, network)
     assert tuples(kept, "doc_id", "text") == [(None, good), (1, good), (1, good)]

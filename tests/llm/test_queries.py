@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from regionlens.llm import queries, queries_sql
+from regionlens.llm.__main__ import QUERIES, main
 from tests.llm.corpus import ODD_TEXTS, edited, prose, write_corpus
 from tests.support.tables import assert_same_table
 
@@ -14,14 +15,6 @@ STATEMENTS = {
     queries.archive_pages: queries_sql.ARCHIVED_PAGES,
     queries.licence_labels: queries_sql.BASE_LICENCE_PLACES,
 }
-OTHERS = [
-    queries.mix_sources,
-    queries.shard_documents,
-    queries.nearest_embeddings,
-    queries.language_model_scores,
-    queries.quality_scores,
-    queries.token_digests,
-]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +23,7 @@ def odd_corpus_dir(tmp_path_factory):
     notices = ["CC BY-NC cc by nc", "under the", "MIT License", "é under_the MIT license;"]
     texts = [*ODD_TEXTS[:-1] * 2, base, base.replace(" ", "\n\n"), *notices]
     texts += [edited(base, seed, seed) for seed in range(8)]
-    pages = [None, "", "é" * 500, "é" * 500, "a" * 999, "a" * 999, "é" * 500, "\r\n\r\nWARC/1.1\r\n"]
+    pages = [None, "", *["é" * 500, "a" * 999] * 3, "\r\n\r\nWARC/1.1\r\n"]
     return write_corpus(tmp_path_factory.mktemp("corpus"), texts, pages=pages)
 
 
@@ -45,6 +38,11 @@ def test_query_matches_its_sql(spark, request, folder, query):
     assert_same_table(query(spark, folder).toArrow().select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize("query", [*STATEMENTS, *OTHERS], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_saves_a_result(spark, tmp_path):
+    main(["shard_documents", write_corpus(tmp_path, ODD_TEXTS), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(ODD_TEXTS)

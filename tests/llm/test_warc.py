@@ -31,9 +31,15 @@ def salvaged(data, **limits):
     return blocks, [item for item in found if isinstance(item, Gap)]
 
 
-@given(st.sampled_from([PLAIN, GZIPPED]), st.integers(0, 5), st.floats(0.01, 0.9), st.binary(max_size=9))
+@given(
+    st.sampled_from([PLAIN, GZIPPED]),
+    st.integers(0, 5),
+    st.floats(0.01, 0.9),
+    st.binary(max_size=9),
+)
 def test_a_record_that_is_cut_off_costs_no_other(records, victim, share, noise):
-    cut = records[victim][: int(share * len(records[victim])) + 1] + noise.replace(b"\r", b"") + b"?"
+    kept = records[victim][: int(share * len(records[victim])) + 1]
+    cut = kept + noise.replace(b"\r", b"") + b"?"
     blocks, gaps = salvaged(b"".join([*records[:victim], cut, *records[victim + 1 :]]))
     assert blocks == BLOCKS[:victim] + BLOCKS[victim + 1 :]
     assert [gap[:2] for gap in gaps] == [(sum(map(len, records[:victim])), len(cut))]
@@ -77,7 +83,8 @@ def test_pages_round_trip_through_standard_gzip_files(spark, tmp_path):
     revisits = [row for row in records if row.record_type == "revisit"]
     stored = [(html or "").encode() for key, _, html in rows if key not in (1, None)]
     assert sorted(row.payload for row in responses) == sorted(stored)
-    assert {(row.url, row.payload_bytes) for row in revisits} == {("a%20b%0D%0AX:%20y", 1200), ("u", 1200)}
+    assert {row.url for row in revisits} == {"a%20b%0D%0AX:%20y", "u"}
+    assert {(row.payload_bytes, row.payload) for row in revisits} == {(1200, None)}
     originals = {row.headers["warc-record-id"] for row in responses if row.url == "about:blank"}
     assert {row.headers["warc-refers-to"] for row in revisits} == originals
 
@@ -87,7 +94,7 @@ def test_gaps_come_back_as_rows_beside_the_records(spark, tmp_path):
     (tmp_path / "deep" / "a.warc").write_bytes(b"junk".join(PLAIN))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(GZIPPED)[:-3])
     rows = warc.read_archives(spark, str(tmp_path))
-    assert tuples(rows.where("damage IS NULL"), "payload") == [(b,) for b in sorted(BLOCKS + BLOCKS[:-1])]
+    assert tuples(rows.where("damage IS NULL"), "payload") == sorted(zip(BLOCKS + BLOCKS[:-1]))
     assert tuples(rows.where("damage IS NOT NULL"), "length", "damage") == [
         *itertools.repeat((4, "no version line"), 5),
         (len(GZIPPED[-1]) - 3, "truncated gzip member"),
