@@ -163,7 +163,7 @@ def test_a_fixed_start_ends_exactly_where_plain_iterations_end(spark, data_dir):
 
 
 @pytest.mark.parametrize("iterations", [3, 300])
-def test_rounds_that_many_tasks_share_are_exact(spark, sample_dir, iterations):
+def test_passes_that_many_tasks_share_are_exact(spark, sample_dir, iterations):
     kmeans = KMeans(max_iterations=iterations)
     with session_settings(spark, MANY_TASKS):
         result = cluster_from_quantiles(stored(spark, sample_dir), kmeans=kmeans)

@@ -10,16 +10,9 @@ from pyspark.sql import functions as F
 from regionlens.model.facts import with_per_capita
 from regionlens.operators.constraints import ConstraintViolation
 from regionlens.plans.bundle_load import load_archive
-from regionlens.queries import (
-    extraction_sql,
-    jobs,
-    streaming,
-    streaming_sql,
-    warehouse,
-    warehouse_sql,
-)
-from regionlens.schemas import VINTAGE, Vintage
-from regionlens.sources.tables import read_raw_records, read_table
+from regionlens.queries import jobs, streaming, streaming_sql, warehouse, warehouse_sql
+from regionlens.schemas import BUNDLES, VINTAGE, Vintage
+from regionlens.sources.tables import read_raw_records
 from regionlens.warehouse.backfill import backfill
 from regionlens.warehouse.load import Account, Load, LoadRefused
 from regionlens.warehouse.recovery import stop_inside_fact_write
@@ -28,7 +21,7 @@ from regionlens.warehouse.store import Warehouse
 from regionlens.warehouse.strict_load import load_dimensions_if_valid
 from tests.support import worked_example
 from tests.support.kmeans import assert_good_profiles
-from tests.support.tables import assert_same_table, csv_rows, run_sql, tuples, write_tables
+from tests.support.tables import assert_same_table, csv_rows, frame, run_sql, tuples, write_tables
 
 MONDAY, TUESDAY = datetime(2025, 6, 2), datetime(2025, 6, 3)
 
@@ -129,8 +122,11 @@ def test_an_id_that_two_vintages_share_is_refused(load, raw, tmp_path):
     ("query", "cents"), [(warehouse.resume_stopped_load, 45), (warehouse.load_facts, 46)]
 )
 def test_a_long_amount_is_rounded_from_its_digits_or_its_double(spark, tmp_path, query, cents):
-    gdp = [(1, 2023, MONDAY, "42", "", "8.234.567.890.123,4549")]
-    facts = query(spark, write_tables(tmp_path, **worked_example.make() | {"raw_gdp": gdp}))
+    changed = {
+        "raw_gdp": [(1, 2023, MONDAY, "42", "", "8.234.567.890.123,4549")],
+        "stored_states": [(42, "SA", "Serra Alta", None)],
+    }
+    facts = query(spark, write_tables(tmp_path, **worked_example.make() | changed))
     assert tuples(facts, "pib_mil_reais") == [(Decimal(f"8234567890123.{cents}"),)]
 
 
@@ -143,16 +139,25 @@ def test_the_account_reveals_a_commit_that_lost_rows(load, raw, monkeypatch):
     assert load.regions(raw.regions) == Account(0, 5, 0, 0, rows_after=0)
 
 
-def test_unfit_bundles_are_set_aside_and_a_rerun_keeps_every_id(spark, load, odd_dir, tmp_path):
-    bundles, facts = read_table(spark, odd_dir, "raw_bundles"), []
+def test_the_newest_sound_bundle_wins_and_a_rerun_keeps_every_id(spark, load, tmp_path):
+    def bundle(number, population):
+        return {
+            "bundle_id": number,
+            "populacao": [{"d1c": "1", "v": population}],
+            "pib": [{"d1c": "1", "v": "6"}],
+            "estados": [{"id": "1", "sigla": f"{mark}{number}", "nome": "x"} for mark in "AB"],
+            "regioes": [],
+        }
+
+    bundles, facts = frame(spark, [bundle(1, "3"), bundle(2, "2"), bundle(3, "1,5")], BUNDLES), []
     for load_id in ("first", "second"):
         accounts = load_archive(replace(load, load_id=load_id), bundles)
-        facts.append(tuples(load.warehouse.facts.read()))
-    assert facts[0] == facts[1] and accounts["facts"].updated == len(facts[0]) > 0
-    failed = run_sql(odd_dir, f"FROM ({extraction_sql.BUNDLE_FAULTS}) WHERE NOT passed")
+        facts.append(tuples(load.warehouse.facts.read(), "bundle_id", "populacao", "id_fato"))
+    assert facts[0] == facts[1] and facts[0][0][:2] == (2, 2)
+    assert accounts["facts"] == Account(1, 0, 1, 0, 1)
+    assert tuples(load.warehouse.states.read(), "sigla") == [("A2",)]
     aside = csv_rows(tmp_path / "processed" / "rejected" / "bundles")
-    assert sorted(int(row["bundle_id"]) for row in aside) == sorted(failed[0].to_pylist())
-    assert all(row["reason"] for row in aside)
+    assert aside == [{"bundle_id": "3", "reason": "fractional"}]
 
 
 def test_a_restart_repeats_no_finished_step_and_ignores_half_written_facts(
