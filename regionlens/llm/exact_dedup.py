@@ -3,7 +3,7 @@
 Every input task first merges its own copies in a trie, so a frequent text crosses the shuffle about
 once per task. Texts are then partitioned by length and content hash, and each partition's trie
 compares them byte for byte. A trie that outgrows its memory spills whole subtrees to the shared
-folder, and a further round partitions those anew. Rows learn their owner by the text's SHA-256.
+folder, and a further pass partitions those anew. Rows learn their owner by the text's SHA-256.
 """
 
 from __future__ import annotations

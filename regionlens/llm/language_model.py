@@ -1,9 +1,9 @@
 """Trains a causal self-attention model on a whole corpus, and scores texts with it.
 
-Training is one pass over every token of the training texts, by local SGD: in each round, all tasks
-start from the same weights, descend on their own texts, and Spark averages their changes. Rounds
+Training is one pass over every token of the training texts, by local SGD: in each phase, all tasks
+start from the same weights, descend on their own texts, and Spark averages their changes. Phases
 grow fourfold, so the weights have settled before tasks take long stretches on their own. Only
-token counts and weights reach the Spark driver, and the vocabulary bounds both.
+token counts and weights are ever collected, and the vocabulary bounds both.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from regionlens.llm.subwords import Subwords
 from regionlens.llm.word_cache import BLOCK_BYTES
 
 IDS = "subword_ids"
-# The share of the training texts that has been used when each round ends.
-ROUND_ENDS = (1 / 64, 1 / 16, 1 / 4, 1)
+# The share of the training texts that has been used when each phase ends.
+PHASE_ENDS = (1 / 64, 1 / 16, 1 / 4, 1)
 LEARNING_RATE = 0.02
 WARM_STEPS = 200
 FIRST_BATCH, LARGEST_BATCH = 16, 256
@@ -54,7 +54,7 @@ def with_subword_ids(
 def train_model(
     encoded: DataFrame, subwords: Subwords, shape: Shape = Shape(), seed: int = 0
 ) -> AttentionModel:
-    """Learn from all rows of ``encoded``, which is read once per round and should be materialized.
+    """Learn from all rows of ``encoded``, which is read once per phase and should be materialized.
 
     Repeated rows count each time. Without rows, all tokens are equally likely. The weights depend a
     little on how the rows are partitioned; a task that runs again gives the same change.
@@ -63,8 +63,8 @@ def train_model(
     kinds = np.append(subwords.starts_word, True)
     model = AttentionModel(_token_counts(texts, subwords), kinds, shape, seed)
     draw, steps = uniform(F.lit(seed), F.col(IDS)), 0
-    for start, end in itertools.pairwise((0, *ROUND_ENDS)):
-        steps += _train_round(texts.where((start <= draw) & (draw < end)), model, subwords, steps)
+    for start, end in itertools.pairwise((0, *PHASE_ENDS)):
+        steps += _train_phase(texts.where((start <= draw) & (draw < end)), model, subwords, steps)
     return model
 
 
@@ -100,7 +100,7 @@ def _token_counts(texts: DataFrame, subwords: Subwords) -> np.ndarray:
     return counts
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, model: AttentionModel, subwords: Subwords, steps_before: int
 ) -> int:
     """Move the model by its tasks' changes, weighted by their steps. Returns their mean steps."""

@@ -94,12 +94,12 @@ class ShingleSets:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, key: str, text: str):
         texts = docs.select(row_mark(key, text).alias(MARK), utf8(text).alias("text"))
-        survey, total = measured_table(
-            _survey(texts, similarity), postings=F.zeroifnull(F.sum("postings"))
+        census, total = measured_table(
+            _census(texts, similarity), postings=F.zeroifnull(F.sum("postings"))
         )
-        self.rows = survey.where("token IS NULL").select(MARK, "n_shingles", "fingerprint")
+        self.rows = census.where("token IS NULL").select(MARK, "n_shingles", "fingerprint")
         self.classes = materialize(
-            survey.where("fingerprint IS NOT NULL")
+            census.where("fingerprint IS NOT NULL")
             .groupBy("fingerprint", "owner", "needed")
             .agg(
                 F.min(MARK).alias(MARK),
@@ -107,7 +107,7 @@ class ShingleSets:
                 F.count("*").alias("copies"),
             )
         )
-        counts = survey.dropna(subset="token").groupBy("token").agg(F.sum("sets").alias("count"))
+        counts = census.dropna(subset="token").groupBy("token").agg(F.sum("sets").alias("count"))
         order = _Order(similarity.width, most_frequent(materialize(counts), MAX_COMMON_SHINGLES))
 
         shared = _shared_tokens(texts.select("text"), similarity, order, total["postings"])
@@ -159,10 +159,10 @@ def _owner(fingerprint: bytes) -> int:
     return int.from_bytes(fingerprint[:8], signed=True)
 
 
-def _survey(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """From one pass: a row per document, and a row per ``token`` that is common in a block."""
 
-    def survey(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def census(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
             sets = _hash_sets(payloads(block), similarity.width)
             fingerprints, sizes = list(map(_fingerprint, sets)), list(map(len, sets))
@@ -184,7 +184,7 @@ def _survey(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "n_shingles long, fingerprint binary, owner long, postings long, needed long, "
         "token long, sets long"
     )
-    return map_blocks(texts, survey, extended(texts, [MARK], added), BLOCK_BYTES)
+    return map_blocks(texts, census, extended(texts, [MARK], added), BLOCK_BYTES)
 
 
 def _shared_tokens(

@@ -85,7 +85,7 @@ def test_training_beats_token_frequencies_on_held_out_texts(spark, sample_dir, m
         return scored.selectExpr("power(10, -sum(score) / sum(n_subwords))").first()[0]
 
     learned = perplexity()
-    monkeypatch.setattr(language_model, "ROUND_ENDS", ())
+    monkeypatch.setattr(language_model, "PHASE_ENDS", ())
     assert learned < 0.7 * perplexity()
 
 
