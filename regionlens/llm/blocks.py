@@ -16,6 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from regionlens.llm.columns import named, utf8
 
 BLOCK_BYTES = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little under the largest blocks, so that a batch seldom leaves a small one over.
+BATCH_BYTES = 4_000_000
 
 Columns = Mapping[str, Any]
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
@@ -28,13 +31,20 @@ def map_blocks(
 
     The last column of ``rows`` is binary. A block holds at most ``block_bytes`` of it, or one row.
     Columns of ``schema`` that the kernel leaves out are null.
+
+    Spark's own batches of 10,000 texts are held several times over outside the heap. So a session
+    that sets no limit on their bytes gets one here, and keeps it.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(_cut(batches, block_bytes)):
             yield _as_batch(columns, layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
