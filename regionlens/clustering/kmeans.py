@@ -26,7 +26,7 @@ from regionlens.clustering.small_groups import ArrayPasses
 from regionlens.operators.joins import Lookup
 from regionlens.operators.rows import no_rows, union_all
 from regionlens.runtime.scratch import checkpoint, measured_checkpoint
-from regionlens.runtime.session import shuffle_partitions
+from regionlens.runtime.session import shuffle_partitions, spread
 from regionlens.runtime.shipping import ship_with_tasks
 from regionlens.schemas import DOUBLE
 
@@ -113,7 +113,8 @@ class KMeans:
         spark, keys = points.sparkSession, groups.columns[:-1]
         schema = _centres_schema(points, keys)
         fitted, size = [no_rows(spark, schema)], 0
-        points.persist()
+        # A pass meets every point once per start, so few bytes are still work for all cores.
+        points = spread(points).persist()
         try:
             for batch in _batches(groups, keys, CENTRES_PER_BATCH / (self.k * self.starts)):
                 passes = SparkPasses(points, batch.select(keys), self.k)

@@ -35,8 +35,8 @@ def best_centres(
     groups = np.repeat(np.arange(len(settings)), settings[:, 1])
     ks, _, seeds = settings[groups].T
     starts = np.arange(len(groups)) - np.searchsorted(groups, groups)
-    centres = _seeded(passes, groups, ks, (seeds << 32) + (starts << 16), shape)
-    sums = converge(passes, groups, centres, max_iterations)
+    centres, sums = _seeded(passes, groups, ks, (seeds << 32) + (starts << 16), shape)
+    sums = converge(passes, groups, centres, max_iterations, sums)
 
     used = sums[:, :, 0] > 0
     ranking = np.lexsort([_comparable(sums[:, :, 1].sum(axis=1)), -used.sum(axis=1), groups])
@@ -45,14 +45,20 @@ def best_centres(
 
 
 def converge(
-    passes: Passes, groups: np.ndarray, centres: np.ndarray, max_iterations: int
+    passes: Passes,
+    groups: np.ndarray,
+    centres: np.ndarray,
+    max_iterations: int,
+    sums: np.ndarray | None = None,
 ) -> np.ndarray:
     """Lloyd's iterations, in place, until no point changes its centre. Returns the last sums.
 
-    A centre that has no points, or lies on all of them, stays exactly where it is.
+    A centre that has no points, or lies on all of them, stays exactly where it is. The ``sums`` of
+    the first centres, if known, save a pass.
     """
     moving = np.arange(len(groups))
-    sums = passes.sums(groups, centres)
+    if sums is None:
+        sums = passes.sums(groups, centres)
     for _ in range(max_iterations - 1):
         weights, costs, totals = np.split(sums[moving], [1, 2], axis=2)
         means = np.divide(totals, weights, out=centres[moving], where=costs > 0)
@@ -66,25 +72,34 @@ def converge(
 
 def _seeded(
     passes: Passes, groups: np.ndarray, ks: np.ndarray, salts: np.ndarray, shape: tuple[int, int]
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each centre is the best of a few draws.
 
-    The pass that prices one centre's candidates also draws those of the next.
+    The pass that prices one centre's candidates also draws those of the next. The last one takes
+    the sums of the first iteration instead, which are returned with the centres.
     """
-    centres, features = np.full((len(groups), *shape), np.inf), shape[1]
+    centres, (k, features) = np.full((len(groups), *shape), np.inf), shape
     drawn = passes.draw(groups, centres, salts)[:, 1:]
-    for placed in range(shape[0]):
-        if not (growing := np.flatnonzero((placed < ks) & ~np.isnan(drawn[:, 0]))).size:
-            break
+    for placed in range(k):
+        # A run that has all its centres has one trial, which adds none.
+        growing = (placed < ks) & ~np.isnan(drawn[:, 0])
         options = CANDIDATES if placed else 1
-        runs = growing.repeat(options)
+        runs = np.arange(len(groups)).repeat(np.where(growing, options, 1))
         trials = centres[runs]
-        trials[:, placed] = drawn[growing, : options * features].reshape(-1, features)
+        trials[growing[runs], placed] = drawn[growing, : options * features].reshape(-1, features)
+        if not (placed + 1 < ks[growing]).any():
+            break
         outcomes = passes.draw(groups[runs], trials, salts[runs] + placed + 1)
-        cheapest = _comparable(outcomes[:, 0]).reshape(-1, options).argmin(axis=1)
-        chosen = options * np.arange(len(growing)) + cheapest
-        centres[growing], drawn[growing] = trials[chosen], outcomes[chosen, 1:]
-    return centres
+        chosen = _cheapest(runs, outcomes[:, 0])
+        centres, drawn = trials[chosen], outcomes[chosen, 1:]
+    sums = passes.sums(groups[runs], trials)
+    chosen = _cheapest(runs, sums[:, :, 1].sum(axis=1))
+    return trials[chosen], sums[chosen]
+
+
+def _cheapest(runs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The first of each run's cheapest trials. ``runs`` is sorted."""
+    return np.lexsort([_comparable(costs), runs])[np.diff(runs, prepend=-1) > 0]
 
 
 def _comparable(costs: np.ndarray) -> np.ndarray:
