@@ -51,4 +51,8 @@ def summed_rows(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np
     """The distinct ``rows`` of an embedding table, and the sum of the gradients of each."""
     order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
     starts = run_starts(rows[order])
-    return rows[order[starts]], np.add.reduceat(gradients.take(order, axis=0), starts)
+    ordered = gradients.take(order, axis=0)
+    if ordered.shape[1] % 2 == 0:
+        # NumPy sums column by column, so two columns as one complex number take half the time.
+        ordered = ordered.view(np.result_type(ordered, np.complex64))
+    return rows[order[starts]], np.add.reduceat(ordered, starts).view(gradients.dtype)

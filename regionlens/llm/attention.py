@@ -6,8 +6,8 @@ frequency in the training texts. That factoring (Goodman, 2001) gives a proper d
 the whole vocabulary for the cost of a softmax over a few dozen classes.
 
 A batch consists of stretches of consecutive windows, which share their embeddings. Activations
-have the shape (stretch, unit, place), so every softmax runs across rows and every matrix product
-is small enough to stay in the processor's cache. Scores and logits are powers of 2.
+have a row per place, so that a layer is one matrix product and a window one piece of memory. Only
+the odds of the classes have a column per place. Scores and logits are powers of 2.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided, sliding_window_view
+from numpy.lib.stride_tricks import sliding_window_view
 
 from regionlens.llm.adam import Weights, random_layer, summed_rows
+from regionlens.llm.exponentials import relative_powers
 
-# Exponents are clipped to this size, so that a softmax needs no pass to find its maximum.
-MAX_EXPONENT = 40.0
 UNSEEN_COUNT = 0.1
 WINDOWS_PER_STRETCH = 8
 STRETCHES_AT_ONCE = 32
@@ -56,9 +55,13 @@ class Stretches(NamedTuple):
 
 
 class _Layers(NamedTuple):
+    """``scale`` is what makes a place's ``attention`` sum to one."""
+
     own: np.ndarray
+    queries: np.ndarray
     keys: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
     features: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
@@ -83,8 +86,7 @@ class AttentionModel:
 
         self._overlap = shape.window - shape.stride
         self._places = WINDOWS_PER_STRETCH * shape.stride
-        in_window = self._overlap + np.arange(self._places) % shape.stride
-        distances = in_window - np.arange(shape.window)[:, None]
+        distances = np.arange(self._overlap, shape.window)[:, None] - np.arange(shape.window)
         self._visible, self._distances = (distances >= 0).astype(np.float32), distances.clip(0)
 
         random, width = np.random.default_rng(seed), shape.width
@@ -112,54 +114,48 @@ class AttentionModel:
         stretches, prior, sums = self.stretches(texts), np.exp2(self.weights["bias"]), []
         for at in range(0, len(stretches.rows), STRETCHES_AT_ONCE):
             rows = stretches.rows[at : at + STRETCHES_AT_ONCE]
-            odds, targets = self._forward(rows).odds, rows[:, -self._places :]
+            odds, targets = self._forward(rows).odds, rows[:, -self._places :].ravel()
             classes = self._classes[targets]
-            chances = odds.take(_positions(odds, classes)) * prior[classes] / (prior @ odds)
+            chances = odds.take(_positions(classes)) * prior[classes] / (prior @ odds)
             logs = (np.log(chances) + self._log_shares[targets]) * (targets != self._pad)
             sums.append(logs.reshape(-1, self.shape.stride).sum(axis=1))
         return np.add.reduceat(np.concatenate(sums), stretches.starts) / np.log(10)
 
     def gradients(self, rows: np.ndarray) -> tuple[Weights, np.ndarray]:
         """Of the loss per place of these stretches; and the ids of the embedding's gradient."""
-        weights, stride, width = self.weights, self.shape.stride, self.shape.width
-        own, keys, attention, features, hidden, odds = self._forward(rows)
-        targets, prior = rows[:, -self._places :], np.exp2(weights["bias"])
+        weights, width = self.weights, self.shape.width
+        own, queries, keys, attention, scale, features, hidden, odds = self._forward(rows)
+        targets, prior = rows[:, -self._places :].ravel(), np.exp2(weights["bias"])
         classes = self._classes[targets]
         counted = (targets != self._pad) * np.float32(LN2 / targets.size)
         # These are the logits' gradients over the prior, which is cheaper to apply to the weights.
-        errors = np.multiply(odds, (counted / (prior @ odds))[:, None], out=odds)
-        errors.ravel()[_positions(odds, classes)] -= counted / prior[classes]
-
-        d_hidden = (weights["output"] * prior[:, None]).T @ errors
+        errors = np.multiply(odds, counted / (prior @ odds), out=odds)
+        errors.ravel()[_positions(classes)] -= counted / prior[classes]
+        d_output, d_bias = errors @ hidden, errors @ np.ones(len(targets), errors.dtype)
+        d_hidden = errors.T @ (weights["output"] * prior[:, None])
         d_hidden *= hidden > 0
-        d_context = LN2 * weights["hidden"][width:] @ d_hidden
-        d_scores = self._by_window(keys, d_context)
-        d_scores -= np.einsum("sup,sup->sp", d_context, features[:, width:])[:, None]
+        d_hidden_weights = features.T @ d_hidden
+
+        d_own = d_hidden @ weights["hidden"][:width].T
+        d_context = d_hidden @ weights["hidden"][width:].T
+        d_context *= scale
+        d_scores = self._windows(d_context) @ keys.mT
+        d_scores -= self._windows(np.einsum("pu,pu->p", d_context, features[:, width:]))
         d_scores *= attention
-        d_queries = self._by_window(keys.mT, d_scores)
-
-        by_place = (len(rows), WINDOWS_PER_STRETCH, stride, width)
-        queries = (own @ weights["query"]).reshape(by_place)
-        d_values = (d_hidden.mT @ weights["hidden"][width:].T).reshape(by_place)
-        d_keys = self._windows(attention) @ d_values
-        d_keys += self._windows(d_scores) @ queries
-        d_own = d_hidden.mT @ weights["hidden"][:width].T
-        d_own += d_queries.mT @ weights["query"].T
-        d_embedded = np.zeros((len(rows), self._overlap + self._places, width), d_own.dtype)
-        d_embedded[:, self._overlap :] = d_own
-        for start in range(0, self.shape.window, stride):
-            shifted = d_embedded[:, start : start + self._places].reshape(by_place)
-            shifted += d_keys[:, :, start : start + stride]
+        d_queries = (d_scores @ keys).reshape(own.shape)
+        d_own += d_queries @ (LN2 * weights["query"].T)
+        d_keys = attention.mT @ self._windows(d_context)
+        d_keys += d_scores.mT @ (LN2 * queries)
 
-        d_position = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        ids, d_embedding = summed_rows(rows[:, :-1].ravel(), d_embedded.reshape(-1, width))
+        ids, d_embedding = summed_rows(rows[:, :-1].ravel(), self._by_token(d_own, d_keys))
+        d_position = np.bincount(self._distances.ravel(), d_scores.sum(axis=(0, 1)).ravel())
         gradients = {
             "embedding": d_embedding,
-            "query": (d_queries @ own).sum(axis=0).T,
-            "position": d_position.astype(np.float32),
-            "hidden": (features @ d_hidden.mT).sum(axis=0),
-            "output": (errors @ hidden.mT.copy()).sum(axis=0) * prior[:, None],
-            "bias": errors.sum(axis=0).sum(axis=1) * prior,
+            "query": LN2 * (own.T @ d_queries),
+            "position": LN2 * d_position.astype(np.float32),
+            "hidden": d_hidden_weights,
+            "output": d_output * prior[:, None],
+            "bias": d_bias * prior,
         }
         return gradients, ids
 
@@ -167,43 +163,44 @@ class AttentionModel:
         """With a single head, the key and value projections fold into the query and hidden ones."""
         weights, shape = self.weights, self.shape
         embedded = weights["embedding"].take(rows[:, :-1], axis=0)
-        own = embedded[:, self._overlap :]
+        own = embedded[:, self._overlap :].reshape(-1, shape.width)
         stretch, place, unit = embedded.strides
         sizes = (len(rows), WINDOWS_PER_STRETCH, shape.window, shape.width)
-        keys = as_strided(embedded, sizes, (stretch, shape.stride * place, place, unit))
-        attention = _powers(self._by_window(keys, weights["query"].T @ own.mT))
+        steps = (stretch, shape.stride * place, place, unit)
+        keys = np.ndarray(sizes, embedded.dtype, embedded, strides=steps)
+        queries = self._windows(own @ weights["query"])
+        attention = relative_powers(queries @ keys.mT)
         attention *= np.exp2(weights["position"])[self._distances] * self._visible
-        attention *= 1 / (np.ones((1, shape.window), attention.dtype) @ attention)
+        scale = 1 / (attention.reshape(len(own), -1) @ np.ones((shape.window, 1), own.dtype))
 
-        features = np.empty((len(rows), 2 * shape.width, self._places), embedded.dtype)
-        features[:, : shape.width] = own.mT
-        self._by_window(keys.mT, attention, out=features[:, shape.width :])
-        hidden = weights["hidden"].T @ features
+        features = np.empty((len(own), 2 * shape.width), own.dtype)
+        features[:, : shape.width] = own
+        np.multiply((attention @ keys).reshape(own.shape), scale, out=features[:, shape.width :])
+        hidden = features @ weights["hidden"]
         hidden.clip(0, np.inf, out=hidden)
-        return _Layers(own, keys, attention, features, hidden, _powers(weights["output"] @ hidden))
+        odds = relative_powers(weights["output"] @ hidden.T)
+        return _Layers(own, queries, keys, attention, scale, features, hidden, odds)
+
+    def _by_token(self, d_own: np.ndarray, d_keys: np.ndarray) -> np.ndarray:
+        """The gradient of each embedded token: that of its own place and of all its windows."""
+        (stretches, *_, width), stride = d_keys.shape, self.shape.stride
+        predicted = self._windows(d_own) + d_keys[:, :, self._overlap :]
+        sums = np.zeros((stretches, self._overlap + self._places, width), d_own.dtype)
+        sums[:, self._overlap :] = predicted.reshape(stretches, -1, width)
+        for start in range(0, self._overlap, stride):
+            shifted = sums[:, start : start + self._places].reshape(predicted.shape)
+            shifted += d_keys[:, :, start : start + stride]
+        return sums.reshape(-1, width)
 
     def _windows(self, activations: np.ndarray) -> np.ndarray:
-        """A view in the shape (stretch, window, unit, place in the window's stride)."""
-        return activations.reshape(*activations.shape[:2], WINDOWS_PER_STRETCH, -1).swapaxes(1, 2)
-
-    def _by_window(
-        self, matrices: np.ndarray, activations: np.ndarray, out: np.ndarray | None = None
-    ) -> np.ndarray:
-        """Apply each window's matrix to the activations of the places that it predicts."""
-        if out is None:
-            out = np.empty((len(matrices), matrices.shape[2], self._places), matrices.dtype)
-        np.matmul(matrices, self._windows(activations), out=self._windows(out))
-        return out
-
-
-def _powers(values: np.ndarray) -> np.ndarray:
-    return np.exp2(values.clip(-MAX_EXPONENT, MAX_EXPONENT, out=values), out=values)
+        """A row per place, viewed as (stretch, window, place in the window's stride, unit)."""
+        stretches = len(activations) // self._places
+        return activations.reshape(stretches, WINDOWS_PER_STRETCH, self.shape.stride, -1)
 
 
-def _positions(activations: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """The flat index of one unit for each stretch and place."""
-    stretches, count, places = activations.shape
-    return (units + count * np.arange(stretches)[:, None]) * places + np.arange(places)
+def _positions(units: np.ndarray) -> np.ndarray:
+    """The flat index of one unit for each place, in activations with a column per place."""
+    return units * len(units) + np.arange(len(units))
 
 
 def _frequency_classes(counts: np.ndarray, kinds: np.ndarray, most: int) -> np.ndarray:

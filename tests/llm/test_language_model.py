@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from regionlens.llm import language_model, queries
+from regionlens.llm import exponentials, language_model, queries
 from regionlens.llm.attention import WINDOWS_PER_STRETCH, AttentionModel, Shape
+from regionlens.llm.exponentials import relative_powers
 from regionlens.llm.subwords import Subwords
 from regionlens.llm.unigrams import UnigramModel
 from regionlens.runtime.scratch import materialize
@@ -73,6 +74,24 @@ def test_gradients_are_the_slopes_of_the_loss(model):
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+@pytest.mark.parametrize("vectorized", [False, True])
+def test_powers_are_proportional_to_the_exact_ones_and_stay_finite(vectorized, monkeypatch):
+    monkeypatch.setattr(exponentials, "EXP2_IS_VECTORIZED", vectorized)
+    exponents = np.append(np.linspace(-45, 45, 200_001), [-np.inf, np.inf]).astype(np.float32)
+    factors = relative_powers(exponents.copy()) / np.exp2(exponents.clip(-40, 40), dtype=float)
+    assert factors.max() / factors.min() == pytest.approx(1, abs=2e-4)
+
+
+def test_single_precision_gives_the_same_scores_and_gradients(model):
+    texts = [np.random.default_rng(size).integers(9, size=size) for size in (0, 7, 2_000)]
+    rows = model.stretches(texts).rows
+    scores, (gradients, _) = model.log10_probabilities(texts), model.gradients(rows)
+    model.weights = {name: value.astype(np.float32) for name, value in model.weights.items()}
+    assert model.log10_probabilities(texts) == pytest.approx(scores, rel=1e-4)
+    for name, gradient in model.gradients(rows)[0].items():
+        assert gradient == pytest.approx(gradients[name], abs=1e-3 * float(abs(gradient).max()))
+
+
 def test_training_beats_token_frequencies_on_held_out_texts(spark, sample_dir, monkeypatch):
     subwords = Subwords(queries.tokenizer_file(queries.SUBWORD_FILE))
     docs = queries.read_corpus(spark, sample_dir).repartition(4)
