@@ -1,31 +1,38 @@
 """Each fact's nearest others in population, GDP and GDP per capita, exactly and without all pairs.
 
-A point's neighbours along a Z-order curve give a radius within which its peers must lie. It then
-meets only the points in the at most eight grid cells around it, on a grid whose cells are about as
-wide as that radius. Dense and sparse parts of the data so use different grids in one equi-join.
+A Z-order curve is cut into tiles of bounded size. A fact first finds its nearest in its own tile,
+which gives a radius within which its peers must lie. Only the few facts whose radius reaches into
+other tiles visit those too, so a fact is shuffled equally often at any size and density.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionlens.analysis import tile_search
+from regionlens.analysis.tile_search import nearest, radii_along
 from regionlens.clustering.features import FEATURES, fit_scales, standardize
-from regionlens.operators.joins import Lookup, salted_join
+from regionlens.operators.curve import CURVE, with_curve
+from regionlens.operators.joins import Lookup
 from regionlens.operators.ordering import POSITION, top_rows
+from regionlens.operators.rows import union_all
 from regionlens.operators.slicing import Slices
 from regionlens.runtime.scratch import counted_table, materialize
+from regionlens.runtime.session import shuffle_partitions
+from regionlens.runtime.shipping import ship_with_tasks
 from regionlens.schemas import VINTAGE
 
-CURVE_NEIGHBOURS = 8
-# A z-score is below the square root of its group's size. The curve spans 2^22 on either side of 0
-# in 63 bits per feature, and no cell is so narrow that its number would need more.
-FRACTION_BITS = 40
-FARTHEST = 2.0**24
-CURVE = ["_curve0", "_curve1", "_curve2"]
-CELL = ["_level", *(f"_cell_{z}" for z in FEATURES)]
+ship_with_tasks(tile_search)
+
+TILE_ROWS = 100_000
+IDS = ["id_fato", "id_estado"]
+PEER = "struct(0D AS distance, id_fato AS peer_id_fato, id_estado AS peer_id_estado)"
 
 
 def nearest_peers(facts: DataFrame, peers: int = 5, group: Sequence[str] = VINTAGE) -> DataFrame:
@@ -33,22 +40,22 @@ def nearest_peers(facts: DataFrame, peers: int = 5, group: Sequence[str] = VINTA
 
     ``place`` counts from 1, and of equally near peers the lower ``id_fato`` comes first.
     """
-    group, point = list(group), [*group, *FEATURES]
-    scaled = standardize(facts, fit_scales(facts, group))
-    points = materialize(scaled.select("id_fato", "id_estado", *point))
+    group, point, count = list(group), [*group, *FEATURES], peers + 1
+    points = materialize(standardize(facts, fit_scales(facts, group)).select(*IDS, *point))
     # However many facts share a point, nobody needs more of them than itself and its peers.
-    candidates = _with_radius(top_rows(points, peers + 1, ["id_fato"], point), peers, group)
-    pairs = _within_radius(candidates.where(F.col(POSITION) == 1), candidates, group)
-    listed = F.sort_array(F.collect_list(F.struct("distance", "peer_id_fato", "peer_id_estado")))
-    nearest = top_rows(pairs, peers + 1, ["distance", "peer_id_fato"], point)
-    others = f"slice(filter(nearest, peer -> peer.peer_id_fato != id_fato), 1, {peers})"
+    firsts = top_rows(points, count, ["id_fato"], point)
+    crowded = F.count("*").over(Window.partitionBy(*point)) == count
+    candidates, size = counted_table(firsts.withColumn("_crowded", crowded))
+    copies = F.expr(f"sort_array(collect_list({PEER})) AS _nearest")
+    crowds = Lookup.of(candidates.where("_crowded").groupBy(point).agg(copies), point, 56 * count)
+
+    lists = [crowds.attach(points), *_searched(candidates, size, count, group)]
+    others = f"slice(filter(_nearest, peer -> peer.peer_id_fato != id_fato), 1, {peers})"
     return (
-        Lookup.of(nearest.groupBy(point).agg(listed.alias("nearest")), point, 48 * (peers + 2))
-        .attach(points)
+        union_all([rows.select(*IDS, *group, "_nearest") for rows in lists])
         .selectExpr("*", f"posexplode({others}) AS (earlier, peer)")
         .selectExpr(
-            "id_fato",
-            "id_estado",
+            *IDS,
             *group,
             "earlier + 1 AS place",
             "peer.peer_id_fato",
@@ -58,54 +65,72 @@ def nearest_peers(facts: DataFrame, peers: int = 5, group: Sequence[str] = VINTA
     )
 
 
-def _distance(other: str) -> str:
-    return f"sqrt({' + '.join(f'({z} - {other}{z}) * ({z} - {other}{z})' for z in FEATURES)})"
-
-
-def _with_radius(points: DataFrame, peers: int, group: list[str]) -> DataFrame:
-    """Add a ``_radius`` that holds ``peers`` other points or all, and its grid's ``_level``."""
+def _searched(candidates: DataFrame, size: int, count: int, group: list[str]) -> list[DataFrame]:
+    """The ``_nearest`` of facts outside crowds: those that one tile settles, and the others."""
+    slices = Slices(with_curve(candidates, FEATURES), CURVE, group, size=size, max_rows=TILE_ROWS)
 
-    def interleaved(shift: int) -> str:
-        # Binary digits that are read as octal ones stand three bits apart.
-        fixed = [f"floor({z} * {2**FRACTION_BITS}) + {2**62}" for z in FEATURES]
-        apart = [f"bigint(conv(bin(shiftright({x}, {shift}) & {2**21 - 1}), 8, 10))" for x in fixed]
-        return " + ".join(f"{bits} * {2**axis}" for axis, bits in enumerate(apart))
+    def with_tile(rows: DataFrame, name: str, shift: str = "") -> DataFrame:
+        return slices.with_task(with_curve(rows, [z + shift for z in FEATURES]), name)
 
-    places = {name: F.expr(interleaved(shift)) for name, shift in zip(CURVE, (42, 21, 0))}
-    points, size = counted_table(points.withColumns(places))
-    slices, reach = Slices(points, CURVE, group, size=size), max(CURVE_NEIGHBOURS, peers)
-    around = F.collect_list(F.struct(*FEATURES)).over(slices.within.rowsBetween(-reach, reach))
-    enough = f"get(sort_array(transform(_around, other -> {_distance('other.')})), {peers})"
-    return materialize(
-        slices.finish(slices.summarize(_rows=F.count("*")), _around=around).selectExpr(
-            f"* EXCEPT (_around, {', '.join(CURVE)})",
-            f"coalesce({enough} * (1 + 1e-9), {FARTHEST}D) AS _radius",
-            f"greatest(ceil(log2(2 * _radius)), {-FRACTION_BITS}) AS _level",
-        )
+    tile, fact = ["_tile", *group], [*IDS, *group, *FEATURES, POSITION]
+    tasks = max(shuffle_partitions(candidates.sparkSession), size // TILE_ROWS + 1)
+    hosts = with_tile(candidates, "_tile").repartitionById(tasks, "_tile")
+    at_home = _search_tiles(hosts, None, tile, fact, count).withColumn(
+        "_radius", F.expr(f"coalesce(get(_nearest, {count - 1}).distance, double('inf'))")
     )
-
-
-def _within_radius(askers: DataFrame, candidates: DataFrame, group: list[str]) -> DataFrame:
-    """Each asker with every candidate in its radius. A cell of level n is 2^n wide."""
-
-    def cell(value: str) -> str:
-        return f"floor(({value}) / power(2, _level))"
-
-    levels = Lookup.of(askers.groupBy(group).agg(F.collect_set("_level").alias("_levels")), group)
-    offered = (
-        levels.attach(candidates)
-        .withColumn("_level", F.explode("_levels"))
-        .selectExpr(
-            *group,
-            "_level",
-            *(f"{cell(z)} AS _cell_{z}" for z in FEATURES),
-            *(f"{name} AS peer_{name}" for name in ("id_fato", "id_estado", *FEATURES)),
-        )
+    for name, sign in (("_first", "-"), ("_last", "+")):
+        at_home = with_tile(at_home, name, f" {sign} _radius * (1 + 1e-9)").drop(*CURVE)
+    at_home = materialize(at_home)
+
+    border = at_home.where("_first < _last")
+    visitors = _visitors(border, with_tile(candidates, "_tile"), tile)
+    away = _search_tiles(
+        with_tile(candidates, "_tile").select(*tile, *IDS, *FEATURES).repartition(tasks, *tile),
+        visitors.select("_tile", *fact, "_radius").repartition(tasks, *tile),
+        tile,
+        fact,
+        count,
     )
-    asked = askers.select(*group, *FEATURES, "_radius", "_level")
-    for z in FEATURES:
-        span = f"sequence({cell(f'{z} - _radius')}, {cell(f'{z} + _radius')})"
-        asked = asked.withColumn(f"_cell_{z}", F.explode(F.expr(span)))
-    pairs = salted_join(offered, asked, [*group, *CELL])
-    near = pairs.withColumn("distance", F.expr(_distance("peer_"))).where("distance <= _radius")
-    return near.select(*group, *FEATURES, "distance", "peer_id_fato", "peer_id_estado")
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("_nearest"))), 1, count)
+    found = union_all([rows.select(*fact, "_nearest") for rows in (border, away)])
+    return [at_home.where("_first = _last"), found.groupBy(fact).agg(merged.alias("_nearest"))]
+
+
+def _visitors(border: DataFrame, hosts: DataFrame, tile: list[str]) -> DataFrame:
+    """Each fact once for every other ``_tile`` whose bounding box comes within its radius."""
+    ends = [F.expr(f"{end}({z}) AS _{end}_{z}") for z in FEATURES for end in ("min", "max")]
+    boxes = Lookup.of(hosts.groupBy(tile).agg(*ends), tile)
+    others = F.explode(F.expr("array_remove(sequence(_first, _last), _tile)"))
+    gaps = " + ".join(f"power(greatest(_min_{z} - {z}, {z} - _max_{z}, 0), 2)" for z in FEATURES)
+    reached = f"sqrt({gaps}) <= _radius * (1 + 1e-9)"
+    return boxes.attach(border.withColumn("_tile", others)).where(reached)
+
+
+def _search_tiles(
+    hosts: DataFrame, visitors: DataFrame | None, tile: list[str], fact: list[str], count: int
+) -> DataFrame:
+    """The ``_nearest`` hosts of each tile's visitors, or else of its own hosts outside crowds."""
+    kept, asking = ["_tile", *fact], hosts if visitors is None else visitors
+    schema = asking.selectExpr(*kept, f"array({PEER}) AS _nearest").schema.toNullable()
+
+    def places(rows: pa.Table) -> np.ndarray:
+        return np.array([rows[z].to_numpy() for z in FEATURES])
+
+    def visit(askers: pa.Table, rows: pa.Table) -> pa.Table:
+        if not askers.num_rows:
+            return pa.table({})
+        rows, radii = rows.sort_by("id_fato"), askers["_radius"].to_numpy()
+        asker, host, distance = nearest(places(askers), radii, places(rows), count)
+        columns = [pa.array(distance), *(rows[name].combine_chunks().take(host) for name in IDS)]
+        found = pa.StructArray.from_arrays(columns, ["distance", *(f"peer_{name}" for name in IDS)])
+        starts = np.searchsorted(asker, np.arange(askers.num_rows + 1))
+        return askers.select(kept).append_column("_nearest", pa.ListArray.from_arrays(starts, found))
+
+    def stay(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in CURVE])
+        askers = rows.append_column("_radius", pa.array(radii_along(places(rows), count)))
+        return visit(askers.filter(pc.invert(askers["_crowded"])), rows)
+
+    if visitors is None:
+        return hosts.groupBy(tile).applyInArrow(stay, schema)
+    return visitors.groupBy(tile).cogroup(hosts.groupBy(tile)).applyInArrow(visit, schema)

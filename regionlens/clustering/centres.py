@@ -41,6 +41,10 @@ class CentreColumns:
         ]
         return rows.selectExpr("* EXCEPT (centres)", *places)
 
+    def with_costs(self, points: DataFrame) -> DataFrame:
+        """Add ``costs``, the squared distance to each centre."""
+        return points.select("*", *self._steps[0])
+
     def with_nearest(self, points: DataFrame) -> DataFrame:
         """Add the nearest ``cluster``, the lowest of equals, and its squared distance ``cost``."""
         for step in self._steps:

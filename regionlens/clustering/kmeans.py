@@ -8,7 +8,7 @@ Spark aggregates the points and only centres come back; but all groups and start
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regionlens.clustering import runs, small_groups
+from regionlens.clustering.blocks import in_blocks
 from regionlens.clustering.centres import CentreColumns
 from regionlens.clustering.features import FEATURES
-from regionlens.clustering.passes import SparkPasses
+from regionlens.clustering.passes import WEIGHTING, SparkPasses
 from regionlens.clustering.runs import best_centres, converge
 from regionlens.clustering.small_groups import ArrayPasses
 from regionlens.operators.joins import Lookup
 from regionlens.operators.rows import no_rows, union_all
 from regionlens.runtime.scratch import checkpoint, measured_checkpoint
-from regionlens.runtime.session import shuffle_partitions, spread
+from regionlens.runtime.session import shuffle_partitions
 from regionlens.runtime.shipping import ship_with_tasks
 from regionlens.schemas import DOUBLE
 
@@ -38,6 +39,8 @@ CENTRES_PER_BATCH = 200_000
 # Stands in for the group columns where all points are one group.
 EVERYTHING = "_everything"
 SETTINGS = ("k", "starts", "seed")
+# Repeats rows for all variants of their group, and adds ``WEIGHTING`` and ``_settings``.
+EachFit = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -62,17 +65,33 @@ class KMeans:
         """The same fit with a task per group, for jobs whose groups are small by nature."""
         return _KMeansInTasks(**asdict(self))
 
-    def fit(self, points: DataFrame, group: Sequence[str], **varying: Column) -> Lookup:
+    def fit(
+        self,
+        points: DataFrame,
+        group: Sequence[str],
+        variants: Mapping[str, Sequence[int]] | None = None,
+        weights: Sequence[str] = ("weight",),
+        **varying: Column,
+    ) -> Lookup:
         """The ``centres`` of each group's cheapest start, by rising GDP per capita.
 
-        A group with fewer than ``k`` distinct points gets a centre for each. ``k``, ``starts`` and
-        ``seed`` may be ``varying`` expressions of the group columns; the setting ``k`` is then the
-        largest.
+        A group with fewer than ``k`` distinct points of any weight gets a centre for each.
+        ``variants`` gives the values of further key columns: every group is fitted once for each,
+        on one copy of its points. ``k``, ``starts`` and ``seed`` may be ``varying`` expressions of
+        all key columns; the setting ``k`` is then the largest. So may ``weighting``, which chooses
+        one of the columns ``weights``, counting from 0.
         """
-        keys = list(group) or [EVERYTHING]
-        settings = [varying.get(name, F.lit(getattr(self, name))) for name in SETTINGS]
-        centres, size = self._search(_distinct(points, keys), keys, F.array(settings))
-        return Lookup(centres.drop(EVERYTHING), group, size, self.row_bytes)
+        keys, variants = list(group) or [EVERYTHING], variants or {}
+        settings = F.array([varying.get(name, F.lit(getattr(self, name))) for name in SETTINGS])
+        weighting = varying.get("weighting", F.lit(0))
+
+        def each_fit(rows: DataFrame) -> DataFrame:
+            for name, values in variants.items():
+                rows = rows.withColumn(name, F.explode(F.lit(list(values)).cast("array<int>")))
+            return rows.withColumns({WEIGHTING: weighting, "_settings": settings})
+
+        centres, size = self._search(_distinct(points, keys, weights), keys, weights, each_fit)
+        return Lookup(centres.drop(EVERYTHING), [*group, *variants], size, self.row_bytes)
 
     def fit_from(self, points: DataFrame, start: DataFrame, group: Sequence[str]) -> Lookup:
         """Each group's ``centres`` after iterating from the k in ``start``, in the same order."""
@@ -81,9 +100,11 @@ class KMeans:
             converge(passes, np.arange(len(centres)), centres, self.max_iterations)
             return centres.tolist()
 
-        keys = list(group) or [EVERYTHING]
-        given = start.withColumn(EVERYTHING, F.lit(0)).select(*keys, "centres")
-        centres, size = self._in_batches(_distinct(points, keys), given, iterate)
+        keys, weights = list(group) or [EVERYTHING], ["weight"]
+        start = start.withColumns({EVERYTHING: F.lit(0), WEIGHTING: F.lit(0)})
+        given = start.select(*keys, WEIGHTING, "centres")
+        blocks = in_blocks(_distinct(points, keys, weights), keys, weights)
+        centres, size = self._in_batches(blocks, keys, given, iterate)
         return Lookup(centres.drop(EVERYTHING), group, size, self.row_bytes)
 
     def assign(self, points: DataFrame, centres: Lookup, how: str = "inner") -> DataFrame:
@@ -98,32 +119,35 @@ class KMeans:
         return nearest.drop(*columns.names, *columns.costs)
 
     def _search(
-        self, points: DataFrame, keys: list[str], settings: Column
+        self, points: DataFrame, keys: list[str], weights: Sequence[str], each_fit: EachFit
     ) -> tuple[DataFrame, int]:
         def search(passes: SparkPasses, settings: np.ndarray) -> list:
             return best_centres(passes, settings, (self.k, len(FEATURES)), self.max_iterations)
 
-        groups = points.select(keys).distinct().withColumn("_settings", settings)
-        return self._in_batches(points, groups, search)
+        blocks = in_blocks(points, keys, weights)
+        return self._in_batches(blocks, keys, each_fit(blocks.select(keys).distinct()), search)
 
     def _in_batches(
-        self, points: DataFrame, groups: DataFrame, fit: Callable[[SparkPasses, np.ndarray], list]
+        self,
+        blocks: DataFrame,
+        group: list[str],
+        fits: DataFrame,
+        fit: Callable[[SparkPasses, np.ndarray], list],
     ) -> tuple[DataFrame, int]:
-        """The centres that ``fit`` finds from the last column of ``groups``, and their number."""
-        spark, keys = points.sparkSession, groups.columns[:-1]
-        schema = _centres_schema(points, keys)
+        """The centres that ``fit`` finds from the last column of ``fits``, and their number."""
+        spark, keys = blocks.sparkSession, fits.drop(WEIGHTING).columns[:-1]
+        schema = _centres_schema(fits, keys)
         fitted, size = [no_rows(spark, schema)], 0
-        # A pass meets every point once per start, so few bytes are still work for all cores.
-        points = spread(points).persist()
+        blocks.persist()
         try:
-            for batch in _batches(groups, keys, CENTRES_PER_BATCH / (self.k * self.starts)):
-                passes = SparkPasses(points, batch.select(keys), self.k)
+            for batch in _batches(fits, keys, CENTRES_PER_BATCH / (self.k * self.starts)):
+                passes = SparkPasses(blocks, batch.select([*group, WEIGHTING]), self.k)
                 centres = pa.array(fit(passes, np.array(batch.columns[-1].to_pylist())))
                 found = batch.select(keys).append_column("centres", centres)
                 fitted.append(checkpoint(spark.createDataFrame(found, schema).coalesce(1)))
                 size += batch.num_rows
         finally:
-            points.unpersist()
+            blocks.unpersist()
         return union_all(fitted), size
 
 
@@ -131,9 +155,13 @@ class _KMeansInTasks(KMeans):
     """Ten starts on a small group have more centres than it has points, so its points travel."""
 
     def _search(
-        self, points: DataFrame, keys: list[str], settings: Column
+        self, points: DataFrame, keys: list[str], weights: Sequence[str], each_fit: EachFit
     ) -> tuple[DataFrame, int]:
         shape, max_iterations = (self.k, len(FEATURES)), self.max_iterations
+        keys = each_fit(points.select(keys)).drop(WEIGHTING, "_settings").columns
+        weight = F.get(F.array(*weights), WEIGHTING).alias("weight")
+        points = each_fit(checkpoint(points)).select(*keys, *FEATURES, weight, "_settings")
+        points = points.where("weight != 0")
 
         def search(rows: pa.Table) -> pa.Table:
             places = np.column_stack([rows[z].to_numpy() for z in FEATURES])
@@ -144,19 +172,20 @@ class _KMeansInTasks(KMeans):
 
         # The groups are small but slow, so their tasks must not be coalesced.
         dealt = points.repartition(shuffle_partitions(points.sparkSession), *keys)
-        grouped = dealt.withColumn("_settings", settings).groupBy(keys)
+        grouped = dealt.groupBy(keys)
         centres = Lookup.of(grouped.applyInArrow(search, _centres_schema(points, keys)), keys)
         return centres.table, centres.size
 
 
-def _distinct(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Each group's distinct points with their total weight."""
+def _distinct(points: DataFrame, keys: list[str], weights: Sequence[str]) -> DataFrame:
+    """Each group's distinct points with their total weights."""
     # Rounded, a point hashes the same even if its scale was summed in another order.
     rounded = ", ".join(f"bigint(rint({z} * 1e6))" for z in FEATURES)
-    return checkpoint(
+    totals = [F.expr(f"coalesce(double(sum({name})), 0D) AS {name}") for name in weights]
+    return (
         points.withColumn(EVERYTHING, F.lit(0))
         .groupBy(*keys, *FEATURES)
-        .agg(F.expr("double(sum(weight)) AS weight"), F.expr(f"xxhash64({rounded}) AS _hash"))
+        .agg(*totals, F.expr(f"xxhash64({rounded}) AS _hash"))
     )
 
 

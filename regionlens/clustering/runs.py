@@ -18,10 +18,18 @@ ROUNDING = 1e-12
 class Passes(Protocol):
     """The two aggregations of k-means over weighted points, each for many runs at once."""
 
-    def draw(self, groups: np.ndarray, centres: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """Per run its cost, then ``CANDIDATES`` points drawn with odds of their share in that cost.
-
-        Without centres the odds are the weights. Where nothing costs anything, the points are NaN.
+    def draw(
+        self,
+        groups: np.ndarray,
+        trials: np.ndarray,
+        salts: np.ndarray,
+        runs: np.ndarray,
+        wanted: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The :func:`cheapest` of each run's ``trials``, and ``CANDIDATES`` points drawn for it.
+
+        A point's odds are its share in that cost, or without centres its weight. The points are NaN
+        where nothing costs anything, and may be so for a run in which none are ``wanted``.
         """
 
     def sums(self, groups: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -75,11 +83,11 @@ def _seeded(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each centre is the best of a few draws.
 
-    The pass that prices one centre's candidates also draws those of the next. The last one takes
+    The step that prices one centre's candidates also draws those of the next. The last one takes
     the sums of the first iteration instead, which are returned with the centres.
     """
     centres, (k, features) = np.full((len(groups), *shape), np.inf), shape
-    drawn = passes.draw(groups, centres, salts)[:, 1:]
+    _, drawn = passes.draw(groups, centres, salts, np.arange(len(groups)), ks > 0)
     for placed in range(k):
         # A run that has all its centres has one trial, which adds none.
         growing = (placed < ks) & ~np.isnan(drawn[:, 0])
@@ -87,17 +95,16 @@ def _seeded(
         runs = np.arange(len(groups)).repeat(np.where(growing, options, 1))
         trials = centres[runs]
         trials[growing[runs], placed] = drawn[growing, : options * features].reshape(-1, features)
-        if not (placed + 1 < ks[growing]).any():
+        if not (wanted := growing & (placed + 1 < ks)).any():
             break
-        outcomes = passes.draw(groups[runs], trials, salts[runs] + placed + 1)
-        chosen = _cheapest(runs, outcomes[:, 0])
-        centres, drawn = trials[chosen], outcomes[chosen, 1:]
+        chosen, drawn = passes.draw(groups[runs], trials, salts[runs] + placed + 1, runs, wanted)
+        centres = trials[chosen]
     sums = passes.sums(groups[runs], trials)
-    chosen = _cheapest(runs, sums[:, :, 1].sum(axis=1))
+    chosen = cheapest(runs, sums[:, :, 1].sum(axis=1))
     return trials[chosen], sums[chosen]
 
 
-def _cheapest(runs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def cheapest(runs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The first of each run's cheapest trials. ``runs`` is sorted."""
     return np.lexsort([_comparable(costs), runs])[np.diff(runs, prepend=-1) > 0]
 

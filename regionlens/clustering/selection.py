@@ -12,7 +12,7 @@ from regionlens.clustering.centres import each_centre
 from regionlens.clustering.features import FEATURES, fit_scales, standardize
 from regionlens.clustering.kmeans import KMeans
 from regionlens.operators.joins import Lookup
-from regionlens.runtime.scratch import checkpoint, materialize
+from regionlens.runtime.scratch import checkpoint
 from regionlens.schemas import VINTAGE
 
 
@@ -28,10 +28,10 @@ def compare_cluster_counts(
     kmeans = replace(kmeans, k=max(counts))
     points = standardize(facts, fit_scales(facts, VINTAGE)).select(FEATURES)
     distinct = points.distinct().limit(kmeans.k + 1).count()
-    possible = F.lit([k for k in counts if k < distinct]).cast("array<int>")
-    points = points.select("*", F.lit(1).alias("weight"), F.explode(possible).alias("k"))
-    centres = kmeans.fit(points, ["k"], k=F.col("k"))
-    members = materialize(kmeans.assign(points, centres).select("k", "cluster", "cost", *FEATURES))
+    possible = [k for k in counts if k < distinct]
+    centres = kmeans.fit(points.withColumn("weight", F.lit(1)), [], {"k": possible}, k=F.col("k"))
+    points = points.withColumn("k", F.explode(F.lit(possible).cast("array<int>")))
+    members = kmeans.assign(points, centres).select("k", "cluster", "cost", *FEATURES)
     clusters = checkpoint(
         members.groupBy("k", "cluster").agg(
             F.count("*").alias("n_facts"),

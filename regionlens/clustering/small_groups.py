@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from regionlens.clustering.runs import CANDIDATES
+from regionlens.clustering.runs import CANDIDATES, cheapest
 
 
 class ArrayPasses:
@@ -14,14 +14,22 @@ class ArrayPasses:
         order = np.lexsort(points.round(9).T)
         self._points, self._weights = points[order], weights[order]
 
-    def draw(self, groups: np.ndarray, centres: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """Each run's cost and candidates."""
-        costs = np.nan_to_num(self._costs(centres).min(axis=1), posinf=1.0)
+    def draw(
+        self,
+        groups: np.ndarray,
+        trials: np.ndarray,
+        salts: np.ndarray,
+        runs: np.ndarray,
+        wanted: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each run's cheapest trial and candidates."""
+        costs = np.nan_to_num(self._costs(trials).min(axis=1), posinf=1.0)
         odds = np.cumsum(self._weights * costs, axis=1)
         marks = np.random.default_rng(abs(salts)).random((len(odds), CANDIDATES)) * odds[:, -1:]
         drawn = self._points[(odds[:, None, :-1] <= marks[:, :, None]).sum(axis=2)]
         drawn[odds[:, -1] == 0] = np.nan
-        return np.column_stack([odds[:, -1], drawn.reshape(len(odds), -1)])
+        chosen = cheapest(runs, odds[:, -1])
+        return chosen, drawn[chosen].reshape(len(chosen), -1)
 
     def sums(self, groups: np.ndarray, centres: np.ndarray) -> np.ndarray:
         """Each run's sums by centre."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,15 +58,20 @@ def _votes(points: DataFrame, trials: int, kmeans: KMeans) -> DataFrame:
 
     The first ``trials`` trials are restarts, and as many more are resamples.
     """
-    points = points.withColumn("trial", F.explode(F.lit(list(range(1, 2 * trials + 1)))))
-    resampled = F.col("trial") > trials
-    drawn = points.withColumn("weight", F.when(resampled, _draws(kmeans.seed)).otherwise(1))
+    numbers, resampled = list(range(1, 2 * trials + 1)), F.col("trial") > trials
+    draws = {f"weight{trial}": _draws(trial, kmeans.seed) for trial in numbers[trials:]}
+    weights = {"weight": F.lit(1), **draws}
     centres = kmeans.fit(
-        drawn.where("weight > 0"),
-        TRIAL,
+        points.withColumns(weights),
+        VINTAGE,
+        {"trial": numbers},
+        list(weights),
+        weighting=F.when(resampled, F.col("trial") - trials).otherwise(0),
         starts=F.when(resampled, kmeans.starts).otherwise(1),
         seed=kmeans.seed + F.col("trial"),
     )
+    centres = replace(centres, table=centres.table.where(F.size("centres") > 0))
+    points = points.withColumn("trial", F.explode(F.lit(numbers)))
     assigned = kmeans.assign(points, centres).select(*FACT, "trial", "cluster")
     cluster = [*TRIAL, "cluster"]
     majorities = (
@@ -77,7 +83,7 @@ def _votes(points: DataFrame, trials: int, kmeans: KMeans) -> DataFrame:
     return Lookup.of(majorities, cluster).attach(assigned).select(*FACT, "trial", "vote")
 
 
-def _draws(seed: int) -> Column:
+def _draws(trial: int, seed: int) -> Column:
     """How often a trial's resample draws a fact: Poisson(1), from a hash so that a retry agrees.
 
     The table of chances goes on until they are too small for any 64-bit hash to meet.
@@ -85,5 +91,5 @@ def _draws(seed: int) -> Column:
     chances = (math.exp(-1) / math.factorial(draws) for draws in itertools.count(1))
     shares = list(itertools.takewhile(bool, (int(chance * 2**64) for chance in chances)))
     at_least = [share - 2**63 for share in itertools.accumulate(reversed(shares))]
-    drawn = F.xxhash64("id_fato", "trial", F.lit(seed))
+    drawn = F.xxhash64("id_fato", F.lit(trial), F.lit(seed))
     return sum((drawn < limit).cast(INT) for limit in at_least)
