@@ -1,78 +1,79 @@
-"""Neighbouring points packed into rows, with totals that can stand in for them.
-
-A block's ``FEATURES`` are the middle of a ball of ``_radius`` that holds its points. The arrays
-``_each_*`` have an entry per point. The points may be weighted in several ways, and ``_mean_*``,
-``_total``, ``_scatter`` (the cost around that mean) and ``_weights`` have an entry per weighting.
-"""
+"""Neighbouring points packed once into blocks of bounded size, for the many passes of k-means."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionlens.clustering import boxes
+from regionlens.clustering.boxes import boxed
 from regionlens.clustering.features import FEATURES
-from regionlens.operators.curve import CURVE, with_curve
-from regionlens.runtime.scratch import checkpoint, measured_checkpoint
-
-POINTS_PER_BLOCK = 128
-POINTS_PER_TASK = 400_000
-
-
-def in_blocks(points: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Each group's distinct ``points``, with their ``_hash`` and ``weights``, as blocks."""
-    short = " AND ".join(f"float({weight}) = {weight}" for weight in weights)
-    points, found = measured_checkpoint(points, size=F.count("*"), short=F.bool_and(F.expr(short)))
-    size, cores = max(found["size"], 1), points.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(size / (cores * POINTS_PER_TASK))
-    tasks = min(cores * waves, math.ceil(size / POINTS_PER_BLOCK))
-
-    block = Window.partitionBy("_block", *keys)
-    middles = {f"_middle_{z}": (F.min(z).over(block) + F.max(z).over(block)) / 2 for z in FEATURES}
-    numbered = (
-        with_curve(points, FEATURES)
-        .repartitionByRange(tasks, *keys, *CURVE, *FEATURES)
-        .sortWithinPartitions(*keys, *CURVE, *FEATURES)
-        .selectExpr("*", f"monotonically_increasing_id() div {POINTS_PER_BLOCK} AS _block")
-        .drop(*CURVE)
+from regionlens.runtime.scratch import measured_checkpoint
+from regionlens.runtime.shipping import ship_with_tasks
+
+ship_with_tasks(boxes)
+
+POINTS_PER_BLOCK = 2**15
+MIN_TASK_BYTES = 2**19
+MAX_TASK_BYTES = 2**27
+LABEL = "_label"
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+class Blocks(NamedTuple):
+    """The keys of all ``groups``, and ``packed`` pairs of a group's label and a pickled block."""
+
+    groups: DataFrame
+    packed: RDD[tuple[str, bytes]]
+
+
+def group_label(keys: Sequence[str]) -> Column:
+    """A text that tells a group from all others, whatever the types of its ``keys``."""
+    return F.to_json(F.struct(*keys), EXACT_TIMES).alias(LABEL)
+
+
+def in_blocks(points: DataFrame, keys: list[str], weights: Sequence[str]) -> Blocks:
+    """Each group's distinct ``points``, with their ``weights``, as blocks."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            marks = batch["_block"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(marks)) + 1, len(marks)]):
+                yield marks[start], batch[start:end]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, marked in groupby(pieces(batches), itemgetter(0)):
+            parts = [part for _, part in marked]
+            rows = pa.Table.from_batches(parts)
+            values = np.array([rows[name].to_numpy() for name in (*FEATURES, *weights)])
+            block = pickle.dumps(boxed(*np.split(values, [len(FEATURES)])), protocol=5)
+            yield parts[0].select(keys).take([0]).append_column("_packed", pa.array([block]))
+
+    block = F.xxhash64(*keys, F.expr(f"monotonically_increasing_id() div {POINTS_PER_BLOCK}"))
+    schema = points.select(*keys, F.lit(b"").alias("_packed")).schema.toNullable()
+    packed, found = measured_checkpoint(
+        points.repartitionByRange(*keys, *FEATURES)
+        .sortWithinPartitions(*keys, FEATURES[0])
+        .withColumn("_block", block)
+        .mapInArrow(pack, schema),
+        size=F.sum(F.length("_packed")),
     )
+    size, cores = found["size"] or 1, points.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(size / (cores * MAX_TASK_BYTES))
+    tasks = min(cores * waves, math.ceil(size / MIN_TASK_BYTES))
     # Dealt out anew, the blocks along a border between clusters are shared by all tasks.
-    dealt = numbered.repartition(tasks, "_block").withColumns(middles)
-    return checkpoint(_packed(dealt, keys, weights, "float" if found["short"] else "double"))
-
-
-def _packed(points: DataFrame, keys: Sequence[str], weights: Sequence[str], kind: str) -> DataFrame:
-    """A row per ``_block``. Sums are taken from its middle, lest a small spread be lost."""
-
-    def per_weighting(template: str) -> str:
-        return f"array({', '.join(template.format(w=weight) for weight in weights)})"
-
-    offsets = {z: f"({z} - _middle_{z})" for z in FEATURES}
-    square = " + ".join(f"{offset} * {offset}" for offset in offsets.values())
-    shifts = {z: f"try_divide(sum({{w}} * {offset}), sum({{w}}))" for z, offset in offsets.items()}
-    shifted = " + ".join(f"power({shift}, 2)" for shift in shifts.values())
-    totals = {
-        "_total": "sum({w})",
-        "_scatter": f"greatest(sum({{w}} * _square) - sum({{w}}) * ({shifted}), 0D)",
-        **{f"_mean_{z}": f"_middle_{z} + {shift}" for z, shift in shifts.items()},
-    }
-    blocks = (
-        points.withColumn("_square", F.expr(square))
-        .groupBy("_block", *keys, *(f"_middle_{z}" for z in FEATURES))
-        .agg(
-            F.collect_list(F.struct(*FEATURES, "_hash", *weights)).alias("_points"),
-            F.sqrt(F.max("_square")).alias("_radius"),
-            *(F.expr(per_weighting(total)).alias(name) for name, total in totals.items()),
-        )
-    )
-    return blocks.select(
-        *keys,
-        *(F.col(f"_middle_{z}").alias(z) for z in FEATURES),
-        "_radius",
-        *totals,
-        *(F.col(f"_points.{z}").alias(f"_each_{z}") for z in FEATURES),
-        F.col("_points._hash").alias("_each_hash"),
-        F.expr(per_weighting(f"cast(_points.{{w}} AS array<{kind}>)")).alias("_weights"),
-    ).fillna(0.0, [*FEATURES, "_radius"])
+    dealt = packed.select(group_label(keys), "_packed").repartition(tasks)
+    return Blocks(packed.select(keys).distinct(), dealt.rdd.map(tuple))

@@ -13,12 +13,13 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regionlens.clustering import runs, small_groups
-from regionlens.clustering.blocks import in_blocks
+from regionlens.clustering.blocks import Blocks, group_label, in_blocks
 from regionlens.clustering.centres import CentreColumns
 from regionlens.clustering.features import FEATURES
 from regionlens.clustering.passes import WEIGHTING, SparkPasses
@@ -125,29 +126,30 @@ class KMeans:
             return best_centres(passes, settings, (self.k, len(FEATURES)), self.max_iterations)
 
         blocks = in_blocks(points, keys, weights)
-        return self._in_batches(blocks, keys, each_fit(blocks.select(keys).distinct()), search)
+        return self._in_batches(blocks, keys, each_fit(blocks.groups), search)
 
     def _in_batches(
         self,
-        blocks: DataFrame,
+        blocks: Blocks,
         group: list[str],
         fits: DataFrame,
         fit: Callable[[SparkPasses, np.ndarray], list],
     ) -> tuple[DataFrame, int]:
         """The centres that ``fit`` finds from the last column of ``fits``, and their number."""
-        spark, keys = blocks.sparkSession, fits.drop(WEIGHTING).columns[:-1]
+        spark, keys = fits.sparkSession, fits.drop(WEIGHTING).columns[:-1]
         schema = _centres_schema(fits, keys)
         fitted, size = [no_rows(spark, schema)], 0
-        blocks.persist()
+        fits = fits.select(group_label(group), "*")
+        blocks.packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             for batch in _batches(fits, keys, CENTRES_PER_BATCH / (self.k * self.starts)):
-                passes = SparkPasses(blocks, batch.select([*group, WEIGHTING]), self.k)
+                passes = SparkPasses(blocks.packed, batch)
                 centres = pa.array(fit(passes, np.array(batch.columns[-1].to_pylist())))
                 found = batch.select(keys).append_column("centres", centres)
                 fitted.append(checkpoint(spark.createDataFrame(found, schema).coalesce(1)))
                 size += batch.num_rows
         finally:
-            blocks.unpersist()
+            blocks.packed.unpersist()
         return union_all(fitted), size
 
 
@@ -179,14 +181,8 @@ class _KMeansInTasks(KMeans):
 
 def _distinct(points: DataFrame, keys: list[str], weights: Sequence[str]) -> DataFrame:
     """Each group's distinct points with their total weights."""
-    # Rounded, a point hashes the same even if its scale was summed in another order.
-    rounded = ", ".join(f"bigint(rint({z} * 1e6))" for z in FEATURES)
     totals = [F.expr(f"coalesce(double(sum({name})), 0D) AS {name}") for name in weights]
-    return (
-        points.withColumn(EVERYTHING, F.lit(0))
-        .groupBy(*keys, *FEATURES)
-        .agg(*totals, F.expr(f"xxhash64({rounded}) AS _hash"))
-    )
+    return points.withColumn(EVERYTHING, F.lit(0)).groupBy(*keys, *FEATURES).agg(*totals)
 
 
 def _batches(groups: DataFrame, keys: list[str], size: float) -> Iterator[pa.Table]:

@@ -1,73 +1,44 @@
 """The passes of k-means as Spark aggregations, shared by all groups and starts.
 
-A pass joins blocks of points to a small table with the centres of each run, finds the nearest
-centres with column expressions, and aggregates by run. A block whose points must all have the same
-nearest centre counts by its totals, so only those on a border between clusters are opened. The
-aggregates are merged in every task before the shuffle, so no group meets in one task.
+A pass sends the centres of every run to the cached blocks of points. Each task adds up what its
+blocks give to each run, and Spark merges those totals, so no group meets in one task. A fit can
+take hundreds of passes, which is why they aggregate an RDD: no query has to be planned for them.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
 
-from regionlens.clustering.centres import ABSENT, CentreColumns
-from regionlens.clustering.features import FEATURES
+from regionlens.clustering import boxes, races
+from regionlens.clustering.blocks import LABEL
 from regionlens.clustering.runs import CANDIDATES, cheapest
+from regionlens.runtime.shipping import ship_with_tasks
+
+ship_with_tasks(boxes, races)
 
 WEIGHTING = "_weighting"
-# Widens a bound by far more than rounding can narrow it.
-SLACK = "(1 + 1e-9)"
 # A race lasts longer than this, over the sum of its odds, about once in e^20 times.
 DEADLINE = 20.0
+TASKS_PER_MERGE = 64
 
 
 class SparkPasses:
-    """Over :mod:`~regionlens.clustering.blocks`; ``keys`` lists the groups by number.
+    """Over packed :mod:`~regionlens.clustering.blocks`; ``fits`` lists the groups by number.
 
-    Its column ``WEIGHTING`` tells which of the points' weights count for each.
+    Its column ``LABEL`` names each one's blocks, and ``WEIGHTING`` which of their weights count.
     """
 
-    def __init__(self, blocks: DataFrame, keys: pa.Table, k: int):
-        self._blocks, self._keys, self._centres = blocks, keys, CentreColumns(k)
-        self._on = [name for name in keys.column_names if name != WEIGHTING]
-
-        least = f"least({', '.join(self._centres.costs)}, {ABSENT})"
-        # By the triangle inequality, a centre out of reach is nearest to no point of the block.
-        self._reach = F.expr(f"power(sqrt({least}) + 2 * _radius, 2) * {SLACK} AS _reach")
-        rivals = " + ".join(f"int({cost} < _reach)" for cost in self._centres.costs)
-        contested = f"if({rivals} > 1, _each_hash, NULL)"
-        self._opened = F.expr(f"posexplode_outer({contested}) AS (_at, _hash)")
-        sources = {z: (f"_each_{z}", f"_mean_{z}") for z in FEATURES}
-        sources["weight"] = (f"get(_weights, {WEIGHTING})", "_total")
-        replaced = [*FEATURES, *self._centres.costs, "_weights", "_total", "_scatter", "_each_hash"]
-        replaced += [name for z in FEATURES for name in sources[z]]
-        self._point = [
-            F.expr(f"* EXCEPT ({', '.join(replaced)})"),
-            F.expr(f"coalesce(if(_at IS NULL, get(_scatter, {WEIGHTING}), NULL), 0D) AS _inner"),
-            *(
-                F.expr(f"coalesce(get({each}, _at), get({whole}, {WEIGHTING}), 0D) AS {name}")
-                for name, (each, whole) in sources.items()
-            ),
-        ]
-        terms = ["weight", "weight * cost + _inner", *(f"weight * {z}" for z in FEATURES)]
-        self._sums = [F.expr(f"sum(if(weight = 0, 0D, {term}))") for term in terms]
-
-        # A draw is a race that the lowest exponential key over the odds wins. The keys are hashes,
-        # so neither partitioning nor a retry changes it.
-        odds = f"nullif(weight * if(cost = {ABSENT}, 1, cost), 0)"
-        uniform = f"(shiftrightunsigned(xxhash64(_hash ^ _salt, {{}}), 12) + 0.5D) * {2**-52}D"
-        races = range(CANDIDATES)
-        self._races = [F.expr(f"-ln({uniform.format(n)}) / {odds} AS _key{n}") for n in races]
-        self._winners = [F.min_by(z, f"_key{n}") for n in races for z in FEATURES]
-        self._slowest = F.greatest(*(F.min(f"_key{n}") for n in races))
-        # As -ln(u) >= 1 - u, the hashes alone show that nearly all points will miss the deadline.
-        dearest = f"if({least} = {ABSENT}, 1, power(sqrt({least}) + _radius, 2))"
-        self._chance = F.expr(f"_deadline * {dearest} * {SLACK} AS _chance")
-        luckiest = f"greatest({', '.join(map(uniform.format, races))})"
-        self._may_win = F.expr(f"if(weight = 0, false, 1 - {luckiest} <= weight * _chance)")
+    def __init__(self, blocks: RDD[tuple[str, bytes]], fits: pa.Table):
+        self._blocks, self._weightings = blocks, fits[WEIGHTING].to_numpy().astype(np.int64)
+        self._labels, self._owners = np.unique(fits[LABEL].to_numpy(), return_inverse=True)
+        self._depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), TASKS_PER_MERGE))
 
     def draw(
         self,
@@ -83,52 +54,59 @@ class SparkPasses:
         chosen = cheapest(runs, odds)
         groups, centres, salts, odds = (each[chosen] for each in (groups, trials, salts, odds))
         deadlines = np.divide(DEADLINE, odds, out=np.full(len(odds), np.inf), where=odds > 0)
-        drawn = np.full((len(chosen), len(self._winners)), np.nan)
+        drawn = np.full((len(chosen), CANDIDATES, centres.shape[2]), np.nan)
         left = np.flatnonzero(wanted)
         while left.size:
             found = self._race(groups[left], centres[left], salts[left], deadlines[left])
-            drawn[left] = found[:, 1:]
+            drawn[left] = found[:, :, 1:]
             # A race that nobody ends in time is run again with all points.
-            left = left[~(found[:, 0] <= deadlines[left]) & np.isfinite(deadlines[left])]
+            left = left[found[:, :, 0].max(axis=1) > deadlines[left]]
             deadlines[left] = np.inf
-        return chosen, drawn
+        return chosen, drawn.reshape(len(chosen), -1)
 
     def sums(self, groups: np.ndarray, centres: np.ndarray) -> np.ndarray:
         """See :meth:`regionlens.clustering.runs.Passes.sums`."""
-        by_centre = self.members(groups, centres).groupBy("_run", "cluster")
-        found = _as_array(by_centre.agg(*self._sums))
-        sums = np.zeros((*centres.shape[:2], len(self._sums)))
-        sums[tuple(found[:, :2].astype(int).T)] = found[:, 2:]
-        return sums
-
-    def members(self, groups: np.ndarray, centres: np.ndarray) -> DataFrame:
-        """Per run, a row for each block inside a ``cluster`` and each point of the other blocks."""
-        blocks = self._priced(groups, centres).select("*", self._reach)
-        return self._centres.with_nearest(blocks.select("*", self._opened).select(self._point))
+        _, k, axes = centres.shape
+        return self._aggregate(boxes.sums, np.add, np.zeros((k, 2 + axes)), groups, centres)
 
     def _race(
         self, groups: np.ndarray, centres: np.ndarray, salts: np.ndarray, deadlines: np.ndarray
     ) -> np.ndarray:
-        """Per run the highest winning key, then the winners among the points that may win."""
-        blocks = self._priced(groups, centres, _salt=salts, _deadline=deadlines)
-        opened = F.posexplode("_each_hash").alias("_at", "_hash")
-        points = blocks.select("*", self._chance).select("*", opened).select(self._point)
-        racing = self._centres.with_nearest(points.where(self._may_win)).select("*", *self._races)
-        found = _as_array(racing.groupBy("_run").agg(self._slowest, *self._winners))
-        outcomes = np.full((len(groups), 1 + len(self._winners)), np.nan)
-        outcomes[found[:, 0].astype(int)] = found[:, 1:]
-        return outcomes
-
-    def _priced(self, groups: np.ndarray, centres: np.ndarray, **more: np.ndarray) -> DataFrame:
-        keys = self._keys.take(groups)
-        columns = dict(zip(keys.column_names, keys.columns), _run=np.arange(len(groups)), **more)
-        columns.update(zip(self._centres.names, centres.reshape(len(groups), -1).T))
-        table = pa.table(columns)
-        # Without checks for null, the generated code stays small enough for the JVM to compile.
-        schema = pa.schema(field.with_nullable(field.name in self._on) for field in table.schema)
-        runs = F.broadcast(self._blocks.sparkSession.createDataFrame(table.cast(schema)))
-        return self._centres.with_costs(self._blocks.join(runs, self._on))
-
-
-def _as_array(aggregates: DataFrame) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in aggregates.toArrow().columns])
+        nobody, runs = races.no_winners(centres.shape[2]), (groups, centres, salts, deadlines)
+        return self._aggregate(races.winners, races.faster, nobody, *runs)
+
+    def _aggregate(
+        self,
+        measure: Callable[..., np.ndarray],
+        merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        blank: np.ndarray,
+        groups: np.ndarray,
+        *settings: np.ndarray,
+    ) -> np.ndarray:
+        """Per run, the merged ``measure`` of its group's blocks, or ``blank`` if there are none.
+
+        Equal runs, such as the first steps of one start for several k, are measured once.
+        """
+        columns = [self._owners[groups], self._weightings[groups], *settings]
+        bits = np.hstack([column.reshape(len(groups), -1).view(np.int64) for column in columns])
+        _, firsts, twins = np.unique(bits, axis=0, return_index=True, return_inverse=True)
+        owners, *arguments = (column[firsts] for column in columns)
+        ends = pairwise([*np.flatnonzero(np.diff(owners, prepend=-1)).tolist(), len(owners)])
+        runs_of = {self._labels[owners[start]]: slice(start, end) for start, end in ends}
+
+        def merged(found: dict, more: dict) -> dict:
+            for label, part in more.items():
+                found[label] = merge(found[label], part) if label in found else part
+            return found
+
+        def with_block(found: dict, row: tuple[str, bytes]) -> dict:
+            label, block = row
+            if label not in runs_of:
+                return found
+            own = (argument[runs_of[label]] for argument in arguments)
+            return merged(found, {label: measure(pickle.loads(block), *own)})
+
+        outcomes = np.tile(blank, (len(firsts), 1, 1))
+        for label, part in self._blocks.treeAggregate({}, with_block, merged, self._depth).items():
+            outcomes[runs_of[label]] = part
+        return outcomes[twins.ravel()]

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionlens.clustering import boxes
+from regionlens.clustering.boxes import squared_distances
 from regionlens.clustering.centres import each_centre
 from regionlens.clustering.features import FEATURES, fit_scales, standardize
 from regionlens.clustering.kmeans import KMeans
-from regionlens.operators.joins import Lookup
 from regionlens.runtime.scratch import checkpoint
+from regionlens.runtime.shipping import ship_with_tasks
 from regionlens.schemas import VINTAGE
 
+ship_with_tasks(boxes)
+
 
 def compare_cluster_counts(
     facts: DataFrame, counts: Sequence[int] = range(2, 9), kmeans: KMeans = KMeans()
@@ -30,18 +36,10 @@ def compare_cluster_counts(
     distinct = points.distinct().limit(kmeans.k + 1).count()
     possible = [k for k in counts if k < distinct]
     centres = kmeans.fit(points.withColumn("weight", F.lit(1)), [], {"k": possible}, k=F.col("k"))
-    points = points.withColumn("k", F.explode(F.lit(possible).cast("array<int>")))
-    members = kmeans.assign(points, centres).select("k", "cluster", "cost", *FEATURES)
-    clusters = checkpoint(
-        members.groupBy("k", "cluster").agg(
-            F.count("*").alias("n_facts"),
-            F.sum("cost").alias("cost"),
-            F.array(*map(F.avg, FEATURES)).alias("mean"),
-            F.expr(" + ".join(f"var_pop({z})" for z in FEATURES)).alias("spread"),
-        )
-    )
+    centres_of = {k: np.array(found).T for k, found in centres.table.collect()}
+    clusters = checkpoint(_clusters(points, centres_of))
     costs = clusters.groupBy("k").agg(F.sum("cost").alias("cost"))
-    scores = checkpoint(_silhouettes(members, clusters, kmeans).join(costs, "k"))
+    scores = checkpoint(_silhouettes(points, centres_of, clusters).join(costs, "k"))
     best = scores.agg(F.max_by("k", F.struct("silhouette", -F.col("k")))).scalar()
     return (
         each_centre(centres.table)
@@ -52,27 +50,66 @@ def compare_cluster_counts(
     )
 
 
-def _silhouettes(members: DataFrame, clusters: DataFrame, kmeans: KMeans) -> DataFrame:
+def _clusters(points: DataFrame, centres_of: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each k's clusters with their size, their cost, and the ``shift`` from centre to mean."""
+    names = ["k", "cluster", "n_facts", "cost", *FEATURES]
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = np.array([batch[z].to_numpy() for z in FEATURES])
+            for k, centres in centres_of.items():
+                costs = squared_distances(places, centres[:, :, None])
+                own = costs.argmin(axis=0)
+                terms = [None, costs.min(axis=0), *(places - centres.take(own, 1))]
+                sums = [np.bincount(own, term, k) for term in terms]
+                yield pa.record_batch([np.full(k, k), np.arange(k), *sums], names)
+
+    schema = "k long, cluster long, n_facts long, " + ", ".join(f"{n} double" for n in names[3:])
+    return (
+        points.mapInArrow(totals, schema)
+        .where("n_facts > 0")
+        .groupBy(F.expr("int(k) AS k"), F.expr("int(cluster) AS cluster"))
+        .agg(
+            F.sum("n_facts").alias("n_facts"),
+            F.sum("cost").alias("cost"),
+            F.array([F.sum(z) / F.sum("n_facts") for z in FEATURES]).alias("shift"),
+        )
+    )
+
+
+def _silhouettes(
+    points: DataFrame, centres_of: Mapping[int, np.ndarray], clusters: DataFrame
+) -> DataFrame:
     """Each k's exact mean silhouette under squared distance, without forming pairs of points.
 
     A point's mean squared distance to a cluster is that to its mean, plus the cluster's spread.
+    An empty cluster is infinitely far.
     """
+    shapes = {
+        k: (centres.copy(), np.full(centres.shape[1], np.inf), np.zeros(centres.shape[1]))
+        for k, centres in centres_of.items()
+    }
+    for k, cluster, size, cost, shift in clusters.collect():
+        means, spreads, sizes = shapes[k]
+        means[:, cluster] += shift
+        spreads[cluster], sizes[cluster] = max(cost / size - np.dot(shift, shift), 0), size
 
-    def listed(column: str, name: str) -> str:
-        entries = [f"max(if(cluster = {j}, {column}, NULL))" for j in range(kmeans.k)]
-        return f"array({', '.join(entries)}) AS {name}"
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, each = np.array([batch[z].to_numpy() for z in FEATURES]), np.arange(len(batch))
+            for k, (means, spreads, sizes) in shapes.items():
+                own = squared_distances(places, centres_of[k][:, :, None]).argmin(axis=0)
+                costs = squared_distances(places, means[:, :, None]) + spreads[:, None]
+                inside = costs[own, each] * (sizes / np.maximum(sizes - 1, 1))[own]
+                costs[own, each] = np.inf
+                outside = costs.min(axis=0)
+                larger = np.maximum(inside, outside)
+                scored = (sizes[own] > 1) & (larger > 0) & np.isfinite(larger)
+                total = ((outside - inside)[scored] / larger[scored]).sum()
+                yield pa.record_batch({"k": [k], "total": [total], "n_facts": [len(batch)]})
 
-    lists = [listed("mean", "centres"), listed("spread", "spreads"), listed("n_facts", "sizes")]
-    shapes = Lookup.of(clusters.groupBy("k").agg(*map(F.expr, lists)), ["k"], 2 * kmeans.row_bytes)
-    others = ", ".join(f"if(own = {j}, NULL, costs[{j}] + spreads[{j}])" for j in range(kmeans.k))
     return (
-        kmeans.assign(members.selectExpr("k", "cluster AS own", *FEATURES), shapes)
-        .selectExpr(
-            "k",
-            "try_divide((costs[own] + spreads[own]) * sizes[own], sizes[own] - 1) AS inside",
-            f"least({others}) AS outside",
-        )
-        .withColumn("score", F.expr("try_divide(outside - inside, greatest(outside, inside))"))
-        .groupBy("k")
-        .agg(F.avg(F.zeroifnull("score")).alias("silhouette"))
+        points.mapInArrow(totals, "k long, total double, n_facts long")
+        .groupBy(F.expr("int(k) AS k"))
+        .agg((F.sum("total") / F.sum("n_facts")).alias("silhouette"))
     )
