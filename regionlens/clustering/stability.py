@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import itertools
 import math
-from dataclasses import replace
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionlens.clustering import boxes
+from regionlens.clustering.boxes import squared_distances
 from regionlens.clustering.features import FEATURES
 from regionlens.clustering.kmeans import KMeans
 from regionlens.clustering.profiles import ProfileModel
 from regionlens.functions.labels import profile_name
-from regionlens.operators.joins import Lookup
 from regionlens.runtime.scratch import materialize
-from regionlens.runtime.session import shuffle_partitions
+from regionlens.runtime.shipping import ship_with_tasks
 from regionlens.schemas import INT, VINTAGE
 
-TRIAL = [*VINTAGE, "trial"]
+ship_with_tasks(boxes)
+
 FACT = ["id_fato", "id_estado", *VINTAGE, "profile"]
+SHARES = ["start_agreement", "resample_agreement", "stability"]
+# For each vintage in each batch: the vintage, its facts, and their clusters by trial.
+Assign = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[tuple, pa.RecordBatch, dict]]]
 
 
 def profile_agreement(facts: DataFrame, trials: int = 10, kmeans: KMeans = KMeans()) -> DataFrame:
@@ -32,36 +39,40 @@ def profile_agreement(facts: DataFrame, trials: int = 10, kmeans: KMeans = KMean
     """
     model = ProfileModel.fit(facts, VINTAGE, kmeans)
     members = model.members(facts).withColumnRenamed("cluster", "profile")
-    base = members.select(*FACT, *FEATURES)
-    points = materialize(base.repartition(shuffle_partitions(facts.sparkSession), "id_fato"))
-    agrees, resampled = (F.col("vote") == F.col("profile")).cast(INT), F.col("trial") > trials
-    dissent = ", ".join(f"count_if(vote = {j} AND profile != {j})" for j in range(kmeans.k))
-    rival = "if(array_max(dissent) > 0, array_position(dissent, array_max(dissent)) - 1, NULL)"
+    points, k = materialize(members.select(*FACT, *FEATURES)), kmeans.k
+    assign = _fit_trials(points, trials, kmeans)
+    votes = _votes(points, assign, 2 * trials, k)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for vintage, rows, clusters in assign(batches):
+            given = np.array([votes[vintage][trial][own] for trial, own in clusters.items()])
+            agrees, resampled = given == rows["profile"].to_numpy(), np.array([*clusters]) > trials
+            dissent = np.array([((given == j) & ~agrees).sum(axis=0) for j in range(k)])
+            rows = rows.select(FACT)
+            for name, some in zip(SHARES, (agrees[~resampled], agrees[resampled], agrees)):
+                share = pa.array(some.mean(axis=0)) if len(some) else pa.nulls(len(rows), "double")
+                rows = rows.append_column(name, share)
+            rival = pa.array(dissent.argmax(axis=0), pa.int32(), mask=agrees.all(axis=0))
+            yield rows.append_column("rival_cluster", rival)
+
+    added = [*(f"0D AS {name}" for name in SHARES), "0 AS rival_cluster"]
+    name = profile_name(F.col("profile")).alias("perfil_cluster")
     return (
-        _votes(points, trials, kmeans)
-        .groupBy(FACT)
-        .agg(
-            profile_name(F.col("profile")).alias("perfil_cluster"),
-            F.avg(F.when(~resampled, agrees)).alias("start_agreement"),
-            F.avg(F.when(resampled, agrees)).alias("resample_agreement"),
-            F.avg(agrees).alias("stability"),
-            F.expr(f"array({dissent}) AS dissent"),
-        )
-        .withColumn("rival_cluster", F.expr(rival).cast(INT))
+        points.mapInArrow(tally, points.selectExpr(*FACT, *added).schema.toNullable())
+        .select(*FACT, name, *SHARES, "rival_cluster")
         .withColumnRenamed("profile", "cluster")
-        .drop("dissent")
     )
 
 
-def _votes(points: DataFrame, trials: int, kmeans: KMeans) -> DataFrame:
-    """Every fact's ``vote`` in every trial: the profile that most of its new cluster has.
+def _fit_trials(points: DataFrame, trials: int, kmeans: KMeans) -> Assign:
+    """Fit ``trials`` restarts, numbered from 1, and then as many resamples.
 
-    The first ``trials`` trials are restarts, and as many more are resamples.
+    A vintage is a pair of years, so their centres are few enough to travel with the tasks.
     """
     numbers, resampled = list(range(1, 2 * trials + 1)), F.col("trial") > trials
     draws = {f"weight{trial}": _draws(trial, kmeans.seed) for trial in numbers[trials:]}
     weights = {"weight": F.lit(1), **draws}
-    centres = kmeans.fit(
+    fitted = kmeans.fit(
         points.withColumns(weights),
         VINTAGE,
         {"trial": numbers},
@@ -70,17 +81,54 @@ def _votes(points: DataFrame, trials: int, kmeans: KMeans) -> DataFrame:
         starts=F.when(resampled, kmeans.starts).otherwise(1),
         seed=kmeans.seed + F.col("trial"),
     )
-    centres = replace(centres, table=centres.table.where(F.size("centres") > 0))
-    points = points.withColumn("trial", F.explode(F.lit(numbers)))
-    assigned = kmeans.assign(points, centres).select(*FACT, "trial", "cluster")
-    cluster = [*TRIAL, "cluster"]
+    centres_of = {}
+    for *vintage, trial, centres in fitted.table.where(F.size("centres") > 0).collect():
+        centres_of.setdefault(tuple(vintage), {})[trial] = np.array(centres).T[:, :, None]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch, dict]]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("at", pa.array(np.arange(len(batch))))
+            groups = numbered.group_by(VINTAGE, use_threads=False).aggregate([("at", "list")])
+            vintages = zip(*(groups[year].to_pylist() for year in VINTAGE))
+            for vintage, at in zip(vintages, groups["at_list"]):
+                rows, clusters = batch.take(at.values), {}
+                places = np.array([rows[z].to_numpy() for z in FEATURES])
+                for trial, centres in centres_of.get(vintage, {}).items():
+                    clusters[trial] = squared_distances(places, centres).argmin(axis=0)
+                if clusters:
+                    yield vintage, rows, clusters
+
+    return assign
+
+
+def _votes(points: DataFrame, assign: Assign, last_trial: int, k: int) -> dict[tuple, np.ndarray]:
+    """By vintage, trial and cluster, the profile that most of it has, the richest of equals."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {}
+        for vintage, rows, clusters in assign(batches):
+            cells = counts.setdefault(vintage, np.zeros((last_trial + 1, k * k), int))
+            for trial, own in clusters.items():
+                cells[trial] += np.bincount(own * k + rows["profile"].to_numpy(), minlength=k * k)
+        for vintage, cells in counts.items():
+            trial, cell = np.nonzero(cells)
+            kinds = rows.select(VINTAGE).schema.types
+            years = [pa.array([year] * len(cell), kind) for year, kind in zip(vintage, kinds)]
+            yield pa.record_batch([*years, trial, *divmod(cell, k), cells[trial, cell]], names)
+
+    names = [*VINTAGE, "trial", "cluster", "profile", "facts"]
+    schema = points.selectExpr(*VINTAGE, *(f"0L AS {name}" for name in names[-4:])).schema
     majorities = (
-        assigned.groupBy(*cluster, "profile")
-        .count()
-        .groupBy(cluster)
-        .agg(F.max_by("profile", F.struct("count", "profile")).alias("vote"))
+        points.mapInArrow(count, schema.toNullable())
+        .groupBy(*VINTAGE, "trial", "cluster", "profile")
+        .agg(F.sum("facts").alias("facts"))
+        .groupBy(*VINTAGE, "trial", "cluster")
+        .agg(F.max_by("profile", F.struct("facts", "profile")))
     )
-    return Lookup.of(majorities, cluster).attach(assigned).select(*FACT, "trial", "vote")
+    votes = {}
+    for *vintage, trial, cluster, vote in majorities.collect():
+        votes.setdefault(tuple(vintage), np.zeros((last_trial + 1, k), int))[trial, cluster] = vote
+    return votes
 
 
 def _draws(trial: int, seed: int) -> Column:
@@ -90,6 +138,11 @@ def _draws(trial: int, seed: int) -> Column:
     """
     chances = (math.exp(-1) / math.factorial(draws) for draws in itertools.count(1))
     shares = list(itertools.takewhile(bool, (int(chance * 2**64) for chance in chances)))
-    at_least = [share - 2**63 for share in itertools.accumulate(reversed(shares))]
-    drawn = F.xxhash64("id_fato", F.lit(trial), F.lit(seed))
-    return sum((drawn < limit).cast(INT) for limit in at_least)
+    at_least = np.array([share - 2**63 for share in itertools.accumulate(reversed(shares))])
+
+    @F.arrow_udf(INT)
+    def times(hashes: pa.Array) -> pa.Array:
+        missed = np.searchsorted(at_least, hashes.to_numpy(), "right")
+        return pa.array(len(at_least) - missed, pa.int32())
+
+    return times(F.xxhash64("id_fato", F.lit(trial), F.lit(seed)))
