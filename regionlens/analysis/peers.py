@@ -124,7 +124,8 @@ def _search_tiles(
         columns = [pa.array(distance), *(rows[name].combine_chunks().take(host) for name in IDS)]
         found = pa.StructArray.from_arrays(columns, ["distance", *(f"peer_{name}" for name in IDS)])
         starts = np.searchsorted(asker, np.arange(askers.num_rows + 1))
-        return askers.select(kept).append_column("_nearest", pa.ListArray.from_arrays(starts, found))
+        lists = pa.ListArray.from_arrays(starts, found)
+        return askers.select(kept).append_column("_nearest", lists)
 
     def stay(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in CURVE])

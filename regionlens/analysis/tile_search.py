@@ -31,7 +31,8 @@ def nearest(
         rows, columns = np.nonzero(distances <= limits[:, None])
         order = np.lexsort([distances[rows, columns], rows])
         kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-        found.append((asking[rows[kept]], near[columns[kept]], distances[rows[kept], columns[kept]]))
+        rows, columns = rows[kept], columns[kept]
+        found.append((asking[rows], near[columns], distances[rows, columns]))
     asker, point, distance = map(np.concatenate, zip(*found))
     order = asker.argsort(kind="stable")
     return asker[order], point[order], distance[order]
